@@ -1,0 +1,67 @@
+"""Small file operations on any file system that Spark can reach."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def full_name(spark: SparkSession, path: str) -> str:
+    """The absolute URI of ``path``, in the form that ``DataFrame.inputFiles`` uses."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def children_holding(spark: SparkSession, path: str, file_name: str) -> set[str]:
+    """The names of the folders directly under ``path`` that contain ``file_name``."""
+    file_system, pattern = _locate(spark, f"{path}/*/{file_name}")
+    matches = file_system.globStatus(pattern) or []
+    return {match.getPath().getParent().getName() for match in matches}
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small text file. It is an error if one is there already."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+class OwnFolder:
+    """A folder that this run creates. It is the only kind of folder that can be removed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._file_system, self._location = _locate(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and its content now."""
+        self._file_system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder and its content when the application ends."""
+        self._file_system.deleteOnExit(self._location)

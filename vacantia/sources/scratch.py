@@ -1,0 +1,42 @@
+"""Working space on the cluster's shared storage, where results outlive any one executor."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from vacantia.sources import folders
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without one."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="vacantia-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An empty folder on shared storage that lasts until the application ends."""
+    path = f"{shared_folder(spark).rstrip('/')}/vacantia-{label}-{uuid4().hex}"
+    folders.OwnFolder(spark, path).remove_at_exit()
+    return path
+
+
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` with ``rows``, and return a scan of it."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, and return a scan of it.
+
+    This cuts the lineage in a way that survives lost executors. It also shows the planner the
+    table's true size, on which the choice between a broadcast and a shuffle rests.
+    """
+    return save_table(rows, f"{new_folder(rows.sparkSession, label)}/rows")
