@@ -1,8 +1,12 @@
 """Building small tables and comparing results."""
 
+import csv
+import io
 import math
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
+from html import escape
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +20,22 @@ from vacantia.sources.tables import TABLES
 SCRAPED_AT = datetime(2025, 7, 10, 3, tzinfo=UTC)
 LOAD_DATE = date(2025, 7, 10)
 
+# Made-up coordinates that are exact as 32-bit floats.
+PROVINCES = [
+    ("DKI JAKARTA", -6.25, 106.75),
+    ("JAWA BARAT", -7.0, 107.5),
+    ("BALI", -8.5, 115.25),
+    ("KALIMANTAN UTARA", None, None),
+]
+
+
+class Stopped(Exception):
+    """Stands in for whatever ends a job before its time."""
+
+    @classmethod
+    def now(cls, *_: object) -> None:
+        raise cls
+
 
 def sighting(ingest_id: int = 1, **changes: object) -> dict:
     """A made-up staged row that passes every rule unless ``changes`` say otherwise."""
@@ -66,6 +86,53 @@ def arrow_table(schema: StructType | str, rows: Iterable[dict | tuple]) -> pa.Ta
     return pa.Table.from_pylist(named, to_arrow_schema(schema))
 
 
+def write_data_folder(folder: Path, **tables: Iterable[dict | tuple]) -> str:
+    """Write a data folder with the given rows. Its other tables are empty."""
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def csv_text(schema: StructType, rows: Iterable[dict | list], line_end: str = "\n") -> str:
+    """A CSV file with the schema's header, written by the standard library."""
+    lines = []
+    for row in [schema.names, *rows]:
+        values = [row.get(name) for name in schema.names] if isinstance(row, dict) else row
+        line = io.StringIO()
+        csv.writer(line).writerow(
+            f"{value:%Y-%m-%d %H:%M:%S}" if isinstance(value, datetime) else value
+            for value in values
+        )
+        lines.append(line.getvalue().removesuffix("\r\n") + line_end)
+    return "".join(lines)
+
+
+def vacancy_page(row: dict) -> str:
+    """A made-up page that shows a sighting. Null fields are left off it."""
+    markup = {
+        "job_titles": '<h1 data-automation="job-detail-title">{}</h1>',
+        "company": '<span data-automation="advertiser-name">{}</span>',
+        "location": '<span data-automation="job-detail-location">{}</span>',
+        "classification": '<span data-automation="job-detail-classifications">{}</span>',
+        "type_work": '<span data-automation="job-detail-work-type">{}</span>',
+        "salary": '<span data-automation="job-detail-salary">{}</span>',
+        "dates": "<span>{}</span>",
+        "qualifications": "<h3>Kualifikasi</h3><ul><li>{}</li></ul>",
+    }
+    shown = [tag.format(escape(row[name])) for name, tag in markup.items() if row[name] is not None]
+    return f"<html><body>{''.join(shown)}</body></html>"
+
+
+def listing_page(*hrefs: str) -> str:
+    """A made-up page of search results with one job card per link."""
+    return "".join(f'<article data-testid="job-card"><a href="{to}">x</a></article>' for to in hrefs)
+
+
+def values_of(rows: Iterable[dict], *columns: str) -> list[tuple]:
+    """Dictionaries in the form that ``rows_of`` gives."""
+    return [tuple(_naive(row[name]) for name in columns or row) for row in rows]
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, with times as naive UTC."""
     if columns:
@@ -112,6 +179,10 @@ def _without_zone(column: pa.ChunkedArray) -> pa.ChunkedArray:
     return column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
 
 
+def _naive(value: object) -> object:
+    return value.replace(tzinfo=None) if isinstance(value, datetime) else value
+
+
 def _order(row: Sequence) -> tuple:
     """Exact values first, so that rounding errors in doubles don't decide the order."""
     exact = [(0,) if one is None else (1,) if isinstance(one, float) else (2, one) for one in row]

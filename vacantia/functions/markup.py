@@ -5,8 +5,8 @@ pass, ends unclosed elements where a browser would, and accepts any input.
 """
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
 from html.entities import html5
@@ -73,7 +73,7 @@ class Page:
         self.elements: list[Element] = []
         self._texts = [""] * len(tokens)
         self._open: list[Element] = []
-        self._open_tags: Counter[str] = Counter()
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         for at, (text, _, slash, tag, attributes) in enumerate(tokens):
             if text:
                 self._texts[at] = text
@@ -83,7 +83,7 @@ class Page:
                 if tag in _SPACING:
                     self._texts[at] = " "
                 if slash:
-                    self._end(tag, at, _LISTS if tag == "li" else frozenset())
+                    self._end(tag, at, _LISTS if tag == "li" else ())
                 else:
                     self._start(tag, attributes, at)
 
@@ -116,26 +116,25 @@ class Page:
         if tag == "li":
             self._end("li", at, _SHIELDS_ITEM)
         if tag in _ENDS_PARAGRAPH:
-            self._end("p", at, frozenset())
+            self._end("p", at)
         if tag not in _VOID:
             element = Element(tag, attributes, len(self.elements), at, len(self._texts))
             self.elements.append(element)
+            self._depths[tag].append(len(self._open))
             self._open.append(element)
-            self._open_tags[tag] += 1
 
-    def _end(self, tag: str, at: int, shields: frozenset[str]) -> None:
+    def _end(self, tag: str, at: int, shields: Iterable[str] = ()) -> None:
         """End the innermost open ``tag`` and everything in it, unless a shield stands between."""
-        if not self._open_tags.get(tag):
+        if not self._depths[tag]:
             return
-        depth = len(self._open) - 1
-        while self._open[depth].tag != tag:
-            if self._open[depth].tag in shields:
+        depth = self._depths[tag][-1]
+        for shield in shields:
+            if self._depths[shield] and self._depths[shield][-1] > depth:
                 return
-            depth -= 1
         while len(self._open) > depth:
             element = self._open.pop()
             element.end = at
-            self._open_tags[element.tag] -= 1
+            self._depths[element.tag].pop()
             if element.tag in _SPACING:
                 self._texts[at] = " "
 

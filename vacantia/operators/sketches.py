@@ -71,6 +71,8 @@ def frequent_titles(staged: DataFrame, min_share: float = 0.004) -> DataFrame:
             F.call_function("approx_top_k_accumulate", "job_titles", tracked).alias("sketch"),
             F.count("*").alias("titled"),
         )
+        # Without a group, an empty table would leave no sketch to combine, which is an error.
+        .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
             F.sum("titled").alias("titled"),

@@ -22,7 +22,7 @@ _DIALECT = {
 }
 
 # A file with quoted line breaks can't be split between tasks, so none is allowed to grow large.
-_RECORDS_PER_FILE = 1_000_000
+_RECORDS_PER_FILE = 250_000
 
 # A record runs to the first line end outside quotes. Empty lines are not records.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
