@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime, timedelta
 from tests.support import PROVINCES, csv_text, listing_page, vacancy_page
 from vacantia.schemas import CURATED, RAW
 
-_TITLES = ["Kasir", "kasir", "Kasir ", "", "N/A", None, 'Staf "A", B\\', "Koki 🔥", "Koki ｚ", "a\r\nb"]
+_TITLES = ["Kasir", "kasir", "Kasir ", "", "N/A", None, 'Staf "A", B\\', "K 🔥", "K ｚ", "a\r\nb"]
 _COMPANIES = [
     "PT Sinar Terang",
     "Sinar Terang Tbk",
@@ -85,7 +85,7 @@ _SIGHTING_CHOICES = {
 }
 _POSTING_CHOICES = {
     "type_work": _WORK_TYPES,
-    "city": ["BANDUNG", " KOTA, \"X\" ", "", None],
+    "city": ["BANDUNG", ' KOTA, "X" ', "", None],
     "prov": ["DKI JAKARTA", "DKI JAKARTA", "JAWA BARAT", "KALIMANTAN UTARA", "UNKNOWN", "N/A"],
     "lat": [-6.25, 0.0, 0.0001],
     "long": [106.75, 0.0],

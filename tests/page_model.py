@@ -9,6 +9,7 @@ from urllib.parse import urljoin
 from tests.support import records_in
 
 REQUIRED = "job_titles dates location type_work classification company qualifications".split()
+_HEADING_WORDS = "qualification|requirement|kualifikasi|persyaratan"
 _MARKED = {
     "job_titles": ("h1", "job-detail-title"),
     "location": ("span", "job-detail-location"),
@@ -97,7 +98,7 @@ def pages(data_dir: str) -> list[dict]:
     for page in records_in(data_dir, "detail_pages"):
         root = parse(page["html"])
         for name, (tag, mark) in _MARKED.items():
-            marked = [one for one in root.below(tag) if one.attributes.get("data-automation") == mark]
+            marked = [e for e in root.below(tag) if e.attributes.get("data-automation") == mark]
             page[name] = marked[0].text() if marked else None
         ages = [span.text() for span in root.below("span") if "Posted" in span.own_text()]
         page["dates"] = ages[0] if ages else None
@@ -125,7 +126,7 @@ def _items(root: Node) -> list[str] | None:
     headings = []
     for node in root.below("strong", "h3", "p", "span", "ul"):
         if node.tag != "ul":
-            if re.search("qualification|requirement|kualifikasi|persyaratan", node.own_text().lower()):
+            if re.search(_HEADING_WORDS, node.own_text().lower()):
                 headings.append(node)
         elif any(node not in heading.below() for heading in headings):
             return [item.text() for item in node.below("li")]

@@ -125,7 +125,8 @@ def vacancy_page(row: dict) -> str:
 
 def listing_page(*hrefs: str) -> str:
     """A made-up page of search results with one job card per link."""
-    return "".join(f'<article data-testid="job-card"><a href="{to}">x</a></article>' for to in hrefs)
+    card = '<article data-testid="job-card"><a href="{}">Lowongan</a></article>'
+    return "".join(map(card.format, hrefs))
 
 
 def values_of(rows: Iterable[dict], *columns: str) -> list[tuple]:

@@ -48,10 +48,19 @@ def test_a_run_feeds_the_dashboard_and_the_recommender(command, odd_dir, tmp_pat
     command("export")
     assert list(tmp_path.glob("snapshot/*.csv"))
     assert "Rp " in command("dashboard", "--provinces", "JAWA BARAT", "DKI JAKARTA", "--low", "0")
+    assert command("dashboard", "--snapshot", f"{tmp_path}/snapshot") == command("dashboard")
+    assert "JAWA BARAT" in command("follow", "province_kpis")
     command("index")
     assert "|1.0" in command("recommend", "SQL, Python")
 
 
+def test_streamed_pages_feed_running_figures_and_alerts(spark, command, odd_dir, tmp_path):
+    command("stage", "--data", odd_dir)
+    assert "Teknologi" in command("follow", "class_trend")
+    command("alert", "--data", odd_dir)
+    assert spark.read.parquet(f"{tmp_path}/alerts").count() > 0
+
+
 def test_a_query_is_shown_or_saved(spark, odd_dir, tmp_path, capsys):
     cli.main(["query", "peak_day", "--data", odd_dir], spark)
     assert "total_postings" in capsys.readouterr().out

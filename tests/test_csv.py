@@ -27,7 +27,7 @@ from vacantia.sources.staging import read_staging, read_staging_day
 
 def awkward_texts(count):
     draw = random.Random(5)
-    pieces = ["a", " ", '"', ",", "\n", "\r", "\r\n", "\\", "é", "🔥", "#", "\t", "'"]
+    pieces = ["a", " ", '"', ",", "\n", "\r", "\r\n", "\\", "é", "🔥", "#", "\t", "'", "\0"]
     return ["".join(draw.choices(pieces, k=draw.randint(1, 5))) for _ in range(count)]
 
 
@@ -76,6 +76,15 @@ def test_a_snapshot_replaces_the_last_one_and_reads_the_same_anywhere(spark, tmp
     assert_same_rows(archived.select(*CURATED.names), values_of(rows))
 
 
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            snapshots.export_snapshot(table(spark, CURATED, []), str(path))
+    assert notes.read_text() == "keep me"
+
+
 def test_loading_appends_good_records_and_quarantines_bad_ones(spark, tmp_path):
     records = [sighting(company="NA"), ["short"], sighting(scraped_at="2025-02-30 00:00:00")]
     text = csv_text(RAW, [*records, sighting(scraped_at=None)])
@@ -84,7 +93,8 @@ def test_loading_appends_good_records_and_quarantines_bad_ones(spark, tmp_path):
         files = table(spark, BATCH_FILES, [(file_id, day, text)])
         load.load_batches_to_staging(files, staging, quarantine)
 
-    first, again, next_day = rows_of(read_staging(spark, staging), "file_id", "company", "ingest_id")
+    staged = read_staging(spark, staging)
+    first, again, next_day = rows_of(staged, "file_id", "company", "ingest_id")
     assert first[1] is None and first[2] == again[2] != next_day[2]
     assert rows_of(read_staging_day(spark, staging), "file_id") == [(3,)]
     assert rows_of(spark.read.parquet(quarantine).where("file_id = 1"), "record_no", "problem") == [

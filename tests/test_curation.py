@@ -104,7 +104,7 @@ def test_precedence_is_no_date_then_date_then_scrape_time_then_id(spark, geograp
         sighting(3, type_work="later scrape", scraped_at=SCRAPED_AT + timedelta(seconds=1)),
         sighting(-1, type_work="lower id"),
         sighting(2, type_work="higher id", dates="Posted 1 detik"),
-        sighting(-9, type_work="older", dates="Posted 9 hari", scraped_at=SCRAPED_AT + timedelta(1)),
+        sighting(-9, type_work="old", dates="Posted 9 hari", scraped_at=SCRAPED_AT + timedelta(1)),
     ]
     for start, winner in enumerate(rivals):
         remaining = table(spark, STAGING, reversed(rivals[start:]))
@@ -151,8 +151,8 @@ def test_an_update_leaves_its_old_date_and_a_second_merge_is_idle(spark, staged,
 
 
 def test_a_stop_while_dates_are_replaced_loses_nothing(spark, staged, geography, path, monkeypatch):
-    write_curated(table(spark, CURATED, [STORED[0] | {"job_titles": "Bystander"}]), path)
-    expected = ["Analyst", "Backend", "Bystander", "DBA", "Data Engineer", "Intern", "Sales", "Tester"]
+    write_curated(table(spark, CURATED, [STORED[0] | {"job_titles": "Cook"}]), path)
+    expected = ["Analyst", "Backend", "Cook", "DBA", "Data Engineer", "Intern", "Sales", "Tester"]
 
     def stop_after_clearing_a_date(*_):
         for file in data_files(path, "2025-07-08"):

@@ -37,7 +37,7 @@ def expected_reposts(staged):
             found = {"title": fold(key[0]), "text": fold(row["qualifications"])}
             traits[key] |= {trait for trait in found.items() if trait[1]}
             by_company[fold(key[1])].add(key)
-    pairs = (pair for company, keys in by_company.items() if company for pair in combinations(keys, 2))
+    pairs = (pair for name, keys in by_company.items() if name for pair in combinations(keys, 2))
     groups = groups_of(traits, ((a, b) for a, b in pairs if traits[a] & traits[b]))
     return [(*key, *min(group), len(group)) for key, group in groups.items()]
 

@@ -107,10 +107,8 @@ def test_held_out_classes_have_no_influence(spark):
 
 
 def daily_counts(data_dir):
-    stored = records_in(data_dir, "stored_postings")
-    counts = Counter(
-        (r["classification"], r["posting_date"]) for r in stored if has_class(r) and r["posting_date"]
-    )
+    classed = filter(has_class, records_in(data_dir, "stored_postings"))
+    counts = Counter((r["classification"], r["posting_date"]) for r in classed if r["posting_date"])
     return counts, max(day for _, day in counts) - timedelta(13)
 
 
@@ -129,7 +127,7 @@ def test_forecasts_hold_up_against_the_recent_mean(spark, request, folder, allow
     counts, start = daily_counts(data_dir)
     error = baseline_error = 0
     for name, _, actual, forecast in rows_of(predictions.forecast_postings(spark, data_dir)):
-        recent_mean = statistics.mean(counts[name, start - timedelta(back)] for back in range(1, 29))
+        recent_mean = sum(counts[name, start - timedelta(back)] for back in range(1, 29)) / 28
         error += abs(forecast - actual)
         baseline_error += abs(recent_mean - actual)
     assert error <= allowed * baseline_error
@@ -137,7 +135,8 @@ def test_forecasts_hold_up_against_the_recent_mean(spark, request, folder, allow
 
 def weekday_postings(days):
     dates = [date(2025, 6, 2) + timedelta(day) for day in range(days)]
-    return [posting(posting_date=day) for day in dates for _ in range(50 if day.weekday() < 5 else 5)]
+    per_weekday = [50, 50, 50, 50, 50, 5, 5]
+    return [posting(posting_date=day) for day in dates for _ in range(per_weekday[day.weekday()])]
 
 
 def test_held_out_days_have_no_influence(spark):

@@ -55,7 +55,12 @@ def test_card_links(spark, data_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.detail_fields, queries.posted_texts, queries.salary_texts, queries.qualification_items],
+    [
+        queries.detail_fields,
+        queries.posted_texts,
+        queries.salary_texts,
+        queries.qualification_items,
+    ],
 )
 def test_fields_of_every_page(spark, data_dir, pages, query):
     assert_equal_to_model(query(spark, data_dir), pages)

@@ -43,7 +43,8 @@ def shown(postings):
     ],
 )
 def test_selections(postings, selection, midpoints):
-    assert [pay for (pay,) in rows_of(select_postings(postings, selection), "avg_salary")] == midpoints
+    selected = select_postings(postings, selection)
+    assert [pay for (pay,) in rows_of(selected, "avg_salary")] == midpoints
 
 
 def test_headline_figures_count_zeros_and_round_half_to_even(shown):

@@ -55,7 +55,7 @@ def test_results_are_the_same_without_broadcasts(spark, sample_dir, as_if_large,
 
 
 def test_curation_shuffles_sightings_and_stored_keys_once_each(spark, sample_dir, plan_of):
-    tables = (source(spark, sample_dir) for source in (inputs.staged, inputs.geography, inputs.stored))
+    tables = (read(spark, sample_dir) for read in (inputs.staged, inputs.geography, inputs.stored))
     plan = plan_of(curation.curate(*tables, null_safe=True))
     assert plan.count("Exchange hashpartitioning") == 2
     assert "partial_min_by" in plan and "BroadcastHashJoin [prov" in plan
@@ -63,7 +63,7 @@ def test_curation_shuffles_sightings_and_stored_keys_once_each(spark, sample_dir
     assert not re.search("Python|Arrow|Window", plan)
 
 
-def test_the_anti_join_with_a_large_history_adds_no_shuffle(spark, sample_dir, as_if_large, plan_of):
+def test_a_large_history_adds_no_shuffle(spark, sample_dir, as_if_large, plan_of):
     staged, stored = inputs.staged(spark, sample_dir), inputs.stored(spark, sample_dir)
     plan = plan_of(curation.pick_sightings(staged, stored))
     assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2
@@ -79,7 +79,8 @@ def test_a_hot_key_is_split_over_several_tasks(spark, as_if_large, plan_of):
 
 def test_a_selection_reaches_the_scan(spark, sample_dir, plan_of):
     chosen = Selection(["DKI JAKARTA", "UNKNOWN"], salary_low=1)
-    plan = plan_of(reports.count_by_province(select_postings(inputs.stored(spark, sample_dir), chosen)))
+    selected = select_postings(inputs.stored(spark, sample_dir), chosen)
+    plan = plan_of(reports.count_by_province(selected))
     assert "In(prov, [DKI JAKARTA,UNKNOWN])" in plan and "GreaterThanOrEqual(avg_salary,1)" in plan
     assert "ReadSchema: struct<prov:string,classification:string,avg_salary:int>" in plan
 
@@ -103,7 +104,7 @@ def test_no_cross_join_hides_in_a_plan(spark, sample_dir, plan_of, name):
 
 
 def test_rows_are_numbered_across_many_ranges(spark, as_if_large):
-    rows = spark.range(5000).select((F.col("id") % 3 == 0).alias("hot"), F.hash("id").alias("value"))
+    rows = spark.range(5000).selectExpr("id % 3 = 0 AS hot", "hash(id) AS value")
     numbered = rows_of(number_rows(rows, ["value"], within=["hot"]))
     assert [position for *_, position in numbered] == [*range(1, 3334), *range(1, 1668)]
 

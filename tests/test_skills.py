@@ -36,7 +36,7 @@ def words(text):
 
 
 def postings_with(spark, texts):
-    rows = [posting(job_titles=f"Job {at:04}", qualifications=text) for at, text in enumerate(texts)]
+    rows = [posting(job_titles=f"Job {at:04}", qualifications=one) for at, one in enumerate(texts)]
     return table(spark, CURATED, rows)
 
 
@@ -169,6 +169,13 @@ def test_a_crowded_cell_is_tiled_without_losing_neighbours(spark):
     assert neighbour_recall(result, postings.toArrow().to_pylist()) == 1
 
 
+def test_copies_with_a_code_of_their_own_are_closest_to_the_plain_text(spark):
+    template = " ".join(MADE_UP_WORDS[:80])
+    coded = [f"{code} {template}" for code in MADE_UP_WORDS[100:16_000:100]]
+    postings = postings_with(spark, [*coded, template, template, "nothing shared"])
+    assert neighbour_recall(similar_vacancies(postings), postings.toArrow().to_pylist()) == 1
+
+
 def test_long_texts_are_compared_whole(spark):
     shared, first, second = MADE_UP_WORDS[:9000], MADE_UP_WORDS[9000:9500], MADE_UP_WORDS[-500:]
     postings = postings_with(spark, [" ".join(shared + first), " ".join(second + shared), "other"])

@@ -157,3 +157,5 @@ def test_current_rows_are_read_from_the_last_full_copy_on(spark, tmp_path):
     assert rows_of(current.read()) == [(None, 3, 2), ("a", 0, 1), ("b", 4, 2)]
     folders_read = {Path(file).parent.name for file in current.read().inputFiles()}
     assert folders_read == {"arrival=3", "arrival=4"}
+    with pytest.raises(ValueError, match="another checkpoint"):
+        current.upsert(table(spark, schema, []), 0)

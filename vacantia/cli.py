@@ -15,13 +15,24 @@ from vacantia.functions.dates import between_days
 from vacantia.operators.selection import Selection
 from vacantia.plans import daily_run, dashboard, extract, load, maintain, transform
 from vacantia.queries import catalog, inputs
+from vacantia.schemas import CURATED, STAGING
 from vacantia.session import build_session
 from vacantia.skills.index import SkillIndex
 from vacantia.sources import batches, snapshots
 from vacantia.sources.curated import read_curated
 from vacantia.sources.geography import read_geography_table
-from vacantia.sources.staging import read_staging
-from vacantia.streaming.ingest import ingest_incrementally
+from vacantia.sources.partitioned import stream_partitioned
+from vacantia.sources.staging import read_staging, read_staging_day
+from vacantia.sources.tables import read_table, stream_table
+from vacantia.streaming import alerts, ingest, metrics
+
+# Each table of running figures, with its job and the warehouse table that it follows.
+_RUNNING_FIGURES = {
+    "class_trend": (metrics.stream_class_trend, "staging", STAGING),
+    "company_activity": (metrics.stream_company_activity, "staging", STAGING),
+    "vacancy_state": (metrics.stream_vacancy_state, "staging", STAGING),
+    "province_kpis": (metrics.stream_province_kpis, "curated", CURATED),
+}
 
 
 class Commands:
@@ -42,7 +53,8 @@ class Commands:
 
     def extract(self) -> None:
         """Replace the raw CSV batches with what the saved pages hold."""
-        extract.scrape_to_raw_batches(*self._crawl(), self._path("raw"), self._path("skipped_links"))
+        outputs = self._path("raw"), self._path("skipped_links")
+        extract.scrape_to_raw_batches(*self._crawl(), *outputs)
 
     def load(self) -> None:
         """Append raw CSV batches to staging."""
@@ -53,7 +65,9 @@ class Commands:
     def curate(self) -> None:
         """Add the new postings of one load day to the curated table."""
         added = transform.curate_load_day(
-            *self._transform_inputs(),
+            read_staging_day(self.spark, self._path("staging"), self.options.day),
+            self._geography(),
+            self._path("curated"),
             self.options.day,
             replace_dates=self.options.replace_dates,
             null_safe=True,
@@ -66,11 +80,12 @@ class Commands:
 
     def upsert(self) -> None:
         """Merge staging into the curated table, letting newer postings replace older ones."""
-        transform.upsert_latest_postings(*self._transform_inputs()).groupBy("outcome").count().show()
+        changes = transform.upsert_latest_postings(*self._transform_inputs())
+        changes.groupBy("outcome").count().show()
 
     def ingest(self) -> None:
         """Curate the raw CSV batches that have arrived since the last time."""
-        ingest_incrementally(
+        ingest.ingest_incrementally(
             batches.stream_batch_files(self.spark, self._path("raw")),
             self._geography(),
             self._path("curated"),
@@ -78,6 +93,32 @@ class Commands:
             self._path("checkpoints/ingest"),
         )
 
+    def stage(self) -> None:
+        """Stage the vacancy pages that have arrived since the last time."""
+        ingest.stream_pages_to_staging(
+            stream_table(self.spark, self.options.data, "detail_pages"),
+            inputs.runs(self.spark, self.options.data),
+            self._path("staging"),
+            self._path("quarantine/stage"),
+            self._path("checkpoints/stage"),
+        )
+
+    def follow(self) -> None:
+        """Update a table of running figures with the rows appended since the last time."""
+        name = self.options.figures
+        job, source, schema = _RUNNING_FIGURES[name]
+        appended = stream_partitioned(self.spark, self._path(source), schema)
+        job(appended, self._path(name), self._path(f"checkpoints/{name}")).show()
+
+    def alert(self) -> None:
+        """Raise alerts for the saved searches that newly staged sightings match."""
+        alerts.stream_skill_alerts(
+            stream_partitioned(self.spark, self._path("staging"), STAGING),
+            read_table(self.spark, self.options.data, "skill_searches"),
+            self._path("alerts"),
+            self._path("checkpoints/alerts"),
+        )
+
     def relocate(self) -> None:
         """Give the curated postings the geography table's current coordinates."""
         maintain.refresh_coordinates(self._geography(), self._path("curated"))
@@ -94,7 +135,12 @@ class Commands:
         """Replace the dashboard's tables, and show the headline figures."""
         chosen = self.options
         selection = Selection(chosen.provinces, chosen.classes, chosen.low, chosen.high)
-        refreshed = dashboard.refresh_dashboard(self._curated(), self._path("dashboard"), selection)
+        if chosen.snapshot:
+            files = snapshots.read_snapshot_files(self.spark, chosen.snapshot)
+            postings = load.load_snapshot(files, self._path("quarantine/snapshot"))
+        else:
+            postings = self._curated()
+        refreshed = dashboard.refresh_dashboard(postings, self._path("dashboard"), selection)
         refreshed.panels["kpi_summary"].show(vertical=True)
 
     def index(self) -> None:
@@ -143,8 +189,8 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(method: Callable[[Commands], None], *shared: ArgumentParser) -> ArgumentParser:
-        summary = method.__doc__
-        one = commands.add_parser(method.__name__, help=summary, description=summary, parents=shared)
+        name, summary = method.__name__, method.__doc__
+        one = commands.add_parser(name, help=summary, description=summary, parents=shared)
         one.set_defaults(command=method)
         return one
 
@@ -170,11 +216,15 @@ def build_parser() -> ArgumentParser:
     add(Commands.backfill, warehouse, days)
     add(Commands.upsert, warehouse)
     add(Commands.ingest, warehouse)
+    add(Commands.stage, warehouse, data)
+    add(Commands.follow, warehouse).add_argument("figures", choices=_RUNNING_FIGURES)
+    add(Commands.alert, warehouse, data)
     add(Commands.relocate, warehouse)
     add(Commands.compact, warehouse)
     add(Commands.export, warehouse)
 
     panels = add(Commands.dashboard, warehouse)
+    panels.add_argument("--snapshot", help="CSV files to read in place of the curated table")
     panels.add_argument("--provinces", nargs="*", help="by default all")
     panels.add_argument("--classes", nargs="*", help="by default all")
     panels.add_argument("--low", type=int, help="the lowest salary midpoint, in rupiah")

@@ -40,10 +40,11 @@ def mentions_any(text: Column | str, terms: Iterable[str]) -> Column:
     phrases = [parts for term in terms if (parts := re.findall("[a-z]+", term.lower()))]
     if not phrases:
         return F.when(F.isnotnull(text), False)
-    # Testing the first letter before trying every term makes the search about three times faster.
-    initials = "".join(sorted({parts[0][0] for parts in phrases}))
+    # Ruling a place out by its first letters is several times faster than trying every term there.
+    letters_by_place = zip(*(parts[0][:3] for parts in phrases))
+    opening = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in letters_by_place)
     alternatives = "|".join("[^a-z]+".join(parts) for parts in phrases)
-    return F.lower(text).rlike(f"(?=[{initials}])(?:{alternatives})")
+    return F.lower(text).rlike(f"(?={opening})(?:{alternatives})")
 
 
 def piece(text: Column | str, separator: str, number: int) -> Column:

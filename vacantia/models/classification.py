@@ -8,8 +8,9 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.models.features import is_held_out, word_traits
+from vacantia.models.features import commonest, is_held_out, word_traits
 from vacantia.operators.clean import normalize_missing
+from vacantia.operators.partitioning import in_long_tasks
 from vacantia.schemas import VACANCY_KEY
 
 # The model has one number per class and hash slot, so these two bound it at 64 MB.
@@ -26,8 +27,7 @@ class ClassModel:
     @classmethod
     def fit(cls, labelled: DataFrame) -> "ClassModel":
         """Learn to tell the commonest classes apart, in one pass after counting them."""
-        by_size = labelled.groupBy("classification").count().orderBy(F.desc("count"), "classification")
-        classes = [row["classification"] for row in by_size.take(_MOST_CLASSES)]
+        classes = commonest(labelled.select("classification"), _MOST_CLASSES)
         if not classes:
             return cls(None)
         numbering = StringIndexerModel.from_labels(classes, "classification", "label", "skip")
@@ -36,13 +36,15 @@ class ClassModel:
             NaiveBayes(smoothing=0.05, probabilityCol="", rawPredictionCol=""),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=classes),
         ]
-        return cls(Pipeline(stages=stages).fit(numbering.transform(_with_traits(labelled))))
+        examples = numbering.transform(_with_traits(in_long_tasks(labelled)))
+        return cls(Pipeline(stages=stages).fit(examples))
 
     def predict(self, postings: DataFrame) -> DataFrame:
         """Add ``predicted``. A posting without any words gets the commonest class."""
         if self.pipeline is None:
             return postings.withColumn("predicted", F.lit(None).cast("string"))
-        return self.pipeline.transform(_with_traits(postings)).select(*postings.columns, "predicted")
+        predictions = self.pipeline.transform(_with_traits(postings))
+        return predictions.select(*postings.columns, "predicted")
 
 
 def predict_classification(postings: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the models learn from, and which postings they are tested on."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.functions.text import distinct_words
@@ -11,6 +11,12 @@ def is_held_out() -> Column:
     return (F.dayofmonth("posting_date") % 5).eqNullSafe(0)
 
 
+def commonest(values: DataFrame, most: int) -> list[str]:
+    """Up to ``most`` values of a one-column table, the most frequent first."""
+    counts = values.toDF("value").groupBy("value").count()
+    return [row["value"] for row in counts.orderBy(F.desc("count"), "value").take(most)]
+
+
 def word_traits(column: str) -> Column:
     """The distinct words of a text column as 'column=word'; none for null."""
     found = distinct_words(F.coalesce(column, F.lit("")))

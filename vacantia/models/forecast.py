@@ -27,7 +27,7 @@ def forecast_postings(postings: DataFrame, days: int = 14) -> DataFrame:
 
 
 def backtest_forecast(postings: DataFrame, days: int = 14) -> DataFrame:
-    """Forecast the latest ``days`` from the postings before them, next to their ``actual`` counts."""
+    """Forecast the latest ``days`` from earlier postings, next to their ``actual`` counts."""
     counts = _daily_counts(postings)
     last_known_day = F.date_sub(total(counts, F.max("posting_date")), days)
     cell = ["classification", "posting_date"]

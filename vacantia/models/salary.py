@@ -13,7 +13,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.models.features import is_held_out, value_traits, word_traits
+from vacantia.models.features import commonest, is_held_out, value_traits, word_traits
+from vacantia.operators.partitioning import in_long_tasks
 from vacantia.operators.relational import lookup, present
 from vacantia.schemas import VACANCY_KEY
 from vacantia.sources.scratch import materialize
@@ -40,16 +41,16 @@ class SalaryModel:
     @classmethod
     def fit(cls, labelled: DataFrame) -> "SalaryModel | None":
         """Learn from postings with a credible ``avg_salary``. None if there are none."""
-        examples = _with_traits(labelled).select("company", "traits", F.log("avg_salary").alias("label"))
-        examples = materialize(examples, "salary-examples")
+        label = F.log("avg_salary").alias("label")
+        examples = _with_traits(labelled).select("company", "traits", label)
+        examples = in_long_tasks(materialize(examples, "salary-examples"))
         log_range = tuple(examples.approxQuantile("label", [0.01, 0.99], 0.001))
         if not log_range:
             return None
         # Yearly figures and misprints are pulled in, so that they don't sway the fit.
         examples = examples.withColumn("label", _clamp(F.col("label"), log_range))
 
-        uses = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-        traits = [row["trait"] for row in uses.orderBy(F.desc("count"), "trait").take(_MOST_TRAITS)]
+        traits = commonest(examples.select(F.explode("traits")), _MOST_TRAITS)
         penalty = _TRAIT_PRIOR_POSTINGS / examples.count()
         stages = [
             CountVectorizerModel.from_vocabulary(traits, "traits", "features"),
@@ -82,10 +83,10 @@ def has_credible_salary() -> Column:
 
 def estimate_salaries(postings: DataFrame) -> DataFrame:
     """Estimate the pay of postings that disclose none, and of held-out postings as a test."""
-    credible = has_credible_salary()
-    split = F.when(F.col("avg_salary") == 0, "undisclosed").when(credible & is_held_out(), "holdout")
+    credible, held_out = has_credible_salary(), is_held_out()
+    split = F.when(F.col("avg_salary") == 0, "undisclosed").when(credible & held_out, "holdout")
     asked = present(postings.withColumn("split", split), "split")
-    model = SalaryModel.fit(postings.where(credible & ~is_held_out()))
+    model = SalaryModel.fit(postings.where(credible & ~held_out))
     if model is None:
         estimated = asked.withColumn("estimate", F.lit(None).cast("double"))
     else:

@@ -17,7 +17,7 @@ from vacantia.schemas import CURATED
 def normalize_missing(
     rows: DataFrame, columns: Iterable[str] | None = None, markers: Iterable[str] = MISSING_MARKERS
 ) -> DataFrame:
-    """Turn text that only says "no value", such as '' or 'N/A', into null; by default everywhere."""
+    """Turn missing markers such as '' or 'N/A' into null, by default in every text column."""
     if columns is None:
         columns = [name for name, kind in rows.dtypes if kind == "string"]
     missing = F.lit(list(markers))
@@ -143,13 +143,12 @@ def drop_screening_text(sightings: DataFrame, wording: Wording = WORDING) -> Dat
 
 
 def parse_fields(sightings: DataFrame, wording: Wording = WORDING) -> DataFrame:
-    """Apply the rules for places, classes, salaries and requirement texts."""
+    """Apply the rules for places, classes and salaries."""
     return (
         resolve_places(sightings, wording)
         .transform(extract_classification)
         .transform(parse_salary_range, wording)
         .transform(salary_midpoint)
-        .transform(clean_text)
     )
 
 

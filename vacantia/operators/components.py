@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacantia.operators.partitioning import rebalance
 from vacantia.operators.relational import lookup
 from vacantia.schemas import schema_of
 from vacantia.sources.scratch import materialize
@@ -25,7 +26,7 @@ def connected_components(edges: DataFrame, near: str | None = None) -> DataFrame
     ``near`` may name a column on which connected edges tend to agree. Such edges then meet in one
     task, which saves levels. A value with too many edges is still split over several tasks.
     """
-    return _solve(edges.hint("rebalance", near) if near else _around_nodes(edges), level=0)
+    return _solve(rebalance(edges, near) if near else _around_nodes(edges), level=0)
 
 
 def _solve(placed_edges: DataFrame, level: int) -> DataFrame:
@@ -54,9 +55,7 @@ def _solve(placed_edges: DataFrame, level: int) -> DataFrame:
 
 def _around_nodes(edges: DataFrame) -> DataFrame:
     """Send every edge to both of its ends, so that a node meets all its neighbours."""
-    return edges.select("a", "b", F.explode(F.array("a", "b")).alias("end")).hint(
-        "rebalance", "end"
-    )
+    return rebalance(edges.select("a", "b", F.explode(F.array("a", "b")).alias("end")), "end")
 
 
 def _name_local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

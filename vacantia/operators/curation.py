@@ -66,13 +66,13 @@ def pick_sightings(
 ) -> DataFrame:
     """Choose the sighting that represents each vacancy that isn't in ``existing``.
 
-    It is the newest one that passes the screen, so an older clean sighting beats a newer one that
-    holds screening questions. With ``day_by_day`` only the vacancy's first load day competes, which
-    gives in one pass what curating each day in turn would.
+    It is the newest one. With ``day_by_day`` only the vacancy's first load day competes, which
+    gives in one pass what curating each day in turn would. A null title or company matches a
+    stored null only if ``null_safe`` is set.
     """
     # As one struct the key is never null, so the anti join reuses the aggregation's partitioning.
     vacancy = F.struct(*VACANCY_KEY).alias("_vacancy")
-    dated = clean.resolve_posting_date(clean.drop_screening_text(sightings, wording), wording)
+    dated = clean.resolve_posting_date(sightings, wording)
     order = _newest_first(tie_breakers)
     picked = first_per_key(
         dated.select(vacancy, "*").drop(*VACANCY_KEY, "dates", "time_value", "time_unit"),
@@ -97,18 +97,23 @@ def curate(
 ) -> DataFrame:
     """The curated postings that ``sightings`` add to ``existing``: one per new vacancy.
 
-    The options are those of ``pick_sightings``. Places, salaries and texts are parsed only for the
-    sightings that it picks.
+    The screen comes first, so an older clean sighting beats a newer one that holds screening
+    questions. The options are those of ``pick_sightings``, and only what it picks is fully parsed.
     """
     picked = pick_sightings(
-        sightings,
+        clean.drop_screening_text(sightings, wording),
         existing,
         null_safe=null_safe,
         day_by_day=day_by_day,
         tie_breakers=tie_breakers,
         wording=wording,
     )
-    return clean.project_curated(locate(clean.parse_fields(picked, wording), geography))
+    return (
+        clean.parse_fields(picked, wording)
+        .transform(clean.clean_text)
+        .transform(locate, geography)
+        .transform(clean.project_curated)
+    )
 
 
 def merge_outcomes(candidates: DataFrame, curated: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vacantia.functions.keys import fingerprint
 from vacantia.functions.text import folded
 from vacantia.operators.components import connected_components
+from vacantia.operators.partitioning import spread
 from vacantia.operators.relational import lookup, present
 from vacantia.schemas import VACANCY_KEY
 from vacantia.sources.scratch import materialize
@@ -46,7 +47,7 @@ def repost_groups(staged: DataFrame) -> DataFrame:
         shared[1].alias("text"),
     )
     traits = materialize(traits, "repost-traits")
-    edges = present(traits, "text").select("advertiser", "node", "text").toDF("advertiser", "a", "b")
+    edges = present(traits, "text").selectExpr("advertiser", "node AS a", "text AS b")
     keys = traits.select(*VACANCY_KEY, "node").distinct()
     first_key = F.min(F.struct(*VACANCY_KEY)).alias("first_key")
     return _with_groups(keys, connected_components(edges, near="advertiser"), first_key).select(
@@ -90,12 +91,12 @@ def _one_edit_apart(names: DataFrame) -> DataFrame:
     one gap. The alphabet bounds the holders of a pattern at 37.
     """
     length = F.length("core")
-    cores = names.select("node", "core").where(length >= SHORTEST_CORE_WITH_TYPOS).distinct()
+    cores = spread(names.select("node", "core").where(length >= SHORTEST_CORE_WITH_TYPOS))
     holders = (
         cores.withColumn("covered", F.explode(F.lit([0, 1])))
         .withColumn("at", F.explode(F.sequence(F.lit(1), length + 1 - F.col("covered"))))
         .groupBy(fingerprint(F.overlay("core", F.lit("?"), "at", "covered")))
-        .agg(F.collect_list("node").alias("nodes"))
+        .agg(F.collect_set("node").alias("nodes"))
     )
     edges = holders.select(F.array_min("nodes").alias("a"), F.explode("nodes").alias("b"))
     return edges.where(F.col("a") != F.col("b"))

@@ -12,7 +12,7 @@ from vacantia.sources.scratch import materialize
 
 
 def vacancy_state(staged: DataFrame) -> DataFrame:
-    """When each vacancy was first and last seen, and its latest place and pay. Takes a stream too."""
+    """Each vacancy's first and last sighting, and its latest place and pay. Takes a stream too."""
     sightings = present(staged, *VACANCY_KEY).select(
         *VACANCY_KEY, F.col("scraped_at").alias("last_seen"), "ingest_id", "location", "salary"
     )

@@ -1,6 +1,6 @@
 """Checks that show where sightings are lost or misread, and when the board has changed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacantia.board import UNKNOWN_PROVINCE, WORDING, Wording
@@ -15,15 +15,14 @@ from vacantia.sources.batches import parse_batches
 def batch_file_audit(files: DataFrame) -> DataFrame:
     """Each delivered file's records, bad and repeated ones, and the earlier file it copies."""
     good = F.isnull("problem")
+    distinct_good = F.count_distinct(F.when(good, fingerprint(*RAW.names)))
     counts = (
         parse_batches(files)
         .groupBy("file_id")
         .agg(
             F.count("*").alias("records"),
             F.count_if(~good).alias("bad_records"),
-            (F.count_if(good) - F.count_distinct(F.when(good, fingerprint(*RAW.names)))).alias(
-                "repeated_records"
-            ),
+            (F.count_if(good) - distinct_good).alias("repeated_records"),
         )
     )
     contents = files.select("file_id", "load_date", fingerprint("csv_text").alias("content"))
@@ -59,7 +58,8 @@ def curation_funnel(staged: DataFrame, curated: DataFrame, wording: Wording = WO
     """
     vacancy = F.struct(*VACANCY_KEY)
     # Screened-out rows have no vacancy and stored rows no load day; one aggregation takes both.
-    sightings = staged.select("load_date", F.when(clean.passes_screen(wording), vacancy).alias("key"))
+    passing_vacancy = F.when(clean.passes_screen(wording), vacancy)
+    sightings = staged.select("load_date", passing_vacancy.alias("key"))
     stored = curated.select(vacancy.alias("key"))
     appearance = F.row_number().over(Window.partitionBy("key").orderBy("load_date"))
     days = (
@@ -82,6 +82,13 @@ def curation_funnel(staged: DataFrame, curated: DataFrame, wording: Wording = WO
     )
 
 
+def replacement_losses(added: DataFrame, curated: DataFrame) -> DataFrame:
+    """How many stored postings each date would lose if ``added`` replaced the dates it falls on."""
+    gains = added.groupBy("posting_date").agg(F.count("*").alias("added"))
+    stored = curated.groupBy("posting_date").agg(F.count("*").alias("lost"))
+    return lookup(gains, stored, ["posting_date"]).fillna(0)
+
+
 def parse_fallbacks_by_day(staged: DataFrame, wording: Wording = WORDING) -> DataFrame:
     """How many of each load day's ages, places, classes and salaries fell back to a default."""
     parsed = (
@@ -92,15 +99,44 @@ def parse_fallbacks_by_day(staged: DataFrame, wording: Wording = WORDING) -> Dat
         .transform(clean.parse_salary_range, wording)
     )
     rows = F.count("*")
-    no_low, no_high = F.col("min_salary") == 0, F.col("max_salary") == 0
     return parsed.groupBy("load_date").agg(
         rows.alias("staged"),
         (rows - F.count_if(F.col("time_unit").isin(*wording.age_units))).alias("default_age"),
         F.count_if(F.col("prov") == UNKNOWN_PROVINCE).alias("unknown_province"),
         (rows - F.count_if(F.col("classification") != "")).alias("no_class"),
         F.count_if(F.isnull("salary")).alias("no_salary"),
-        F.count_if(F.isnotnull("salary") & no_low & no_high).alias("unread_salary"),
-        F.count_if(no_low != no_high).alias("one_sided_salary"),
+        *_misread_salaries(),
+    )
+
+
+def salary_formats(staged: DataFrame, wording: Wording = WORDING) -> DataFrame:
+    """Every way of writing a salary, with 9 for each number, and how often it is misread."""
+    salaries = clean.parse_salary_range(present(staged, "salary"), wording)
+    return salaries.groupBy(F.regexp_replace("salary", "[0-9]+", "9").alias("format")).agg(
+        F.count("*").alias("staged"), *_misread_salaries(), F.min("salary").alias("example")
+    )
+
+
+def screened_words(staged: DataFrame, wording: Wording = WORDING) -> DataFrame:
+    """The words that make staged rows fail the screen, and how often each is the ``sole_cause``.
+
+    A word that merely contains a screening term, as 'showroom' does, costs good postings. Rows that
+    fail only on a term of several words are counted under a null word.
+    """
+    terms = wording.screening_terms
+    culprits = F.filter(
+        text.distinct_words("qualifications"), lambda word: text.mentions_any(word, terms)
+    )
+    return (
+        staged.where(text.mentions_any("qualifications", terms))
+        .groupBy(culprits.alias("culprits"))
+        .count()
+        .withColumn("word", F.explode_outer("culprits"))
+        .groupBy("word", F.col("word").isin(*terms).alias("is_term"))
+        .agg(
+            F.sum("count").alias("staged"),
+            F.sum(F.when(F.size("culprits") == 1, F.col("count")).otherwise(0)).alias("sole_cause"),
+        )
     )
 
 
@@ -127,3 +163,11 @@ def unmatched_provinces(
     return locations.groupBy("prov", reason.alias("reason")).agg(
         F.sum("seen").alias("sightings"), F.min_by("location", commonest).alias("top_location")
     )
+
+
+def _misread_salaries() -> list[Column]:
+    no_low, no_high = F.col("min_salary") == 0, F.col("max_salary") == 0
+    return [
+        F.count_if(F.isnotnull("salary") & no_low & no_high).alias("unread_salary"),
+        F.count_if(no_low != no_high).alias("one_sided_salary"),
+    ]

@@ -6,11 +6,11 @@ out, and undisclosed pay counts as 0 in every minimum and mean.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.functions import money
-from vacantia.operators.relational import number_rows, present, top_rows, total
+from vacantia.operators.relational import lookup, number_rows, present, top_rows, total
 
 # Metres of marker radius per posting on the map.
 MARKER_METRES_PER_POSTING = 2000
@@ -63,11 +63,9 @@ def province_coordinates(postings: DataFrame) -> DataFrame:
 
 def province_map(postings: DataFrame) -> DataFrame:
     """One marker per province and coordinate pair, sized by the whole province's postings."""
-    points = present(postings, "prov").groupBy("prov", "lat", "long").count()
-    job_count = F.sum("count").over(Window.partitionBy("prov"))
-    return points.select("prov", job_count.alias("job_count"), "lat", "long").withColumn(
-        "radius", F.col("job_count") * MARKER_METRES_PER_POSTING
-    )
+    markers = lookup(province_coordinates(postings), count_by_province(postings), ["prov"])
+    radius = F.col("job_count") * MARKER_METRES_PER_POSTING
+    return markers.select("prov", "job_count", "lat", "long", radius.alias("radius"))
 
 
 def map_center(postings: DataFrame) -> DataFrame:

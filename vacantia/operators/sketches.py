@@ -6,38 +6,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacantia.functions.money import discloses_pay
+from vacantia.operators.partitioning import in_long_tasks
 from vacantia.operators.relational import present
 from vacantia.schemas import VACANCY_KEY
 
 # Sketches of 2^14 hashes are exact up to that many values and have a 0.8% standard error beyond.
 _LOG2_SKETCH_SIZE = 14
 
-# The tasks' sketches are first merged in this many groups, so no single task receives them all.
-_MERGE_GROUPS = 256
-
 _PERCENTILES = (25, 50, 75, 90)
 
 
 def market_size(staged: DataFrame) -> DataFrame:
     """The distinct companies and vacancies on each load day, and up to it."""
-    counted = {"companies": _hash_if_present("company"), "vacancies": _hash_if_present(*VACANCY_KEY)}
-    merged = {name: F.theta_union_agg(name, _LOG2_SKETCH_SIZE) for name in counted}
+    counted = {"companies": _hash_or_null("company"), "vacancies": _hash_or_null(*VACANCY_KEY)}
     daily = (
-        staged.withColumns({**counted, "merge_group": _merge_group()})
-        .groupBy("load_date", "merge_group")
-        .agg(*(F.theta_sketch_agg(name, _LOG2_SKETCH_SIZE).alias(name) for name in counted))
+        in_long_tasks(staged.withColumns(counted))
         .groupBy("load_date")
-        .agg(*(merged[name].alias(name) for name in counted))
+        .agg(*(F.theta_sketch_agg(name, _LOG2_SKETCH_SIZE).alias(name) for name in counted))
     )
     # This window holds one row per load day.
     so_far = Window.orderBy("load_date")
+    to_date = {name: F.theta_union_agg(name, _LOG2_SKETCH_SIZE).over(so_far) for name in counted}
     return daily.select(
         "load_date",
         *(F.theta_sketch_estimate(name).alias(name) for name in counted),
-        *(
-            F.theta_sketch_estimate(merged[name].over(so_far)).alias(f"{name}_to_date")
-            for name in counted
-        ),
+        *(F.theta_sketch_estimate(to_date[name]).alias(f"{name}_to_date") for name in counted),
     )
 
 
@@ -45,7 +38,7 @@ def salary_quantiles(postings: DataFrame, rank_error: float = 0.001) -> DataFram
     """Percentiles of fully disclosed pay per province and class. Each is a value that occurs."""
     shares = [percentile / 100 for percentile in _PERCENTILES]
     groups = (
-        postings.where(discloses_pay())
+        in_long_tasks(postings.where(discloses_pay()))
         .groupBy("prov", "classification")
         .agg(
             F.count("*").alias("postings"),
@@ -62,33 +55,16 @@ def frequent_titles(staged: DataFrame, min_share: float = 0.004) -> DataFrame:
     A count is off by less than a tenth of that share of the sightings.
     """
     most_titles = 2 * math.ceil(1 / min_share)
-    tracked = F.lit(20 * most_titles)
-    summary = (
-        present(staged, "job_titles")
-        .select("job_titles", _merge_group().alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(
-            F.call_function("approx_top_k_accumulate", "job_titles", tracked).alias("sketch"),
-            F.count("*").alias("titled"),
-        )
-        # Without a group, an empty table would leave no sketch to combine, which is an error.
-        .groupBy(F.lit("all"))
-        .agg(
-            F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
-            F.sum("titled").alias("titled"),
-        )
-    )
-    estimates = F.call_function("approx_top_k_estimate", "sketch", F.lit(most_titles))
+    tracked = 20 * most_titles
+    heaviest = F.call_function("approx_top_k", "job_titles", F.lit(most_titles), F.lit(tracked))
     return (
-        summary.select("titled", F.inline(estimates).alias("job_titles", "sightings"))
+        in_long_tasks(present(staged, "job_titles"))
+        .agg(F.count("*").alias("titled"), heaviest.alias("heaviest"))
+        .select("titled", F.inline("heaviest").alias("job_titles", "sightings"))
         .where(F.col("sightings") >= min_share * F.col("titled"))
         .drop("titled")
     )
 
 
-def _hash_if_present(*columns: str) -> Column:
+def _hash_or_null(*columns: str) -> Column:
     return F.when(F.concat(*columns).isNotNull(), F.xxhash64(*columns))
-
-
-def _merge_group() -> Column:
-    return F.spark_partition_id() % _MERGE_GROUPS

@@ -1,8 +1,10 @@
 """Queries that de-duplicate staged sightings and bring them into a copy of the curated table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from vacantia.operators import clean, curation, reports
+from vacantia.operators import clean, curation, quality, reports
 from vacantia.operators.relational import lookup
 from vacantia.operators.selection import select_postings
 from vacantia.plans import maintain, transform
@@ -20,6 +22,7 @@ from vacantia.queries.shared_sql import (
 from vacantia.schemas import CURATED, VACANCY_KEY
 from vacantia.sources.curated import read_curated
 from vacantia.sources.scratch import new_folder
+from vacantia.sources.staging import one_load_day
 
 
 def latest_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +70,8 @@ SELECT {CURATED_COLUMNS_SQL} FROM {picked_sql(STAGED_SQL, f"{NEWEST_FIRST_SQL},
 
 def top_provinces_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five provinces that pay most, straight from raw sightings."""
-    picked = curation.pick_sightings(inputs.staged(spark, data_dir))
+    screened = clean.drop_screening_text(inputs.staged(spark, data_dir))
+    picked = curation.pick_sightings(screened.drop("qualifications", "type_work"))
     postings = clean.default_province(clean.parse_fields(picked))
     return reports.top_paying_provinces(select_postings(postings))
 
@@ -81,9 +85,9 @@ SELECT row_number() OVER (ORDER BY avg_salary DESC, prov)::INT AS rank, prov, av
 FROM means QUALIFY rank <= 5"""
 
 
-def curate_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings that the latest load day adds to the curated table."""
-    return transform.curate_load_day(*_job_inputs(spark, data_dir))
+def curate_load_day(spark: SparkSession, data_dir: str, load_date: date | None = None) -> DataFrame:
+    """The postings that one load day, by default the latest, adds to the curated table."""
+    return transform.curate_load_day(*_job_inputs(spark, data_dir), load_date)
 
 
 _LATEST_DAY_SQL = f"""(FROM {STAGED_SQL}
@@ -109,10 +113,26 @@ SELECT * FROM stored_postings s
 WHERE NOT EXISTS (FROM added WHERE added.posting_date IS NOT DISTINCT FROM s.posting_date)"""
 
 
-def backfill_curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated table after catching up on every staged load day."""
+def overwrite_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each date would gain and lose if the latest load day's postings replaced their dates."""
+    stored, geography = inputs.stored(spark, data_dir), inputs.geography(spark, data_dir)
+    added = curation.curate(one_load_day(inputs.staged(spark, data_dir)), geography, stored)
+    return quality.replacement_losses(added, stored)
+
+
+OVERWRITE_LOSSES_SQL = f"""
+SELECT posting_date, count(*) AS added,
+    (SELECT count(*) FROM stored_postings k
+        WHERE k.posting_date IS NOT DISTINCT FROM a.posting_date) AS lost
+FROM ({CURATE_LOAD_DAY_SQL}) a GROUP BY posting_date"""
+
+
+def backfill_curated(
+    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """The curated table after catching up on a range of load days, by default all."""
     staged, geography, path = _job_inputs(spark, data_dir)
-    transform.backfill_curated(staged, geography, path)
+    transform.backfill_curated(staged, geography, path, first_day, last_day)
     return read_curated(spark, path)
 
 
@@ -147,7 +167,8 @@ WITH judged AS (
 SELECT * FROM changes
 UNION ALL
 SELECT *, 'kept' FROM stored_postings k ANTI JOIN changes c
-    ON k.job_titles IS NOT DISTINCT FROM c.job_titles AND k.company IS NOT DISTINCT FROM c.company"""
+    ON k.job_titles IS NOT DISTINCT FROM c.job_titles
+    AND k.company IS NOT DISTINCT FROM c.company"""
 
 
 def refresh_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

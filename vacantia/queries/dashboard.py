@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vacantia.operators import reports, trends
+from vacantia.operators.selection import EVERYTHING, Selection
 from vacantia.plans.dashboard import publish_class_trend, refresh_dashboard
 from vacantia.queries import inputs
 from vacantia.queries.files import LOAD_SNAPSHOT_SQL, load_snapshot
@@ -146,16 +147,18 @@ SELECT dimension,
 FROM ({SALARY_BY_GROUP_SQL}) QUALIFY rank <= 5"""
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The figures of every panel, computed from the archived snapshot."""
     snapshot = load_snapshot(spark, data_dir)
-    return refresh_dashboard(snapshot, new_folder(spark, "dashboard")).figures()
+    return refresh_dashboard(snapshot, new_folder(spark, "dashboard"), selection).figures()
 
 
 _FIGURES_SQL = f"""
 SELECT 'kpi_summary' AS panel, label, '' AS sublabel, figure::DOUBLE AS figure
-FROM (UNPIVOT (SELECT {HEADLINE_FIGURES_SQL} FROM {SHOWN_SQL})
-    ON COLUMNS(*) INTO NAME label VALUE figure)
+FROM (SELECT {HEADLINE_FIGURES_SQL} FROM {SHOWN_SQL})
+    UNPIVOT INCLUDE NULLS (figure FOR label IN (COLUMNS(*)))
 UNION ALL SELECT 'map_center', unnest(['lat', 'long']), '', unnest([lat, long])
     FROM ({MAP_CENTER_SQL})
 UNION ALL SELECT DISTINCT 'province_map', prov, '', job_count FROM ({PROVINCE_MAP_SQL})

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vacantia.operators.partitioning import spread
 from vacantia.operators.selection import select_postings
 from vacantia.sources.curated import write_curated
 from vacantia.sources.scratch import new_folder
-from vacantia.sources.tables import read_table, spread
+from vacantia.sources.tables import read_table
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ They spell the rules out a second time, and deliberately take nothing from the S
 MARKERS_SQL = """('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
     '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"""
 
+SCREEN_SQL = "what|how|berapa|which|kamu|expected|gaji|salary|senin"
+
 CURATED_COLUMNS_SQL = """job_titles, type_work, city, prov, lat, long, classification, company,
     min_salary, max_salary, avg_salary, qualifications, posting_date"""
 
@@ -40,7 +42,7 @@ def unless_missing_sql(text: str) -> str:
 
 def normalized_sql(postings: str) -> str:
     """Curated postings with missing markers as nulls."""
-    texts = ("job_titles", "type_work", "city", "prov", "classification", "company", "qualifications")
+    texts = "job_titles type_work city prov classification company qualifications".split()
     replaced = ", ".join(f"{unless_missing_sql(name)} AS {name}" for name in texts)
     return f"(SELECT * REPLACE ({replaced}) FROM {postings})"
 
@@ -88,8 +90,7 @@ def parsed_sql(sightings: str) -> str:
         coalesce(lat, 0)::FLOAT AS lat,
         coalesce(long, 0)::FLOAT AS long,
         ((min_salary::BIGINT + max_salary) // 2)::INT AS avg_salary,
-        regexp_matches(qualifications, 'what|how|berapa|which|kamu|expected|gaji|salary|senin')
-            IS FALSE AS pass
+        regexp_matches(qualifications, '{SCREEN_SQL}') IS FALSE AS pass
     FROM typed LEFT JOIN provinces ON name = named_prov)"""
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacantia.operators import entities, history, quality, sketches
 from vacantia.queries import inputs
-from vacantia.queries.shared_sql import IS_STORED_SQL, PARSED_SQL, STAGED_SQL
+from vacantia.queries.shared_sql import IS_STORED_SQL, PARSED_SQL, SCREEN_SQL, STAGED_SQL
 
 
 def classification_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +56,35 @@ SELECT load_date, count(*) AS staged,
 FROM {PARSED_SQL} GROUP BY load_date"""
 
 
+def salary_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways in which advertisers write salaries, as a guide to extending the parser."""
+    return quality.salary_formats(inputs.staged(spark, data_dir))
+
+
+SALARY_FORMATS_SQL = f"""
+SELECT regexp_replace(salary, '[0-9]+', '9', 'g') AS format, count(*) AS staged,
+    count(*) FILTER (min_salary = 0 AND max_salary = 0) AS unread_salary,
+    count(*) FILTER ((min_salary = 0) <> (max_salary = 0)) AS one_sided_salary,
+    min(salary) AS example
+FROM {PARSED_SQL} WHERE salary IS NOT NULL GROUP BY format"""
+
+
+def screened_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words for which the screen drops sightings, as a guide to tuning its terms."""
+    return quality.screened_words(inputs.staged(spark, data_dir))
+
+
+SCREENED_WORDS_SQL = f"""
+WITH failing AS (
+    SELECT list_distinct(regexp_extract_all(lower(qualifications), '[a-z]*({SCREEN_SQL})[a-z]*'))
+        AS culprits
+    FROM staged_postings
+)
+SELECT word, regexp_full_match(word, '{SCREEN_SQL}') AS is_term, count(*) AS staged,
+    count(*) FILTER (len(culprits) = 1) AS sole_cause
+FROM (SELECT *, unnest(culprits) AS word FROM failing) GROUP BY word"""
+
+
 def unmatched_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province names without coordinates, as a guide to new aliases and dimension rows."""
     staged, geography = inputs.staged(spark, data_dir), inputs.geography(spark, data_dir)

@@ -44,7 +44,8 @@ WITH {_INDEX_SQL}, offered AS (
     FROM wanted JOIN offered USING (word) GROUP BY search_id, id
 )
 SELECT search_id,
-    row_number() OVER (PARTITION BY search_id ORDER BY score DESC, job_titles, company)::INT AS rank,
+    row_number() OVER (PARTITION BY search_id ORDER BY score DESC, job_titles, company)::INT
+        AS rank,
     job_titles AS title, company, score
 FROM scores JOIN documents USING (id) QUALIFY rank <= 5"""
 
@@ -121,17 +122,13 @@ def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return cooccurrence.skill_pairs(inputs.stored(spark, data_dir))
 
 
-# Every two different words that share a document, with their ``postings`` and ``lift``.
-_WORD_PAIRS_SQL = f"""
+SKILL_PAIRS_SQL = f"""
 WITH {_INDEX_SQL}, held AS (FROM terms JOIN vocabulary USING (word))
 SELECT a.word AS word_a, b.word AS word_b, count(*) AS postings,
     count(*) * (SELECT count(*) FROM documents) / (a.postings * b.postings) AS lift
-FROM held a JOIN held b ON a.id = b.id AND a.word <> b.word
-GROUP BY a.word, b.word, a.postings, b.postings"""
-
-SKILL_PAIRS_SQL = f"""
-SELECT * FROM ({_WORD_PAIRS_SQL})
-WHERE word_a < word_b AND postings * 100 >= (SELECT count(*) FROM stored_postings)"""
+FROM held a JOIN held b ON a.id = b.id AND a.word < b.word
+GROUP BY a.word, b.word, a.postings, b.postings
+HAVING count(*) * 100 >= (SELECT count(*) FROM documents)"""
 
 
 def related_skills(spark: SparkSession, data_dir: str) -> DataFrame:

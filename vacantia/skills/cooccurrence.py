@@ -94,7 +94,7 @@ def _count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _word_blocks(lists: pa.ListArray, values: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Blocks of the lists' distinct words, each with a matrix of a text's value where it has one."""
+    """The lists' distinct words in blocks, each with a matrix of the texts' values by word."""
     encoded = lists.flatten().dictionary_encode()
     texts, words = pc.list_parent_indices(lists).to_numpy(), encoded.indices.to_numpy()
     for start in range(0, len(encoded.dictionary), _WORDS_PER_BLOCK):

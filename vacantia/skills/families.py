@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from vacantia.operators.partitioning import in_long_tasks
 from vacantia.operators.relational import lookup, top_rows
 from vacantia.schemas import VACANCY_KEY, schema_of
 from vacantia.skills.weights import vacancy_vectors
@@ -34,18 +35,12 @@ class JobFamilies:
         cls, postings: DataFrame, families: int = 16, iterations: int = 15, seed: int = 1
     ) -> "JobFamilies":
         """Put every vacancy that has words into one of at most ``families`` families."""
-        vectors = materialize(vacancy_vectors(postings), "vectors")
+        vectors = materialize(_with_features(vacancy_vectors(postings)), "vectors")
         members = vectors.withColumn("family", F.lit(0))
         if not vectors.isEmpty():
-            k_means = KMeans(
-                k=families,
-                maxIter=iterations,
-                seed=seed,
-                distanceMeasure="cosine",
-                predictionCol="family",
-            )
-            hashed = _with_features(vectors)
-            members = materialize(k_means.fit(hashed).transform(hashed).drop("features"), "members")
+            k_means = KMeans(k=families, maxIter=iterations, seed=seed, distanceMeasure="cosine")
+            model = k_means.setPredictionCol("family").fit(in_long_tasks(vectors))
+            members = model.transform(vectors)
         centres = _terms(members).groupBy("family", "word").agg(F.sum("weight").alias("summed"))
         return cls(members, materialize(centres, "centres"))
 

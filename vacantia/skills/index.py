@@ -54,9 +54,8 @@ class SkillIndex:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SkillIndex":
         """Open an index that was saved at ``path``."""
-        return cls(
-            *(spark.read.schema(ddl).parquet(f"{path}/{name}") for name, ddl in _SAVED_TABLES.items())
-        )
+        saved = _SAVED_TABLES.items()
+        return cls(*(spark.read.schema(ddl).parquet(f"{path}/{name}") for name, ddl in saved))
 
     def save(self, path: str) -> "SkillIndex":
         """Replace the index at ``path`` with this one, and return the saved index."""

@@ -24,8 +24,6 @@ from vacantia.sources.scratch import materialize
 # Words per multiplication, which bounds a task's memory however long the texts are.
 _WORDS_PER_BLOCK = 4096
 
-_COLUMNS = (*VACANCY_KEY, "rank", "similar_title", "similar_company", "score")
-
 
 @dataclass(frozen=True)
 class Hashing:
@@ -40,7 +38,7 @@ class Hashing:
     cell_size: int = 256
     tile_size: int = 1024
 
-    def shape(self, vacancies: int, min_score: float) -> tuple[int, int, int]:
+    def sizes(self, vacancies: int, min_score: float) -> tuple[int, int, int]:
         """The number of bands, of hashes in a band, and of cells in a band."""
         cells = math.ceil(vacancies / self.cell_size)
         if cells <= 1:
@@ -60,53 +58,53 @@ def similar_vacancies(
     """Up to ``k`` others for each vacancy, among those with a cosine of ``min_score`` or more."""
     if not 0 < min_score <= 1:
         raise ValueError("min_score must be above 0 and at most 1.")
-    vectors = vacancy_vectors(postings).select(
+    vectors = _shared_vectors(postings)
+    # Vacancies with equal vectors are interchangeable, so k + 1 of them stand in for all.
+    searched = materialize(top_rows(vectors, k + 1, ["vacancy"], within=["shape"]), "searched")
+    stand_ins = searched.groupBy("shape").agg(F.collect_list("id").alias("stand_ins"))
+    is_left_out = ~F.array_contains("stand_ins", F.col("id"))
+    searched_as = F.when(is_left_out, F.array_min("stand_ins")).otherwise(F.col("id"))
+    askers = lookup(vectors, stand_ins.where(F.size("stand_ins") > k), ["shape"]).select(
+        "vacancy.*", searched_as.alias("id")
+    )
+    others = searched.select("id", "vacancy.*").toDF("other", "similar_title", "similar_company")
+    neighbours = lookup(_nearest(searched, k, min_score, hashing), others, ["other"])
+    return lookup(askers, neighbours, ["id"], "inner").select(
+        *VACANCY_KEY, "rank", "similar_title", "similar_company", "score"
+    )
+
+
+def _shared_vectors(postings: DataFrame) -> DataFrame:
+    """The vacancies' vectors without the words that nobody shares, which add to no cosine.
+
+    Copies of a text that differ only in such a word, say a code of their own, get one ``shape``.
+    """
+    vectors = vacancy_vectors(postings, min_holders=2).select(
         F.monotonically_increasing_id().alias("id"),
         F.struct(*VACANCY_KEY).alias("vacancy"),
-        fingerprint("words", "weights").alias("text"),
         F.transform("words", lambda word: F.xxhash64(word)).alias("words"),
         "weights",
     )
-    vectors = materialize(vectors, "vectors")
-    # Vacancies with one and the same text are interchangeable as neighbours, so the first k + 1 of
-    # them can stand in for all in the search.
-    searched = materialize(top_rows(vectors, k + 1, ["vacancy"], within=["text"]), "searched")
+    # Lengths that were summed in another order may differ in their last bits.
+    shape = fingerprint("words", F.transform("weights", lambda weight: F.floor(weight * 2**40)))
+    return materialize(vectors.withColumn("shape", shape), "vectors").where(F.size("words") > 0)
+
+
+def _nearest(vectors: DataFrame, k: int, min_score: float, hashing: Hashing) -> DataFrame:
+    """Each vector's ``k`` best ``other`` vectors over all the tiles that it is in."""
 
     def best_in_tile(tile: pa.Table) -> pa.Table:
         return _best_in_tile(tile, k, min_score)
 
     pairs = (
-        _tiles(searched, min_score, hashing)
+        _tiles(vectors, min_score, hashing)
         .groupBy("cell", "tile")
         .applyInArrow(best_in_tile, "id BIGINT, other BIGINT, score DOUBLE")
         .groupBy("id", "other")
         .agg(F.round(F.max("score"), 4).alias("score"))
         .where(F.col("score") >= min_score)
     )
-    names = searched.select("id", "vacancy")
-    found = (
-        top_rows(pairs, k, [F.desc("score"), "other"], within=["id"])
-        .join(names, "id")
-        .join(names.toDF("other", "similar"), "other")
-        .select("vacancy.*", "rank", "similar.*", "score")
-    )
-    return found.toDF(*_COLUMNS).union(_neighbours_of_further_copies(vectors, searched, k))
-
-
-def _neighbours_of_further_copies(vectors: DataFrame, searched: DataFrame, k: int) -> DataFrame:
-    """A copy that was left out of the search has ``k`` perfect matches in the ones that weren't."""
-    stand_ins = (
-        searched.groupBy("text")
-        .agg(F.sort_array(F.collect_list("vacancy")).alias("stand_ins"))
-        .where(F.size("stand_ins") > k)
-    )
-    return (
-        lookup(vectors, stand_ins, ["text"], "inner")
-        .where(~F.array_contains("stand_ins", F.col("vacancy")))
-        .select("vacancy", F.posexplode(F.slice("stand_ins", 1, k)).alias("at", "similar"))
-        .select("vacancy.*", F.col("at") + 1, "similar.*", F.lit(1.0))
-        .toDF(*_COLUMNS)
-    )
+    return top_rows(pairs, k, [F.desc("score"), "other"], within=["id"])
 
 
 def _tiles(vectors: DataFrame, min_score: float, hashing: Hashing) -> DataFrame:
@@ -114,14 +112,14 @@ def _tiles(vectors: DataFrame, min_score: float, hashing: Hashing) -> DataFrame:
 
     A cell's members are dealt into parts, and a tile is a pair of parts or one part with itself.
     """
-    bands, hashes, cells = hashing.shape(vectors.count(), min_score)
+    bands, hashes, cells = hashing.sizes(vectors.count(), min_score)
     signed = vectors.select(
         "id", "words", "weights", _signatures(bands, hashes).alias("signatures")
     )
     members = (
         materialize(signed, "signatures")
         .select("id", "words", "weights", F.posexplode("signatures").alias("band", "signature"))
-        .withColumn("cell", F.struct("band", F.pmod("signature", F.lit(cells)).alias("number")))
+        .withColumn("cell", F.pmod("signature", F.lit(cells)) * bands + F.col("band"))
     )
     crowded = (
         members.groupBy("cell")
@@ -144,7 +142,7 @@ def _signatures(bands: int, hashes: int) -> Column:
     For each hash, every word draws a waiting time that is shorter the heavier the word is in the
     vector. The draws depend on the word alone, and the hash is the word that comes first.
     """
-    multipliers = np.random.default_rng(0).integers(2**64, size=(bands, hashes), dtype=np.uint64) | 1
+    multipliers = np.random.default_rng(0).integers(0, 2**64, (bands, hashes), np.uint64) | 1
 
     @F.arrow_udf("array<bigint>")
     def sign(word_lists: pa.Array, weight_lists: pa.Array) -> pa.Array:

@@ -45,27 +45,31 @@ def count_words(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
-def vacancy_vectors(postings: DataFrame) -> DataFrame:
+def vacancy_vectors(postings: DataFrame, min_holders: int = 1) -> DataFrame:
     """Each vacancy's sorted ``words`` and their ``weights``, scaled to length 1.
 
-    A vacancy's document is the text of all its rows together. Vacancies without a title or company
-    are ignored; those without words count as documents but get no row.
+    A vacancy's document is the text of all its rows together. Its words are counted before they are
+    gathered, so a vacancy with very many rows costs no more than its distinct words. Vacancies
+    without a title or company are ignored; those without words count as documents but get no row.
+    Words that fewer than ``min_holders`` vacancies have are left out after the scaling.
     """
     texts = present(postings, *VACANCY_KEY).withColumn("vacancy_id", fingerprint(*VACANCY_KEY))
     vacancies = texts.select("vacancy_id", *VACANCY_KEY).distinct()
     tokens = texts.select("vacancy_id", F.explode(words("qualifications")).alias("word"))
     counts = materialize(tokens.groupBy("vacancy_id", "word").count(), "word-counts")
 
-    idf = inverse_document_frequency(F.col("count"), total(vacancies, F.count("*")))
-    vocabulary = counts.groupBy("word").count().select("word", idf.alias("idf"))
-    term = F.struct("word", (F.col("count") * F.col("idf")).alias("weight"))
+    idf = inverse_document_frequency(F.col("holders"), total(vacancies, F.count("*")))
+    vocabulary = counts.groupBy("word").agg(F.count("*").alias("holders")).withColumn("idf", idf)
+    term = F.struct("word", (F.col("count") * F.col("idf")).alias("weight"), "holders")
     # Summing in word order gives equal texts exactly equal vectors.
-    length = F.aggregate("terms.weight", F.lit(0.0), lambda sum, w: sum + w * w, F.sqrt)
-    scaled = F.zip_with("terms.weight", F.array_repeat(length, F.size("terms")), lambda w, n: w / n)
+    length = F.aggregate("terms.weight", F.lit(0.0), lambda squares, w: squares + w * w, F.sqrt)
+    kept = F.filter("terms", lambda one: one["holders"] >= min_holders)
+    scaled = F.zip_with("kept.weight", F.array_repeat("length", F.size("kept")), lambda w, n: w / n)
     vectors = (
         lookup(counts, materialize(vocabulary, "vocabulary"), ["word"])
         .groupBy("vacancy_id")
         .agg(F.sort_array(F.collect_list(term)).alias("terms"))
-        .select("vacancy_id", F.col("terms.word").alias("words"), scaled.alias("weights"))
+        .select("vacancy_id", length.alias("length"), kept.alias("kept"))
+        .select("vacancy_id", F.col("kept.word").alias("words"), scaled.alias("weights"))
     )
     return vacancies.join(vectors, "vacancy_id")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacantia.operators.partitioning import rebalance
 from vacantia.schemas import RAW
 from vacantia.sources import csv_format
 
@@ -12,7 +13,7 @@ _DELIVERED_TEXT = "value STRING, load_date DATE"
 def write_raw_csv(raw: DataFrame, path: str) -> None:
     """Replace the batches at ``path``. Rows that have a ``load_date`` go into its folder."""
     days = [name for name in raw.columns if name == "load_date"]
-    csv_format.write_csv(raw.select(*RAW.names, *days).hint("rebalance", *days), path, days)
+    csv_format.write_csv(rebalance(raw.select(*RAW.names, *days), *days), path, days)
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:

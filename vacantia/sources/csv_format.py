@@ -12,10 +12,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from vacantia.functions.money import without_thousands_commas
 from vacantia.operators.clean import normalize_missing
+from vacantia.sources import folders
 
 # Quotes are escaped by doubling them, which leaves the backslash an ordinary character.
 _DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "timeZone": "UTC",
@@ -42,6 +44,7 @@ _FORMS = {
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the CSV files at ``path``. Values keep their outer spaces, and nulls are empty."""
+    folders.check_replaceable(rows.sparkSession, path)
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
     writer.partitionBy(*partition_by).csv(
         path,

@@ -20,6 +20,7 @@ from vacantia.sources.partitioned import (
     read_partitioned,
     write_partitioned,
 )
+from vacantia.sources.scratch import save_table
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -93,7 +94,7 @@ class _Rewrite:
         # That write passes over dates that are left without rows.
         for emptied in set(self.partitions()).difference(_partitions_of(rows)):
             no_rows = empty_table(self.spark, CURATED).drop("posting_date")
-            no_rows.write.mode("overwrite").parquet(f"{self.table}/posting_date={emptied}")
+            save_table(no_rows, f"{self.table}/posting_date={emptied}")
         folders.write_text(self.spark, self.file("APPLIED"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vacantia.operators.partitioning import rebalance
 from vacantia.session import preferred_settings
 from vacantia.sources import folders
 
@@ -36,12 +37,19 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
         return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def stream_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table that is only ever appended to as a stream of its new files."""
+    return spark.readStream.schema(schema).parquet(path)
+
+
 def write_partitioned(rows: DataFrame, path: str, column: str, mode: WriteMode) -> None:
     """Write ``rows`` by ``column``: one file for a quiet date, several tasks for a busy one."""
     if mode not in _SPARK_MODES:
         raise ValueError(f"Unknown write mode {mode!r}; expected one of {sorted(_SPARK_MODES)}.")
     save_mode, replaced = _SPARK_MODES[mode]
-    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", replaced)
+    if save_mode == "overwrite":
+        folders.check_replaceable(rows.sparkSession, path)
+    writer = rebalance(rows, column).write.option("partitionOverwriteMode", replaced)
     # Opening a file costs more than a quiet date's rows do, so small writes stay parallel too.
     with preferred_settings(
         rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}

@@ -17,7 +17,10 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_staging_day(spark: SparkSession, path: str, load_date: date | None = None) -> DataFrame:
-    """Scan one load day, by default the latest."""
+    """Scan one load day. By default it is the latest, which the folder names alone reveal."""
+    if load_date is None:
+        names = (name.partition("load_date=")[2] for name in folders.children(spark, path))
+        load_date = max((date.fromisoformat(day) for day in names if day), default=None)
     return one_load_day(read_staging(spark, path), load_date)
 
 

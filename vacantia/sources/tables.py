@@ -33,12 +33,3 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_arrival)
     # A file stream refuses the path of a single file, but accepts a pattern that matches one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is costly per row, such as whole pages or files.
-
-    A table with enough splits of its own is left alone, so large inputs are never shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -16,6 +16,7 @@ from vacantia.operators.relational import first_per_key, lookup
 from vacantia.session import preferred_settings
 from vacantia.sources import folders
 from vacantia.sources.partitioned import empty_table
+from vacantia.sources.scratch import save_table
 
 # No row is ever too late, so state is never dropped and has to live on disk, not on the heap.
 _STATE_ON_DISK = {
@@ -53,12 +54,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def with_arrival_time(stream: DataFrame) -> DataFrame:
-    """Add ``arrived_at``. Spark fixes it for a whole arrival, and keeps it when that is replayed."""
+    """Add ``arrived_at``. Spark fixes it for a whole arrival, and keeps it on a replay."""
     return stream.withColumn("arrived_at", F.current_timestamp())
 
 
 def is_first_arrival() -> Column:
-    """An aggregate over ``arrived_at`` that is true only in the arrival that first brings a group."""
+    """An aggregate over ``arrived_at``: true only in the arrival that first brings a group."""
     return F.min("arrived_at") == F.max("arrived_at")
 
 
@@ -82,7 +83,9 @@ class ArrivalLog:
 
     def write(self, rows: DataFrame, arrival: int) -> None:
         """Store an arrival's rows, in place of any that a stopped attempt left."""
-        rows.to(self.schema).write.mode("overwrite").parquet(self._folder(arrival))
+        if arrival < max(self.arrivals(), default=0):
+            raise ValueError(f"{self.path} is ahead of the stream, so it has another checkpoint.")
+        save_table(rows.to(self.schema), self._folder(arrival))
 
     def arrivals(self) -> list[int]:
         """The arrivals that have been written completely, in order."""
@@ -121,7 +124,7 @@ class CurrentRows:
         return self._latest(versions) if len(needed) > 1 else versions.drop("arrival")
 
     def upsert(self, changes: DataFrame, arrival: int, add: Sequence[str] = ()) -> None:
-        """Insert or replace one row per key. The columns in ``add`` are added to the stored ones."""
+        """Insert or replace one row per key. Columns in ``add`` are added to the stored ones."""
         stored = self.read(before=arrival)
         if add:
             so_far = stored.select(*self.keys, F.struct(*add).alias("_so_far"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vacantia.board import LAYOUT, WORDING, PageLayout, Wording
 from vacantia.operators.curation import curate
 from vacantia.operators.extraction import as_staged, extract_postings
+from vacantia.operators.partitioning import spread
 from vacantia.sources.batches import parse_batches
 from vacantia.sources.csv_format import bad_records, good_records
 from vacantia.sources.curated import open_curated, write_curated
@@ -28,7 +29,7 @@ def ingest_incrementally(
     """
 
     def ingest(arrived: DataFrame, arrival: int) -> None:
-        with cached(arrived) as records:
+        with cached(parse_batches(spread(arrived))) as records:
             _quarantine(bad_records(records), quarantine_path, arrival)
             added = curate(
                 good_records(records),
@@ -41,7 +42,7 @@ def ingest_incrementally(
             )
             write_curated(added, curated_path)
 
-    process_available(parse_batches(files), checkpoint, ingest)
+    process_available(files, checkpoint, ingest)
 
 
 def stream_pages_to_staging(
@@ -59,7 +60,7 @@ def stream_pages_to_staging(
     )
 
     def stage(arrived: DataFrame, arrival: int) -> None:
-        postings = extract_postings(arrived, layout).join(finished, "run_id", "left")
+        postings = extract_postings(spread(arrived), layout).join(finished, "run_id", "left")
         with cached(postings.withColumn("reason", reason)) as judged:
             set_aside = judged.where(F.isnotnull("reason"))
             report = set_aside.select("page_id", "run_id", "url", "reason", "missing")
