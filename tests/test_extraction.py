@@ -2,6 +2,7 @@
 
 import time
 from datetime import datetime
+from itertools import chain
 
 import pytest
 from hypothesis import given
@@ -153,7 +154,7 @@ FRAGMENTS = "< > </ <p> </p> <li> </li> <ul> </ul> <!-- --> <![ <script> <a = '
 @given(st.lists(st.sampled_from(FRAGMENTS.split()) | st.text(max_size=3)).map("".join))
 def test_any_text_can_be_read(html):
     page = Page("", html)
-    for element in page.elements:
+    for element in chain(*page.elements.values()):
         assert element.start < element.end
         assert page.text(element) == page.text(element).strip(" ")
         resolve_link(html, element.attribute("href") or "")
@@ -165,5 +166,5 @@ def test_any_text_can_be_read(html):
 def test_hostile_pages_are_read_in_linear_time(unit):
     started = time.perf_counter()
     page = Page("", "<li><ul>&#" + unit * 100_000)
-    page.text(page.elements[0])
+    page.text(page.elements["li"][0])
     assert time.perf_counter() - started < 10

@@ -68,9 +68,9 @@ class Selector:
     """Elements with a tag and, optionally, an attribute value or a phrase in their own text."""
 
     tag: str
-    attribute: str | None = None
-    value: str | None = None
-    phrase: str | None = None
+    attribute: str = ""
+    value: str = ""
+    phrase: str = ""
 
 
 @dataclass(frozen=True)

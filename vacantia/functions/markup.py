@@ -4,12 +4,15 @@ Spark's XPath functions need well-formed XML, which web pages are not. This read
 pass, ends unclosed elements where a browser would, and accepts any input.
 """
 
+import math
 import re
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
 from html.entities import html5
+from operator import attrgetter
 
 from vacantia.board import Selector
 
@@ -43,14 +46,13 @@ _LISTS = frozenset({"ol", "ul"})
 
 @dataclass
 class Element:
-    """An element, with the numbers of the tokens at which it starts and ends."""
+    """An element, the tokens at which it starts and ends, and the first text directly in it."""
 
     tag: str
     attributes: str
-    index: int
     start: int
     end: int
-    first_text: str | None = None
+    own_text: str = ""
 
     def attribute(self, name: str) -> str | None:
         """The attribute's decoded value, or None if the element lacks it."""
@@ -59,26 +61,22 @@ class Element:
                 return _ENTITY.sub(_decode_in_attribute, "".join(value))
         return None
 
-    def own_text(self) -> str:
-        """The first text that stands directly in the element, decoded."""
-        return _decode(self.first_text or "")
-
 
 class Page:
-    """The elements of one page, in document order."""
+    """The elements of one page, by tag and in document order."""
 
     def __init__(self, url: str, html: str | None) -> None:
         tokens = _TOKEN.findall(html or "")
         self.url = url
-        self.elements: list[Element] = []
+        self.elements: defaultdict[str, list[Element]] = defaultdict(list)
         self._texts = [""] * len(tokens)
         self._open: list[Element] = []
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
         for at, (text, _, slash, tag, attributes) in enumerate(tokens):
             if text:
-                self._texts[at] = text
-                if self._open and self._open[-1].first_text is None:
-                    self._open[-1].first_text = text
+                self._texts[at] = text = _ENTITY.sub(_decode, text) if "&" in text else text
+                if self._open and not self._open[-1].own_text:
+                    self._open[-1].own_text = text
             elif tag := tag.lower():
                 if tag in _SPACING:
                     self._texts[at] = " "
@@ -87,30 +85,28 @@ class Page:
                 else:
                     self._start(tag, attributes, at)
 
-    def select(self, selector: Selector) -> Iterator[Element]:
+    def select(self, selector: Selector) -> list[Element]:
         """The elements that match a selector."""
-        name, phrase = selector.attribute, selector.phrase
-        return (
-            element
-            for element in self.elements
-            if element.tag == selector.tag
-            and (name is None or element.attribute(name) == selector.value)
-            and (phrase is None or phrase in element.own_text())
-        )
-
-    def descendants(self, parent: Element, tag: str) -> Iterator[Element]:
+        name, value = selector.attribute, selector.value
+        found = [one for one in self.elements[selector.tag] if selector.phrase in one.own_text]
+        if name:
+            # Attributes are parsed only where the value can be among them.
+            found = [one for one in found if value in one.attributes or "&" in one.attributes]
+            found = [one for one in found if one.attribute(name) == value]
+        return found
+
+    def between(self, tag: str, start: float, end: float = math.inf) -> list[Element]:
+        """The elements with this tag that start in a range of tokens."""
+        elements, key = self.elements[tag], attrgetter("start")
+        return elements[bisect_left(elements, start, key=key) : bisect_left(elements, end, key=key)]
+
+    def descendants(self, parent: Element, tag: str) -> list[Element]:
         """The elements with this tag anywhere under ``parent``."""
-        for index in range(parent.index + 1, len(self.elements)):
-            element = self.elements[index]
-            if element.start >= parent.end:
-                return
-            if element.tag == tag:
-                yield element
+        return self.between(tag, parent.start + 1, parent.end)
 
     def text(self, element: Element) -> str:
         """All visible text under an element, with its white space collapsed."""
-        pieces = map(_decode, self._texts[element.start : element.end])
-        return _WHITE_SPACE.sub(" ", "".join(pieces)).strip(" ")
+        return _WHITE_SPACE.sub(" ", "".join(self._texts[element.start : element.end])).strip(" ")
 
     def _start(self, tag: str, attributes: str, at: int) -> None:
         if tag == "li":
@@ -118,8 +114,8 @@ class Page:
         if tag in _ENDS_PARAGRAPH:
             self._end("p", at)
         if tag not in _VOID:
-            element = Element(tag, attributes, len(self.elements), at, len(self._texts))
-            self.elements.append(element)
+            element = Element(tag, attributes, at, len(self._texts))
+            self.elements[tag].append(element)
             self._depths[tag].append(len(self._open))
             self._open.append(element)
 
@@ -139,8 +135,8 @@ class Page:
                 self._texts[at] = " "
 
 
-def _decode(text: str) -> str:
-    return _ENTITY.sub(lambda entity: unescape(entity[0]), text) if "&" in text else text
+def _decode(entity: re.Match[str]) -> str:
+    return unescape(entity[0])
 
 
 def _decode_in_attribute(entity: re.Match[str]) -> str:

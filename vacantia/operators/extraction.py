@@ -4,6 +4,7 @@ Pages are parsed where they are scanned, in one Arrow pass that replaces ``html`
 found in it. Only those fields are shuffled. Pages must have been saved after rendering.
 """
 
+import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
@@ -34,16 +35,18 @@ REQUIRED_FIELDS = (
 
 _TEXT_LIST = ArrayType(StringType())
 
+_Reader = Callable[[Page], str | list[str] | None]
+
 
 def extract_card_links(listing_pages: DataFrame, layout: PageLayout = LAYOUT) -> DataFrame:
     """One row per job card with a link: its absolute ``job_url`` and its ``pos`` on the page."""
 
-    def read(page: Page) -> list[list[str]]:
-        anchors = (next(page.descendants(card, "a"), None) for card in page.select(layout.card))
-        hrefs = (anchor.attribute("href") for anchor in anchors if anchor)
-        return [[resolve_link(page.url, href) for href in hrefs if href is not None]]
+    def read_links(page: Page) -> list[str]:
+        anchor_lists = (page.descendants(card, "a") for card in page.select(layout.card))
+        hrefs = (anchors[0].attribute("href") for anchors in anchor_lists if anchors)
+        return [resolve_link(page.url, href) for href in hrefs if href is not None]
 
-    pages = _read_pages(listing_pages, schema_of(links=_TEXT_LIST), read)
+    pages = _read_pages(listing_pages, schema_of(links=_TEXT_LIST), [read_links])
     return pages.select("*", F.posexplode("links").alias("pos", "job_url")).drop("links")
 
 
@@ -51,15 +54,12 @@ def extract_fields(
     pages: DataFrame, names: Sequence[str], layout: PageLayout = LAYOUT
 ) -> DataFrame:
     """Read the named fields of the layout, and ``items`` if named. An absent element is null."""
-
-    def read(page: Page) -> list[str | list[str] | None]:
-        return [
-            _list_items(page, layout) if name == "items" else _first_text(page, layout.fields[name])
-            for name in names
-        ]
-
+    readers = [
+        _items_reader(layout) if name == "items" else _text_reader(layout.fields[name])
+        for name in names
+    ]
     found = schema_of(**{name: _TEXT_LIST if name == "items" else StringType() for name in names})
-    return _read_pages(pages, found, read)
+    return _read_pages(pages, found, readers)
 
 
 def extract_detail_fields(pages: DataFrame, layout: PageLayout = LAYOUT) -> DataFrame:
@@ -172,15 +172,15 @@ def links_to_refetch(
     )
 
 
-def _read_pages(pages: DataFrame, found: StructType, read: Callable[[Page], list]) -> DataFrame:
-    """Replace ``html`` with the columns ``found``, whose values ``read`` gives for each page."""
+def _read_pages(pages: DataFrame, found: StructType, readers: Sequence[_Reader]) -> DataFrame:
+    """Replace ``html`` with the columns ``found``, each of which has its reader."""
     kept = pages.drop("html").schema
     kinds = [to_arrow_type(field.dataType) for field in found]
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parsed = map(Page, batch["url"].to_pylist(), batch["html"].to_pylist())
-            rows = [read(page) for page in parsed]
+            rows = [[read(page) for read in readers] for page in parsed]
             values = [pa.array([row[at] for row in rows], kind) for at, kind in enumerate(kinds)]
             columns = batch.select(kept.names).columns + values
             yield pa.record_batch(columns, names=kept.names + found.names)
@@ -189,17 +189,20 @@ def _read_pages(pages: DataFrame, found: StructType, read: Callable[[Page], list
     return readable.mapInArrow(read_batches, schema_of(kept, found))
 
 
-def _first_text(page: Page, selector: Selector) -> str | None:
-    return next(map(page.text, page.select(selector)), None)
+def _text_reader(selector: Selector) -> _Reader:
+    """Reads the text of the first element that matches."""
+    return lambda page: next(map(page.text, page.select(selector)), None)
+
+
+def _items_reader(layout: PageLayout) -> _Reader:
+    """Reads the items, nested ones too, of the first list that starts after a heading has ended."""
+    # As bytes, only ASCII letters change case.
+    words = re.compile("|".join(map(re.escape, layout.heading_words)).encode().lower())
 
+    def read_items(page: Page) -> list[str] | None:
+        candidates = (element for tag in layout.heading_tags for element in page.elements[tag])
+        ends = [one.end for one in candidates if words.search(one.own_text.encode().lower())]
+        lists = page.between("ul", min(ends, default=math.inf))
+        return [page.text(item) for item in page.descendants(lists[0], "li")] if lists else None
 
-def _list_items(page: Page, layout: PageLayout) -> list[str] | None:
-    """The items, nested ones too, of the first list that starts after a heading has ended."""
-    words = re.compile("|".join(map(re.escape, layout.heading_words)), re.ASCII | re.IGNORECASE)
-    heading_end = float("inf")
-    for element in page.elements:
-        if element.tag == "ul" and element.start >= heading_end:
-            return [page.text(item) for item in page.descendants(element, "li")]
-        if element.tag in layout.heading_tags and words.search(element.own_text()):
-            heading_end = min(heading_end, element.end)
-    return None
+    return read_items

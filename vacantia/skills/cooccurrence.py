@@ -14,20 +14,14 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.keys import fingerprint
 from vacantia.functions.text import distinct_words
-from vacantia.operators.relational import lookup, total
+from vacantia.operators.relational import lookup
+from vacantia.skills.weights import word_frequencies
 from vacantia.sources.scratch import materialize
 
 # Words per side of one multiplication, which bounds a task's memory for any vocabulary.
 _WORDS_PER_BLOCK = 1024
 
 
-def word_frequencies(postings: DataFrame) -> DataFrame:
-    """Each word's number of ``holders`` among the postings, and the number of ``all_postings``."""
-    held = postings.select(F.explode(distinct_words("qualifications")).alias("word"))
-    frequencies = held.groupBy("word").agg(F.count("*").alias("holders"))
-    return frequencies.withColumn("all_postings", total(postings, F.count("*")))
-
-
 def count_together(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Count the ``postings`` that hold both ``word_a`` and another ``word_b``, and their ``lift``.
 

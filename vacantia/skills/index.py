@@ -10,7 +10,7 @@ from vacantia.functions.text import is_blank, words
 from vacantia.operators.relational import lookup, top_rows, total
 from vacantia.schemas import VACANCY_KEY
 from vacantia.session import run_together
-from vacantia.skills.weights import count_words, inverse_document_frequency
+from vacantia.skills.weights import count_words, inverse_document_frequency, word_frequencies
 from vacantia.sources.scratch import materialize, save_table
 
 _SAVED_TABLES = {
@@ -33,20 +33,22 @@ class SkillIndex:
     terms: DataFrame
 
     @classmethod
-    def build(cls, curated: DataFrame) -> "SkillIndex":
-        """Index curated postings. Their texts are split into words only once."""
+    def build(cls, curated: DataFrame, vocabulary: DataFrame | None = None) -> "SkillIndex":
+        """Index curated postings, splitting their texts into words only once.
+
+        To index a part of a table with the weights of the whole, pass the whole's ``vocabulary``.
+        """
         distinct = curated.groupBy(*VACANCY_KEY, "qualifications").agg(F.count("*").alias("copies"))
         numbered = distinct.withColumn("posting_id", F.monotonically_increasing_id())
         documents = materialize(count_words(numbered, "qualifications"), "documents")
         terms = documents.select("posting_id", "copies", F.inline("terms"))
-
-        counts = terms.groupBy("word").agg(
-            F.sum("copies").alias("postings"),
-            F.sum(F.col("copies") * F.col("occurrences")).alias("occurrences"),
-        )
-        idf = inverse_document_frequency(F.col("postings"), total(documents, F.sum("copies")))
-        vocabulary = materialize(counts.withColumn("idf", idf), "vocabulary")
-
+        if vocabulary is None:
+            counts = terms.groupBy("word").agg(
+                F.sum("copies").alias("postings"),
+                F.sum(F.col("copies") * F.col("occurrences")).alias("occurrences"),
+            )
+            idf = inverse_document_frequency(F.col("postings"), total(documents, F.sum("copies")))
+            vocabulary = materialize(counts.withColumn("idf", idf), "vocabulary")
         norms = _weigh(terms, vocabulary).groupBy("posting_id").agg(_norm().alias("norm"))
         postings = documents.drop("terms").join(norms, "posting_id")
         return cls(vocabulary, postings, terms.drop("copies"))
@@ -102,9 +104,15 @@ class SkillIndex:
 
 
 def recommend_jobs(curated: DataFrame, skills: str, k: int = 5) -> DataFrame:
-    """The ``k`` postings closest to one skills text, for when there is no saved index."""
+    """The ``k`` postings closest to one skills text, for when there is no saved index.
+
+    All postings count towards the words' weights, but only those that can match are indexed.
+    """
     _refuse_blank(skills)
-    return SkillIndex.build(curated).recommend(skills, k)
+    idf = inverse_document_frequency(F.col("holders"), F.col("all_postings"))
+    vocabulary = materialize(word_frequencies(curated).withColumn("idf", idf), "vocabulary")
+    candidates = curated.where(F.arrays_overlap(words("qualifications"), words(F.lit(skills))))
+    return SkillIndex.build(candidates, vocabulary).recommend(skills, k)
 
 
 def refused_searches(searches: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.functions.keys import fingerprint
-from vacantia.functions.text import words
+from vacantia.functions.text import distinct_words, words
 from vacantia.operators.relational import lookup, present, total
 from vacantia.schemas import VACANCY_KEY
 from vacantia.sources.scratch import materialize
@@ -19,29 +19,34 @@ def inverse_document_frequency(holders: Column, documents: Column) -> Column:
     return F.log((documents + 1) / (holders + 1)) + 1
 
 
+def word_frequencies(postings: DataFrame) -> DataFrame:
+    """Each word's number of ``holders`` among the postings, and the number of ``all_postings``."""
+    held = postings.select(F.explode(distinct_words("qualifications")).alias("word"))
+    frequencies = held.groupBy("word").agg(F.count("*").alias("holders"))
+    return frequencies.withColumn("all_postings", total(postings, F.count("*")))
+
+
 def count_words(rows: DataFrame, text: str) -> DataFrame:
     """Replace a text column with ``terms``: each distinct ``word`` and its ``occurrences``.
 
     Equal words are counted as runs in the row's sorted word list, which needs no shuffle.
     """
-    ordered, ends = F.col("_ordered"), F.col("_ends")
-    run_ends = F.array_compact(
-        F.transform(
-            ordered, lambda word, at: F.when(~word.eqNullSafe(F.get(ordered, at + 1)), at + 1)
-        )
+    ordered, borders = F.col("_ordered"), F.col("_borders")
+    changes = F.filter(
+        F.sequence(F.lit(0), F.array_size(ordered)),
+        lambda at: ~F.equal_null(F.get(ordered, at - 1), F.get(ordered, at)),
     )
     terms = F.transform(
-        ends,
+        F.array_remove(borders, 0),
         lambda end, run: F.struct(
-            F.element_at(ordered, end).alias("word"),
-            (end - F.coalesce(F.get(ends, run - 1), F.lit(0))).alias("occurrences"),
+            ordered[end - 1].alias("word"), (end - borders[run]).alias("occurrences")
         ),
     )
     return (
         rows.withColumn("_ordered", F.sort_array(words(text)))
-        .withColumn("_ends", run_ends)
+        .withColumn("_borders", changes)
         .withColumn("terms", terms)
-        .drop(text, "_ordered", "_ends")
+        .drop(text, "_ordered", "_borders")
     )
 
 
