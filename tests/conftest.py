@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests import odd_rows
 from tests.support import PROVINCES, table, write_data_folder
+from vacantia.runtime.session import build_session
 from vacantia.schemas import GEOGRAPHY
-from vacantia.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +18,9 @@ def spark() -> Iterator[SparkSession]:
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        # Queries this short end before the JVM's costlier compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("vacantia-tests", "local[*]", options)

@@ -137,6 +137,13 @@ def test_a_backfill_equals_daily_runs_however_it_is_cut(spark, odd_dir, geograph
     assert read_curated(spark, backfilled).select(*VACANCY_KEY).distinct().count() == len(expected)
 
 
+def test_an_append_ignores_what_a_killed_one_left_behind(spark, staged, geography, path):
+    finished_task = f"{path}/_temporary/0/task_202507100300_0001_m_000000"
+    write_curated(table(spark, CURATED, [posting(job_titles="Intern")]), finished_task)
+    transform.curate_load_day(staged, geography, path, date(2025, 7, 9))
+    assert titles(read_curated(spark, path)) == ["DBA", "Intern", "Tester"]
+
+
 def test_an_update_leaves_its_old_date_and_a_second_merge_is_idle(spark, staged, geography, path):
     untouched = data_files(path, "2025-07-01")
     changes = transform.upsert_latest_postings(staged, geography, path)

@@ -1,4 +1,6 @@
-"""Every query that has a definition in SQL returns exactly what that definition does."""
+"""Every query returns exactly what its SQL definition does, and copes with empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,19 +8,33 @@ from tests.support import assert_matches_sql
 from vacantia.queries.catalog import all_queries, definition_of
 
 QUERIES = all_queries()
-DEFINED = [name for name, query in QUERIES.items() if definition_of(query)]
+CASES = [
+    (name, folder)
+    for name, query in QUERIES.items()
+    for folder in ("sample_dir", "odd_dir", "empty_dir")
+    if definition_of(query) or folder == "empty_dir"
+]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, data_dir, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), definition_of(query), data_dir)
+def check(spark, query, data_dir):
+    if sql := definition_of(query):
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+    else:
+        assert query(spark, data_dir).collect() == []
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    query = QUERIES[name]
-    if name in DEFINED:
-        assert_matches_sql(query(spark, empty_dir), definition_of(query), empty_dir)
-    else:
-        assert query(spark, empty_dir).collect() == []
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, running side by side because each alone would leave most cores idle."""
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, folder): pool.submit(check, spark, QUERIES[name], request.getfixturevalue(folder))
+        for name, folder in (test.callspec.params.values() for test in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "folder"), CASES)
+def test_query(checks, name, folder):
+    checks[name, folder].result()

@@ -14,7 +14,7 @@ from vacantia.operators.relational import number_rows
 from vacantia.operators.selection import Selection, select_postings
 from vacantia.queries import inputs
 from vacantia.queries.catalog import all_queries, definition_of
-from vacantia.sources import scratch
+from vacantia.runtime import scratch
 from vacantia.sources.staging import append_staging, read_staging_day
 
 QUERIES = all_queries()

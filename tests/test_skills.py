@@ -10,14 +10,7 @@ from string import ascii_lowercase
 import numpy as np
 import pytest
 
-from tests.support import (
-    assert_matches_sql,
-    assert_same_rows,
-    posting,
-    records_in,
-    rows_of,
-    table,
-)
+from tests.support import assert_matches_sql, assert_same_rows, posting, records_in, rows_of, table
 from vacantia.plans.recommend import answer_searches, discover_families
 from vacantia.queries import inputs
 from vacantia.queries import skills as queries

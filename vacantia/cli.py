@@ -15,8 +15,8 @@ from vacantia.functions.dates import between_days
 from vacantia.operators.selection import Selection
 from vacantia.plans import daily_run, dashboard, extract, load, maintain, transform
 from vacantia.queries import catalog, inputs
+from vacantia.runtime.session import build_session
 from vacantia.schemas import CURATED, STAGING
-from vacantia.session import build_session
 from vacantia.skills.index import SkillIndex
 from vacantia.sources import batches, snapshots
 from vacantia.sources.curated import read_curated

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vacantia.models.features import commonest, is_held_out, word_traits
 from vacantia.operators.clean import normalize_missing
-from vacantia.operators.partitioning import in_long_tasks
+from vacantia.runtime.partitioning import in_long_tasks
 from vacantia.schemas import VACANCY_KEY
 
 # The model has one number per class and hash slot, so these two bound it at 64 MB.

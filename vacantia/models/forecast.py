@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vacantia.operators.clean import normalize_missing
 from vacantia.operators.relational import total
 from vacantia.operators.trends import daily_by_classification
-from vacantia.sources.scratch import materialize
+from vacantia.runtime.scratch import materialize
 
 # Whole weeks, so that every weekday is in them equally often.
 _LEVEL_DAYS = 28

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.models.features import commonest, is_held_out, value_traits, word_traits
-from vacantia.operators.partitioning import in_long_tasks
 from vacantia.operators.relational import lookup, present
+from vacantia.runtime.partitioning import in_long_tasks
+from vacantia.runtime.scratch import materialize
 from vacantia.schemas import VACANCY_KEY
-from vacantia.sources.scratch import materialize
 
 # Smaller amounts are in millions or in another currency, which the salary parser doesn't convert.
 LOWEST_CREDIBLE_SALARY = 1_000_000

@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.operators.partitioning import rebalance
 from vacantia.operators.relational import lookup
+from vacantia.runtime.partitioning import rebalance
+from vacantia.runtime.scratch import materialize
 from vacantia.schemas import schema_of
-from vacantia.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame, near: str | None = None) -> DataFrame:

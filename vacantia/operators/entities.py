@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from vacantia.functions.keys import fingerprint
 from vacantia.functions.text import folded
 from vacantia.operators.components import connected_components
-from vacantia.operators.partitioning import spread
 from vacantia.operators.relational import lookup, present
+from vacantia.runtime.partitioning import spread
+from vacantia.runtime.scratch import materialize
 from vacantia.schemas import VACANCY_KEY
-from vacantia.sources.scratch import materialize
 
 # Indonesian legal forms, which advertisers add to their names or leave off at will.
 LEGAL_FORMS = ("pt", "cv", "tbk")

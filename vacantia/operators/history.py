@@ -7,8 +7,8 @@ from vacantia.board import WORDING, Wording
 from vacantia.functions.dates import utc_date
 from vacantia.operators.clean import parse_salary_range
 from vacantia.operators.relational import first_per_key, present
+from vacantia.runtime.scratch import materialize
 from vacantia.schemas import VACANCY_KEY
-from vacantia.sources.scratch import materialize
 
 
 def vacancy_state(staged: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacantia.operators.relational import present
-from vacantia.sources.scratch import materialize
+from vacantia.runtime.scratch import materialize
 
 
 def mean_and_median(rows: DataFrame, key: str, value: str) -> DataFrame:

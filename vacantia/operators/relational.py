@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacantia.sources.scratch import materialize
+from vacantia.runtime.scratch import materialize
 
 
 def present(rows: DataFrame, *columns: str) -> DataFrame:

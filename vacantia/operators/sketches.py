@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacantia.functions.money import discloses_pay
-from vacantia.operators.partitioning import in_long_tasks
 from vacantia.operators.relational import present
+from vacantia.runtime.partitioning import in_long_tasks
 from vacantia.schemas import VACANCY_KEY
 
 # Sketches of 2^14 hashes are exact up to that many values and have a 0.8% standard error beyond.

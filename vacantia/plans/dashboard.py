@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from vacantia.operators import reports, trends
 from vacantia.operators.selection import EVERYTHING, Selection, has_rows, select_postings
-from vacantia.session import run_together
-from vacantia.sources.scratch import materialize, save_table
+from vacantia.runtime.outputs import save_table
+from vacantia.runtime.scratch import materialize
+from vacantia.runtime.session import run_together
 
 logger = logging.getLogger(__name__)
 

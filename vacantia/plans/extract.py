@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from vacantia.board import LAYOUT, PageLayout
 from vacantia.operators import extraction
+from vacantia.runtime.outputs import save_table
+from vacantia.runtime.scratch import materialize
 from vacantia.schemas import RAW
 from vacantia.sources.batches import write_raw_csv
-from vacantia.sources.scratch import materialize, save_table
 
 
 def extract_runs(

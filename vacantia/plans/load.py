@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacantia.runtime.outputs import appending, save_table
+from vacantia.runtime.scratch import materialize
 from vacantia.sources import csv_format
 from vacantia.sources.batches import parse_batches
 from vacantia.sources.geography import read_geography
-from vacantia.sources.scratch import materialize, save_table
 from vacantia.sources.snapshots import parse_snapshot
 from vacantia.sources.staging import append_staging
 
@@ -38,5 +39,5 @@ def _quarantine_bad(records: DataFrame, quarantine_path: str) -> DataFrame:
     """Append the bad records to the quarantine and return the good ones, parsing only once."""
     needed_text = F.when(F.isnotnull("problem"), F.col("record"))
     records = materialize(records.withColumn("record", needed_text), "records")
-    csv_format.bad_records(records).write.mode("append").parquet(quarantine_path)
+    appending(csv_format.bad_records(records)).parquet(quarantine_path)
     return csv_format.good_records(records).drop("record_no")

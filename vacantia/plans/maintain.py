@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from vacantia.operators.clean import default_coordinates
 from vacantia.operators.curation import drop_copies, enrich_geography
-from vacantia.sources import folders
 from vacantia.sources.curated import open_curated, rewrite_curated
 from vacantia.sources.partitioned import read_partitioned, write_partitioned
 
@@ -23,10 +22,6 @@ def compact_staging(staged: DataFrame, compacted_path: str) -> DataFrame:
 
     The new table must lie elsewhere, so that a stop leaves the old one whole.
     """
-    spark = staged.sparkSession
-    target = f"{folders.full_name(spark, compacted_path)}/"
-    if any(name.startswith(target) for name in staged.inputFiles()):
-        raise ValueError(f"{compacted_path} holds the rows to compact and can't be replaced.")
     compacted = drop_copies(staged)
     write_partitioned(compacted, compacted_path, "load_date", "overwrite")
-    return read_partitioned(spark, compacted_path, compacted.schema)
+    return read_partitioned(staged.sparkSession, compacted_path, compacted.schema)

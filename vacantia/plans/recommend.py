@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from vacantia.runtime.outputs import save_table
 from vacantia.skills.families import JobFamilies
 from vacantia.skills.index import SkillIndex, refused_searches
-from vacantia.sources.scratch import save_table
 
 
 def answer_searches(

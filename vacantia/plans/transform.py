@@ -9,9 +9,9 @@ from vacantia.board import WORDING, Wording
 from vacantia.functions.dates import between_days
 from vacantia.operators import curation
 from vacantia.operators.relational import lookup
+from vacantia.runtime.scratch import materialize
 from vacantia.schemas import VACANCY_KEY
 from vacantia.sources.curated import open_curated, rewrite_curated, write_curated
-from vacantia.sources.scratch import materialize
 from vacantia.sources.staging import one_load_day
 
 

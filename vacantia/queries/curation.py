@@ -19,9 +19,9 @@ from vacantia.queries.shared_sql import (
     picked_sql,
     shown_sql,
 )
+from vacantia.runtime.scratch import new_folder
 from vacantia.schemas import CURATED, VACANCY_KEY
 from vacantia.sources.curated import read_curated
-from vacantia.sources.scratch import new_folder
 from vacantia.sources.staging import one_load_day
 
 

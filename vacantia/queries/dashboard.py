@@ -8,7 +8,7 @@ from vacantia.plans.dashboard import publish_class_trend, refresh_dashboard
 from vacantia.queries import inputs
 from vacantia.queries.files import LOAD_SNAPSHOT_SQL, load_snapshot
 from vacantia.queries.shared_sql import HEADLINE_FIGURES_SQL, SHOWN_SQL, shown_sql
-from vacantia.sources.scratch import new_folder
+from vacantia.runtime.scratch import new_folder
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:

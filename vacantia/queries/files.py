@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vacantia.operators import quality
-from vacantia.operators.partitioning import spread
 from vacantia.plans import load
 from vacantia.queries import inputs
 from vacantia.queries.shared_sql import (
@@ -12,9 +11,10 @@ from vacantia.queries.shared_sql import (
     normalized_sql,
     records_sql,
 )
+from vacantia.runtime.partitioning import spread
+from vacantia.runtime.scratch import new_folder
 from vacantia.schemas import RAW
 from vacantia.sources import snapshots
-from vacantia.sources.scratch import new_folder
 from vacantia.sources.staging import read_staging
 from vacantia.sources.tables import read_table
 

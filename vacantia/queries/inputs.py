@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacantia.operators.partitioning import spread
 from vacantia.operators.selection import select_postings
+from vacantia.runtime.partitioning import spread
+from vacantia.runtime.scratch import new_folder
 from vacantia.sources.curated import write_curated
-from vacantia.sources.scratch import new_folder
 from vacantia.sources.tables import read_table
 
 

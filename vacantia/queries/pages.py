@@ -7,8 +7,8 @@ from vacantia.operators import extraction
 from vacantia.plans import extract
 from vacantia.plans.daily_run import RunFolders, run_batch
 from vacantia.queries import inputs
+from vacantia.runtime.scratch import new_folder
 from vacantia.sources.curated import read_curated, write_curated
-from vacantia.sources.scratch import new_folder
 from vacantia.sources.snapshots import read_snapshot
 
 

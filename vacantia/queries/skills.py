@@ -7,9 +7,9 @@ from vacantia.functions.text import words
 from vacantia.plans.recommend import answer_searches, discover_families
 from vacantia.queries import inputs
 from vacantia.queries.shared_sql import MARKERS_SQL, words_sql
+from vacantia.runtime.scratch import new_folder
 from vacantia.skills import cooccurrence, demand, index, related, similar
 from vacantia.skills.families import JobFamilies
-from vacantia.sources.scratch import new_folder
 from vacantia.sources.tables import read_table
 
 EXAMPLE_SKILLS = "Python, SQL, Data Analysis, Machine Learning"

@@ -16,9 +16,9 @@ from vacantia.queries.shared_sql import (
     picked_sql,
     words_sql,
 )
+from vacantia.runtime.scratch import new_folder
 from vacantia.schemas import RAW
 from vacantia.sources.curated import read_curated
-from vacantia.sources.scratch import new_folder
 from vacantia.sources.staging import read_staging
 from vacantia.sources.tables import read_table, stream_table
 from vacantia.streaming import alerts, ingest, metrics

@@ -1,13 +1,8 @@
 """Small file operations on any file system that Spark can reach."""
 
-import re
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# What Spark's writers put in a folder: data files, partition folders, and hidden bookkeeping.
-_WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
-
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -33,13 +28,6 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds anything but an earlier output, as a mistyped one would."""
-    foreign = [name for name in children(spark, path) if not _WRITTEN_BY_SPARK.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]!r}, which no job wrote; not replacing it.")
-
-
 def children_holding(spark: SparkSession, path: str, file_name: str) -> set[str]:
     """The names of the folders directly under ``path`` that contain ``file_name``."""
     file_system, pattern = _locate(spark, f"{path}/*/{file_name}")

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacantia.sources import folders
+from vacantia.runtime import folders
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,17 +27,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``rows``, and return a scan of it."""
-    folders.check_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, and return a scan of it.
 
     This cuts the lineage in a way that survives lost executors. It also shows the planner the
     table's true size, on which the choice between a broadcast and a shuffle rests.
     """
-    return save_table(rows, f"{new_folder(rows.sparkSession, label)}/rows")
+    spark = rows.sparkSession
+    path = new_folder(spark, label)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

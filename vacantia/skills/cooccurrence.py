@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from vacantia.functions.keys import fingerprint
 from vacantia.functions.text import distinct_words
 from vacantia.operators.relational import lookup
+from vacantia.runtime.scratch import materialize
 from vacantia.skills.weights import word_frequencies
-from vacantia.sources.scratch import materialize
 
 # Words per side of one multiplication, which bounds a task's memory for any vocabulary.
 _WORDS_PER_BLOCK = 1024

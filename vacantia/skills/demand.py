@@ -8,7 +8,7 @@ from vacantia.functions.text import distinct_words
 from vacantia.operators.clean import normalize_missing
 from vacantia.operators.medians import mean_and_median
 from vacantia.operators.relational import lookup, present, top_rows, total
-from vacantia.sources.scratch import materialize
+from vacantia.runtime.scratch import materialize
 
 
 def skill_demand(postings: DataFrame, k: int = 10, min_lift: int = 2) -> DataFrame:

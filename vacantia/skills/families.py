@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from vacantia.operators.partitioning import in_long_tasks
 from vacantia.operators.relational import lookup, top_rows
+from vacantia.runtime.partitioning import in_long_tasks
+from vacantia.runtime.scratch import materialize
 from vacantia.schemas import VACANCY_KEY, schema_of
 from vacantia.skills.weights import vacancy_vectors
-from vacantia.sources.scratch import materialize
 
 # Words are hashed into this many slots for learning, which fixes the size of the model. Centres,
 # closeness and descriptions are computed afterwards from the words themselves.

@@ -1,22 +1,22 @@
 """The recommender's index over stored postings, and searching it by cosine similarity."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vacantia.functions.text import is_blank, words
 from vacantia.operators.relational import lookup, top_rows, total
+from vacantia.runtime.outputs import replacing
+from vacantia.runtime.scratch import materialize
 from vacantia.schemas import VACANCY_KEY
-from vacantia.session import run_together
 from vacantia.skills.weights import count_words, inverse_document_frequency, word_frequencies
-from vacantia.sources.scratch import materialize, save_table
 
-_SAVED_TABLES = {
+_SAVED_PARTS = {
     "vocabulary": "word STRING, postings BIGINT, occurrences BIGINT, idf DOUBLE",
     "postings": "posting_id BIGINT, job_titles STRING, company STRING, copies BIGINT, norm DOUBLE",
-    "weights": "posting_id BIGINT, word STRING, occurrences INT, weight DOUBLE",
+    "weights": "posting_id BIGINT, word STRING, occurrences BIGINT, weight DOUBLE",
 }
 
 
@@ -56,16 +56,24 @@ class SkillIndex:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SkillIndex":
         """Open an index that was saved at ``path``."""
-        saved = _SAVED_TABLES.items()
-        return cls(*(spark.read.schema(ddl).parquet(f"{path}/{name}") for name, ddl in saved))
+
+        def part(name: str) -> DataFrame:
+            saved = spark.read.schema(f"{_SAVED_PARTS[name]}, part STRING").parquet(path)
+            return saved.where(F.col("part") == name).drop("part")
+
+        return cls(part("vocabulary"), part("postings"), part("weights"))
 
     def save(self, path: str) -> "SkillIndex":
-        """Replace the index at ``path`` with this one, and return the saved index."""
-        spark = self.vocabulary.sparkSession
-        weights = _weigh(self.terms, self.vocabulary).drop("idf").sortWithinPartitions("word")
-        tables = zip((self.vocabulary, self.postings, weights), _SAVED_TABLES, strict=True)
-        run_together(spark, [partial(save_table, rows, f"{path}/{name}") for rows, name in tables])
-        return SkillIndex.load(spark, path)
+        """Replace the index at ``path`` with this one, and return the saved index.
+
+        The parts are partitions of one write, so that those of two builds are never mixed.
+        """
+        weights = _weigh(self.terms, self.vocabulary).drop("idf")
+        parts = {"vocabulary": self.vocabulary, "postings": self.postings, "weights": weights}
+        labelled = (rows.withColumn("part", F.lit(name)) for name, rows in parts.items())
+        whole = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
+        replacing(whole, path).parquet(path, partitionBy="part")
+        return SkillIndex.load(whole.sparkSession, path)
 
     def search_terms(self, searches: DataFrame) -> DataFrame:
         """The ``idf`` and ``weight`` of each search's words. Unknown words are ignored."""

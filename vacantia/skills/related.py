@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.operators.relational import lookup, top_rows
+from vacantia.runtime.scratch import materialize
 from vacantia.skills.cooccurrence import count_together, word_frequencies
 from vacantia.skills.index import SkillIndex, best_matches
-from vacantia.sources.scratch import materialize
 
 # Two words are related only if they meet in this many postings, and this much more than by chance.
 MIN_SHARED_POSTINGS = 3

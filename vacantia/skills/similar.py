@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.keys import fingerprint
 from vacantia.operators.relational import lookup, top_rows
+from vacantia.runtime.scratch import materialize
 from vacantia.schemas import VACANCY_KEY
 from vacantia.skills.weights import vacancy_vectors
-from vacantia.sources.scratch import materialize
 
 # Words per multiplication, which bounds a task's memory however long the texts are.
 _WORDS_PER_BLOCK = 4096

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from vacantia.functions.keys import fingerprint
 from vacantia.functions.text import distinct_words, words
 from vacantia.operators.relational import lookup, present, total
+from vacantia.runtime.scratch import materialize
 from vacantia.schemas import VACANCY_KEY
-from vacantia.sources.scratch import materialize
 
 
 def inverse_document_frequency(holders: Column, documents: Column) -> Column:

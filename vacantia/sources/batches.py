@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacantia.operators.partitioning import rebalance
+from vacantia.runtime.partitioning import rebalance
 from vacantia.schemas import RAW
 from vacantia.sources import csv_format
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from vacantia.functions.money import without_thousands_commas
 from vacantia.operators.clean import normalize_missing
-from vacantia.sources import folders
+from vacantia.runtime.outputs import replacing
 
 # Quotes are escaped by doubling them, which leaves the backslash an ordinary character.
 _DIALECT = {
@@ -44,14 +44,9 @@ _FORMS = {
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the CSV files at ``path``. Values keep their outer spaces, and nulls are empty."""
-    folders.check_replaceable(rows.sparkSession, path)
-    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
+    writer = replacing(rows, path).options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
     writer.partitionBy(*partition_by).csv(
-        path,
-        mode="overwrite",
-        header=True,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+        path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 

@@ -12,15 +12,10 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacantia.runtime import folders
+from vacantia.runtime.outputs import save_table
 from vacantia.schemas import CURATED
-from vacantia.sources import folders
-from vacantia.sources.partitioned import (
-    WriteMode,
-    empty_table,
-    read_partitioned,
-    write_partitioned,
-)
-from vacantia.sources.scratch import save_table
+from vacantia.sources.partitioned import WriteMode, empty_table, read_partitioned, write_partitioned
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -47,8 +42,11 @@ def write_curated(postings: DataFrame, path: str, mode: WriteMode = "append") ->
     With ``overwrite_partitions``, every date that receives a posting loses its stored rows. With
     ``overwrite``, the postings become the whole table.
     """
-    _finish_rewrites(postings.sparkSession, path)
-    write_partitioned(postings.select(*CURATED.names), path, "posting_date", mode)
+    if mode == "overwrite_partitions":
+        rewrite_curated(postings, postings, path)
+    else:
+        _finish_rewrites(postings.sparkSession, path)
+        write_partitioned(postings.select(*CURATED.names), path, "posting_date", mode)
 
 
 def rewrite_curated(target: DataFrame, changed: DataFrame, path: str) -> None:

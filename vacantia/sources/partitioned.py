@@ -6,19 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vacantia.operators.partitioning import rebalance
-from vacantia.session import preferred_settings
-from vacantia.sources import folders
+from vacantia.runtime import folders, outputs
+from vacantia.runtime.partitioning import rebalance
+from vacantia.runtime.session import preferred_settings
 
 WriteMode = Literal["append", "overwrite", "overwrite_partitions"]
 
-# Each mode as Spark's save mode and its rule for which partitions an overwrite replaces.
-_SPARK_MODES = {
-    "append": ("append", "static"),
-    "overwrite": ("overwrite", "static"),
-    "overwrite_partitions": ("overwrite", "dynamic"),
-}
-
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so joins with it fall away."""
@@ -44,14 +37,17 @@ def stream_partitioned(spark: SparkSession, path: str, schema: StructType) -> Da
 
 def write_partitioned(rows: DataFrame, path: str, column: str, mode: WriteMode) -> None:
     """Write ``rows`` by ``column``: one file for a quiet date, several tasks for a busy one."""
-    if mode not in _SPARK_MODES:
-        raise ValueError(f"Unknown write mode {mode!r}; expected one of {sorted(_SPARK_MODES)}.")
-    save_mode, replaced = _SPARK_MODES[mode]
-    if save_mode == "overwrite":
-        folders.check_replaceable(rows.sparkSession, path)
-    writer = rebalance(rows, column).write.option("partitionOverwriteMode", replaced)
+    arranged = rebalance(rows, column)
+    if mode == "append":
+        writer = outputs.appending(arranged)
+    elif mode == "overwrite":
+        writer = outputs.replacing(arranged, path)
+    elif mode == "overwrite_partitions":
+        writer = outputs.replacing_partitions(arranged)
+    else:
+        raise ValueError(f"Unknown write mode {mode!r}.")
     # Opening a file costs more than a quiet date's rows do, so small writes stay parallel too.
     with preferred_settings(
         rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
     ):
-        writer.parquet(path, mode=save_mode, partitionBy=column)
+        writer.parquet(path, partitionBy=column)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.functions.keys import fingerprint
+from vacantia.runtime import folders
 from vacantia.schemas import RAW, STAGING
-from vacantia.sources import folders
 from vacantia.sources.partitioned import read_partitioned, write_partitioned
 
 

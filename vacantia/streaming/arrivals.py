@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vacantia.operators.relational import first_per_key, lookup
-from vacantia.session import preferred_settings
-from vacantia.sources import folders
+from vacantia.runtime import folders
+from vacantia.runtime.outputs import save_table
+from vacantia.runtime.session import preferred_settings
 from vacantia.sources.partitioned import empty_table
-from vacantia.sources.scratch import save_table
 
 # No row is ever too late, so state is never dropped and has to live on disk, not on the heap.
 _STATE_ON_DISK = {

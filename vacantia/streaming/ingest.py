@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vacantia.board import LAYOUT, WORDING, PageLayout, Wording
 from vacantia.operators.curation import curate
 from vacantia.operators.extraction import as_staged, extract_postings
-from vacantia.operators.partitioning import spread
+from vacantia.runtime.partitioning import spread
 from vacantia.sources.batches import parse_batches
 from vacantia.sources.csv_format import bad_records, good_records
 from vacantia.sources.curated import open_curated, write_curated
