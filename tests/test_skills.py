@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows, posting, records_in, rows_of, table
+from vacantia.operators.neighbours import Hashing
 from vacantia.plans.recommend import answer_searches, discover_families
 from vacantia.queries import inputs
 from vacantia.queries import skills as queries
@@ -18,7 +19,7 @@ from vacantia.schemas import CURATED, SKILL_SEARCHES
 from vacantia.skills import cooccurrence
 from vacantia.skills.index import SkillIndex, recommend_jobs
 from vacantia.skills.related import recommend_by_related_skills
-from vacantia.skills.similar import Hashing, similar_vacancies
+from vacantia.skills.similar import similar_vacancies
 from vacantia.sources.tables import read_table
 
 MADE_UP_WORDS = ["".join(letters) for letters in product(ascii_lowercase, repeat=3)]
@@ -154,7 +155,7 @@ def test_similar_vacancies_finds_nine_in_ten_true_neighbours(spark, data_dir):
     assert neighbour_recall(result, records_in(data_dir, "stored_postings")) >= 0.9
 
 
-def test_a_crowded_cell_is_tiled_without_losing_neighbours(spark):
+def test_a_large_cell_is_tiled_without_losing_neighbours(spark):
     draw = random.Random(3)
     near_copies = [" ".join(draw.sample(MADE_UP_WORDS[:12], 8)) for _ in range(150)]
     postings = postings_with(spark, [*near_copies, *["one same text"] * 80, ""])
@@ -162,6 +163,17 @@ def test_a_crowded_cell_is_tiled_without_losing_neighbours(spark):
     assert neighbour_recall(result, postings.toArrow().to_pylist()) == 1
 
 
+def test_a_crowd_of_near_copies_keeps_its_neighbours(spark):
+    draw = random.Random(4)
+    template, extras = MADE_UP_WORDS[:30], MADE_UP_WORDS[30:50]
+    crowd = [" ".join(draw.sample(template, 29) + draw.sample(extras, 2)) for _ in range(600)]
+    unrelated = [" ".join(draw.sample(MADE_UP_WORDS[100:400], 9)) for _ in range(1200)]
+    postings = postings_with(spark, crowd + unrelated)
+    hashing = Hashing(cell_size=16, tile_size=64, crowd_size=200)
+    result = similar_vacancies(postings, hashing=hashing)
+    assert neighbour_recall(result, postings.toArrow().to_pylist()) >= 0.9
+
+
 def test_copies_with_a_code_of_their_own_are_closest_to_the_plain_text(spark):
     template = " ".join(MADE_UP_WORDS[:80])
     coded = [f"{code} {template}" for code in MADE_UP_WORDS[100:16_000:100]]

@@ -1,74 +1,37 @@
-"""Each vacancy's closest other vacancies, by the cosine of their requirement words.
+"""Each vacancy's closest other vacancies, by the cosine of their requirement words."""
 
-Vacancies are hashed into cells several times over, by a weighted MinHash (Moulton and Jiang, 2018)
-under which similar ones tend to agree. A cell is scored by one matrix product, from which only each
-member's best neighbours are passed on. No cell is cut short: a crowded one is tiled over as many
-tasks as it needs. A neighbour is missed only if it shares no cell, and every score is exact.
-"""
-
-import math
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.functions.keys import fingerprint
+from vacantia.operators.neighbours import HASHING, Hashing, nearest_neighbours
 from vacantia.operators.relational import lookup, top_rows
 from vacantia.runtime.scratch import materialize
 from vacantia.schemas import VACANCY_KEY
 from vacantia.skills.weights import vacancy_vectors
 
-# Words per multiplication, which bounds a task's memory however long the texts are.
-_WORDS_PER_BLOCK = 4096
-
-
-@dataclass(frozen=True)
-class Hashing:
-    """How vacancies are brought together.
-
-    ``recall`` is the chance of finding a typical pair that only just reaches the minimum score;
-    closer pairs are found more surely. ``cell_size`` is the mean number of vacancies in a cell, and
-    a cell is tiled when it has more than ``tile_size``.
-    """
-
-    recall: float = 0.95
-    cell_size: int = 256
-    tile_size: int = 1024
-
-    def sizes(self, vacancies: int, min_score: float) -> tuple[int, int, int]:
-        """The number of bands, of hashes in a band, and of cells in a band."""
-        cells = math.ceil(vacancies / self.cell_size)
-        if cells <= 1:
-            return 1, 1, 1
-        # Longer signatures keep chance agreements rare as the table grows; more bands pay for them.
-        hashes = max(2, round(math.log(vacancies, 40)))
-        agreement = min(min_score / (2 - min_score), 0.99) ** hashes
-        return math.ceil(math.log(1 - self.recall, 1 - agreement)), hashes, cells
-
-
-HASHING = Hashing()
-
 
 def similar_vacancies(
     postings: DataFrame, k: int = 5, min_score: float = 0.7, hashing: Hashing = HASHING
 ) -> DataFrame:
-    """Up to ``k`` others for each vacancy, among those with a cosine of ``min_score`` or more."""
-    if not 0 < min_score <= 1:
-        raise ValueError("min_score must be above 0 and at most 1.")
+    """Up to ``k`` others for each vacancy, among those with a cosine of ``min_score`` or more.
+
+    Scores are exact, but a few neighbours may be missed; ``hashing`` says how few.
+    """
     vectors = _shared_vectors(postings)
-    # Vacancies with equal vectors are interchangeable, so k + 1 of them stand in for all.
+    # Vacancies with equal vectors are interchangeable, so k + 1 of them stand in for all. Each of
+    # the others has the same neighbours as a stand-in.
     searched = materialize(top_rows(vectors, k + 1, ["vacancy"], within=["shape"]), "searched")
-    stand_ins = searched.groupBy("shape").agg(F.collect_list("id").alias("stand_ins"))
-    is_left_out = ~F.array_contains("stand_ins", F.col("id"))
-    searched_as = F.when(is_left_out, F.array_min("stand_ins")).otherwise(F.col("id"))
-    askers = lookup(vectors, stand_ins.where(F.size("stand_ins") > k), ["shape"]).select(
+    stand_ins = searched.groupBy("shape").agg(
+        F.min("id").alias("stand_in"), F.max("vacancy").alias("last"), F.count("*").alias("size")
+    )
+    searched_as = F.when(F.col("vacancy") > F.col("last"), F.col("stand_in")).otherwise(F.col("id"))
+    askers = lookup(vectors, stand_ins.where(F.col("size") > k), ["shape"]).select(
         "vacancy.*", searched_as.alias("id")
     )
+
     others = searched.select("id", "vacancy.*").toDF("other", "similar_title", "similar_company")
-    neighbours = lookup(_nearest(searched, k, min_score, hashing), others, ["other"])
+    neighbours = lookup(nearest_neighbours(searched, k, min_score, hashing), others, ["other"])
     return lookup(askers, neighbours, ["id"], "inner").select(
         *VACANCY_KEY, "rank", "similar_title", "similar_company", "score"
     )
@@ -88,125 +51,3 @@ def _shared_vectors(postings: DataFrame) -> DataFrame:
     # Lengths that were summed in another order may differ in their last bits.
     shape = fingerprint("words", F.transform("weights", lambda weight: F.floor(weight * 2**40)))
     return materialize(vectors.withColumn("shape", shape), "vectors").where(F.size("words") > 0)
-
-
-def _nearest(vectors: DataFrame, k: int, min_score: float, hashing: Hashing) -> DataFrame:
-    """Each vector's ``k`` best ``other`` vectors over all the tiles that it is in."""
-
-    def best_in_tile(tile: pa.Table) -> pa.Table:
-        return _best_in_tile(tile, k, min_score)
-
-    pairs = (
-        _tiles(vectors, min_score, hashing)
-        .groupBy("cell", "tile")
-        .applyInArrow(best_in_tile, "id BIGINT, other BIGINT, score DOUBLE")
-        .groupBy("id", "other")
-        .agg(F.round(F.max("score"), 4).alias("score"))
-        .where(F.col("score") >= min_score)
-    )
-    return top_rows(pairs, k, [F.desc("score"), "other"], within=["id"])
-
-
-def _tiles(vectors: DataFrame, min_score: float, hashing: Hashing) -> DataFrame:
-    """One row per vector and tile that it is scored in.
-
-    A cell's members are dealt into parts, and a tile is a pair of parts or one part with itself.
-    """
-    bands, hashes, cells = hashing.sizes(vectors.count(), min_score)
-    signed = vectors.select(
-        "id", "words", "weights", _signatures(bands, hashes).alias("signatures")
-    )
-    members = (
-        materialize(signed, "signatures")
-        .select("id", "words", "weights", F.posexplode("signatures").alias("band", "signature"))
-        .withColumn("cell", F.pmod("signature", F.lit(cells)) * bands + F.col("band"))
-    )
-    crowded = (
-        members.groupBy("cell")
-        .agg(F.ceil(F.count("*") / hashing.tile_size).alias("parts"))
-        .where(F.col("parts") > 1)
-    )
-    parts = F.coalesce("parts", F.lit(1))
-    return (
-        members.join(materialize(crowded, "crowded-cells"), "cell", "left")
-        .withColumn("part", F.pmod(F.xxhash64("id"), parts))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumn("tile", F.least("part", "partner") * parts + F.greatest("part", "partner"))
-        .select("cell", "tile", "part", "id", "words", "weights")
-    )
-
-
-def _signatures(bands: int, hashes: int) -> Column:
-    """One number per band, on which two vectors agree the more often the more weight they share.
-
-    For each hash, every word draws a waiting time that is shorter the heavier the word is in the
-    vector. The draws depend on the word alone, and the hash is the word that comes first.
-    """
-    multipliers = np.random.default_rng(0).integers(0, 2**64, (bands, hashes), np.uint64) | 1
-
-    @F.arrow_udf("array<bigint>")
-    def sign(word_lists: pa.Array, weight_lists: pa.Array) -> pa.Array:
-        words = word_lists.flatten().to_numpy().view(np.uint64)
-        distinct, word_numbers = np.unique(words, return_inverse=True)
-        slowness = weight_lists.flatten().to_numpy() ** -2
-        lengths = word_lists.value_lengths().to_numpy()
-        starts = np.cumsum(lengths) - lengths
-        signatures = np.zeros((len(word_lists), bands), np.uint64)
-        for (band, _), multiplier in np.ndenumerate(multipliers):
-            waits = -np.log((distinct * multiplier + 0.5) / 2.0**64)[word_numbers] * slowness
-            is_first = waits == np.repeat(np.minimum.reduceat(waits, starts), lengths)
-            signatures[:, band] += np.maximum.reduceat(words * is_first, starts) * multiplier
-        offsets = np.arange(0, signatures.size + 1, bands, dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, signatures.view(np.int64).ravel())
-
-    return sign("words", "weights")
-
-
-def _best_in_tile(tile: pa.Table, k: int, min_score: float) -> pa.Table:
-    """Each member's ``k`` best neighbours in the tile's other part, or in its only part."""
-    tile = tile.sort_by([("part", "ascending"), ("id", "ascending")])
-    ids, parts = tile["id"].to_numpy(), tile["part"].to_numpy()
-    first = slice(0, np.count_nonzero(parts == parts[0]))
-    second = first if first.stop == len(ids) else slice(first.stop, len(ids))
-    scores = _cosines(tile, first, second)
-    if first == second:
-        np.fill_diagonal(scores, 0)
-        return _best_in_rows(scores, ids, ids, k, min_score)
-    return pa.concat_tables(
-        [
-            _best_in_rows(scores, ids[first], ids[second], k, min_score),
-            _best_in_rows(scores.T, ids[second], ids[first], k, min_score),
-        ]
-    )
-
-
-def _cosines(tile: pa.Table, first: slice, second: slice) -> np.ndarray:
-    """The cosines between two ranges of a tile's rows, over the words that occur more than once."""
-    word_lists = tile["words"].combine_chunks()
-    rows = pc.list_parent_indices(word_lists).to_numpy()
-    words = word_lists.flatten().dictionary_encode().indices.to_numpy()
-    weights = tile["weights"].combine_chunks().flatten().to_numpy()
-    is_shared = np.bincount(words) > 1
-    columns = np.where(is_shared, np.cumsum(is_shared) - 1, -1)[words]
-    width = np.count_nonzero(is_shared)
-
-    scores = np.zeros((first.stop - first.start, second.stop - second.start))
-    for start in range(0, width, _WORDS_PER_BLOCK):
-        matrix = np.zeros((len(tile), min(_WORDS_PER_BLOCK, width - start)))
-        inside = (columns >= start) & (columns < start + _WORDS_PER_BLOCK)
-        matrix[rows[inside], columns[inside] - start] = weights[inside]
-        scores += matrix[first] @ matrix[second].T
-    return scores
-
-
-def _best_in_rows(
-    scores: np.ndarray, ids: np.ndarray, others: np.ndarray, k: int, min_score: float
-) -> pa.Table:
-    """The ``k`` highest scores of each row, as far as they can round to ``min_score`` or more."""
-    lowest = min_score - 0.0001
-    rows = np.flatnonzero(scores.max(axis=1) >= lowest)
-    best = np.argpartition(scores[rows], -min(k, len(others)), axis=1)[:, -k:]
-    rows, columns = np.repeat(rows, best.shape[1]), best.ravel()
-    close = scores[rows, columns] >= lowest
-    rows, columns = rows[close], columns[close]
-    return pa.table({"id": ids[rows], "other": others[columns], "score": scores[rows, columns]})

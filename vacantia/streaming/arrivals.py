@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from vacantia.operators.relational import first_per_key, lookup
 from vacantia.runtime import folders
 from vacantia.runtime.outputs import save_table
-from vacantia.runtime.session import preferred_settings
+from vacantia.runtime.session import is_local, preferred_settings
 from vacantia.sources.partitioned import empty_table
 
 # No row is ever too late, so state is never dropped and has to live on disk, not on the heap.
@@ -35,8 +35,12 @@ def process_available(
 
     For an aggregated stream, the rows are the groups that the arrival changed.
     """
+    spark = stream.sparkSession
+    # The state keeps the partitions of its first run, when a cluster may still be growing.
+    partitions = max(spark.sparkContext.defaultParallelism, 1 if is_local(spark) else 200)
+    settings = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}
     writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
-    with preferred_settings(stream.sparkSession, _STATE_ON_DISK):
+    with preferred_settings(spark, settings):
         query = writer.start(outputMode="update", checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
