@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, rows_of
-from vacantia.operators import curation, reports
+from vacantia.operators import curation, relational, reports
 from vacantia.operators.medians import mean_and_median
 from vacantia.operators.relational import number_rows
 from vacantia.operators.selection import Selection, select_postings
@@ -54,6 +54,13 @@ def test_results_are_the_same_without_broadcasts(spark, sample_dir, as_if_large,
     assert_matches_sql(QUERIES[name](spark, sample_dir), definition_of(QUERIES[name]), sample_dir)
 
 
+@pytest.mark.parametrize("name", ["recommend_for_searches", "skill_pairs"])
+def test_a_vocabulary_too_large_to_broadcast_loses_no_words(spark, sample_dir, monkeypatch, name):
+    monkeypatch.setattr(relational, "_POPULAR_ROWS", 20)
+    monkeypatch.setattr(relational, "_POPULAR_KEY_BYTES", 5)
+    assert_matches_sql(QUERIES[name](spark, sample_dir), definition_of(QUERIES[name]), sample_dir)
+
+
 def test_curation_shuffles_sightings_and_stored_keys_once_each(spark, sample_dir, plan_of):
     tables = (read(spark, sample_dir) for read in (inputs.staged, inputs.geography, inputs.stored))
     plan = plan_of(curation.curate(*tables, null_safe=True))

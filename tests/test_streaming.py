@@ -107,6 +107,12 @@ def test_no_alert_is_written_twice(spark, feed, odd_dir):
     assert_matches_sql(written.drop("arrival"), streams.STREAM_SKILL_ALERTS_SQL, odd_dir)
 
 
+def test_searches_too_many_to_broadcast_raise_the_same_alerts(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(alerts, "_MOST_BROADCAST_BYTES", 0)
+    raised = streams.stream_skill_alerts(spark, sample_dir)
+    assert_matches_sql(raised, streams.STREAM_SKILL_ALERTS_SQL, sample_dir)
+
+
 def test_every_page_is_staged_or_quarantined_once(spark, feed, odd_dir):
     def run(stream):
         paths = feed.output, feed.quarantine, feed.checkpoint

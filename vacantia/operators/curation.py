@@ -38,9 +38,10 @@ def exclude_known(sightings: DataFrame, curated: DataFrame, null_safe: bool = Fa
 def latest_per_key(
     sightings: DataFrame, within: Sequence[str] = (), tie_breakers: Sequence[str] = ("ingest_id",)
 ) -> DataFrame:
-    """Keep the newest dated sighting of each vacancy, and count its rivals as ``group_rows``.
+    """Keep each vacancy's sighting with the newest ``posting_date``, and count ``group_rows``.
 
-    Null keys group together. ``within`` names further grouping columns, such as the load day.
+    A null date counts as the newest, and null keys group together. ``within`` names further
+    grouping columns, such as the load day.
     """
     group_rows = F.count("*").alias("group_rows")
     return first_per_key(

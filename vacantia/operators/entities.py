@@ -35,16 +35,16 @@ def repost_groups(staged: DataFrame) -> DataFrame:
         folded("job_titles").alias("title"),
         folded("qualifications").alias("requirements"),
     )
-    shared = [
+    title_node, text_node = (
         F.when(F.isnotnull("advertiser") & F.isnotnull(name), fingerprint("advertiser", name))
         for name in ("title", "requirements")
-    ]
+    )
     # Keys with the same folded title are one node from the start.
     traits = foldings.select(
         *VACANCY_KEY,
         "advertiser",
-        F.coalesce(shared[0], fingerprint(*VACANCY_KEY)).alias("node"),
-        shared[1].alias("text"),
+        F.coalesce(title_node, fingerprint(*VACANCY_KEY)).alias("node"),
+        text_node.alias("text"),
     )
     traits = materialize(traits, "repost-traits")
     edges = present(traits, "text").selectExpr("advertiser", "node AS a", "text AS b")

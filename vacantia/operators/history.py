@@ -81,14 +81,13 @@ def salary_history(staged: DataFrame, wording: Wording = WORDING) -> DataFrame:
         )
     )
     stretches = materialize(stretches, "pay-stretches")
+    version_no = F.col("versions_before") + F.col("stretch_no") - F.col("carried_over")
     return (
-        stretches.join(_day_summaries(stretches), day)
+        stretches.join(_day_summaries(stretches).hint("merge"), day)
         .where(F.col("stretch_no") > F.col("carried_over"))
         .select(
             *VACANCY_KEY,
-            (F.col("versions_before") + F.col("stretch_no") - F.col("carried_over"))
-            .cast("int")
-            .alias("version_no"),
+            version_no.cast("int").alias("version_no"),
             "pay.*",
             "valid_from",
             F.coalesce("change_today", "change_later").alias("valid_to"),

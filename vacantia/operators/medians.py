@@ -40,7 +40,7 @@ def mean_and_median(rows: DataFrame, key: str, value: str) -> DataFrame:
 
     so_far = F.sum("size").over(Window.partitionBy(key, "band").orderBy("value"))
     return (
-        histogram.join(middle_bands, [key, "band"])
+        histogram.join(middle_bands.hint("merge"), [key, "band"])
         .withColumn("before", F.col("before") + so_far - F.col("size"))
         .where(_holds_middle())
         .groupBy(key, "count", "mean")

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from vacantia.runtime.scratch import materialize
 
+# What ``lookup_popular`` may broadcast: so many rows, with keys of at most so many bytes.
+_POPULAR_ROWS = 200_000
+_POPULAR_KEY_BYTES = 100
+
 
 def present(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep the rows that have a value in all the columns, by tests that reach the scan."""
@@ -28,6 +32,25 @@ def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "le
     return rows.join(side.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def lookup_popular(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], most_used_first: Column
+) -> DataFrame:
+    """Inner-join ``rows`` to a stored table of numbers per key, such as words to their vocabulary.
+
+    A side that is small enough is broadcast. Of a larger one only the most used keys are; they
+    account for nearly all rows and for all the skew, so just the rare remainder is shuffled.
+    """
+    keys = list(keys)
+    is_short = F.octet_length(F.concat_ws("", *keys)) <= _POPULAR_KEY_BYTES
+    size, short = side.agg(F.count("*"), F.count_if(is_short)).first()
+    if size == short <= _POPULAR_ROWS:
+        return rows.join(F.broadcast(side), keys)
+    popular = side.where(is_short).orderBy(most_used_first).limit(_POPULAR_ROWS)
+    popular = F.broadcast(materialize(popular, "popular-keys"))
+    rare = rows.join(popular, keys, "left_anti").join(side.hint("merge"), keys)
+    return rows.join(popular, keys).union(rare)
+
+
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *totals: Column
 ) -> DataFrame:
@@ -68,6 +91,7 @@ def number_rows(
     ranges = ordered.groupBy(*within, "_range").agg(
         F.count("*").alias("size"), F.max("_serial").alias("last_serial")
     )
+    # This window holds one row per task of the sort.
     last_position = F.sum("size").over(Window.partitionBy(*within).orderBy("_range"))
     shifts = ranges.select(
         *within, "_range", (last_position - F.col("last_serial")).alias("_shift")

@@ -16,6 +16,8 @@ _DEFAULT_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Parquet grows severalfold in memory, which Spark should allow for before it broadcasts.
+    "spark.sql.sources.fileCompressionFactor": "4",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

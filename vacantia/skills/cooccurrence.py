@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.keys import fingerprint
 from vacantia.functions.text import distinct_words
-from vacantia.operators.relational import lookup
+from vacantia.operators.relational import lookup_popular
 from vacantia.runtime.scratch import materialize
 from vacantia.skills.weights import word_frequencies
 
@@ -33,7 +33,7 @@ def count_together(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
         "text_id", "copies", F.explode(distinct_words("qualifications")).alias("word")
     )
     texts = (
-        lookup(tokens, vocabulary.select("word", "is_anchor"), ["word"], "inner")
+        lookup_popular(tokens, vocabulary, ["word"], F.desc("holders"))
         .groupBy("text_id", "copies")
         .agg(
             F.collect_list(F.when(F.col("is_anchor"), F.col("word"))).alias("anchors"),

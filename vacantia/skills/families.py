@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from vacantia.operators.relational import lookup, top_rows
+from vacantia.operators.relational import lookup_popular, top_rows
 from vacantia.runtime.partitioning import in_long_tasks
 from vacantia.runtime.scratch import materialize
 from vacantia.schemas import VACANCY_KEY, schema_of
@@ -46,16 +46,19 @@ class JobFamilies:
 
     def closeness(self) -> DataFrame:
         """Each vacancy's ``family`` and the cosine between it and that family's centre."""
+        # One row per family, so it is safe to broadcast.
         lengths = self.centres.groupBy("family").agg(
             F.sqrt(F.sum(F.col("summed") ** 2)).alias("length")
         )
         products = (
-            lookup(_terms(self.members), self.centres, ["family", "word"])
+            lookup_popular(_terms(self.members), self.centres, ["family", "word"], F.desc("summed"))
             .groupBy("vacancy_id")
             .agg(F.sum(F.col("weight") * F.col("summed")).alias("product"))
         )
-        return lookup(self.members.join(products, "vacancy_id"), lengths, ["family"]).select(
-            *VACANCY_KEY, "family", (F.col("product") / F.col("length")).alias("closeness")
+        return (
+            self.members.join(products, "vacancy_id")
+            .join(F.broadcast(lengths), "family")
+            .select(*VACANCY_KEY, "family", (F.col("product") / F.col("length")).alias("closeness"))
         )
 
     def profiles(self, words: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vacantia.functions.text import is_blank, words
-from vacantia.operators.relational import lookup, top_rows, total
+from vacantia.operators.relational import lookup_popular, top_rows, total
 from vacantia.runtime.outputs import replacing
 from vacantia.runtime.scratch import materialize
 from vacantia.schemas import VACANCY_KEY
@@ -49,7 +49,8 @@ class SkillIndex:
             )
             idf = inverse_document_frequency(F.col("postings"), total(documents, F.sum("copies")))
             vocabulary = materialize(counts.withColumn("idf", idf), "vocabulary")
-        norms = _weigh(terms, vocabulary).groupBy("posting_id").agg(_norm().alias("norm"))
+        weights = _weigh(terms, vocabulary)
+        norms = weights.groupBy("posting_id").agg(F.sqrt(_squares()).alias("norm"))
         postings = documents.drop("terms").join(norms, "posting_id")
         return cls(vocabulary, postings, terms.drop("copies"))
 
@@ -68,7 +69,7 @@ class SkillIndex:
 
         The parts are partitions of one write, so that those of two builds are never mixed.
         """
-        weights = _weigh(self.terms, self.vocabulary).drop("idf")
+        weights = _weigh(self.terms, self.vocabulary)
         parts = {"vocabulary": self.vocabulary, "postings": self.postings, "weights": weights}
         labelled = (rows.withColumn("part", F.lit(name)) for name, rows in parts.items())
         whole = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
@@ -79,14 +80,15 @@ class SkillIndex:
         """The ``idf`` and ``weight`` of each search's words. Unknown words are ignored."""
         typed = searches.select("search_id", F.explode(words("skills")).alias("word"))
         counts = typed.groupBy("search_id", "word").agg(F.count("*").alias("occurrences"))
-        return _weigh(counts, self.vocabulary, "inner")
+        known = counts.join(self.vocabulary.select("word", "idf"), "word")
+        return known.withColumn("weight", _weight())
 
     def score(self, search_terms: DataFrame, *about_shared_words: Column) -> DataFrame:
         """The cosine, to four decimals, of each search with each posting that shares a word.
 
         Further aggregates over the shared words' rows of ``search_terms`` are added as columns.
         """
-        length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("search_id")))
+        length = F.sqrt(_squares().over(Window.partitionBy("search_id")))
         per_occurrence = F.col("weight") / length * F.col("idf")
         wanted = materialize(search_terms.withColumn("per_occurrence", per_occurrence), "searches")
         product = F.sum(F.col("occurrences") * F.col("per_occurrence")).alias("product")
@@ -138,13 +140,17 @@ def best_matches(scores: DataFrame, k: int, *further: str) -> DataFrame:
     )
 
 
-def _weigh(terms: DataFrame, vocabulary: DataFrame, how: str = "left") -> DataFrame:
-    with_idf = lookup(terms, vocabulary.select("word", "idf"), ["word"], how)
-    return with_idf.withColumn("weight", F.col("occurrences") * F.col("idf"))
+def _weigh(terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    with_idf = lookup_popular(terms, vocabulary.select("word", "idf"), ["word"], F.asc("idf"))
+    return with_idf.withColumn("weight", _weight()).drop("idf")
 
 
-def _norm() -> Column:
-    return F.sqrt(F.sum(F.col("weight") ** 2))
+def _weight() -> Column:
+    return F.col("occurrences") * F.col("idf")
+
+
+def _squares() -> Column:
+    return F.sum(F.col("weight") ** 2)
 
 
 def _refuse_blank(skills: str | None) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.keys import fingerprint
 from vacantia.functions.text import distinct_words, words
-from vacantia.operators.relational import lookup, present, total
+from vacantia.operators.relational import lookup_popular, present, total
 from vacantia.runtime.scratch import materialize
 from vacantia.schemas import VACANCY_KEY
 
@@ -71,7 +71,7 @@ def vacancy_vectors(postings: DataFrame, min_holders: int = 1) -> DataFrame:
     kept = F.filter("terms", lambda one: one["holders"] >= min_holders)
     scaled = F.zip_with("kept.weight", F.array_repeat("length", F.size("kept")), lambda w, n: w / n)
     vectors = (
-        lookup(counts, materialize(vocabulary, "vocabulary"), ["word"])
+        lookup_popular(counts, materialize(vocabulary, "vocabulary"), ["word"], F.desc("holders"))
         .groupBy("vacancy_id")
         .agg(F.sort_array(F.collect_list(term)).alias("terms"))
         .select("vacancy_id", length.alias("length"), kept.alias("kept"))

@@ -10,6 +10,11 @@ from vacantia.operators.relational import present
 from vacantia.schemas import VACANCY_KEY
 from vacantia.streaming.arrivals import ArrivalLog, first_arrivals, process_available
 
+# Searches are broadcast up to this many bytes. Beyond it each is copied into so many shares, over
+# which the sightings of a common word are dealt: a stream has no adaptive execution to do that.
+_MOST_BROADCAST_BYTES = 32 * 2**20
+_SHARES = 64
+
 
 def matching_searches(
     staged: DataFrame, searches: DataFrame, wording: Wording = WORDING
@@ -23,15 +28,19 @@ def matching_searches(
     filed = searches.select("search_id", distinct_words("skills").alias("wanted")).withColumn(
         "word", F.array_max(by_length)["word"]
     )
-    sightings = drop_screening_text(present(staged, *VACANCY_KEY), wording).select(
-        *VACANCY_KEY, distinct_words("qualifications").alias("asked")
-    )
-    return (
-        sightings.withColumn("word", F.explode_outer("asked"))
-        .join(filed, "word")
-        .where(F.size(F.array_except("wanted", "asked")) == 0)
-        .select("search_id", *VACANCY_KEY)
+    tokens = (
+        drop_screening_text(present(staged, *VACANCY_KEY), wording)
+        .withColumn("asked", distinct_words("qualifications"))
+        .withColumn("word", F.explode_outer("asked"))
     )
+    if _bytes_in_memory(searches) <= _MOST_BROADCAST_BYTES:
+        candidates = tokens.join(F.broadcast(filed), "word")
+    else:
+        dealt = tokens.withColumn("share", F.pmod(F.hash("ingest_id"), F.lit(_SHARES)))
+        copied = filed.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
+        candidates = dealt.join(copied.hint("merge"), ["word", "share"])
+    matches = candidates.where(F.size(F.array_except("wanted", "asked")) == 0)
+    return matches.select("search_id", *VACANCY_KEY)
 
 
 def stream_skill_alerts(
@@ -42,3 +51,8 @@ def stream_skill_alerts(
     log = ArrivalLog(staged.sparkSession, path, alerts.schema)
     process_available(alerts, checkpoint, log.write)
     return log.read().drop("arrival")
+
+
+def _bytes_in_memory(searches: DataFrame) -> int:
+    """A generous estimate of the filed searches' size, with their words as lists."""
+    return searches.agg(F.sum(100 + 10 * F.octet_length("skills"))).first()[0] or 0

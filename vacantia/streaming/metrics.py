@@ -57,11 +57,10 @@ def stream_class_trend(staged: DataFrame, path: str, checkpoint: str) -> DataFra
     )
 
     def count(new: DataFrame, arrival: int) -> None:
-        counts = new.groupBy(*cell).agg(F.count("*").alias("sightings"))
+        counts = present(new, *cell).groupBy(*cell).agg(F.count("*").alias("sightings"))
         table.upsert(counts, arrival, add=["sightings"])
 
-    sightings = present(parsed, *cell).select("ingest_id", *cell)
-    process_available(first_arrivals(sightings), checkpoint, count)
+    process_available(first_arrivals(parsed.select("ingest_id", *cell)), checkpoint, count)
     return table.read()
 
 
