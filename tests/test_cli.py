@@ -52,6 +52,8 @@ def test_a_run_feeds_the_dashboard_and_the_recommender(command, odd_dir, tmp_pat
     assert "JAWA BARAT" in command("follow", "province_kpis")
     command("index")
     assert "|1.0" in command("recommend", "SQL, Python")
+    with pytest.raises(SystemExit):
+        command("recommend", " ")
 
 
 def test_streamed_pages_feed_running_figures_and_alerts(spark, command, odd_dir, tmp_path):

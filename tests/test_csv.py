@@ -1,6 +1,7 @@
 """Reading and writing CSV. The faulty files here are made up for the tests."""
 
 import csv
+import os
 import random
 from datetime import date
 from pathlib import Path
@@ -10,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 
 from tests.support import (
     LOAD_DATE,
+    SCRAPED_AT,
     assert_same_rows,
     csv_text,
     posting,
@@ -65,6 +67,14 @@ def test_raw_batches_survive_a_round_trip_by_either_reader(spark, tmp_path):
     assert list(first) == RAW.names and first["scraped_at"] == "2025-07-10 03:00:00"
 
 
+def test_a_file_outside_the_day_folders_is_dated_by_when_it_was_written(spark, tmp_path):
+    assert batches.read_batch_files(spark, str(tmp_path)).isEmpty()
+    file = tmp_path / "batch.csv"
+    file.write_text(csv_text(RAW, [sighting()]))
+    os.utime(file, (SCRAPED_AT.timestamp(),) * 2)
+    assert rows_of(batches.read_batch_files(spark, str(tmp_path)), "load_date") == [(LOAD_DATE,)]
+
+
 def test_a_snapshot_replaces_the_last_one_and_reads_the_same_anywhere(spark, tmp_path):
     rows = awkward(posting)
     snapshots.export_snapshot(table(spark, CURATED, [posting(company="Old")]), str(tmp_path))

@@ -5,7 +5,7 @@ staging, curated, snapshot, dashboard, skill_index, quarantine and so on.
 """
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -236,8 +236,10 @@ def build_parser() -> ArgumentParser:
     recommend.add_argument("--rows", type=int, default=5, help="how many postings to show")
 
     query = add(Commands.query, data)
-    names = sorted(catalog.all_queries())
-    query.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+    queries = catalog.all_queries()
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {one.__doc__}" for name, one in queries.items())
+    query.add_argument("name", choices=queries, metavar="name", help="one of those listed below")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
     query.add_argument("--output", help="a new folder for the whole result as Parquet")
     return parser
@@ -245,8 +247,12 @@ def build_parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or in a new one."""
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("vacantia").setLevel(logging.INFO)
     session = spark or build_session(f"vacantia-{options.command.__name__}")
-    options.command(Commands(session, options))
+    try:
+        options.command(Commands(session, options))
+    except (FileExistsError, ValueError) as refusal:
+        parser.exit(1, f"{parser.prog}: {refusal}\n")

@@ -19,11 +19,15 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Panel:
-    """How a panel's table is computed, which columns it plots, and which columns label them."""
+    """How a panel's table is computed, which columns it plots, and which columns label them.
+
+    ``has_repeats`` is set if several rows can have the same labels and figures.
+    """
 
     report: Callable[[DataFrame], DataFrame]
     figures: tuple[str, ...]
     labels: tuple[str, ...] = ()
+    has_repeats: bool = False
 
 
 PANELS: Mapping[str, Panel] = {
@@ -32,7 +36,7 @@ PANELS: Mapping[str, Panel] = {
         ("total_job_titles", "total_companies", "min_salary", "max_salary", "avg_salary"),
     ),
     "map_center": Panel(reports.map_center, ("lat", "long")),
-    "province_map": Panel(reports.province_map, ("job_count",), ("prov",)),
+    "province_map": Panel(reports.province_map, ("job_count",), ("prov",), has_repeats=True),
     "daily_postings": Panel(trends.daily_postings, ("total_postings",), ("posting_date",)),
     "peak_day": Panel(trends.peak_day, ("total_postings",), ("posting_date",)),
     "classification_trend": Panel(
@@ -107,10 +111,10 @@ def _figures_of(name: str, table: DataFrame) -> DataFrame:
         *(F.col(label).cast("string") for label in panel.labels),
         *(F.col(figure).cast("double") for figure in panel.figures),
     )
-    if name == "province_map":
-        # A province with several markers has the same count on each.
+    if panel.has_repeats:
         numbers = numbers.distinct()
-    label, sublabel, *_ = *(panel.labels or ["measure"]), F.lit("")
+    label = panel.labels[0] if panel.labels else "measure"
+    sublabel = panel.labels[1] if len(panel.labels) > 1 else F.lit("")
     return (
         numbers.unpivot(list(panel.labels), list(panel.figures), "measure", "figure")
         .select(F.lit(name), label, sublabel, "figure")

@@ -1,14 +1,13 @@
 """Raw batches: CSV files of sightings, in one ``load_date=...`` folder per day of delivery."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacantia.functions.dates import utc_date
 from vacantia.runtime.partitioning import rebalance
 from vacantia.schemas import RAW
 from vacantia.sources import csv_format
 
-_DELIVERED_TEXT = "value STRING, load_date DATE"
-
 
 def write_raw_csv(raw: DataFrame, path: str) -> None:
     """Replace the batches at ``path``. Rows that have a ``load_date`` go into its folder."""
@@ -23,13 +22,12 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_batch_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per delivered file: ``file_id``, ``load_date`` and its whole ``csv_text``."""
-    return csv_format.whole_files(spark.read.schema(_DELIVERED_TEXT).text(path, wholetext=True))
+    return csv_format.whole_files(spark.read, path, _delivery_day())
 
 
 def stream_batch_files(spark: SparkSession, path: str) -> DataFrame:
     """The rows of ``read_batch_files`` as a stream of newly delivered files."""
-    arriving = spark.readStream.schema(_DELIVERED_TEXT).text(path, wholetext=True)
-    return csv_format.whole_files(arriving)
+    return csv_format.whole_files(spark.readStream, path, _delivery_day())
 
 
 def parse_batches(files: DataFrame) -> DataFrame:
@@ -37,3 +35,9 @@ def parse_batches(files: DataFrame) -> DataFrame:
     untimed = F.when(F.isnull("scraped_at"), "no scraped_at")
     records = csv_format.parse_records(files, RAW)
     return records.withColumn("problem", F.coalesce("problem", untimed))
+
+
+def _delivery_day() -> Column:
+    """The day that a file's folder names, or else the day on which the file was written."""
+    named = F.regexp_extract("_metadata.file_path", "/load_date=([0-9-]+)/", 1).try_cast("date")
+    return F.coalesce(named, utc_date("_metadata.file_modification_time")).alias("load_date")

@@ -6,8 +6,9 @@ for delivered files: it numbers every record and says what is wrong with the bad
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from vacantia.functions.money import without_thousands_commas
@@ -56,10 +57,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, null_text: str
     return reader.csv(path, header=True, multiLine=True, mode="FAILFAST", nullValue=null_text)
 
 
-def whole_files(text_source: DataFrame) -> DataFrame:
-    """Turn a ``wholetext`` scan or stream into ``csv_text`` with a ``file_id`` from its path."""
+def whole_files(reader: DataFrameReader | DataStreamReader, path: str, *about: Column) -> DataFrame:
+    """One row per file under ``path``: a ``file_id`` from its name, and its ``csv_text``."""
+    texts = reader.text(path, wholetext=True, recursiveFileLookup=True)
     file_id = F.xxhash64("_metadata.file_path").alias("file_id")
-    return text_source.select(file_id, "*").withColumnRenamed("value", "csv_text")
+    return texts.select(file_id, *about, F.col("value").alias("csv_text"))
 
 
 def parse_records(

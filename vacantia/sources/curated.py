@@ -2,7 +2,8 @@
 
 Replacing a partition is not atomic, so a job that changes stored rows first saves the complete new
 content of the affected dates under ``_rewrites``. If it is stopped while replacing them, readers
-take those dates from the saved copy, and the next writer finishes the replacement.
+take those dates from the saved copy, and the next writer finishes the replacement. A stopped job's
+copy stays behind, and may be removed by hand once its folder holds the file ``APPLIED``.
 """
 
 import json
