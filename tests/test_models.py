@@ -133,6 +133,21 @@ def test_forecasts_hold_up_against_the_recent_mean(spark, request, folder, allow
     assert error <= allowed * baseline_error
 
 
+def test_upcoming_postings_are_the_recent_level_times_a_weekday_factor(spark, data_dir):
+    counts, _ = daily_counts(data_dir)
+    last = max(day for _, day in counts)
+    levels, weekdays = Counter(), [10] * 7
+    for (name, day), count in counts.items():
+        levels[name] += count / 28 if (last - day).days < 28 else 0
+        weekdays[day.weekday()] += count if (last - day).days < 84 else 0
+    expected = [
+        (name, day, level * weekdays[day.weekday()] / statistics.mean(weekdays))
+        for name, level in levels.items()
+        for day in (last + timedelta(ahead) for ahead in range(1, 15))
+    ]
+    assert_same_rows(predictions.upcoming_postings(spark, data_dir), expected)
+
+
 def weekday_postings(days):
     dates = [date(2025, 6, 2) + timedelta(day) for day in range(days)]
     per_weekday = [50, 50, 50, 50, 50, 5, 5]

@@ -34,23 +34,29 @@ def postings_with(spark, texts):
     return table(spark, CURATED, rows)
 
 
+def unit_vectors(bags):
+    """The words of some documents, their idf, and the matrix of the documents' unit vectors."""
+    holders = Counter(word for bag in bags for word in bag)
+    idf = np.log((len(bags) + 1) / (np.array(list(holders.values())) + 1)) + 1
+    matrix = np.array([[bag.get(word, 0) for word in holders] for bag in bags]) * idf
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return list(holders), idf, matrix / np.where(lengths > 0, lengths, 1)
+
+
 def dense_vectors(stored):
-    """The row number of each vacancy with words, and the matrix of their unit vectors."""
+    """The row number of each vacancy with words, their unit vectors, and the columns' words."""
     bags = defaultdict(Counter)
     for row in stored:
         if row["job_titles"] is not None and row["company"] is not None:
             bags[row["job_titles"], row["company"]].update(words(row["qualifications"]))
-    holders = Counter(word for bag in bags.values() for word in bag)
-    idf = np.log((len(bags) + 1) / (np.array(list(holders.values())) + 1)) + 1
-    worded = [key for key, bag in bags.items() if bag]
-    matrix = np.array([[bags[key].get(word, 0) for word in holders] for key in worded]) * idf
-    rows = {key: number for number, key in enumerate(worded)}
-    return rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    vocabulary, _, matrix = unit_vectors(list(bags.values()))
+    rows = {key: number for number, key in enumerate(key for key in bags if bags[key])}
+    return rows, matrix[matrix.any(axis=1)], vocabulary
 
 
 def neighbour_recall(result, stored):
     """Check that neighbours are distinct, ranked and truly scored; return the share found."""
-    rows, vectors = dense_vectors(stored)
+    rows, vectors, _ = dense_vectors(stored)
     cosines = np.round(vectors @ vectors.T, 4)
     np.fill_diagonal(cosines, 0)
     best = [[score for score in scores if score >= 0.7] for scores in np.sort(cosines)[:, -5:]]
@@ -136,6 +142,26 @@ def test_related_skills_lead_to_postings_without_the_searched_word(spark):
     ]
 
 
+def test_related_recommendations_have_the_highest_cosines(spark, data_dir):
+    stored = records_in(data_dir, "stored_postings")
+    vocabulary, idf, vectors = unit_vectors([Counter(words(r["qualifications"])) for r in stored])
+    passes_on = np.zeros((len(vocabulary), len(vocabulary)))
+    for word, _, other, _, strength in rows_of(queries.related_skills(spark, data_dir)):
+        passes_on[vocabulary.index(word), vocabulary.index(other)] = strength
+
+    expected = []
+    for search in records_in(data_dir, "skill_searches"):
+        counts = Counter(words(search["skills"]))
+        typed = np.array([counts[word] for word in vocabulary]) * idf
+        widened = np.where(typed > 0, 0, typed @ passes_on)
+        products = (vectors @ widened)[vectors @ typed == 0]
+        for rank, best in enumerate(sorted(products[products > 0], reverse=True)[:5], 1):
+            expected.append((search["search_id"], rank, round(best / np.linalg.norm(widened), 4)))
+    found = queries.recommend_by_related_skills(spark, data_dir)
+    assert expected
+    assert_same_rows(found.select("search_id", "rank", "score"), expected)
+
+
 def test_related_recommendations_stay_in_the_field_of_direct_ones(spark, sample_dir):
     stored = records_in(sample_dir, "stored_postings")
     class_of = {(row["job_titles"], row["company"]): row["classification"] for row in stored}
@@ -187,8 +213,8 @@ def test_long_texts_are_compared_whole(spark):
     assert neighbour_recall(similar_vacancies(postings), postings.toArrow().to_pylist()) == 1
 
 
-def test_closeness_is_the_cosine_to_the_familys_mean(spark, data_dir, tmp_path):
-    rows, vectors = dense_vectors(records_in(data_dir, "stored_postings"))
+def test_closeness_and_profiles_follow_from_the_familys_mean(spark, data_dir, tmp_path):
+    rows, vectors, vocabulary = dense_vectors(records_in(data_dir, "stored_postings"))
     members = rows_of(discover_families(inputs.stored(spark, data_dir), str(tmp_path)))
     assert sorted(rows) == [member[:2] for member in members]
     centres = np.zeros((16, vectors.shape[1]))
@@ -197,16 +223,26 @@ def test_closeness_is_the_cosine_to_the_familys_mean(spark, data_dir, tmp_path):
     for title, company, family, closeness in members:
         expected = vectors[rows[title, company]] @ centres[family] / np.linalg.norm(centres[family])
         assert closeness == pytest.approx(expected)
-    reported = rows_of(spark.read.parquet(str(tmp_path)), "family", "vacancies")
-    assert dict(reported) == Counter(family for _, _, family, _ in members)
+
+    profiles = rows_of(spark.read.parquet(str(tmp_path)))
+    sizes = Counter(family for _, _, family, _ in members)
+    assert {family: size for family, size, _ in profiles} == sizes
+    for family, _, heaviest in profiles:
+        weights = [centres[family, vocabulary.index(word)] for word in heaviest.split()]
+        assert weights == pytest.approx(sorted(filter(None, centres[family]), reverse=True)[:10])
 
 
 def test_families_are_much_tighter_than_one_family(spark, sample_dir):
-    _, vectors = dense_vectors(records_in(sample_dir, "stored_postings"))
+    _, vectors, _ = dense_vectors(records_in(sample_dir, "stored_postings"))
     closeness = rows_of(queries.job_family_clusters(spark, sample_dir), "closeness")
     assert np.mean(closeness) >= 1.25 * np.linalg.norm(vectors.mean(axis=0))
 
 
+def test_a_single_vacancy_is_its_own_family(spark, tmp_path):
+    members = discover_families(postings_with(spark, ["sql", ""]), str(tmp_path))
+    assert_same_rows(members.select("job_titles", "closeness"), [("Job 0000", 1.0)])
+
+
 def test_families_are_described_by_their_heaviest_words(spark, tmp_path):
     postings = postings_with(spark, ["sql python sql"] * 3 + ["oven dough oven"] * 2)
     discover_families(postings, str(tmp_path))

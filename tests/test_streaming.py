@@ -153,7 +153,8 @@ def test_a_folder_of_csv_files_is_read_as_it_grows(spark, feed, geography, tmp_p
     assert rows_of(quarantined, "arrival", "record") == [(0, "Koki"), (1, "Kasir")]
 
 
-def test_current_rows_are_read_from_the_last_full_copy_on(spark, tmp_path):
+def test_current_rows_are_read_from_the_last_full_copy_on(spark, tmp_path, configure):
+    configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
     schema = "key STRING, last INT, total BIGINT"
     log = arrivals.ArrivalLog(spark, str(tmp_path), table(spark, schema, []).schema)
     current = arrivals.CurrentRows(log, ["key"], full_copy_every=3)

@@ -18,11 +18,15 @@ from vacantia.board import Selector
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _TOKEN = re.compile(
-    rf"""((?:[^<]++|<(?![a-z/!?]))++)                                       # text
-    | <(script|style)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\2(?=[\s/>])[^>]*+>?|\Z)  # code
-    | <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>                                   # tag
-    | <!--(?:-?>|.*?(?:--!?>|\Z))                                             # comment
-    | </?[a-z].*+ | <[^>]*+>?                                      # cut-off tag, declaration
+    rf"""
+    # Text, in which a '<' that starts nothing is an ordinary character.
+      ((?:[^<]++|<(?![a-z/!?]))++)
+    # A script or a style with all its content.
+    | <(script|style)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\2(?=[\s/>])[^>]*+>?|\Z)
+    # A start or end tag.
+    | <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>
+    # What makes neither text nor element: a comment, a cut-off tag, a declaration.
+    | <!--(?:-?>|.*?(?:--!?>|\Z)) | </?[a-z].*+ | <[^>]*+>?
     """,
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )

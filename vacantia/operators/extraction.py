@@ -130,7 +130,7 @@ def follow_links(
         F.col("page_id").alias("listing_page_id"), "pos", *address
     )
     fetches = extract_postings(detail_pages, layout).withColumnRenamed("url", "job_url")
-    last_fetches = first_per_key(fetches, address, [F.bitwise_not("page_id")])
+    last_fetches = first_per_key(fetches, address, [-F.col("page_id")])
     outcome = (
         F.when(F.isnull("page_id"), "unfetched")
         .when(F.isnotnull("missing"), "rejected")

@@ -16,8 +16,8 @@ def write_raw_csv(raw: DataFrame, path: str) -> None:
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Scan batches that ``write_raw_csv`` wrote, with ``load_date`` if they have day folders."""
-    return csv_format.read_csv(spark, path, RAW)
+    """Scan batches that ``write_raw_csv`` wrote, each row with its file's ``load_date``."""
+    return csv_format.read_csv(spark, path, RAW).select(*RAW.names, _delivery_day())
 
 
 def read_batch_files(spark: SparkSession, path: str) -> DataFrame:

@@ -90,10 +90,12 @@ class ArrivalLog:
         if arrival < max(self.arrivals(), default=0):
             raise ValueError(f"{self.path} is ahead of the stream, so it has another checkpoint.")
         save_table(rows.to(self.schema), self._folder(arrival))
+        # Spark's own success marker can be switched off, so it isn't relied on.
+        folders.write_text(self.spark, f"{self._folder(arrival)}/_COMPLETE")
 
     def arrivals(self) -> list[int]:
         """The arrivals that have been written completely, in order."""
-        complete = folders.children_holding(self.spark, self.path, "_SUCCESS")
+        complete = folders.children_holding(self.spark, self.path, "_COMPLETE")
         return sorted(int(name.removeprefix("arrival=")) for name in complete)
 
     def read(self, arrivals: Sequence[int] | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType
 
+from vacantia.board import WORDING, Wording
 from vacantia.functions.dates import utc_date
 from vacantia.operators import clean
 from vacantia.operators.history import vacancy_state
@@ -46,12 +47,14 @@ def stream_vacancy_state(staged: DataFrame, path: str, checkpoint: str) -> DataF
     return table.read()
 
 
-def stream_class_trend(staged: DataFrame, path: str, checkpoint: str) -> DataFrame:
+def stream_class_trend(
+    staged: DataFrame, path: str, checkpoint: str, wording: Wording = WORDING
+) -> DataFrame:
     """Count sightings per posting date and class. One that is delivered twice counts once."""
     cell = ["posting_date", "classification"]
     table = CurrentRows(ArrivalLog(staged.sparkSession, path, CLASS_TREND), cell)
     parsed = (
-        clean.resolve_posting_date(staged)
+        clean.resolve_posting_date(staged, wording)
         .transform(clean.extract_classification)
         .transform(clean.normalize_missing, ["classification"])
     )
