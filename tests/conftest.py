@@ -11,6 +11,10 @@ from tests.support import PROVINCES, table, write_data_folder
 from vacantia.runtime.session import build_session
 from vacantia.schemas import GEOGRAPHY
 
+_JVM_FOR_SHORT_QUERIES = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn256m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -19,8 +23,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "3g",
-        # Queries this short end before the JVM's costlier compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": _JVM_FOR_SHORT_QUERIES,
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("vacantia-tests", "local[*]", options)

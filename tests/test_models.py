@@ -67,6 +67,11 @@ def test_held_out_salaries_have_no_influence(spark, sample_dir):
     assert_same_rows(estimate_salaries(altered).drop("avg_salary"), expected)
 
 
+def test_salary_estimates_do_not_depend_on_partitioning(spark, sample_dir):
+    stored = inputs.stored(spark, sample_dir)
+    assert_same_rows(estimate_salaries(stored.repartition(3)), rows_of(estimate_salaries(stored)))
+
+
 def test_salary_estimates_from_one_example_and_from_none(spark):
     unknown = posting(job_titles=None, company=None, classification=None, avg_salary=0)
     example = posting(posting_date=None)

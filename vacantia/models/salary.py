@@ -7,6 +7,7 @@ the number of companies has no bearing on the size of the model.
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
@@ -44,14 +45,16 @@ class SalaryModel:
         label = F.log("avg_salary").alias("label")
         examples = _with_traits(labelled).select("company", "traits", label)
         examples = in_long_tasks(materialize(examples, "salary-examples"))
-        log_range = tuple(examples.approxQuantile("label", [0.01, 0.99], 0.001))
-        if not log_range:
+        # The logarithm of an int falls in one of at most 215 tenths.
+        tenths = dict(examples.groupBy(F.floor(F.col("label") * 10)).count().collect())
+        if not tenths:
             return None
         # Yearly figures and misprints are pulled in, so that they don't sway the fit.
+        log_range = _usual_range(tenths)
         examples = examples.withColumn("label", _clamp(F.col("label"), log_range))
 
         traits = commonest(examples.select(F.explode("traits")), _MOST_TRAITS)
-        penalty = _TRAIT_PRIOR_POSTINGS / examples.count()
+        penalty = _TRAIT_PRIOR_POSTINGS / sum(tenths.values())
         stages = [
             CountVectorizerModel.from_vocabulary(traits, "traits", "features"),
             LinearRegression(solver="normal", regParam=penalty, standardization=False),
@@ -99,5 +102,12 @@ def _with_traits(postings: DataFrame) -> DataFrame:
     return postings.withColumn("traits", F.concat(word_traits("job_titles"), categories))
 
 
+def _usual_range(tenths: dict[int, int]) -> tuple[float, float]:
+    """The range of log pay that leaves out at most a hundredth of the postings at each end."""
+    weights = list(tenths.values())
+    low, high = np.quantile(list(tenths), [0.01, 0.99], weights=weights, method="inverted_cdf")
+    return int(low) / 10, (int(high) + 1) / 10
+
+
 def _clamp(value: Column, bounds: tuple[float, float]) -> Column:
     return F.least(F.greatest(value, F.lit(bounds[0])), F.lit(bounds[1]))
