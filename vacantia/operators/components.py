@@ -1,7 +1,7 @@
 """Connected components, by contracting the graph until no links between its parts remain.
 
-Each task finds the components of the edges it holds and names each after one of its nodes. A node
-that got different names in different tasks links those names, and these links form a smaller graph
+Each task finds the components of its edges, a bounded lot at a time, and names each after one of its
+nodes. A node that got different names in different lots links them, which gives a smaller graph
 that is solved in the same way. Names are chosen by a fresh hash on every level, which shrinks any
 graph by a constant factor, so the number of levels is logarithmic (Łącki, Mirrokni and Włodarczyk,
 "Connected Components at Scale via Local Contractions", 2018).
@@ -19,6 +19,8 @@ from vacantia.runtime.partitioning import rebalance
 from vacantia.runtime.scratch import materialize
 from vacantia.schemas import schema_of
 
+_EDGES_AT_ONCE = 500_000
+
 
 def connected_components(edges: DataFrame, near: str | None = None) -> DataFrame:
     """One row per ``node`` of the edges ``(a, b)``, with a node of its ``component`` as the name.
@@ -26,7 +28,7 @@ def connected_components(edges: DataFrame, near: str | None = None) -> DataFrame
     ``near`` may name a column on which connected edges tend to agree. Such edges then meet in one
     task, which saves levels. A value with too many edges is still split over several tasks.
     """
-    return _solve(rebalance(edges, near) if near else _around_nodes(edges), level=0)
+    return _solve(_together(edges, near) if near else _around_nodes(edges), level=0)
 
 
 def _solve(placed_edges: DataFrame, level: int) -> DataFrame:
@@ -55,21 +57,34 @@ def _solve(placed_edges: DataFrame, level: int) -> DataFrame:
 
 def _around_nodes(edges: DataFrame) -> DataFrame:
     """Send every edge to both of its ends, so that a node meets all its neighbours."""
-    return rebalance(edges.select("a", "b", F.explode(F.array("a", "b")).alias("end")), "end")
+    return _together(edges.select("a", "b", F.explode(F.array("a", "b")).alias("end")), "end")
+
+
+def _together(edges: DataFrame, column: str) -> DataFrame:
+    return rebalance(edges, column).sortWithinPartitions(column)
 
 
 def _name_local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Name each node of a task's edges after the lowest-ranked node that it reaches there."""
-    held = list(batches)
-    if not held:
-        return
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= _EDGES_AT_ONCE:
+            yield _name_components(held)
+            held, size = [], 0
+    if held:
+        yield _name_components(held)
+
+
+def _name_components(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Name each node of a lot of edges after the lowest-ranked node that it reaches there."""
     ends = pa.concat_arrays([batch[end] for end in "ab" for batch in held]).dictionary_encode()
     ranks = np.empty(len(ends.dictionary), np.int64)
     ranks[ends.indices] = np.concatenate([batch[f"{end}_rank"] for end in "ab" for batch in held])
     by_rank = np.argsort(ranks)
     a, b = np.argsort(by_rank)[ends.indices].reshape(2, -1)
     nodes = ends.dictionary.take(by_rank)
-    yield pa.record_batch({"node": nodes, "name": nodes.take(_lowest_reachable(a, b, len(nodes)))})
+    return pa.record_batch({"node": nodes, "name": nodes.take(_lowest_reachable(a, b, len(nodes)))})
 
 
 def _lowest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
