@@ -27,9 +27,8 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def good_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def good_examples(labels: DataFrame) -> DataFrame:
     """The ids of the documents that are labelled as good and not as toxic."""
-    labels = read_corpus(spark, data_dir, "labels")
     return labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
 
 

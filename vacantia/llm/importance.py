@@ -7,6 +7,7 @@ Selection for Language Models via Importance Resampling", 2023).
 """
 
 from collections.abc import Iterator
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -14,23 +15,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.llm.arrays import row_sums
-from vacantia.llm.corpus import count_slots, id_and_text, with_ids
+from vacantia.llm.corpus import count_slots, good_examples, id_and_text, with_ids
 from vacantia.llm.text import Tokenizer, Tokens, ngrams, text_batches
-from vacantia.operators.relational import number_rows
+from vacantia.operators.relational import lookup, number_rows, present
 from vacantia.runtime.scratch import materialize
 
 _DITTO = np.uint64(1)
 
 
 def importance_weights(
-    documents: DataFrame, target: DataFrame, buckets: int = 1 << 16, smoothing: float = 5.0
+    documents: DataFrame,
+    target: DataFrame,
+    buckets: int = 1 << 16,
+    smoothing: float = 5.0,
+    passage_tokens: int = 128,
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``log_weight``: how much likelier its text is under ``target``.
 
     The raw model is fitted on all ``documents`` and the other on all texts of ``target``. N-grams
-    are hashed into ``buckets``, and every bucket gets ``smoothing`` extra counts. A null or blank
-    text has a null weight. With an empty target all other weights are 0. Repeated rows and null
-    ids are weighed like any other row, and further columns are ignored.
+    are hashed into ``buckets``, and every bucket gets ``smoothing`` extra counts. The whole text's
+    log-ratio is scaled to ``passage_tokens`` tokens, as the method compares texts of equal length.
+
+    A null or blank text has a null weight. With an empty target all other weights are 0. Repeated
+    rows and null ids are weighed like any other row, and further columns are ignored.
     """
 
     def slots_of(tokens: Tokens) -> np.ndarray:
@@ -51,7 +58,8 @@ def importance_weights(
                 row_sums(log_ratios.value[slots], bounds)
                 for slots, bounds in _features(tokens, buckets)
             )
-            weights = pa.array(weights, mask=np.diff(tokens.bounds) == 0)
+            lengths = np.diff(tokens.bounds)
+            weights = pa.array(weights * passage_tokens / np.maximum(lengths, 1), mask=lengths == 0)
             yield pa.record_batch({"doc_id": batch["doc_id"], "log_weight": weights})
 
     return id_and_text(documents).mapInArrow(weigh, "doc_id bigint, log_weight double")
@@ -88,12 +96,27 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     return ranked.withColumnRenamed("position", "rank").withColumn("keep", keep)
 
 
-def resample_like(documents: DataFrame, example_ids: DataFrame, seed: int = 0) -> DataFrame:
-    """Choose the documents that read like the examples among them, as ``gumbel_top_k`` reports it.
+def resample_by_quality(documents: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
+    """Sample the documents that read like the good ones among them, as ``gumbel_top_k`` reports it.
 
-    The sample is as large as the number of documents that are at least as likely under the
-    examples' model as under the corpus's. Without examples every text that is not blank stays.
+    ``labels`` gives some documents a ``quality`` and ``toxic`` of 0 or 1. The target is the good ones
+    that are not toxic. The sample is as large as the number of documents above the weight that best
+    parts good from poor ones. Without labels of both kinds every text that is not blank stays.
     """
-    target = with_ids(id_and_text(documents), example_ids)
+    target = with_ids(id_and_text(documents), good_examples(labels))
     weights = materialize(importance_weights(documents, target), "importance-weights")
-    return gumbel_top_k(weights, weights.where(F.col("log_weight") >= 0).count(), seed)
+    above = weights.where(F.col("log_weight") >= _parting_weight(weights, labels))
+    return gumbel_top_k(weights, above.count(), seed)
+
+
+def _parting_weight(weights: DataFrame, labels: DataFrame) -> float:
+    """The middle of the lowest gap between weights at which the fewest labels are contradicted."""
+    verdicts = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    labelled = present(lookup(weights, verdicts, ["doc_id"], "inner"), "log_weight", "quality")
+    # Weights are per passage, so they fall into a few thousand whole numbers at most.
+    steps = labelled.groupBy(F.floor("log_weight")).agg(
+        F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)
+    )
+    step, good, poor = np.array(sorted(steps.collect())).reshape(-1, 3).T
+    cut = int(np.argmin(np.cumsum([0, *(good - poor)])))
+    return float(step[cut - 1] + 1 + step[cut]) / 2 if 0 < cut < len(step) else -inf

@@ -7,7 +7,7 @@ from vacantia.llm import warc
 from vacantia.llm.bpe import encode_texts, read_ranks
 from vacantia.llm.corpus import good_examples, read_corpus
 from vacantia.llm.decontamination import find_leaks
-from vacantia.llm.importance import resample_like
+from vacantia.llm.importance import resample_by_quality
 from vacantia.llm.licenses import scan_licenses
 from vacantia.llm.lm_scoring import cross_entropy_difference
 from vacantia.llm.near_duplicates import duplicate_classes
@@ -20,7 +20,8 @@ from vacantia.runtime.scratch import materialize, new_folder
 def entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how much more each document reads like the well-labelled ones than like the corpus."""
     documents = read_corpus(spark, data_dir, "documents")
-    return cross_entropy_difference(documents, good_examples(spark, data_dir))
+    labels = read_corpus(spark, data_dir, "labels")
+    return cross_entropy_difference(documents, good_examples(labels))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every document against the well-labelled ones, and say which the sample keeps."""
-    return resample_like(read_corpus(spark, data_dir, "documents"), good_examples(spark, data_dir))
+    documents = read_corpus(spark, data_dir, "documents")
+    return resample_by_quality(documents, read_corpus(spark, data_dir, "labels"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
