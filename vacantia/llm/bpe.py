@@ -1,7 +1,7 @@
 """Byte-level BPE for tables: texts to token ids, and token ids back to texts.
 
-Both directions are a single pass without a shuffle. A task builds only that part of the transducer
-which its own texts lead through.
+Both directions are a single pass without a shuffle. A worker builds only that part of the
+transducer which its own texts lead through.
 """
 
 import base64
@@ -58,10 +58,14 @@ def encode_texts(
     adds the ``text`` that the ids decode to, in the same pass. A null or empty text has no tokens.
     Repeated rows and null ids come back as they are, and further columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(dict(ranks))
+    shared = documents.sparkSession.sparkContext.broadcast({"ranks": dict(ranks)})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoder = text_encoder(shared.value, pattern), id_decoder(shared.value)
+        # A worker keeps its copy of a broadcast between tasks, and so the states built so far.
+        kept = shared.value
+        if "coders" not in kept:
+            kept["coders"] = text_encoder(kept["ranks"], pattern), id_decoder(kept["ranks"])
+        encoder, decoder = kept["coders"]
         for batch, texts in text_batches(batches):
             encoded = [encoder(text) for text in texts]
             lengths = np.array([len(ids) for ids in encoded])
