@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.llm.bpe import encode_texts, read_ranks
-from vacantia.llm.corpus import good_examples, read_corpus, with_ids
+from vacantia.llm.corpus import read_corpus, with_ids
 from vacantia.llm.decontamination import drop_leaks
-from vacantia.llm.importance import resample_like
+from vacantia.llm.importance import resample_by_quality
 from vacantia.llm.near_duplicates import drop_near_duplicates
 from vacantia.llm.repeated_spans import drop_repeated_spans
 from vacantia.runtime.scratch import materialize
@@ -22,7 +22,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Rows that share an id stay if the sample takes any of them.
     """
-    sample = resample_like(docs, good_examples(spark, sf_dir)).where("keep")
+    sample = resample_by_quality(docs, read_corpus(spark, sf_dir, "labels")).where("keep")
     return with_ids(docs, materialize(sample.select("doc_id"), "sampled-ids"))
 
 
