@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from tests.support import assert_same_rows, records_in, rows_of, sighting, table
-from vacantia.operators import entities
+from vacantia.operators import components, entities
 from vacantia.operators.components import connected_components
 from vacantia.queries import sightings
 from vacantia.schemas import STAGING
@@ -102,7 +102,8 @@ GRAPHS = {
 
 
 @pytest.mark.parametrize("shape", GRAPHS)
-def test_components_that_span_many_tasks(spark, as_if_large, shape):
+def test_components_that_span_many_tasks_and_lots(spark, as_if_large, monkeypatch, shape):
+    monkeypatch.setattr(components, "_EDGES_AT_ONCE", 100)
     edges = GRAPHS[shape]
     found = defaultdict(set)
     for node, component in rows_of(connected_components(table(spark, "a INT, b INT", edges))):

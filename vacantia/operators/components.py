@@ -1,10 +1,10 @@
-"""Connected components, by contracting the graph until no links between its parts remain.
+"""Connected components, by contracting the graph until what remains of it fits in one lot.
 
-Each task finds the components of its edges, a bounded lot at a time, and names each after one of its
-nodes. A node that got different names in different lots links them, which gives a smaller graph
-that is solved in the same way. Names are chosen by a fresh hash on every level, which shrinks any
-graph by a constant factor, so the number of levels is logarithmic (Łącki, Mirrokni and Włodarczyk,
-"Connected Components at Scale via Local Contractions", 2018).
+Each task finds the components of its edges, a bounded lot at a time, and names each after one of
+its nodes. A node that got different names in different lots links those names, and these links form
+a smaller graph that is solved in the same way. Names are chosen by a fresh hash on every level,
+which shrinks any graph by a constant factor, so the number of levels is logarithmic (Łącki,
+Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
 """
 
 from collections.abc import Iterator
@@ -28,17 +28,14 @@ def connected_components(edges: DataFrame, near: str | None = None) -> DataFrame
     ``near`` may name a column on which connected edges tend to agree. Such edges then meet in one
     task, which saves levels. A value with too many edges is still split over several tasks.
     """
-    return _solve(_together(edges, near) if near else _around_nodes(edges), level=0)
+    return _solve(edges, near, level=0)
 
 
-def _solve(placed_edges: DataFrame, level: int) -> DataFrame:
-    kind = placed_edges.schema["a"].dataType
-    ranked = placed_edges.select(
-        "a", "b", *(F.xxhash64(F.lit(level), end).alias(f"{end}_rank") for end in "ab")
-    )
-    local = materialize(
-        ranked.mapInArrow(_name_local_components, schema_of(node=kind, name=kind)), "components"
-    )
+def _solve(edges: DataFrame, near: str | None, level: int) -> DataFrame:
+    edges = materialize(edges, "edges")
+    if edges.count() <= _EDGES_AT_ONCE:
+        return _named_in_lots(edges.coalesce(1), level).toDF("node", "component")
+    local = _named_in_lots(_together(edges, near) if near else _around_nodes(edges), level)
     named = local.groupBy("node").agg(F.min("name").alias("component"))
     links = (
         lookup(local, named, ["node"], "inner")
@@ -46,15 +43,21 @@ def _solve(placed_edges: DataFrame, level: int) -> DataFrame:
         .select(F.col("name").alias("a"), F.col("component").alias("b"))
         .distinct()
     )
-    links = materialize(links, "component-links")
-    if links.isEmpty():
-        return named
-    merged = _solve(_around_nodes(links), level + 1).toDF("component", "merged")
+    merged = _solve(links, None, level + 1).toDF("component", "merged")
     return lookup(named, merged, ["component"]).select(
         "node", F.coalesce("merged", "component").alias("component")
     )
 
 
+def _named_in_lots(edges: DataFrame, level: int) -> DataFrame:
+    kind = edges.schema["a"].dataType
+    ranks = (F.xxhash64(F.lit(level), end).alias(f"{end}_rank") for end in "ab")
+    named = edges.select("a", "b", *ranks).mapInArrow(
+        _name_local_components, schema_of(node=kind, name=kind)
+    )
+    return materialize(named, "components")
+
+
 def _around_nodes(edges: DataFrame) -> DataFrame:
     """Send every edge to both of its ends, so that a node meets all its neighbours."""
     return _together(edges.select("a", "b", F.explode(F.array("a", "b")).alias("end")), "end")
