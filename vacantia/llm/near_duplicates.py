@@ -6,8 +6,8 @@ yet no step lists all pairs of a group:
 
 1. Equal texts are merged, so only one of them enters the band join.
 2. The texts in a band's bucket are compared with its most central one.
-3. Where a bucket still holds several classes, exact bounds set aside the texts that cannot be
-   similar enough to another class, and the rest are compared across classes.
+3. The texts of buckets that still hold several classes go through an exact similarity join, which
+   only pairs texts of different classes.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacantia.llm.arrays import GOLDEN, bounds_of, hash_runs, ranges, to_lists
@@ -24,7 +24,6 @@ from vacantia.llm.darts import dart_signatures
 from vacantia.llm.text import Tokenizer, Tokens, distinct_shingles, ngrams, text_batches
 from vacantia.operators.components import connected_components
 from vacantia.operators.relational import lookup, present
-from vacantia.runtime.partitioning import rebalance
 from vacantia.runtime.scratch import materialize
 
 # Every text costs about a thousand darts, however short it is.
@@ -88,8 +87,8 @@ def _linked_documents(texts: DataFrame, settings: Similarity) -> DataFrame:
     classes = _classes(links.union(copies))
 
     # The centres have met every member of their buckets, and are of no more interest.
-    unsettled = _with_class(others.select("bucket", "doc_id"), classes)
-    unsettled = materialize(_in_several_classes(unsettled, "bucket"), "unsettled")
+    unsettled = _in_several_classes(_with_class(others, classes), "bucket")
+    unsettled = materialize(unsettled.select("doc_id", "class_id").distinct(), "unsettled")
     if unsettled.isEmpty():
         return classes
     links = _verified(_pairs_across_classes(unsettled, shingles, settings), shingles, settings)
@@ -160,7 +159,7 @@ def _verified(pairs: DataFrame, shingles: DataFrame, settings: Similarity) -> Da
 
 def _classes(links: DataFrame) -> DataFrame:
     """The linked ids, each with the smallest id that it is connected to."""
-    components = materialize(connected_components(links), "components")
+    components = connected_components(links)
     least = components.groupBy("component").agg(F.min("node").alias("class_id"))
     classes = lookup(components, least, ["component"], "inner")
     return materialize(classes.select(F.col("node").alias("doc_id"), "class_id"), "classes")
@@ -172,51 +171,50 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` also occurs in another class."""
-    mixed = rows.groupBy(key).agg((F.min("class_id") < F.max("class_id")).alias("mixed"))
-    return lookup(rows, mixed.where("mixed"), [key], "left_semi")
+    """The rows whose ``key`` also occurs in another class, with the number of its ``holders``."""
+    is_mixed = F.min("class_id") < F.max("class_id")
+    mixed = rows.groupBy(key).agg(F.when(is_mixed, F.count("*")).alias("holders"))
+    return lookup(rows, present(mixed, "holders"), [key], "inner")
 
 
-def _pairs_across_classes(
-    members: DataFrame, shingles: DataFrame, settings: Similarity
-) -> DataFrame:
-    """The pairs of a bucket's members that are in different classes and might be similar enough.
+def _pairs_across_classes(texts: DataFrame, shingles: DataFrame, settings: Similarity) -> DataFrame:
+    """The pairs of texts that are in different classes and might be similar enough.
 
-    A text can have no more in common with one of another class than its ``shared`` shingles, which
-    are those that occur outside its own class. That rules out, without forming their pairs, the
-    crowds that only have boilerplate or a template in common.
+    Two texts meet at the rarest shingle that they share, so they have at most that one and the
+    commoner ones in common (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate
+    Detection", 2008). This rules out, without forming their pairs, the crowds that only have
+    boilerplate or a template in common.
     """
-    texts = lookup(members.select("doc_id", "class_id").distinct(), shingles, ["doc_id"], "inner")
-    held = texts.select(
+    held = lookup(texts, shingles, ["doc_id"], "inner").select(
         "doc_id",
         "class_id",
         F.size("shingles").cast("bigint").alias("size"),
         F.explode("shingles").alias("shingle"),
     )
-    size, shared = F.col("size"), F.col("shared")
-    hopeful = (
+    size, left = F.col("size"), F.col("left")
+    commonest_first = Window.partitionBy("doc_id", size).orderBy(F.desc("holders"), "shingle")
+    prefixes = (
         _in_several_classes(held, "shingle")
-        .groupBy("doc_id", "size")
-        .agg(F.least(F.count("*"), size).alias("shared"))
-        .where(shared / size >= settings.threshold)
+        .withColumn("left", F.least(F.row_number().over(commonest_first), size))
+        .where(left / size >= settings.threshold)
     )
-    members = materialize(lookup(members, hopeful, ["doc_id"], "inner"), "hopeful")
-    partners = members.groupBy("bucket").agg(
-        F.min(size).alias("least_size"), F.min(size - shared).alias("least_own")
+    prefixes = materialize(prefixes.select("shingle", "class_id", "doc_id", size, left), "prefixes")
+    partners = prefixes.groupBy("shingle").agg(
+        F.min(size).alias("least_size"), F.min(size - left).alias("least_lost")
     )
-    least_union = size + F.greatest("least_own", F.col("least_size") - shared)
-    members = lookup(members, partners, ["bucket"], "inner")
-    members = members.where(shared / least_union >= settings.threshold)
-    members = materialize(members.select("bucket", "class_id", "doc_id", size, shared), "rivals")
-
-    # Going through a bucket's classes, not its members, never brings two of one class together.
-    rival_classes = members.select("bucket", F.col("class_id").alias("rival")).distinct()
-    meetings = lookup(members, rival_classes, ["bucket"], "inner")
-    meetings = rebalance(meetings.where(F.col("class_id") < F.col("rival")))
-    rivals = members.toDF("bucket", "rival", "rival_id", "rival_size", "rival_shared")
-    most = F.least(shared, "rival_shared")
+    least_union = size + F.greatest("least_lost", F.col("least_size") - left)
+    hopeful = lookup(prefixes, partners, ["shingle"], "inner")
+    hopeful = hopeful.where(left / least_union >= settings.threshold)
+    hopeful = materialize(hopeful.select(*prefixes.columns), "hopeful")
+
+    # Going through a shingle's classes, not its holders, never brings two of one class together.
+    rival_classes = hopeful.select("shingle", F.col("class_id").alias("rival")).distinct()
+    meetings = lookup(hopeful, rival_classes, ["shingle"], "inner")
+    meetings = meetings.where(F.col("class_id") < F.col("rival"))
+    rivals = hopeful.toDF("shingle", "rival", "rival_id", "rival_size", "rival_left")
+    most = F.least(left, "rival_left")
     return (
-        lookup(meetings, rivals, ["bucket", "rival"], "inner")
+        lookup(meetings, rivals, ["shingle", "rival"], "inner")
         .where(most / (size + F.col("rival_size") - most) >= settings.threshold)
         .select("doc_id", "rival_id")
     )
