@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +22,11 @@ def full_name(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+def locate_in_task(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a ``full_name``, since a task cannot reach Hadoop's."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names of what lies directly under ``path``; none if there is no such folder."""
     file_system, location = _locate(spark, path)
@@ -68,6 +74,7 @@ class OwnFolder:
     def remove(self) -> None:
         """Remove the folder and its content now."""
         self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
     def remove_at_exit(self) -> None:
         """Remove the folder and its content when the application ends."""

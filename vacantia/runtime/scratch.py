@@ -1,6 +1,9 @@
 """Working space on the cluster's shared storage, where results outlive any one executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from vacantia.runtime import folders
 from vacantia.runtime.session import is_local
 
+_to_release: ContextVar[list[folders.OwnFolder]] = ContextVar("to_release")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without one."""
@@ -17,24 +22,53 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="vacantia-"))
+    own = folders.OwnFolder(spark, f"{tempfile.gettempdir()}/vacantia-{uuid4().hex}")
+    own.remove_at_exit()
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An empty folder on shared storage that lasts until the application ends."""
+    """An empty folder on shared storage, which lasts as long as the job or else the application."""
     path = f"{shared_folder(spark).rstrip('/')}/vacantia-{label}-{uuid4().hex}"
-    folders.OwnFolder(spark, path).remove_at_exit()
+    folder = folders.OwnFolder(spark, path)
+    folder.remove_at_exit()
+    _to_release.get([]).append(folder)
     return path
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block or a decorated job makes, as soon as it ends.
+
+    The job must have written its outputs by then, and must return nothing that reads from scratch.
+    """
+    made: list[folders.OwnFolder] = []
+    outer = _to_release.set(made)
+    try:
+        yield
+    finally:
+        _to_release.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, and return a scan of it.
 
     This cuts the lineage in a way that survives lost executors. It also shows the planner the
     table's true size, on which the choice between a broadcast and a shuffle rests.
     """
-    spark = rows.sparkSession
+    return _store(rows, new_folder(rows.sparkSession, label))
+
+
+def distill(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the scratch tables it made on the way."""
     path = new_folder(spark, label)
+    with releasing_scratch():
+        return _store(compute(), path)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from vacantia.operators.relational import first_per_key, lookup
 from vacantia.runtime import folders
 from vacantia.runtime.outputs import save_table
+from vacantia.runtime.scratch import releasing_scratch
 from vacantia.runtime.session import is_local, preferred_settings
 from vacantia.sources.partitioned import empty_table
 
@@ -39,7 +40,7 @@ def process_available(
     # The state keeps the partitions of its first run, when a cluster may still be growing.
     partitions = max(spark.sparkContext.defaultParallelism, 1 if is_local(spark) else 200)
     settings = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}
-    writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
+    writer = stream.writeStream.foreachBatch(releasing_scratch()(handle)).trigger(availableNow=True)
     with preferred_settings(spark, settings):
         query = writer.start(outputMode="update", checkpointLocation=checkpoint)
     try:
