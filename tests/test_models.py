@@ -1,9 +1,12 @@
 """The models beat their baselines on postings that they were not shown."""
 
 import math
+import random
 import statistics
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,11 +15,13 @@ from tests.support import assert_same_rows, posting, records_in, rows_of, table
 from vacantia.board import MISSING_MARKERS
 from vacantia.models.classification import predict_classification
 from vacantia.models.features import is_held_out
-from vacantia.models.forecast import backtest_forecast, forecast_postings
+from vacantia.models.forecast import Memory, backtest_forecast, forecast_postings
 from vacantia.models.salary import estimate_salaries
 from vacantia.queries import inputs, predictions
 from vacantia.schemas import CURATED
 
+MADE_UP_WORDS = ["".join(letters) for letters in product(ascii_lowercase, repeat=3)]
+
 
 @pytest.fixture(params=["sample_dir", "large_dir"])
 def sized_dir(request):
@@ -80,6 +85,33 @@ def test_salary_estimates_from_one_example_and_from_none(spark):
     assert rows_of(estimate_salaries(table(spark, CURATED, [unknown])), "estimate") == [(None,)]
 
 
+def test_every_title_word_can_set_the_pay_and_the_highest_is_not_cut_off(spark):
+    draw = random.Random(1)
+    pay = {word: int(4e6 * 5 ** draw.random()) for word in MADE_UP_WORDS[:6000]}
+    days = [date(2025, 7, day) for day in range(1, 10)]
+    rows = [
+        posting(job_titles=word, avg_salary=amount, posting_date=day)
+        for word, amount in [*pay.items(), *[("director", 150_000_000)] * 5]
+        for day in days
+    ]
+    tested = rows_of(estimate_salaries(table(spark, CURATED, rows)), "avg_salary", "estimate")
+    error = sum(abs(math.log(estimate / actual)) for actual, estimate in tested)
+    median = statistics.median(pay.values())
+    assert error <= 0.3 * sum(abs(math.log(median / actual)) for actual, _ in tested)
+    assert tested[-1][1] == pytest.approx(150_000_000, rel=0.25)
+
+
+def test_any_number_of_classes_is_learned(spark):
+    rows = [
+        posting(job_titles=word, classification=word.upper(), posting_date=date(2025, 7, day))
+        for word in MADE_UP_WORDS[:600]
+        for day in (2, 3, 4, 5)
+    ]
+    tested = predict_classification(table(spark, CURATED, rows))
+    expected = [(word.upper(),) * 2 for word in MADE_UP_WORDS[:600]]
+    assert rows_of(tested, "classification", "predicted") == expected
+
+
 def test_classes_are_predicted_for_held_out_and_unlabelled_rows(spark, data_dir):
     stored = records_in(data_dir, "stored_postings")
     result = rows_of(predictions.predict_classification(spark, data_dir))
@@ -138,19 +170,28 @@ def test_forecasts_hold_up_against_the_recent_mean(spark, request, folder, allow
     assert error <= allowed * baseline_error
 
 
-def test_upcoming_postings_are_the_recent_level_times_a_weekday_factor(spark, data_dir):
+def test_upcoming_postings_cover_every_class_for_two_weeks(spark, data_dir):
     counts, _ = daily_counts(data_dir)
     last = max(day for _, day in counts)
-    levels, weekdays = Counter(), [10] * 7
-    for (name, day), count in counts.items():
-        levels[name] += count / 28 if (last - day).days < 28 else 0
-        weekdays[day.weekday()] += count if (last - day).days < 84 else 0
-    expected = [
-        (name, day, level * weekdays[day.weekday()] / statistics.mean(weekdays))
-        for name, level in levels.items()
-        for day in (last + timedelta(ahead) for ahead in range(1, 15))
-    ]
-    assert_same_rows(predictions.upcoming_postings(spark, data_dir), expected)
+    cells = {(name, last + timedelta(ahead)) for name, _ in counts for ahead in range(1, 15)}
+    result = rows_of(predictions.upcoming_postings(spark, data_dir))
+    assert_same_rows([row[:-1] for row in result], cells)
+    assert all(0 <= row[-1] < math.inf for row in result)
+
+
+@pytest.mark.parametrize("days", [1, 7, 10])
+def test_a_young_table_forecasts_its_own_level(spark, days):
+    rows = [posting(posting_date=date(2025, 6, 1 + day)) for day in range(days)] * 100
+    ahead = forecast_postings(table(spark, CURATED, rows))
+    assert_same_rows(ahead.select("forecast"), [(100.0,)] * 14)
+
+
+def test_all_history_counts_by_its_age(spark):
+    dates = {"Old": date(2025, 1, 1), "New": date(2025, 1, 1) + timedelta(200)}
+    rows = [posting(classification=name, posting_date=day) for name, day in dates.items()]
+    ahead = forecast_postings(table(spark, CURATED, rows), 1, Memory(level_half_life=100))
+    forecasts = dict(rows_of(ahead, "classification", "forecast"))
+    assert forecasts["Old"] == pytest.approx(forecasts["New"] / 4)
 
 
 def weekday_postings(days):

@@ -1,50 +1,68 @@
-"""Predicting a posting's class from its title and requirements, by naive Bayes."""
+"""Predicting a posting's class from its title and requirements, by naive Bayes.
+
+The model is a table with a row for each word and class that occur together, and postings are scored
+by joining it. So any number of words and classes can be learned.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.models.features import commonest, is_held_out, word_traits
+from vacantia.models.features import is_held_out, word_traits
 from vacantia.operators.clean import normalize_missing
-from vacantia.runtime.partitioning import in_long_tasks
+from vacantia.operators.relational import lookup, total
+from vacantia.runtime.scratch import materialize
 from vacantia.schemas import VACANCY_KEY
 
-# The model has one number per class and hash slot, so these two bound it at 64 MB.
-_SLOTS = 2**15
-_MOST_CLASSES = 256
-
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted MLlib pipeline, or None if there was nothing to learn from."""
+    """Each class's log ``prior``, and the ``evidence`` that each of its words gives for it."""
 
-    pipeline: PipelineModel | None
+    classes: DataFrame
+    evidence: DataFrame
 
     @classmethod
-    def fit(cls, labelled: DataFrame) -> "ClassModel":
-        """Learn to tell the commonest classes apart, in one pass after counting them."""
-        classes = commonest(labelled.select("classification"), _MOST_CLASSES)
-        if not classes:
-            return cls(None)
-        numbering = StringIndexerModel.from_labels(classes, "classification", "label", "skip")
-        stages = [
-            HashingTF(inputCol="traits", outputCol="features", numFeatures=_SLOTS),
-            NaiveBayes(smoothing=0.05, probabilityCol="", rawPredictionCol=""),
-            IndexToString(inputCol="prediction", outputCol="predicted", labels=classes),
-        ]
-        examples = numbering.transform(_with_traits(in_long_tasks(labelled)))
-        return cls(Pipeline(stages=stages).fit(examples))
+    def fit(cls, labelled: DataFrame, smoothing: float = 0.3) -> "ClassModel":
+        """Count the words of every class.
+
+        A share ``smoothing`` of each class's words is taken to come from all classes. A word that a
+        class never had then says the same against each such class, and needs no row.
+        """
+        examples = labelled.select(F.col("classification").alias("predicted"), _traits())
+        classes = examples.groupBy("predicted").agg(
+            F.log(F.count("*")).alias("prior"), F.sum(F.size("traits")).alias("class_words")
+        )
+        classes = materialize(classes, "classes")
+        uses = examples.select("predicted", F.explode("traits").alias("trait"))
+        counts = uses.groupBy("trait", "predicted").count()
+        overall = counts.groupBy("trait").agg(F.sum("count").alias("uses"))
+        in_class = F.col("count") / F.col("class_words")
+        in_all = F.col("uses") / total(classes, F.sum("class_words"))
+        evidence = F.log1p((1 - smoothing) * in_class / (smoothing * in_all)).alias("evidence")
+        counts = lookup(lookup(counts, overall, ["trait"]), classes, ["predicted"])
+        table = counts.select("trait", "predicted", "prior", evidence)
+        return cls(classes, materialize(table, "class-evidence"))
 
     def predict(self, postings: DataFrame) -> DataFrame:
-        """Add ``predicted``. A posting without any words gets the commonest class."""
-        if self.pipeline is None:
-            return postings.withColumn("predicted", F.lit(None).cast("string"))
-        predictions = self.pipeline.transform(_with_traits(postings))
-        return predictions.select(*postings.columns, "predicted")
+        """Add ``predicted``: the likeliest class that shares a word, or else the commonest."""
+        numbered = postings.withColumn("posting", F.monotonically_increasing_id())
+        numbered = materialize(numbered, "unclassified")
+        uses = numbered.select("posting", F.explode(_traits()).alias("trait"))
+        # Rounding keeps the order of a sum's terms from breaking a tie.
+        score = F.round(F.max("prior") + F.sum("evidence"), 9).alias("score")
+        likeliest = (
+            lookup(uses, self.evidence, ["trait"], "inner")
+            .groupBy("posting", "predicted")
+            .agg(score)
+            .groupBy("posting")
+            .agg(_highest("score"))
+        )
+        predicted = F.coalesce("predicted", total(self.classes, _highest("prior")))
+        return numbered.join(likeliest, "posting", "left").select(
+            *postings.columns, predicted.alias("predicted")
+        )
 
 
 def predict_classification(postings: DataFrame) -> DataFrame:
@@ -58,7 +76,11 @@ def predict_classification(postings: DataFrame) -> DataFrame:
     )
 
 
-def _with_traits(postings: DataFrame) -> DataFrame:
+def _traits() -> Column:
     # A title has few words but says most, so its words count twice.
     title = F.flatten(F.array_repeat(word_traits("job_titles"), 2))
-    return postings.withColumn("traits", F.concat(title, word_traits("qualifications")))
+    return F.concat(title, word_traits("qualifications")).alias("traits")
+
+
+def _highest(score: str) -> Column:
+    return F.min_by("predicted", F.struct(-F.col(score), "predicted")).alias("predicted")

@@ -1,38 +1,45 @@
 """Forecasting daily postings per class.
 
-A forecast is the class's recent daily mean times a factor for the day of the week. The factors are
-shared by all classes, because small classes have too few postings to show their own.
+A forecast is the class's daily level times a factor for the day of the week. Both are learned from
+all history, in which a day counts the less the older it is. The factors are shared by all classes,
+because small classes have too few postings to show their own.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+from datetime import date, timedelta
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.operators.clean import normalize_missing
-from vacantia.operators.relational import total
 from vacantia.operators.trends import daily_by_classification
 from vacantia.runtime.scratch import materialize
 
-# Whole weeks, so that every weekday is in them equally often.
-_LEVEL_DAYS = 28
-_WEEKDAY_DAYS = 84
 
-# Every weekday starts out with this many postings, which evens out the factors of a thin history.
-_WEEKDAY_PRIOR_POSTINGS = 10
+@dataclass(frozen=True)
+class Memory:
+    """The days after which history counts half, for the levels and for the weekday factors.
+
+    Each weekday starts out with ``prior_postings``, which evens out the factors of a thin history.
+    """
 
+    level_half_life: float = 14
+    weekday_half_life: float = 56
+    prior_postings: float = 10
 
-def forecast_postings(postings: DataFrame, days: int = 14) -> DataFrame:
+
+def forecast_postings(postings: DataFrame, days: int = 14, memory: Memory = Memory()) -> DataFrame:
     """Each class's ``forecast`` for the ``days`` after the latest posting date."""
-    counts = _daily_counts(postings)
-    return _forecast_after(counts, total(counts, F.max("posting_date")), days)
+    return _forecast(_daily_counts(postings), days, 0, memory)
 
 
-def backtest_forecast(postings: DataFrame, days: int = 14) -> DataFrame:
+def backtest_forecast(postings: DataFrame, days: int = 14, memory: Memory = Memory()) -> DataFrame:
     """Forecast the latest ``days`` from earlier postings, next to their ``actual`` counts."""
     counts = _daily_counts(postings)
-    last_known_day = F.date_sub(total(counts, F.max("posting_date")), days)
     cell = ["classification", "posting_date"]
     return (
-        _forecast_after(counts, last_known_day, days)
+        _forecast(counts, days, days, memory)
         .join(counts, cell, "left")
         .select(*cell, F.zeroifnull("count").alias("actual"), "forecast")
     )
@@ -43,29 +50,39 @@ def _daily_counts(postings: DataFrame) -> DataFrame:
     return materialize(daily_by_classification(classed), "daily-counts")
 
 
-def _forecast_after(counts: DataFrame, last_known_day: Column, days: int) -> DataFrame:
-    age = F.col("age")
-    known = counts.withColumn("age", F.datediff(last_known_day, "posting_date")).where(age >= 0)
+def _forecast(counts: DataFrame, days: int, hidden_days: int, memory: Memory) -> DataFrame:
+    # One number per calendar day.
+    totals = dict(counts.groupBy("posting_date").sum("count").collect())
+    last_known_day = max(totals, default=date(2000, 1, 1)) - timedelta(hidden_days)
+    factors, weighted_days = _weekly_rhythm(totals, last_known_day, memory)
 
-    weekday_totals = [
-        _postings_where(F.weekday("posting_date") == weekday) + _WEEKDAY_PRIOR_POSTINGS
-        for weekday in range(7)
-    ]
-    mean_total = F.zeroifnull(F.sum("count")) / 7 + _WEEKDAY_PRIOR_POSTINGS
-    factors = total(
-        known.where(age < _WEEKDAY_DAYS), F.array(*(one / mean_total for one in weekday_totals))
-    )
-
-    levels = known.groupBy("classification").agg(
-        (_postings_where(age < _LEVEL_DAYS) / _LEVEL_DAYS).alias("level")
-    )
+    age = F.datediff(F.lit(last_known_day), "posting_date")
+    weighted = F.sum(F.col("count") * F.pow(0.5, age / memory.level_half_life))
     return (
-        levels.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
-        .withColumn("posting_date", F.date_add(last_known_day, "ahead"))
-        .withColumn("forecast", F.col("level") * F.get(factors, F.weekday("posting_date")))
+        counts.where(age >= 0)
+        .groupBy("classification")
+        .agg((weighted / weighted_days).alias("level"))
+        .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
+        .withColumn("posting_date", F.date_add(F.lit(last_known_day), "ahead"))
+        .withColumn("forecast", F.col("level") * F.get(F.lit(factors), F.weekday("posting_date")))
         .select("classification", "posting_date", "forecast")
     )
 
 
-def _postings_where(condition: Column) -> Column:
-    return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+def _weekly_rhythm(
+    totals: dict[date, int], last_day: date, memory: Memory
+) -> tuple[list[float], float]:
+    """The factors from Monday on, and how many average days the weighted history amounts to.
+
+    History runs from the first posting to ``last_day``; a day in it without postings counts as 0.
+    """
+    ages = np.arange((last_day - min([*totals, last_day])).days + 1)
+    postings = np.array([totals.get(last_day - timedelta(age), 0) for age in ages.tolist()])
+    weekdays = (last_day.weekday() - ages) % 7
+    weights = 0.5 ** (ages / memory.weekday_half_life)
+    # The prior is set against the days that the weights effectively span, not against their sum.
+    weights *= weights.sum() / (weights @ weights)
+    seen = np.bincount(weekdays, weights * postings, 7)
+    expected = np.bincount(weekdays, weights, 7) * np.average(postings, weights=weights)
+    factors = (seen + memory.prior_postings) / (expected + memory.prior_postings)
+    return factors.tolist(), float(factors[weekdays] @ 0.5 ** (ages / memory.level_half_life))

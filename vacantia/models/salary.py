@@ -1,80 +1,77 @@
 """Estimating pay that a posting doesn't disclose.
 
-The logarithm of pay is fitted by ridge regression on the commonest title words, classes, provinces
-and work types. What a company pays above or below that is kept in a table beside the regression, so
-the number of companies has no bearing on the size of the model.
+The logarithm of pay is a sum of effects: one for every title word, and those of the class, province
+and work type. They are fitted under Huber's loss, so that yearly figures and misprints don't sway
+them. What a company pays above or below that is kept in a table, whatever the number of companies.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.models.features import commonest, is_held_out, value_traits, word_traits
+from vacantia.models.features import is_held_out, value_traits, word_traits
 from vacantia.operators.relational import lookup, present
-from vacantia.runtime.partitioning import in_long_tasks
 from vacantia.runtime.scratch import materialize
 from vacantia.schemas import VACANCY_KEY
 
 # Smaller amounts are in millions or in another currency, which the salary parser doesn't convert.
 LOWEST_CREDIBLE_SALARY = 1_000_000
 
-# Few enough traits for the regression to be solved exactly from one pass over the postings.
-_MOST_TRAITS = 1024
 
-# Each trait and each company starts out as if this many postings had shown no effect of it.
-_TRAIT_PRIOR_POSTINGS = 2
-_COMPANY_PRIOR_POSTINGS = 2
+@dataclass(frozen=True)
+class Fitting:
+    """Traits are hashed into ``slots``, whose effects are fitted in so many ``passes``.
+
+    An error in log pay beyond ``usual_error`` pulls no harder than one of that size. Each trait and
+    company starts out as if ``prior_postings`` had shown no effect of it.
+    """
+
+    slots: int = 2**18
+    passes: int = 20
+    usual_error: float = 0.5
+    prior_postings: float = 1.0
 
 
 @dataclass(frozen=True)
 class SalaryModel:
-    """The regression, each company's ``premium``, and the range of log pay that was learned."""
+    """The mean log pay, the ``effects`` by slot, and each company's ``premium``."""
 
-    regression: PipelineModel
+    mean: float
+    effects: Broadcast
     premiums: DataFrame
-    log_range: tuple[float, float]
 
     @classmethod
-    def fit(cls, labelled: DataFrame) -> "SalaryModel | None":
+    def fit(cls, labelled: DataFrame, fitting: Fitting = Fitting()) -> "SalaryModel | None":
         """Learn from postings with a credible ``avg_salary``. None if there are none."""
-        label = F.log("avg_salary").alias("label")
-        examples = _with_traits(labelled).select("company", "traits", label)
-        examples = in_long_tasks(materialize(examples, "salary-examples"))
-        # The logarithm of an int falls in one of at most 215 tenths.
-        tenths = dict(examples.groupBy(F.floor(F.col("label") * 10)).count().collect())
-        if not tenths:
+        mean = labelled.agg(F.avg(F.log("avg_salary"))).first()[0]
+        if mean is None:
             return None
-        # Yearly figures and misprints are pulled in, so that they don't sway the fit.
-        log_range = _usual_range(tenths)
-        examples = examples.withColumn("label", _clamp(F.col("label"), log_range))
-
-        traits = commonest(examples.select(F.explode("traits")), _MOST_TRAITS)
-        penalty = _TRAIT_PRIOR_POSTINGS / sum(tenths.values())
-        stages = [
-            CountVectorizerModel.from_vocabulary(traits, "traits", "features"),
-            LinearRegression(solver="normal", regParam=penalty, standardization=False),
-        ]
-        regression = Pipeline(stages=stages).fit(examples)
-
-        surplus = F.sum(F.col("label") - F.col("prediction"))
+        label = (F.log("avg_salary") - mean).alias("label")
+        examples = labelled.select("company", _slots(fitting.slots).alias("slots"), label)
+        examples = materialize(examples, "salary-examples")
+        effects = labelled.sparkSession.sparkContext.broadcast(_fit_effects(examples, fitting))
+
+        error = F.col("error")
+        trust = fitting.usual_error / F.greatest(F.abs(error), F.lit(fitting.usual_error))
         premiums = (
-            regression.transform(present(examples, "company"))
+            present(examples, "company")
+            .withColumn("error", F.col("label") - _summed(effects, F.col("slots")))
             .groupBy("company")
-            .agg((surplus / (F.count("*") + _COMPANY_PRIOR_POSTINGS)).alias("premium"))
+            .agg((F.sum(trust * error) / (F.sum(trust) + fitting.prior_postings)).alias("premium"))
         )
-        return cls(regression, materialize(premiums, "company-premiums"), log_range)
+        return cls(mean, effects, materialize(premiums, "company-premiums"))
 
     def estimate(self, postings: DataFrame) -> DataFrame:
         """Add ``estimate`` in rupiah. The postings' own salary columns play no part."""
-        typical = self.regression.transform(_with_traits(postings))
-        log_pay = _clamp(F.col("prediction") + F.zeroifnull("premium"), self.log_range)
-        return lookup(typical, self.premiums, ["company"]).select(
-            *postings.columns, F.exp(log_pay).alias("estimate")
+        typical = self.mean + _summed(self.effects, _slots(len(self.effects.value)))
+        return lookup(postings, self.premiums, ["company"]).select(
+            *postings.columns, F.exp(typical + F.zeroifnull("premium")).alias("estimate")
         )
 
 
@@ -84,12 +81,12 @@ def has_credible_salary() -> Column:
     return in_order & (F.col("avg_salary") > 0)
 
 
-def estimate_salaries(postings: DataFrame) -> DataFrame:
+def estimate_salaries(postings: DataFrame, fitting: Fitting = Fitting()) -> DataFrame:
     """Estimate the pay of postings that disclose none, and of held-out postings as a test."""
     credible, held_out = has_credible_salary(), is_held_out()
     split = F.when(F.col("avg_salary") == 0, "undisclosed").when(credible & held_out, "holdout")
     asked = present(postings.withColumn("split", split), "split")
-    model = SalaryModel.fit(postings.where(credible & ~held_out))
+    model = SalaryModel.fit(postings.where(credible & ~held_out), fitting)
     if model is None:
         estimated = asked.withColumn("estimate", F.lit(None).cast("double"))
     else:
@@ -97,17 +94,57 @@ def estimate_salaries(postings: DataFrame) -> DataFrame:
     return estimated.select("split", *VACANCY_KEY, "posting_date", "avg_salary", "estimate")
 
 
-def _with_traits(postings: DataFrame) -> DataFrame:
+def _slots(slots: int) -> Column:
     categories = value_traits("classification", "prov", "type_work")
-    return postings.withColumn("traits", F.concat(word_traits("job_titles"), categories))
-
-
-def _usual_range(tenths: dict[int, int]) -> tuple[float, float]:
-    """The range of log pay that leaves out at most a hundredth of the postings at each end."""
-    weights = list(tenths.values())
-    low, high = np.quantile(list(tenths), [0.01, 0.99], weights=weights, method="inverted_cdf")
-    return int(low) / 10, (int(high) + 1) / 10
-
-
-def _clamp(value: Column, bounds: tuple[float, float]) -> Column:
-    return F.least(F.greatest(value, F.lit(bounds[0])), F.lit(bounds[1]))
+    traits = F.concat(word_traits("job_titles"), categories)
+    return F.transform(traits, lambda trait: F.pmod(F.hash(trait), F.lit(slots)))
+
+
+def _fit_effects(examples: DataFrame, fitting: Fitting) -> np.ndarray:
+    """Accelerated gradient descent, with a step for each slot that is too short to overshoot.
+
+    It needs no line search, so rounding errors, and with them the partitioning, cannot steer it.
+    """
+    effects = ahead = np.zeros(fitting.slots)
+    for done in range(fitting.passes):
+        pull, stiffness = _gradient(examples, ahead, fitting.usual_error)
+        step = (pull - fitting.prior_postings * ahead) / (stiffness + fitting.prior_postings)
+        effects, before = ahead + step, effects
+        ahead = effects + done / (done + 3) * (effects - before)
+    return effects
+
+
+def _gradient(examples: DataFrame, effects: np.ndarray, usual_error: float) -> np.ndarray:
+    """For each slot, how hard the errors pull on its effect, and a bound on the curvature."""
+    shared = examples.sparkSession.sparkContext.broadcast(effects)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pull, stiffness = np.zeros((2, len(shared.value)))
+        for batch in batches:
+            slots, sizes = batch["slots"].flatten().to_numpy(), batch["slots"].value_lengths()
+            errors = batch["label"].to_numpy() - _sums(shared.value, batch["slots"])
+            np.add.at(pull, slots, np.repeat(np.clip(errors, -usual_error, usual_error), sizes))
+            np.add.at(stiffness, slots, np.repeat(np.array(sizes, float), sizes))
+        used = np.flatnonzero(stiffness)
+        yield pa.record_batch({"slot": used, "pull": pull[used], "stiffness": stiffness[used]})
+
+    partial = examples.select("slots", "label").mapInArrow(
+        add_up, "slot BIGINT, pull DOUBLE, stiffness DOUBLE"
+    )
+    slots, *sums = partial.groupBy("slot").sum("pull", "stiffness").toArrow().columns
+    shared.destroy()
+    gradient = np.zeros((2, len(effects)))
+    gradient[:, slots] = sums
+    return gradient
+
+
+def _summed(effects: Broadcast, slots: Column) -> Column:
+    @F.arrow_udf("double")
+    def add_up(lists: pa.Array) -> pa.Array:
+        return pa.array(_sums(effects.value, lists))
+
+    return add_up(slots)
+
+
+def _sums(effects: np.ndarray, slots: pa.ListArray) -> np.ndarray:
+    return np.bincount(pc.list_parent_indices(slots), effects[slots.flatten()], len(slots))
