@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.money import discloses_pay
 from vacantia.operators.relational import present
-from vacantia.runtime.partitioning import in_long_tasks
 from vacantia.schemas import VACANCY_KEY
 
 # Sketches of 2^14 hashes are exact up to that many values and have a 0.8% standard error beyond.
@@ -15,14 +14,19 @@ _LOG2_SKETCH_SIZE = 14
 
 _PERCENTILES = (25, 50, 75, 90)
 
+# The tasks' sketches are first merged in this many lanes, so that no task merges those of all.
+_LANES = 256
+
 
 def market_size(staged: DataFrame) -> DataFrame:
     """The distinct companies and vacancies on each load day, and up to it."""
     counted = {"companies": _hash_or_null("company"), "vacancies": _hash_or_null(*VACANCY_KEY)}
     daily = (
-        in_long_tasks(staged.withColumns(counted))
-        .groupBy("load_date")
+        _in_lanes(staged.withColumns(counted).select("load_date", *counted))
+        .groupBy("load_date", "lane")
         .agg(*(F.theta_sketch_agg(name, _LOG2_SKETCH_SIZE).alias(name) for name in counted))
+        .groupBy("load_date")
+        .agg(*(F.theta_union_agg(name, _LOG2_SKETCH_SIZE).alias(name) for name in counted))
     )
     # This window holds one row per load day.
     so_far = Window.orderBy("load_date")
@@ -38,7 +42,7 @@ def salary_quantiles(postings: DataFrame, rank_error: float = 0.001) -> DataFram
     """Percentiles of fully disclosed pay per province and class. Each is a value that occurs."""
     shares = [percentile / 100 for percentile in _PERCENTILES]
     groups = (
-        in_long_tasks(postings.where(discloses_pay()))
+        postings.where(discloses_pay())
         .groupBy("prov", "classification")
         .agg(
             F.count("*").alias("postings"),
@@ -55,16 +59,25 @@ def frequent_titles(staged: DataFrame, min_share: float = 0.004) -> DataFrame:
     A count is off by less than a tenth of that share of the sightings.
     """
     most_titles = 2 * math.ceil(1 / min_share)
-    tracked = 20 * most_titles
-    heaviest = F.call_function("approx_top_k", "job_titles", F.lit(most_titles), F.lit(tracked))
+    tracked = F.lit(20 * most_titles)
+    sketch = F.call_function("approx_top_k_accumulate", "job_titles", tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    heaviest = F.call_function("approx_top_k_estimate", merged, F.lit(most_titles))
     return (
-        in_long_tasks(present(staged, "job_titles"))
-        .agg(F.count("*").alias("titled"), heaviest.alias("heaviest"))
+        _in_lanes(present(staged, "job_titles").select("job_titles"))
+        .groupBy("lane")
+        .agg(F.count("*").alias("titled"), sketch.alias("sketch"))
+        .groupBy(F.lit(True))
+        .agg(F.sum("titled").alias("titled"), heaviest.alias("heaviest"))
         .select("titled", F.inline("heaviest").alias("job_titles", "sightings"))
         .where(F.col("sightings") >= min_share * F.col("titled"))
         .drop("titled")
     )
 
 
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.spark_partition_id() % _LANES)
+
+
 def _hash_or_null(*columns: str) -> Column:
     return F.when(F.concat(*columns).isNotNull(), F.xxhash64(*columns))

@@ -16,7 +16,7 @@ def answer_searches(
 
 
 def discover_families(postings: DataFrame, report_path: str, families: int = 16) -> DataFrame:
-    """Return each vacancy's family, and report every family's size and heaviest words."""
+    """Return each vacancy's family, and report every family's size and typical words."""
     learned = JobFamilies.learn(postings, families)
     save_table(learned.profiles(), report_path)
     return learned.closeness()

@@ -155,7 +155,7 @@ def job_family_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_family_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every family's size and heaviest words."""
+    """Every family's size, its heaviest words and its most distinctive ones."""
     return JobFamilies.learn(inputs.stored(spark, data_dir)).profiles()
 
 

@@ -1,6 +1,7 @@
 """Dividing rows among tasks where Spark's own choice, which goes by bytes, is the wrong one."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -16,15 +17,5 @@ def rebalance(rows: DataFrame, *columns: str) -> DataFrame:
     """Bring rows with equal values together, but split a value that has too many for one task."""
     if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
         return rows.hint("rebalance", *columns)
-    # Only adaptive execution can split; without it the hint would not even bring rows together.
-    return rows.repartition(*columns) if columns else rows
-
-
-def in_long_tasks(rows: DataFrame) -> DataFrame:
-    """Let each task read many splits, for aggregations in which it yields a sketch or a model.
-
-    The summaries that have to be merged then grow in number with the cluster, not with the table.
-    """
-    spark = rows.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(shuffle_tasks, spark.sparkContext.defaultParallelism))
+    # Without it the hint does nothing, but sampled ranges also cut through a value that is large.
+    return rows.repartitionByRange(*columns, F.xxhash64(*rows.columns)) if columns else rows

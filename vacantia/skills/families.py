@@ -8,20 +8,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from vacantia.operators.relational import lookup_popular, top_rows
-from vacantia.runtime.partitioning import in_long_tasks
+from vacantia.operators.relational import lookup_popular, top_rows, total
 from vacantia.runtime.scratch import materialize
 from vacantia.schemas import VACANCY_KEY, schema_of
 from vacantia.skills.weights import vacancy_vectors
 
-# Words are hashed into this many slots for learning, which fixes the size of the model. Centres,
-# closeness and descriptions are computed afterwards from the words themselves.
-_SLOTS = 2**14
-
 
 @dataclass(frozen=True)
 class JobFamilies:
@@ -32,14 +27,23 @@ class JobFamilies:
 
     @classmethod
     def learn(
-        cls, postings: DataFrame, families: int = 16, iterations: int = 15, seed: int = 1
+        cls,
+        postings: DataFrame,
+        families: int = 16,
+        iterations: int = 15,
+        seed: int = 1,
+        slots: int = 2**14,
     ) -> "JobFamilies":
-        """Put every vacancy that has words into one of at most ``families`` families."""
-        vectors = materialize(_with_features(vacancy_vectors(postings)), "vectors")
+        """Put every vacancy that has words into one of at most ``families`` families.
+
+        For learning, words are hashed into ``slots``. Centres, closeness and descriptions are
+        computed afterwards from the words themselves.
+        """
+        vectors = materialize(_with_features(vacancy_vectors(postings), slots), "vectors")
         members = vectors.withColumn("family", F.lit(0))
         if not vectors.isEmpty():
             k_means = KMeans(k=families, maxIter=iterations, seed=seed, distanceMeasure="cosine")
-            model = k_means.setPredictionCol("family").fit(in_long_tasks(vectors))
+            model = k_means.setPredictionCol("family").fit(vectors)
             members = model.transform(vectors)
         centres = _terms(members).groupBy("family", "word").agg(F.sum("weight").alias("summed"))
         return cls(members, materialize(centres, "centres"))
@@ -62,14 +66,29 @@ class JobFamilies:
         )
 
     def profiles(self, words: int = 10) -> DataFrame:
-        """Each family's number of ``vacancies`` and its ``heaviest_words``, heaviest first."""
+        """Each family's number of ``vacancies``, its ``heaviest_words`` and ``distinctive_words``.
+
+        Stock phrases are heavy in most families. A word is distinctive by its weight in the family
+        times the logarithm of how much more of it the family has than its size would give it.
+        """
         sizes = self.members.groupBy("family").agg(F.count("*").alias("vacancies"))
-        heaviest = top_rows(self.centres, words, [F.desc("summed"), "word"], within=["family"])
-        in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
-        descriptions = heaviest.groupBy("family").agg(
-            F.array_join(in_order, " ").alias("heaviest_words")
+        sizes = materialize(sizes, "family-sizes")
+        # This window holds one row per family.
+        share = F.col("summed") / F.sum("summed").over(Window.partitionBy("word"))
+        lift = share * total(sizes, F.sum("vacancies")) / F.col("vacancies")
+        typical = self.centres.join(F.broadcast(sizes), "family").withColumn("lift", lift)
+        typical = typical.where(F.col("lift") > 1)
+        heaviest = _first_words(self.centres, F.col("summed"), words, "heaviest_words")
+        distinctive = _first_words(
+            typical, F.col("summed") * F.log("lift"), words, "distinctive_words"
         )
-        return sizes.join(descriptions, "family")
+        return sizes.join(heaviest, "family").join(distinctive, "family", "left").fillna("")
+
+
+def _first_words(centres: DataFrame, measure: Column, words: int, name: str) -> DataFrame:
+    highest = top_rows(centres, words, [measure.desc(), "word"], within=["family"])
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return highest.groupBy("family").agg(F.array_join(in_order, " ").alias(name))
 
 
 def _terms(members: DataFrame) -> DataFrame:
@@ -77,22 +96,22 @@ def _terms(members: DataFrame) -> DataFrame:
     return members.select("vacancy_id", "family", term)
 
 
-def _with_features(vectors: DataFrame) -> DataFrame:
+def _with_features(vectors: DataFrame, width: int) -> DataFrame:
     """Add ``features``, the weights as a sparse MLlib vector. Words in one slot add up."""
-    slots = F.transform("words", lambda word: F.pmod(F.xxhash64(word), F.lit(_SLOTS)))
+    slots = F.transform("words", lambda word: F.pmod(F.xxhash64(word), F.lit(width)))
     vector_type = to_arrow_type(VectorUDT.sqlType())
 
     def add_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = pc.list_parent_indices(batch["slots"]).to_numpy()
-            places = rows * _SLOTS + batch["slots"].flatten().to_numpy()
+            places = rows * width + batch["slots"].flatten().to_numpy()
             filled, place_numbers = np.unique(places, return_inverse=True)
             weights = np.bincount(place_numbers, batch["weights"].flatten().to_numpy())
-            offsets = np.searchsorted(filled, np.arange(len(batch) + 1) * _SLOTS).astype(np.int32)
+            offsets = np.searchsorted(filled, np.arange(len(batch) + 1) * width).astype(np.int32)
             parts = {
                 "type": np.zeros(len(batch), np.int8),
-                "size": np.full(len(batch), _SLOTS),
-                "indices": pa.ListArray.from_arrays(offsets, filled % _SLOTS),
+                "size": np.full(len(batch), width),
+                "indices": pa.ListArray.from_arrays(offsets, filled % width),
                 "values": pa.ListArray.from_arrays(offsets, weights),
             }
             features = pa.record_batch(parts).to_struct_array().cast(vector_type)
