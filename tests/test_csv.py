@@ -22,7 +22,7 @@ from tests.support import (
 )
 from vacantia.plans import load
 from vacantia.schemas import BATCH_FILES, CURATED, RAW
-from vacantia.sources import batches, snapshots
+from vacantia.sources import batches, csv_format, snapshots
 from vacantia.sources.geography import read_geography_table
 from vacantia.sources.staging import read_staging, read_staging_day
 
@@ -114,6 +114,39 @@ def test_loading_appends_good_records_and_quarantines_bad_ones(spark, tmp_path):
     ]
 
 
+def test_no_character_and_no_record_harms_another_record(spark):
+    rows = [sighting(qualifications="x\uffffy"), sighting(job_titles="\ufeffTitle"), sighting()]
+    text = csv_text(RAW, [*rows[:2], [""] * 30_001, rows[2]])
+    parsed = batches.parse_batches(table(spark, BATCH_FILES, [(1, LOAD_DATE, text)]))
+    assert_same_rows(csv_format.good_records(parsed).select(RAW.names), values_of(rows, *RAW.names))
+    assert rows_of(csv_format.bad_records(parsed), "record_no", "problem") == [(3, "not 9 fields")]
+
+
+@pytest.mark.parametrize("characters", [1, 7, 1000])
+def test_a_file_is_read_in_pieces_as_it_would_be_whole(spark, tmp_path, monkeypatch, characters):
+    monkeypatch.setattr(csv_format, "_CHARACTERS_AT_ONCE", characters)
+    text = csv_text(RAW, awkward(sighting), "\r\n\r\n") + 'a,5" disk\n"never closed\nlast'
+    (tmp_path / "a batch.csv").write_bytes(text.encode())
+    streamed = batches.parse_batches(batches.read_batch_files(spark, str(tmp_path)))
+    whole = batches.parse_batches(table(spark, BATCH_FILES, [(1, LOAD_DATE, text)]))
+    columns = ["record_no", "record", "problem", *RAW.names]
+    assert rows_of(streamed, *columns) == rows_of(whole, *columns)
+
+
+def test_numbers_beyond_their_types_range_are_quarantined(spark, tmp_path):
+    rows = [posting(lat="1e99"), posting(avg_salary="1e999"), posting(avg_salary="1e99")]
+    files = table(spark, "file_id BIGINT, csv_text STRING", [(4, csv_text(CURATED, rows))])
+    assert rows_of(load.load_snapshot(files, str(tmp_path)), "avg_salary") == [(1e99,)]
+    problems = rows_of(spark.read.parquet(str(tmp_path)), "problem")
+    assert problems == [("invalid avg_salary",), ("invalid lat",)]
+
+
+def test_a_province_named_null_keeps_its_name(spark, tmp_path):
+    (tmp_path / "provinces.csv").write_text("name,lat,long\nnull,null,1.5\n")
+    loaded = load.load_province_file(spark, f"{tmp_path}/provinces.csv", f"{tmp_path}/geography")
+    assert rows_of(loaded) == [("null", None, 1.5)]
+
+
 def test_a_stray_quote_spoils_at_most_its_own_record(spark):
     text = csv_text(RAW, [sighting(job_titles=title) for title in ("first", "second", "third")])
     files = table(spark, BATCH_FILES, [(1, LOAD_DATE, text.replace("first", '5" disk'))])

@@ -145,12 +145,13 @@ def test_a_folder_of_csv_files_is_read_as_it_grows(spark, feed, geography, tmp_p
     day = tmp_path / "raw" / f"load_date={LOAD_DATE}"
     day.mkdir(parents=True)
     for title in ("Koki", "Kasir"):
-        (day / f"{title}.csv").write_text(csv_text(RAW, [sighting(job_titles=title), [title]]))
+        (day / f"{title}.csv").write_text(csv_text(RAW, [[title], sighting(job_titles=title)]))
+        (day / f"{title}-commas.csv").write_text(csv_text(RAW, [[""] * 30_001]))
         files = stream_batch_files(spark, str(day.parent))
         ingest.ingest_incrementally(files, geography, feed.output, feed.quarantine, feed.checkpoint)
     assert rows_of(read_curated(spark, feed.output), "job_titles") == [("Kasir",), ("Koki",)]
-    quarantined = spark.read.parquet(feed.quarantine)
-    assert rows_of(quarantined, "arrival", "record") == [(0, "Koki"), (1, "Kasir")]
+    quarantined = rows_of(spark.read.parquet(feed.quarantine), "arrival", "record")
+    assert quarantined == [(0, "," * 30_000), (0, "Koki"), (1, "," * 30_000), (1, "Kasir")]
 
 
 def test_current_rows_are_read_from_the_last_full_copy_on(spark, tmp_path, configure):

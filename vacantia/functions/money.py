@@ -12,8 +12,8 @@ def amount(text: Column | str) -> Column:
 
 
 def midpoint(low: Column, high: Column) -> Column:
-    """Half the sum of two ints, rounded down. The sum may exceed 32 bits."""
-    return F.floor((low.cast("bigint") + high) / 2).cast("int")
+    """Half the sum of two ints, truncated toward zero. The sum may exceed 32 bits."""
+    return ((low.cast("bigint") + high) / 2).cast("int")
 
 
 def without_thousands_commas(number: Column) -> Column:

@@ -117,6 +117,24 @@ def curate(
     )
 
 
+def restore_postings(archived: DataFrame, curated: DataFrame) -> DataFrame:
+    """The newest record of each vacancy in a parsed snapshot that ``curated`` lacks, as a posting.
+
+    CSV cannot tell a missing marker from a null, so in keys they match. Defaults that it lost are
+    filled in again, and nothing is screened.
+    """
+    order = [-F.unix_date("posting_date"), "file_id", "record_no"]
+    newest = first_per_key(archived, VACANCY_KEY, order)
+    return (
+        exclude_known(newest, clean.normalize_missing(curated, VACANCY_KEY), null_safe=True)
+        .fillna({"qualifications": "", "min_salary": 0, "max_salary": 0})
+        .transform(clean.default_province)
+        .transform(clean.default_coordinates)
+        .transform(clean.salary_midpoint)
+        .transform(clean.project_curated)
+    )
+
+
 def merge_outcomes(candidates: DataFrame, curated: DataFrame) -> DataFrame:
     """The candidates that would change the table, with ``outcome`` 'inserted' or 'updated'.
 

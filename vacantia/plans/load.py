@@ -1,27 +1,48 @@
 """The load jobs: delivered CSV files in, typed tables out, and bad records in quarantine."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacantia.operators.curation import restore_postings
 from vacantia.runtime.outputs import appending, save_table
-from vacantia.runtime.scratch import materialize
+from vacantia.runtime.scratch import materialize, releasing_scratch
 from vacantia.sources import csv_format
 from vacantia.sources.batches import parse_batches
+from vacantia.sources.curated import open_curated, write_curated
 from vacantia.sources.geography import read_geography
 from vacantia.sources.snapshots import parse_snapshot
 from vacantia.sources.staging import append_staging
 
 
+@releasing_scratch()
 def load_batches_to_staging(files: DataFrame, staging_path: str, quarantine_path: str) -> None:
     """Append the good records of raw batches to staging, each under its file's load day."""
     append_staging(_quarantine_bad(parse_batches(files), quarantine_path), staging_path)
 
 
-def load_snapshot(files: DataFrame, quarantine_path: str) -> DataFrame:
-    """Return the good records of an archived snapshot, each with its ``file_id``."""
-    return _quarantine_bad(parse_snapshot(files), quarantine_path)
+def load_snapshot(files: DataFrame, quarantine_path: str, without: Sequence[str] = ()) -> DataFrame:
+    """Return the good records of an archived snapshot, each with its ``file_id``.
+
+    The columns named in ``without`` are checked like the others, but never stored.
+    """
+    records = parse_snapshot(files).drop(*without)
+    return _quarantine_bad(records, quarantine_path).drop("record_no")
+
+
+@releasing_scratch()
+def import_snapshot(files: DataFrame, curated_path: str, quarantine_path: str) -> None:
+    """Add the vacancies of an archived snapshot that the curated table lacks, if there is one.
+
+    The table itself is the record of progress, so a repeat or a restart adds only what is missing.
+    """
+    archived = _quarantine_bad(parse_snapshot(files), quarantine_path)
+    stored = open_curated(files.sparkSession, curated_path)
+    write_curated(restore_postings(archived, stored), curated_path)
 
 
+@releasing_scratch()
 def load_province_file(spark: SparkSession, csv_path: str, geography_path: str) -> DataFrame:
     """Replace the geography table with the content of its CSV form, and return it.
 
@@ -37,7 +58,6 @@ def load_province_file(spark: SparkSession, csv_path: str, geography_path: str)
 
 def _quarantine_bad(records: DataFrame, quarantine_path: str) -> DataFrame:
     """Append the bad records to the quarantine and return the good ones, parsing only once."""
-    needed_text = F.when(F.isnotnull("problem"), F.col("record"))
-    records = materialize(records.withColumn("record", needed_text), "records")
+    records = materialize(records, "records")
     appending(csv_format.bad_records(records)).parquet(quarantine_path)
-    return csv_format.good_records(records).drop("record_no")
+    return csv_format.good_records(records)

@@ -7,6 +7,7 @@ from vacantia.plans import load
 from vacantia.queries import inputs
 from vacantia.queries.shared_sql import (
     BATCH_RECORDS_SQL,
+    CURATED_COLUMNS_SQL,
     RAW_COLUMNS_SQL,
     normalized_sql,
     records_sql,
@@ -15,6 +16,7 @@ from vacantia.runtime.partitioning import spread
 from vacantia.runtime.scratch import new_folder
 from vacantia.schemas import RAW
 from vacantia.sources import snapshots
+from vacantia.sources.curated import read_curated
 from vacantia.sources.staging import read_staging
 from vacantia.sources.tables import read_table
 
@@ -51,13 +53,13 @@ GROUP BY file_id, files.load_date, original"""
 
 def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of the archived snapshot as typed columns."""
-    files = spread(read_table(spark, data_dir, "snapshot_files"))
+    files = inputs.snapshot_files(spark, data_dir)
     return load.load_snapshot(files, f"{new_folder(spark, 'snapshot')}/quarantine")
 
 
-LOAD_SNAPSHOT_SQL = rf"""
+_SNAPSHOT_RECORDS_SQL = rf"""
 WITH typed AS (
-    SELECT file_id, f, f[1] AS job_titles, f[2] AS type_work, f[3] AS city, f[4] AS prov,
+    SELECT file_id, record_no, f, f[1] AS job_titles, f[2] AS type_work, f[3] AS city, f[4] AS prov,
         try_cast(f[5] AS FLOAT) AS lat, try_cast(f[6] AS FLOAT) AS long,
         f[7] AS classification, f[8] AS company,
         try_cast(regexp_extract(f[9], '^[+-]?\d+$') AS INT) AS min_salary,
@@ -69,7 +71,36 @@ WITH typed AS (
 SELECT * EXCLUDE (f) FROM typed
 WHERE len(f) = 13
   AND list_count([f[5], f[6], f[9], f[10], f[11], f[13]])
-    = list_count([lat, long, min_salary, max_salary, avg_salary, year(posting_date)])"""
+    = list_count([lat, long, min_salary, max_salary, avg_salary, year(posting_date)])
+  AND isfinite(coalesce(lat, 0)) AND isfinite(coalesce(long, 0))
+  AND isfinite(coalesce(avg_salary, 0))"""
+
+LOAD_SNAPSHOT_SQL = f"SELECT * EXCLUDE (record_no) FROM ({_SNAPSHOT_RECORDS_SQL})"
+
+
+def import_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated table after the archived snapshot's unknown vacancies are added to it."""
+    path = inputs.curated_copy(spark, data_dir)
+    quarantine_path = f"{new_folder(spark, 'import')}/quarantine"
+    load.import_snapshot(inputs.snapshot_files(spark, data_dir), path, quarantine_path)
+    return read_curated(spark, path)
+
+
+IMPORT_SNAPSHOT_SQL = f"""
+WITH added AS (
+    SELECT * REPLACE (
+        coalesce(prov, 'UNKNOWN') AS prov, coalesce(qualifications, '') AS qualifications,
+        coalesce(lat, 0) AS lat, coalesce(long, 0) AS long,
+        coalesce(min_salary, 0) AS min_salary, coalesce(max_salary, 0) AS max_salary,
+        ((coalesce(min_salary, 0)::BIGINT + coalesce(max_salary, 0)) // 2)::INT AS avg_salary)
+    FROM ({_SNAPSHOT_RECORDS_SQL}) s
+    WHERE NOT EXISTS (FROM {normalized_sql("stored_postings")} k
+        WHERE k.job_titles IS NOT DISTINCT FROM s.job_titles
+          AND k.company IS NOT DISTINCT FROM s.company)
+    QUALIFY row_number() OVER (PARTITION BY job_titles, company
+        ORDER BY posting_date DESC NULLS FIRST, file_id, record_no) = 1
+)
+FROM stored_postings UNION ALL SELECT {CURATED_COLUMNS_SQL} FROM added"""
 
 
 def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,11 @@ def detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "detail_pages"))
 
 
+def snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of the archived snapshot."""
+    return spread(read_table(spark, data_dir, "snapshot_files"))
+
+
 def crawl(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The runs, their listing pages and their detail pages."""
     return runs(spark, data_dir), listing_pages(spark, data_dir), detail_pages(spark, data_dir)

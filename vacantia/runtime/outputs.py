@@ -2,10 +2,13 @@
 
 import re
 import secrets
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from vacantia.runtime import folders
+from vacantia.runtime.partitioning import rebalance
 
 # What Spark's writers put in a folder: data files, partition folders, and hidden bookkeeping.
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
@@ -43,6 +46,30 @@ def replacing_partitions(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def replace_load_days(
+    rows: DataFrame,
+    path: str,
+    first_day: date | None,
+    last_day: date | None,
+    save: Callable[[DataFrameWriter, str], None] = DataFrameWriter.parquet,
+) -> None:
+    """Make ``rows`` the content of a range of ``load_date`` folders, and leave all others alone.
+
+    A day in the range that has a folder but no rows is emptied. Pass rows that are cheap to read
+    twice.
+    """
+    spark, prefix = rows.sparkSession, "load_date="
+    names = (name for name in folders.children(spark, path) if name.startswith(prefix))
+    stored = {date.fromisoformat(name.removeprefix(prefix)) for name in names}
+    stale = {day for day in stored if (first_day or day) <= day <= (last_day or day)}
+    save(replacing_partitions(rebalance(rows, "load_date")).partitionBy("load_date"), path)
+    if stale:
+        stale.difference_update(day for (day,) in rows.select("load_date").distinct().collect())
+    for day in stale:
+        folder = f"{path}/{prefix}{day}"
+        save(replacing(rows.drop("load_date").limit(0), folder), folder)
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows``, and return a scan of it."""
     replacing(rows, path).parquet(path)

@@ -1,9 +1,12 @@
 """Raw batches: CSV files of sightings, in one ``load_date=...`` folder per day of delivery."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.functions.dates import utc_date
+from vacantia.runtime.outputs import replace_load_days
 from vacantia.runtime.partitioning import rebalance
 from vacantia.schemas import RAW
 from vacantia.sources import csv_format
@@ -15,19 +18,27 @@ def write_raw_csv(raw: DataFrame, path: str) -> None:
     csv_format.write_csv(rebalance(raw.select(*RAW.names, *days), *days), path, days)
 
 
+def replace_raw_days(
+    raw: DataFrame, path: str, first_day: date | None, last_day: date | None
+) -> None:
+    """Replace the batches of a range of load days, and leave the files of all other days."""
+    rows = raw.select(*RAW.names, "load_date")
+    replace_load_days(rows, path, first_day, last_day, csv_format.save_csv)
+
+
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Scan batches that ``write_raw_csv`` wrote, each row with its file's ``load_date``."""
     return csv_format.read_csv(spark, path, RAW).select(*RAW.names, _delivery_day())
 
 
 def read_batch_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per delivered file: ``file_id``, ``load_date`` and its whole ``csv_text``."""
-    return csv_format.whole_files(spark.read, path, _delivery_day())
+    """One row per delivered file: ``file_id``, ``load_date`` and its ``csv_path``."""
+    return csv_format.list_files(spark.read, path, _delivery_day())
 
 
 def stream_batch_files(spark: SparkSession, path: str) -> DataFrame:
     """The rows of ``read_batch_files`` as a stream of newly delivered files."""
-    return csv_format.whole_files(spark.readStream, path, _delivery_day())
+    return csv_format.list_files(spark.readStream, path, _delivery_day())
 
 
 def parse_batches(files: DataFrame) -> DataFrame:

@@ -4,16 +4,22 @@
 for delivered files: it numbers every record and says what is wrong with the bad ones.
 """
 
-from collections.abc import Collection, Sequence
+import io
+import re
+from collections.abc import Collection, Iterator, Sequence
+from typing import TextIO
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from vacantia.functions.money import without_thousands_commas
 from vacantia.operators.clean import normalize_missing
+from vacantia.runtime.folders import locate_in_task
 from vacantia.runtime.outputs import replacing
+from vacantia.schemas import schema_of
 
 # Quotes are escaped by doubling them, which leaves the backslash an ordinary character.
 _DIALECT = {
@@ -31,6 +37,14 @@ _RECORDS_PER_FILE = 250_000
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
+# In a piece of a file, a quote that is still open at the end may close in the next piece.
+_RECORD_SO_FAR = _RECORD.replace('*+")?+', r'*+(?:"|\Z))?+').replace(r"\z", r"\Z")
+_CHARACTERS_AT_ONCE = 1 << 22
+
+# The fixed columns of Spark's source for whole files. Only their names are listed, never content.
+_BINARY_FILES = """path STRING NOT NULL, modificationTime TIMESTAMP NOT NULL,
+    length BIGINT NOT NULL, content BINARY"""
+
 # What a value of each type must look like. A cast alone would also take '2025-9' or 'Infinity'.
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -44,51 +58,55 @@ _FORMS = {
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the CSV files at ``path``. Values keep their outer spaces, and nulls are empty."""
-    writer = replacing(rows, path).options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.partitionBy(*partition_by).csv(
+    """Replace the CSV files at ``path``."""
+    save_csv(replacing(rows, path).partitionBy(*partition_by), path)
+
+
+def save_csv(writer: DataFrameWriter, path: str) -> None:
+    """Run a writer in this dialect. Values keep their outer spaces, and nulls are empty."""
+    writer.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(
         path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, null_text: str = "") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Scan CSV files of a declared schema. A record that doesn't fit fails the job."""
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(path, header=True, multiLine=True, mode="FAILFAST", nullValue=null_text)
+    reader = spark.read.schema(schema).options(**_DIALECT, **options)
+    return reader.csv(path, header=True, multiLine=True, mode="FAILFAST")
 
 
-def whole_files(reader: DataFrameReader | DataStreamReader, path: str, *about: Column) -> DataFrame:
-    """One row per file under ``path``: a ``file_id`` from its name, and its ``csv_text``."""
-    texts = reader.text(path, wholetext=True, recursiveFileLookup=True)
-    file_id = F.xxhash64("_metadata.file_path").alias("file_id")
-    return texts.select(file_id, *about, F.col("value").alias("csv_text"))
+def list_files(reader: DataFrameReader | DataStreamReader, path: str, *about: Column) -> DataFrame:
+    """One row per file under ``path``: a ``file_id`` from its name, and its ``csv_path``."""
+    listed = reader.schema(_BINARY_FILES).load(path, "binaryFile", recursiveFileLookup=True)
+    name = F.col("_metadata.file_path")
+    return listed.select(F.xxhash64(name).alias("file_id"), *about, name.alias("csv_path"))
 
 
 def parse_records(
     files: DataFrame, schema: StructType, thousands_commas: Collection[str] = ()
 ) -> DataFrame:
-    """One row per record after the header of each ``csv_text``, typed by position.
+    """One row per record after the header of each ``csv_text`` or ``csv_path``, typed by position.
 
-    Next to the file's other columns and those of ``schema``, a row has ``record_no`` from 1, the
-    ``record`` as written, and a ``problem`` unless it is good. Missing markers become null.
+    Next to the file's other columns and those of ``schema``, a row has ``record_no`` from 1. A bad
+    one also has its ``problem`` and the ``record`` as written. Missing markers become null.
     """
-    about = [*(name for name in files.columns if name != "csv_text"), "record_no", "record"]
-    split = F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0))
-    records = files.select("*", split.alias("record_no", "record")).where(F.col("record_no") > 0)
-
-    as_text = ", ".join(f"`{name}` STRING" for name in [*schema.names, "_misfit"])
-    fields = F.from_csv("record", as_text, {**_DIALECT, "columnNameOfCorruptRecord": "_misfit"})
-    # Behind a generator the record is parsed once, not again for every filter on its fields.
-    texts = normalize_missing(records.select(*about, F.inline(F.array(fields))), schema.names)
+    records = _records_of_texts(files) if "csv_text" in files.columns else _records_of_paths(files)
+    # Spark's CSV parser gives some characters a meaning of its own, and can fail the whole job.
+    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    # Behind a generator the record is split once, not again for every filter on its fields.
+    split = records.withColumn("_fields", F.explode(F.array(fields)))
+    values = {name: _unquoted(F.get("_fields", at)) for at, name in enumerate(schema.names)}
+    texts = normalize_missing(split.withColumns(values), schema.names)
     texts = texts.withColumns(
         {name: without_thousands_commas(F.col(name)) for name in thousands_commas}
     )
 
     typed = {field.name: _typed(field) for field in schema if field.dataType != StringType()}
-    problem = F.when(F.isnotnull("_misfit"), f"not {len(schema)} fields")
+    problem = F.when(F.size("_fields") != len(schema), f"not {len(schema)} fields")
     for name, value in typed.items():
         problem = problem.when(F.isnotnull(name) & value.isNull(), f"invalid {name}")
-    return texts.withColumns({**typed, "problem": problem}).drop("_misfit")
+    judged = texts.withColumns({**typed, "problem": problem}).drop("_fields")
+    return judged.withColumn("record", F.when(F.isnotnull("problem"), F.col("record")))
 
 
 def good_records(records: DataFrame) -> DataFrame:
@@ -101,8 +119,53 @@ def bad_records(records: DataFrame) -> DataFrame:
     return records.where(F.isnotnull("problem")).select("file_id", "record_no", "problem", "record")
 
 
+def _records_of_texts(files: DataFrame) -> DataFrame:
+    split = F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0))
+    records = files.select("*", split.alias("record_no", "record"))
+    return records.where(F.col("record_no") > 0).drop("csv_text")
+
+
+def _records_of_paths(files: DataFrame) -> DataFrame:
+    """Stream each file through a task, so that no file has to fit in memory."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            store, path = locate_in_task(file["csv_path"][0].as_py())
+            with io.TextIOWrapper(store.open_input_stream(path), "utf-8", "replace", "") as text:
+                count = 0
+                for records in _split_stream(text):
+                    numbers = pa.array(range(count, count := count + len(records)), pa.int32())
+                    rows = file.drop_columns("csv_path").take([0] * len(records))
+                    rows = rows.append_column("record_no", numbers)
+                    yield rows.append_column("record", pa.array(records))
+
+    schema = schema_of(files.drop("csv_path").schema, record_no=IntegerType(), record=StringType())
+    return files.mapInArrow(read, schema).where(F.col("record_no") > 0)
+
+
+def _split_stream(text: TextIO) -> Iterator[list[str]]:
+    """A file's records, some at a time. The last of a piece may be unfinished, and is held back."""
+    rest = ""
+    while piece := text.read(max(_CHARACTERS_AT_ONCE, len(rest))):
+        rest += piece
+        found = list(re.finditer(_RECORD_SO_FAR, rest))
+        if len(found) > 1:
+            yield [record[0] for record in found[:-1]]
+        rest = rest[found[-1].start() :] if found else ""
+    if rest:
+        yield re.findall(_RECORD.replace(r"\z", r"\Z"), rest)
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
+
+
 def _typed(field: StructField) -> Column:
-    """The field's text as its declared type, or null if it doesn't have that type's form."""
+    """The field's text as its declared type, or null if it lacks that type's form or range."""
     kind, text = field.dataType.simpleString(), F.col(field.name)
     zoned = F.concat(text, F.lit("Z")) if kind == "timestamp" else text
-    return F.when(text.rlike(rf"\A{_FORMS[kind]}\z"), zoned.try_cast(field.dataType))
+    value, fits = zoned.try_cast(field.dataType), text.rlike(rf"\A{_FORMS[kind]}\z")
+    if kind in ("float", "double"):
+        fits &= F.abs(value) < float("inf")
+    return F.when(fits, value)

@@ -1,6 +1,7 @@
 """The province dimension: one name and one pair of coordinates per province."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vacantia.schemas import GEOGRAPHY
 from vacantia.sources.csv_format import read_csv
@@ -8,7 +9,9 @@ from vacantia.sources.csv_format import read_csv
 
 def read_geography(spark: SparkSession, path: str) -> DataFrame:
     """Scan the dimension's CSV form, in which the text ``null`` is a missing coordinate."""
-    return read_csv(spark, path, GEOGRAPHY, null_text="null")
+    # Unlike the reader's null text, its text for "not a number" leaves such a name alone.
+    provinces = read_csv(spark, path, GEOGRAPHY, nanValue="null").fillna("", "name")
+    return provinces.withColumns({name: F.nanvl(name, F.lit(None)) for name in ("lat", "long")})
 
 
 def read_geography_table(spark: SparkSession, path: str) -> DataFrame:

@@ -18,8 +18,8 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file of an archived snapshot: ``file_id`` and its whole ``csv_text``."""
-    return csv_format.whole_files(spark.read, path)
+    """One row per file of an archived snapshot: ``file_id`` and its ``csv_path``."""
+    return csv_format.list_files(spark.read, path)
 
 
 def parse_snapshot(files: DataFrame) -> DataFrame:
