@@ -68,3 +68,24 @@ def test_extraction_replaces_its_output_and_reports_skipped_links(spark, odd_dir
     ]
     report = spark.read.parquet(skipped).select("listing_page_id", "pos", "reason", "missing")
     assert_same_rows(report, expected)
+
+
+def test_extracting_a_day_again_touches_no_other_even_if_it_now_yields_nothing(
+    spark, sample_dir, tmp_path
+):
+    runs, *pages = inputs.crawl(spark, sample_dir)
+    raw, skipped = str(tmp_path / "raw"), str(tmp_path / "skipped")
+
+    def days_held():
+        tables = read_raw_csv(spark, raw), extract.read_skipped_links(spark, skipped)
+        return [{day for (day,) in rows_of(rows, "load_date")} for rows in tables]
+
+    extract.scrape_to_raw_batches(runs, *pages, raw, skipped)
+    all_days = days_held()
+    day = max(set.intersection(*all_days))
+    others = {file for file in tmp_path.rglob("part-*") if str(day) not in str(file)}
+    extract.scrape_to_raw_batches(runs.limit(0), *pages, raw, skipped, day, day)
+    assert days_held() == [days - {day} for days in all_days]
+    extract.scrape_to_raw_batches(runs, *pages, raw, skipped, day, day)
+    assert days_held() == all_days
+    assert others and all(file.exists() for file in others)

@@ -14,6 +14,7 @@ from vacantia.board import PageLayout, Selector
 from vacantia.functions.markup import Page
 from vacantia.functions.urls import resolve_link
 from vacantia.operators import extraction
+from vacantia.plans.extract import sort_out_pages
 from vacantia.schemas import PAGES, RAW
 
 TITLE = '<h1 data-automation="job-detail-title">'
@@ -72,6 +73,8 @@ def test_requirement_list(spark):
         "<h3>Kualifikasi</h3><ul><li>a<ul><li>b<li>c</ul><li>d</ul>": ["a b c", "b", "c", "d"],
         "<span>Kualifikasi<ul><li>inside</ul></span><ul><li>after": ["after"],
         "<h3>Kualifikasi</h3><ul></ul><li>stray</li>": [],
+        "<p>Requirements<button><ul><li>menu</li></ul></button></p><ul><li>real</ul>": ["real"],
+        "<span><h3>Requirements</h3><ul><li>a</span></li><li>b</li></ul>": ["a", "b"],
         "<span>Kualifikasi<ul><li>inside</ul>": None,
         "<h2>Requirements</h2><ul><li>a</ul>": None,
         "<p><b>Requirements</b></p><ul><li>a</ul>": None,
@@ -168,3 +171,21 @@ def test_hostile_pages_are_read_in_linear_time(unit):
     page = Page("", "<li><ul>&#" + unit * 100_000)
     page.text(page.elements["li"][0])
     assert time.perf_counter() - started < 10
+
+
+def test_a_list_too_long_for_one_value_is_reported_and_the_other_pages_arrive(spark, tmp_path):
+    def nested(depth, item):
+        head = vacancy_page(sighting(qualifications=None))
+        return f"{head}<h3>Requirements</h3>" + f"<ul><li>{item}" * depth
+
+    htmls = [nested(10_000, "x" * 50), nested(700, "x" * 50), nested(50_000, ""), nested(1, "SQL")]
+    started = time.perf_counter()
+    pages = as_pages(spark, htmls).coalesce(1)
+    accepted, rejected = sort_out_pages(pages, f"{tmp_path}/accepted", f"{tmp_path}/rejected")
+    assert time.perf_counter() - started < 60
+    assert rows_of(rejected, "page_id", "missing", "problem") == [
+        (0, "qualifications", extraction.LIST_TOO_LONG)
+    ]
+    whole = sum(51 * depth + 1 for depth in range(1, 701)) - 2
+    lengths = accepted.select("page_id", F.length("qualifications"))
+    assert rows_of(lengths) == [(1, whole), (2, 99_998), (3, 3)]

@@ -1,5 +1,7 @@
 """The queries over saved pages agree with a plain model of extraction."""
 
+from collections import Counter, defaultdict
+
 import pytest
 
 from tests import page_model
@@ -125,3 +127,37 @@ def test_snapshot_equals_a_backfill_of_the_pages(spark, data_dir, followed, tmp_
     )
     as_exported = f"FROM {normalized_sql(f'({BACKFILL_CURATED_SQL})')}"
     assert_matches_sql(queries.run_pages_to_snapshot(spark, data_dir), as_exported, modelled)
+
+
+def test_days_extracted_apart_give_every_links_outcome(spark, data_dir, followed):
+    result = queries.extract_load_days(spark, data_dir)
+    nothing = dict.fromkeys(result.columns)
+    unnamed = {"outcome": "accepted", "run_id": None, "job_url": None}
+    accepted = [row | unnamed for row in as_staged(followed)]
+    skipped = [
+        nothing
+        | {name: link.get(name) for name in ("load_date", "run_id", "job_url", "missing")}
+        | {"outcome": "rejected" if "missing" in link else "unfetched"}
+        for link in followed
+        if link.get("missing") != ""
+    ]
+    assert_equal_to_model(result, accepted + skipped)
+
+
+def test_keyword_coverage(spark, data_dir, followed):
+    runs = Counter(run["job_filter"] or "" for run in records_in(data_dir, "scrape_runs"))
+    finders = defaultdict(list)
+    for link in sorted(followed, key=lambda link: (link["scraped_at"], link["run_id"])):
+        finders[link["job_url"]].append(link["job_filter"] or "")
+    expected = [
+        (
+            keyword,
+            visits,
+            sum(found.count(keyword) for found in finders.values()),
+            sum(keyword in found for found in finders.values()),
+            sum(set(found) == {keyword} for found in finders.values()),
+            sum(found[0] == keyword for found in finders.values()),
+        )
+        for keyword, visits in runs.items()
+    ]
+    assert_same_rows(queries.keyword_coverage(spark, data_dir), expected)

@@ -92,6 +92,9 @@ class PageLayout:
     # The elements, and the English and Indonesian words in them, that announce the requirements.
     heading_tags: tuple[str, ...] = ("strong", "h3", "p", "span")
     heading_words: tuple[str, ...] = ("qualification", "requirement", "kualifikasi", "persyaratan")
+    # A nested item repeats in the text of each item around it, so a small page of unclosed lists
+    # can spell gigabytes. A list with more text than one row can carry makes its page unreadable.
+    most_list_characters: int = 64 * 2**20
 
 
 WORDING = Wording()

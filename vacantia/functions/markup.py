@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
 from html.entities import html5
+from itertools import pairwise
 from operator import attrgetter
 
 from vacantia.board import Selector
@@ -45,7 +46,13 @@ _ENDS_PARAGRAPH = frozenset(
     summary table ul""".split()
 )
 _SHIELDS_ITEM = _ENDS_PARAGRAPH - {"address", "dialog", "div", "li", "p"}
+# Elements that keep an end tag from reaching an element outside them. Any other inline end tag,
+# such as a stray </span>, stops at a list or an item.
 _LISTS = frozenset({"ol", "ul"})
+_SHIELDS = dict.fromkeys([*_ENDS_PARAGRAPH, *"body html tbody tfoot thead tr".split()], frozenset())
+_BUTTON_SCOPE = frozenset("applet button caption marquee object table td template th".split())
+_SHIELDS |= dict.fromkeys(_BUTTON_SCOPE, frozenset()) | {"p": _BUTTON_SCOPE, "li": _LISTS}
+_SHIELDS_INLINE = _LISTS | {"li"}
 
 
 @dataclass
@@ -85,7 +92,7 @@ class Page:
                 if tag in _SPACING:
                     self._texts[at] = " "
                 if slash:
-                    self._end(tag, at, _LISTS if tag == "li" else ())
+                    self._end(tag, at, _SHIELDS.get(tag, _SHIELDS_INLINE))
                 else:
                     self._start(tag, attributes, at)
 
@@ -99,36 +106,54 @@ class Page:
             found = [one for one in found if one.attribute(name) == value]
         return found
 
-    def between(self, tag: str, start: float, end: float = math.inf) -> list[Element]:
-        """The elements with this tag that start in a range of tokens."""
-        elements, key = self.elements[tag], attrgetter("start")
-        return elements[bisect_left(elements, start, key=key) : bisect_left(elements, end, key=key)]
+    def first(self, tag: str, start: float, end: float = math.inf) -> Element | None:
+        """The first element with this tag that starts in a range of tokens."""
+        at = self._count_before(tag, start)
+        return self.elements[tag][at] if at < self._count_before(tag, end) else None
 
     def descendants(self, parent: Element, tag: str) -> list[Element]:
         """The elements with this tag anywhere under ``parent``."""
-        return self.between(tag, parent.start + 1, parent.end)
+        first, last = (self._count_before(tag, at) for at in (parent.start + 1, parent.end))
+        return self.elements[tag][first:last]
 
     def text(self, element: Element) -> str:
         """All visible text under an element, with its white space collapsed."""
         return _WHITE_SPACE.sub(" ", "".join(self._texts[element.start : element.end])).strip(" ")
 
+    def text_spans(self, elements: list[Element]) -> tuple[str, list[tuple[int, int]]]:
+        """One collapsed text, and the slice of it that holds each element's, but for outer spaces.
+
+        This takes linear time even for nested elements, which repeat each other's text.
+        """
+        edges = sorted({edge for element in elements for edge in (element.start, element.end)})
+        pieces, length, offsets = [" "], 1, dict.fromkeys(edges[:1], 1)
+        for start, end in pairwise(edges):
+            piece = _WHITE_SPACE.sub(" ", "".join(self._texts[start:end]))
+            if piece := piece.removeprefix(" ") if pieces[-1].endswith(" ") else piece:
+                pieces.append(piece)
+            offsets[end] = length = length + len(piece)
+        return "".join(pieces), [(offsets[one.start], offsets[one.end]) for one in elements]
+
+    def _count_before(self, tag: str, at: float) -> int:
+        return bisect_left(self.elements[tag], at, key=attrgetter("start"))
+
     def _start(self, tag: str, attributes: str, at: int) -> None:
         if tag == "li":
             self._end("li", at, _SHIELDS_ITEM)
         if tag in _ENDS_PARAGRAPH:
-            self._end("p", at)
+            self._end("p", at, _BUTTON_SCOPE)
         if tag not in _VOID:
             element = Element(tag, attributes, at, len(self._texts))
             self.elements[tag].append(element)
             self._depths[tag].append(len(self._open))
             self._open.append(element)
 
-    def _end(self, tag: str, at: int, shields: Iterable[str] = ()) -> None:
+    def _end(self, tag: str, at: int, shields: Iterable[str]) -> None:
         """End the innermost open ``tag`` and everything in it, unless a shield stands between."""
         if not self._depths[tag]:
             return
         depth = self._depths[tag][-1]
-        for shield in shields:
+        for shield in shields if depth + 1 < len(self._open) else ():
             if self._depths[shield] and self._depths[shield][-1] > depth:
                 return
         while len(self._open) > depth:

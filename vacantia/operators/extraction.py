@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from vacantia.board import LAYOUT, PageLayout, Selector
+from vacantia.board import LAYOUT, PageLayout
 from vacantia.functions.markup import Page
 from vacantia.functions.urls import resolve_link
 from vacantia.operators.clean import normalize_missing
@@ -33,33 +33,37 @@ REQUIRED_FIELDS = (
     "qualifications",
 )
 
+# The ``problem`` of a page whose list of requirements is there, but cannot be read.
+LIST_TOO_LONG = "requirements too long for one value"
+
 _TEXT_LIST = ArrayType(StringType())
+_CHARACTERS_PER_BATCH = 2**23
 
-_Reader = Callable[[Page], str | list[str] | None]
+_Found = str | list[str] | None
 
 
 def extract_card_links(listing_pages: DataFrame, layout: PageLayout = LAYOUT) -> DataFrame:
     """One row per job card with a link: its absolute ``job_url`` and its ``pos`` on the page."""
 
-    def read_links(page: Page) -> list[str]:
-        anchor_lists = (page.descendants(card, "a") for card in page.select(layout.card))
-        hrefs = (anchors[0].attribute("href") for anchors in anchor_lists if anchors)
-        return [resolve_link(page.url, href) for href in hrefs if href is not None]
+    def read_links(page: Page) -> list[_Found]:
+        anchors = (page.first("a", card.start + 1, card.end) for card in page.select(layout.card))
+        hrefs = (anchor.attribute("href") for anchor in anchors if anchor)
+        return [[resolve_link(page.url, href) for href in hrefs if href is not None]]
 
-    pages = _read_pages(listing_pages, schema_of(links=_TEXT_LIST), [read_links])
+    pages = _read_pages(listing_pages, schema_of(links=_TEXT_LIST), read_links)
     return pages.select("*", F.posexplode("links").alias("pos", "job_url")).drop("links")
 
 
 def extract_fields(
     pages: DataFrame, names: Sequence[str], layout: PageLayout = LAYOUT
 ) -> DataFrame:
-    """Read the named fields of the layout, and ``items`` if named. An absent element is null."""
-    readers = [
-        _items_reader(layout) if name == "items" else _text_reader(layout.fields[name])
-        for name in names
-    ]
-    found = schema_of(**{name: _TEXT_LIST if name == "items" else StringType() for name in names})
-    return _read_pages(pages, found, readers)
+    """Read the named fields of the layout, and ``items`` if named. An absent element is null.
+
+    So is a list that is too long to be read, which ``extract_postings`` reports.
+    """
+    texts = [name for name in names if name != "items"]
+    found = _read_fields(pages, texts, layout, with_items="items" in names)
+    return found.select(*pages.drop("html").columns, *names)
 
 
 def extract_detail_fields(pages: DataFrame, layout: PageLayout = LAYOUT) -> DataFrame:
@@ -87,9 +91,15 @@ def join_qualification_items(pages: DataFrame) -> DataFrame:
     return pages.withColumn("qualifications", F.array_join("items", "; "))
 
 
-def extract_postings(pages: DataFrame, layout: PageLayout = LAYOUT) -> DataFrame:
-    """Read every field in one pass. ``missing`` names the absent required ones, or is null."""
-    fields = extract_fields(pages, [*layout.fields, "items"], layout)
+def extract_postings(
+    pages: DataFrame, layout: PageLayout = LAYOUT, with_texts: bool = True
+) -> DataFrame:
+    """Read every field in one pass. ``missing`` names the absent required ones, or is null.
+
+    ``problem`` says why, if one is there but unreadable. Without ``with_texts`` the requirements
+    are only looked for, and come back empty.
+    """
+    fields = _read_fields(pages, list(layout.fields), layout, True, with_texts)
     absent = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in REQUIRED_FIELDS))
     return (
         join_qualification_items(fields)
@@ -101,7 +111,7 @@ def extract_postings(pages: DataFrame, layout: PageLayout = LAYOUT) -> DataFrame
 def split_incomplete_pages(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Part the output of ``extract_postings`` into accepted and rejected pages."""
     complete = F.isnull("missing")
-    return postings.where(complete).drop("missing"), postings.where(~complete)
+    return postings.where(complete).drop("missing", "problem"), postings.where(~complete)
 
 
 def stamp_batch(accepted: DataFrame, scraped_at: datetime | Column) -> DataFrame:
@@ -119,7 +129,11 @@ def as_staged(accepted: DataFrame) -> DataFrame:
 
 
 def follow_links(
-    runs: DataFrame, listing_pages: DataFrame, detail_pages: DataFrame, layout: PageLayout = LAYOUT
+    runs: DataFrame,
+    listing_pages: DataFrame,
+    detail_pages: DataFrame,
+    layout: PageLayout = LAYOUT,
+    with_texts: bool = True,
 ) -> DataFrame:
     """One row per card link of the given runs, with the fields of its run's last fetch of it.
 
@@ -129,7 +143,7 @@ def follow_links(
     links = extract_card_links(listing_pages, layout).select(
         F.col("page_id").alias("listing_page_id"), "pos", *address
     )
-    fetches = extract_postings(detail_pages, layout).withColumnRenamed("url", "job_url")
+    fetches = extract_postings(detail_pages, layout, with_texts).withColumnRenamed("url", "job_url")
     last_fetches = first_per_key(fetches, address, [-F.col("page_id")])
     outcome = (
         F.when(F.isnull("page_id"), "unfetched")
@@ -156,7 +170,7 @@ def links_to_refetch(
 ) -> DataFrame:
     """The advertised links of which no run has saved a complete page."""
     listings = extract_card_links(listing_pages, layout).select("job_url")
-    fetches = extract_postings(detail_pages, layout).select(
+    fetches = extract_postings(detail_pages, layout, with_texts=False).select(
         F.col("url").alias("job_url"), F.isnull("missing").alias("complete")
     )
     return (
@@ -172,37 +186,60 @@ def links_to_refetch(
     )
 
 
-def _read_pages(pages: DataFrame, found: StructType, readers: Sequence[_Reader]) -> DataFrame:
-    """Replace ``html`` with the columns ``found``, each of which has its reader."""
+def _read_fields(
+    pages: DataFrame,
+    names: Sequence[str],
+    layout: PageLayout,
+    with_items: bool,
+    with_texts: bool = True,
+) -> DataFrame:
+    """Read the text of each field's first element and, if wanted, ``items`` and ``problem``."""
+    selectors = [layout.fields[name] for name in names]
+    # As bytes, only ASCII letters change case.
+    words = re.compile("|".join(map(re.escape, layout.heading_words)).encode().lower())
+
+    def read_items(page: Page) -> list[_Found]:
+        """The items, nested ones too, of the first list that starts after a heading has ended."""
+        candidates = (element for tag in layout.heading_tags for element in page.elements[tag])
+        ends = [one.end for one in candidates if words.search(one.own_text.encode().lower())]
+        if not (found := page.first("ul", min(ends, default=math.inf))):
+            return [None, None]
+        text, spans = page.text_spans(page.descendants(found, "li"))
+        if sum(end - start for start, end in spans) > layout.most_list_characters:
+            return [None, LIST_TOO_LONG]
+        return [[text[start:end].strip(" ") for start, end in spans] if with_texts else [], None]
+
+    def read(page: Page) -> list[_Found]:
+        texts = [next(map(page.text, page.select(selector)), None) for selector in selectors]
+        return texts + read_items(page) if with_items else texts
+
+    about_items = {"items": _TEXT_LIST, "problem": StringType()} if with_items else {}
+    return _read_pages(pages, schema_of(**dict.fromkeys(names, StringType()), **about_items), read)
+
+
+def _read_pages(
+    pages: DataFrame, found: StructType, read: Callable[[Page], list[_Found]]
+) -> DataFrame:
+    """Replace ``html`` with the columns ``found``, sent back in batches of bounded size."""
     kept = pages.drop("html").schema
     kinds = [to_arrow_type(field.dataType) for field in found]
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parsed = map(Page, batch["url"].to_pylist(), batch["html"].to_pylist())
-            rows = [[read(page) for read in readers] for page in parsed]
-            values = [pa.array([row[at] for row in rows], kind) for at, kind in enumerate(kinds)]
-            columns = batch.select(kept.names).columns + values
-            yield pa.record_batch(columns, names=kept.names + found.names)
+            rows, size = [], 0
+            for done, page in enumerate(parsed, 1):
+                rows.append(row := read(page))
+                size += sum(map(_characters, row))
+                if size >= _CHARACTERS_PER_BATCH or done == len(batch):
+                    columns = batch.select(kept.names)[done - len(rows) : done].columns
+                    columns += [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)]
+                    yield pa.record_batch(columns, names=kept.names + found.names)
+                    rows, size = [], 0
 
     readable = pages.withColumns({name: F.make_valid_utf8(name) for name in ("url", "html")})
     return readable.mapInArrow(read_batches, schema_of(kept, found))
 
 
-def _text_reader(selector: Selector) -> _Reader:
-    """Reads the text of the first element that matches."""
-    return lambda page: next(map(page.text, page.select(selector)), None)
-
-
-def _items_reader(layout: PageLayout) -> _Reader:
-    """Reads the items, nested ones too, of the first list that starts after a heading has ended."""
-    # As bytes, only ASCII letters change case.
-    words = re.compile("|".join(map(re.escape, layout.heading_words)).encode().lower())
-
-    def read_items(page: Page) -> list[str] | None:
-        candidates = (element for tag in layout.heading_tags for element in page.elements[tag])
-        ends = [one.end for one in candidates if words.search(one.own_text.encode().lower())]
-        lists = page.between("ul", min(ends, default=math.inf))
-        return [page.text(item) for item in page.descendants(lists[0], "li")] if lists else None
-
-    return read_items
+def _characters(value: _Found) -> int:
+    return sum(map(len, value)) if isinstance(value, list) else len(value or "")

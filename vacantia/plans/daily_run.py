@@ -5,13 +5,12 @@ from dataclasses import dataclass, fields
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vacantia.board import LAYOUT, WORDING, PageLayout, Wording
-from vacantia.functions.dates import between_days
 from vacantia.operators.extraction import as_staged
 from vacantia.plans.extract import extract_runs
 from vacantia.plans.transform import backfill_curated
+from vacantia.runtime.scratch import releasing_scratch
 from vacantia.sources.curated import read_curated
 from vacantia.sources.snapshots import export_snapshot
 from vacantia.sources.staging import append_staging_once, read_staging
@@ -34,6 +33,7 @@ class RunFolders:
         return cls(*(f"{root}/{table.name}" for table in fields(cls)))
 
 
+@releasing_scratch()
 def run_batch(
     runs: DataFrame,
     listing_pages: DataFrame,
@@ -52,17 +52,10 @@ def run_batch(
     harm, and calling this again is all that a restart takes.
     """
     spark = runs.sparkSession
-    due = runs.where(between_days("load_date", first_day, last_day))
-    # The range of run ids reaches the page scans, so that other days' pages aren't parsed.
-    in_reach = F.col("run_id").between(*due.agg(F.min("run_id"), F.max("run_id")).first())
 
     logger.info("Extracting pages; skipped links go to %s", folders.skipped_links)
     accepted = extract_runs(
-        due,
-        listing_pages.where(in_reach),
-        detail_pages.where(in_reach),
-        folders.skipped_links,
-        layout,
+        runs, listing_pages, detail_pages, folders.skipped_links, first_day, last_day, layout
     )
 
     logger.info("Appending sightings to %s", folders.staging)

@@ -1,14 +1,18 @@
 """The extract jobs: saved pages in, raw sightings out, and a report of what was skipped."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.board import LAYOUT, PageLayout
+from vacantia.functions.dates import between_days
 from vacantia.operators import extraction
-from vacantia.runtime.outputs import save_table
-from vacantia.runtime.scratch import materialize
-from vacantia.schemas import RAW
-from vacantia.sources.batches import write_raw_csv
+from vacantia.runtime.outputs import replace_load_days, save_table
+from vacantia.runtime.scratch import materialize, releasing_scratch
+from vacantia.schemas import RAW, SKIPPED_LINKS
+from vacantia.sources.batches import replace_raw_days
+from vacantia.sources.partitioned import read_partitioned
 
 
 def extract_runs(
@@ -16,37 +20,60 @@ def extract_runs(
     listing_pages: DataFrame,
     detail_pages: DataFrame,
     skipped_path: str,
+    first_day: date | None = None,
+    last_day: date | None = None,
     layout: PageLayout = LAYOUT,
 ) -> DataFrame:
-    """Return the runs' links that led to a complete page, and report the others with the reason."""
+    """Return the links that led to a complete page, for a range of load days or for all.
+
+    The other links are reported with the reason, in place of those days' earlier reports.
+    """
+    if first_day or last_day:
+        runs = runs.where(between_days("load_date", first_day, last_day))
+        # The range of run ids reaches the scans, and the join spares the rest from being parsed.
+        in_reach = F.col("run_id").between(*runs.agg(F.min("run_id"), F.max("run_id")).first())
+        listing_pages, detail_pages = (
+            pages.where(in_reach).join(runs, "run_id", "left_semi")
+            for pages in (listing_pages, detail_pages)
+        )
     links = materialize(extraction.follow_links(runs, listing_pages, detail_pages, layout), "links")
     accepted = F.col("outcome") == "accepted"
-    skipped = links.where(~accepted).select(
-        "run_id", "listing_page_id", "pos", "job_url", F.col("outcome").alias("reason"), "missing"
-    )
-    save_table(skipped, skipped_path)
+    skipped = links.where(~accepted).withColumnRenamed("outcome", "reason")
+    replace_load_days(skipped.select(*SKIPPED_LINKS.names), skipped_path, first_day, last_day)
     return links.where(accepted)
 
 
+def read_skipped_links(spark: SparkSession, path: str) -> DataFrame:
+    """Scan the skipped links of all load days that have been extracted."""
+    return read_partitioned(spark, path, SKIPPED_LINKS)
+
+
 def scrape_to_raw_batches(
     runs: DataFrame,
     listing_pages: DataFrame,
     detail_pages: DataFrame,
     raw_path: str,
     skipped_path: str,
+    first_day: date | None = None,
+    last_day: date | None = None,
     layout: PageLayout = LAYOUT,
 ) -> DataFrame:
-    """Replace the raw CSV batches with those of the given runs, and return their rows."""
-    accepted = extract_runs(runs, listing_pages, detail_pages, skipped_path, layout)
-    write_raw_csv(accepted, raw_path)
+    """Replace the raw CSV batches of a range of load days, by default all, and return their rows.
+
+    The files of other days are left untouched, so a stream over the batches sees only these as new.
+    """
+    days = first_day, last_day
+    accepted = extract_runs(runs, listing_pages, detail_pages, skipped_path, *days, layout)
+    replace_raw_days(accepted, raw_path, *days)
     return accepted.select("listing_page_id", "pos", "run_id", *RAW.names)
 
 
+@releasing_scratch()
 def sort_out_pages(
     detail_pages: DataFrame, accepted_path: str, quarantine_path: str, layout: PageLayout = LAYOUT
 ) -> tuple[DataFrame, DataFrame]:
     """Save the fields of complete pages, quarantine the other pages, and return both tables."""
     postings = materialize(extraction.extract_postings(detail_pages, layout), "postings")
     accepted, rejected = extraction.split_incomplete_pages(postings)
-    lacking = rejected.select("page_id", "run_id", "url", "missing")
+    lacking = rejected.select("page_id", "run_id", "url", "missing", "problem")
     return save_table(accepted, accepted_path), save_table(lacking, quarantine_path)

@@ -1,13 +1,18 @@
 """Queries over saved pages."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacantia.operators import extraction
+from vacantia.operators import extraction, keywords
+from vacantia.operators.clean import normalize_missing
 from vacantia.plans import extract
 from vacantia.plans.daily_run import RunFolders, run_batch
 from vacantia.queries import inputs
-from vacantia.runtime.scratch import new_folder
+from vacantia.runtime.scratch import new_folder, releasing_scratch
+from vacantia.schemas import RAW
+from vacantia.sources.batches import read_raw_csv
 from vacantia.sources.curated import read_curated, write_curated
 from vacantia.sources.snapshots import read_snapshot
 
@@ -57,7 +62,7 @@ def accepted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined pages, each with the required fields that it lacks."""
-    return _sort_out_pages(spark, data_dir)[1]
+    return _sort_out_pages(spark, data_dir)[1].drop("problem")
 
 
 def stamped_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +83,7 @@ def links_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
 def scrape_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each run's links became raw rows. A drop means that the layout has changed."""
     runs, *pages = inputs.crawl(spark, data_dir)
-    return extraction.scrape_yield(runs, extraction.follow_links(runs, *pages))
+    return extraction.scrape_yield(runs, extraction.follow_links(runs, *pages, with_texts=False))
 
 
 def scrape_to_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +94,30 @@ def scrape_to_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def extract_load_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw batches and skipped links after extracting the earlier days, and then the latest."""
+    folder = new_folder(spark, "extract-days")
+    raw_path, skipped_path = f"{folder}/raw", f"{folder}/skipped_links"
+    runs, *pages = inputs.crawl(spark, data_dir)
+    latest = runs.agg(F.max("load_date")).first()[0] or date.max
+    for days in ((None, latest - timedelta(1)), (latest, latest)):
+        with releasing_scratch():
+            extract.scrape_to_raw_batches(runs, *pages, raw_path, skipped_path, *days)
+    accepted = normalize_missing(read_raw_csv(spark, raw_path))
+    return (
+        accepted.withColumn("reason", F.lit("accepted"))
+        .unionByName(extract.read_skipped_links(spark, skipped_path), allowMissingColumns=True)
+        .withColumnRenamed("reason", "outcome")
+        .select("load_date", "outcome", "run_id", "job_url", "missing", *RAW.names)
+    )
+
+
+def keyword_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vacancies each search keyword finds first or alone, to choose what to crawl."""
+    links = extraction.extract_card_links(inputs.listing_pages(spark, data_dir))
+    return keywords.keyword_coverage(inputs.runs(spark, data_dir), links)
+
+
 def first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table that the scheduled run builds from the pages when nothing is stored."""
     folders = RunFolders.under(new_folder(spark, "first-run"))

@@ -82,3 +82,17 @@ SAVED_FILTERS = schema_of(
 )
 
 SKILL_SEARCHES = schema_of(search_id=LongType(), skills=StringType())
+
+# A link that gave no sighting. Its ``reason`` is 'unfetched' or 'rejected'.
+SKIPPED_LINKS = schema_of(
+    run_id=LongType(),
+    listing_page_id=LongType(),
+    pos=IntegerType(),
+    job_url=StringType(),
+    reason=StringType(),
+    missing=StringType(),
+    problem=StringType(),
+    load_date=DateType(),
+)
+
+ALERTS = schema_of(search_id=LongType(), job_titles=StringType(), company=StringType())

@@ -56,7 +56,7 @@ def stream_pages_to_staging(
     """Stage each complete page of a finished run as it arrives, and quarantine the others."""
     finished = runs.select("run_id", "scraped_at", "load_date")
     reason = F.when(F.isnull("load_date"), "unfinished run").when(
-        F.isnotnull("missing"), "incomplete page"
+        F.isnotnull("missing"), F.coalesce("problem", F.lit("incomplete page"))
     )
 
     def stage(arrived: DataFrame, arrival: int) -> None:
