@@ -2,12 +2,21 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import posting, rows_of, table
 from vacantia.operators import reports, trends
 from vacantia.operators.selection import Selection, salary_bounds, select_postings
-from vacantia.plans.dashboard import PANELS, publish_class_trend, refresh_dashboard
+from vacantia.plans.dashboard import (
+    PANELS,
+    publish_class_trend,
+    publish_controls,
+    read_wide_trend,
+    refresh_dashboard,
+)
+from vacantia.runtime import folders
+from vacantia.runtime.scratch import shared_folder
 from vacantia.schemas import CURATED
 
 FIRST, SECOND = date(2025, 7, 1), date(2025, 7, 2)
@@ -83,23 +92,57 @@ def test_percentages_round_half_to_even(spark):
 def test_the_wide_trend_has_a_column_per_class_and_ascending_dates(spark, shown, tmp_path):
     publish_class_trend(shown, str(tmp_path))
     expected = [(FIRST, 1, 0, 1), (SECOND, 0, 2, 0)]
-    for wide in (trends.classification_trend(shown), spark.read.parquet(f"{tmp_path}/wide")):
+    for wide in (trends.classification_trend(shown), *read_wide_trend(spark, f"{tmp_path}/wide")):
         assert wide.columns == ["posting_date", "Niaga, dll.", "Teknologi", "teknologi_"]
         assert wide.collect() == expected
     chosen = trends.classification_trend(shown, ["Teknologi", "Absent"])
     assert chosen.collect() == [(FIRST, 0, 0), (SECOND, 2, 0)]
 
 
-def test_too_many_classes_for_columns_leave_the_long_form_whole(shown, tmp_path, configure):
-    configure({"spark.sql.pivotMaxValues": "2"})
-    with pytest.raises(trends.TooManyClasses):
-        trends.classification_trend(shown)
-    assert publish_class_trend(shown, str(tmp_path)).count() == 6
+def test_every_class_gets_a_column_and_a_rerun_leaves_no_old_block(spark, shown, tmp_path):
+    classes = [f"Kelas `{number}." for number in range(10_001)]
+    rows = [posting(classification=name, posting_date=FIRST) for name in classes]
+    rows.append(posting(classification=classes[0], posting_date=SECOND))
+    grid = publish_class_trend(table(spark, CURATED, rows), str(tmp_path))
+    blocks = [pq.read_table(tmp_path / "wide" / f"block={number}") for number in range(11)]
+    assert all(block["posting_date"].to_pylist() == [FIRST, SECOND] for block in blocks)
+    columns = {name: block[name].to_pylist() for block in blocks for name in block.column_names[1:]}
+    assert columns == dict.fromkeys(classes, [1, 0]) | {classes[0]: [1, 1]}
+    assert grid.count() == 20_002
+
+    grid = publish_class_trend(shown, str(tmp_path))
+    (block,) = read_wide_trend(spark, f"{tmp_path}/wide")
+    assert rows_of(trends.unpivot_classes(block)) == rows_of(grid)
+
+
+def test_the_controls_ignore_the_filters_that_come_after_them(postings, tmp_path):
+    controls = publish_controls(postings, str(tmp_path), Selection(["JAWA BARAT"], salary_low=4))
+    assert rows_of(controls.filter_options.where("dimension = 'prov'")) == [
+        ("prov", "BALI", 1),
+        ("prov", "JAWA BARAT", 2),
+    ]
+    assert rows_of(controls.salary_bounds) == [(0, 4)]
+    assert controls.wide_trend[0].columns == ["posting_date", "teknologi"]
+
+
+def test_a_refresh_reads_the_postings_once_and_leaves_no_scratch(spark, postings, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    before = folders.children(spark, shared_folder(spark))
+    refresh_dashboard(postings.mapInArrow(counted, CURATED), str(tmp_path))
+    assert reads.value == len(POSTINGS)
+    assert sorted(folders.children(spark, shared_folder(spark))) == sorted(before)
 
 
 def test_every_panel_is_saved_from_the_same_selection(spark, postings, tmp_path):
     dashboard = refresh_dashboard(postings, str(tmp_path), Selection(["JAWA BARAT"], salary_low=1))
-    assert {folder.name for folder in tmp_path.iterdir()} == {*PANELS, "selection"}
+    controls = {"selection", "filter_options", "salary_bounds", "wide_trend"}
+    assert {folder.name for folder in tmp_path.iterdir()} == {*PANELS, *controls}
     assert rows_of(spark.read.parquet(f"{tmp_path}/vacancies_by_company")) == [("B", 1, 1)]
     figures = {tuple(labels): figure for *labels, figure in rows_of(dashboard.figures())}
     assert figures["kpi_summary", "avg_salary", ""] == 3.5

@@ -18,6 +18,8 @@ MARKER_METRES_PER_POSTING = 2000
 # The ways in which the pay rankings group postings.
 PAY_DIMENSIONS = ("company", "prov", "classification")
 
+AMOUNTS = ("min_salary", "max_salary", "avg_salary")
+
 
 def headline_figures() -> list[Column]:
     """The aggregates at the top of the dashboard. Titles are counted as often as they occur."""
@@ -37,8 +39,7 @@ def format_rupiah(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def kpi_summary(postings: DataFrame) -> DataFrame:
     """One row of headline figures, with a rupiah label for each amount."""
-    figures = postings.agg(*headline_figures())
-    return format_rupiah(figures, ["min_salary", "max_salary", "avg_salary"])
+    return format_rupiah(postings.agg(*headline_figures()), AMOUNTS)
 
 
 def kpi_cube(
@@ -63,7 +64,12 @@ def province_coordinates(postings: DataFrame) -> DataFrame:
 
 def province_map(postings: DataFrame) -> DataFrame:
     """One marker per province and coordinate pair, sized by the whole province's postings."""
-    markers = lookup(province_coordinates(postings), count_by_province(postings), ["prov"])
+    return map_markers(province_coordinates(postings), count_by_province(postings))
+
+
+def map_markers(coordinates: DataFrame, counts: DataFrame) -> DataFrame:
+    """The map's markers, from ``province_coordinates`` and ``count_by_province``."""
+    markers = lookup(coordinates, counts, ["prov"])
     radius = F.col("job_count") * MARKER_METRES_PER_POSTING
     return markers.select("prov", "job_count", "lat", "long", radius.alias("radius"))
 
@@ -88,7 +94,12 @@ def count_by_work_type(postings: DataFrame) -> DataFrame:
 def work_type_share(postings: DataFrame) -> DataFrame:
     """Each employment type's postings, its position and its percentage to two decimals."""
     counts = order_by_count(count_by_work_type(postings), "type_work", "count")
-    percent = F.col("count") / total(counts, F.sum("count")) * 100
+    return with_percent(counts, total(counts, F.sum("count")))
+
+
+def with_percent(counts: DataFrame, whole: Column) -> DataFrame:
+    """Ordered counts by employment type, each with its percentage of ``whole``."""
+    percent = F.col("count") / whole * 100
     return counts.select(
         "type_work", "count", (F.rint(percent * 100) / 100).alias("percent"), "position"
     )
@@ -131,7 +142,11 @@ def top_paying_groups(
     postings: DataFrame, k: int = 5, dimensions: Sequence[str] = PAY_DIMENSIONS
 ) -> DataFrame:
     """The ``k`` best-paying values of each dimension, however few postings they have."""
-    means = salary_by_group(postings, dimensions)
+    return best_paying(salary_by_group(postings, dimensions), k)
+
+
+def best_paying(means: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` highest rows of each dimension in ``salary_by_group``."""
     best = top_rows(means, k, [F.desc("avg_salary"), "group_name"], within=["dimension"])
     return best.select("dimension", "rank", "group_name", "avg_salary")
 

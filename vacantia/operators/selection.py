@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.operators.clean import normalize_missing
@@ -39,26 +39,36 @@ def select_postings(postings: DataFrame, selection: Selection = EVERYTHING) -> D
 
 def filter_provinces(postings: DataFrame, provinces: Collection[str] | None = None) -> DataFrame:
     """Keep the postings in the given provinces; by default all that have one."""
-    return _filter_values(postings, "prov", provinces)
+    return postings.where(is_among("prov", provinces))
 
 
 def filter_classifications(
     postings: DataFrame, classes: Collection[str] | None = None
 ) -> DataFrame:
     """Keep the postings of the given classes; by default all that have one."""
-    return _filter_values(postings, "classification", classes)
+    return postings.where(is_among("classification", classes))
 
 
 def filter_salary_range(
     postings: DataFrame, low: float | None = None, high: float | None = None
 ) -> DataFrame:
     """Keep the postings whose midpoint is within inclusive bounds. Undisclosed pay is 0."""
-    postings = present(postings, "avg_salary")
+    return postings.where(pays_between(low, high))
+
+
+def is_among(column: str, values: Collection[str] | None) -> Column:
+    """Whether a column holds one of the values or, without a list, any value."""
+    return F.isnotnull(column) if values is None else F.col(column).isin(list(values))
+
+
+def pays_between(low: float | None, high: float | None) -> Column:
+    """Whether there is a midpoint, and it is within the bounds that are given."""
+    within = F.isnotnull("avg_salary")
     if low is not None:
-        postings = postings.where(F.col("avg_salary") >= low)
+        within &= F.col("avg_salary") >= low
     if high is not None:
-        postings = postings.where(F.col("avg_salary") <= high)
-    return postings
+        within &= F.col("avg_salary") <= high
+    return within
 
 
 def has_rows(postings: DataFrame) -> DataFrame:
@@ -78,9 +88,3 @@ def filter_options(postings: DataFrame, *columns: str) -> DataFrame:
     values = normalize_missing(postings.select(*columns))
     choices = present(values.unpivot([], list(columns), "dimension", "choice"), "choice")
     return number_rows(choices.distinct(), ["choice"], within=["dimension"])
-
-
-def _filter_values(postings: DataFrame, column: str, values: Collection[str] | None) -> DataFrame:
-    if values is None:
-        return present(postings, column)
-    return postings.where(F.col(column).isin(list(values)))

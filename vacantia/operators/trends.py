@@ -1,18 +1,16 @@
 """Postings over time. Each report takes selected postings and leaves out those without a date."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacantia.functions.dates import day_first_label
 from vacantia.operators.relational import present, total
 
 
-class TooManyClasses(ValueError):
-    """There are more classes than a table with one column for each may have."""
-
-
 def label_dates(rows: DataFrame) -> DataFrame:
     """Make ``posting_date`` a date, if it is ISO text, and add the label ``posting_date_str``."""
     day = F.to_date("posting_date")
@@ -27,7 +25,12 @@ def daily_postings(postings: DataFrame) -> DataFrame:
 
 def peak_day(postings: DataFrame) -> DataFrame:
     """The date with the most postings; the earliest if several have as many."""
-    return daily_postings(postings).orderBy(F.desc("total_postings"), "posting_date").limit(1)
+    return busiest(daily_postings(postings))
+
+
+def busiest(days: DataFrame) -> DataFrame:
+    """The earliest of the rows of ``daily_postings`` with the highest count."""
+    return days.orderBy(F.desc("total_postings"), "posting_date").limit(1)
 
 
 def daily_by_classification(postings: DataFrame) -> DataFrame:
@@ -40,7 +43,11 @@ def classification_grid(postings: DataFrame) -> DataFrame:
     """The postings of every class on every date that has postings, 0 where the class has none."""
     counts = daily_by_classification(postings)
     # The list of dates is bounded by the calendar, however many postings and classes there are.
-    all_dates = total(counts, F.collect_set("posting_date"))
+    return fill_grid(counts, total(counts, F.collect_set("posting_date")))
+
+
+def fill_grid(counts: DataFrame, all_dates: Column) -> DataFrame:
+    """Add a count of 0 for each class on those of ``all_dates`` on which it has none."""
     classes = counts.groupBy("classification").agg(
         F.collect_list(F.struct("posting_date", "count")).alias("cells")
     )
@@ -57,22 +64,54 @@ def classification_grid(postings: DataFrame) -> DataFrame:
 
 def classification_trend(postings: DataFrame, classes: Sequence[str] | None = None) -> DataFrame:
     """One row per date, ascending, with a column of counts for each class; by default for all."""
-    return pivot_classes(daily_by_classification(postings), classes)
-
-
-def pivot_classes(counts: DataFrame, classes: Sequence[str] | None = None) -> DataFrame:
-    """Turn counts by date and class into one row per date, ascending, and one column per class."""
-    classes = _all_classes(counts) if classes is None else list(dict.fromkeys(classes))
-    # Classes are pivoted by number, since their names may hold dots or differ only in case.
-    number = F.array_position(F.lit(classes).cast("array<string>"), F.col("classification"))
+    counts = daily_by_classification(postings)
+    names = chain.from_iterable(class_blocks(counts)) if classes is None else classes
+    return pivot_classes(counts, list(dict.fromkeys(names)))
+
+
+def class_blocks(counts: DataFrame, size: int = 1000) -> Iterator[list[str]]:
+    """All classes in ascending order, fetched ``size`` at a time. There is always a first block."""
+    rest = names = counts.select("classification").distinct()
+    while True:
+        block = [name for (name,) in rest.orderBy("classification").take(size + 1)]
+        yield block[:size]
+        if len(block) <= size:
+            return
+        rest = names.where(F.col("classification") >= block[size])
+
+
+def pivot_classes(counts: DataFrame, classes: list[str]) -> DataFrame:
+    """Turn counts by date and class into one row per date, ascending, and one column per class.
+
+    Spark's column names ignore case. A column that had to be renamed has its class as metadata.
+    """
+    is_wanted = F.array_contains(_listed(classes), F.col("classification"))
+    cell = F.when(is_wanted, F.struct("classification", "count"))
+    in_order = F.transform(_listed(classes), lambda name: F.zeroifnull(F.col("cells")[name]))
+    # Until the end columns go by number, since names may hold dots or quotes.
     wide = (
-        counts.withColumn("number", number)
-        .groupBy("posting_date")
-        .pivot("number", list(range(1, len(classes) + 1)))
-        .sum("count")
+        counts.groupBy("posting_date")
+        .agg(F.map_from_entries(F.collect_list(cell)).alias("cells"))
+        .select("posting_date", in_order.alias("counts"))
+        # There is one row per calendar day, so one task can put them in order.
+        .repartition(1)
+        .sortWithinPartitions("posting_date")
+        .selectExpr("posting_date", *(f"counts[{at}] AS c{at}" for at in range(len(classes))))
     )
     names = _distinct_column_names(["posting_date", *classes])
-    return wide.fillna(0).toDF(*names).orderBy("posting_date")
+    for at, (name, exact) in enumerate(zip(names[1:], classes, strict=True)):
+        if name != exact:
+            wide = wide.withMetadata(f"c{at}", {"classification": exact})
+    return wide.toDF(*names)
+
+
+def unpivot_classes(wide: DataFrame) -> DataFrame:
+    """The counts by date and class of a table that ``pivot_classes`` made."""
+    classes = [one.metadata.get("classification", one.name) for one in wide.schema.fields[1:]]
+    numbers = [f"c{at}" for at in range(len(classes))]
+    counts = F.expr(f"array({', '.join(numbers)})").cast("array<bigint>")
+    cells = F.inline(F.arrays_zip(_listed(classes), counts)).alias("classification", "count")
+    return wide.toDF("posting_date", *numbers).select("posting_date", cells)
 
 
 def weekly_class_growth(postings: DataFrame) -> DataFrame:
@@ -93,12 +132,9 @@ def weekly_class_growth(postings: DataFrame) -> DataFrame:
     )
 
 
-def _all_classes(counts: DataFrame) -> list[str]:
-    most = int(counts.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = counts.select("classification").distinct().take(most + 1)
-    if len(found) > most:
-        raise TooManyClasses(f"More than {most} classes; name those that should become columns.")
-    return sorted(name for (name,) in found)
+def _listed(names: list[str]) -> Column:
+    """An array literal that takes one call to the JVM, not several for each element."""
+    return F.from_json(F.lit(json.dumps(names)), "array<string>")
 
 
 def _distinct_column_names(names: Sequence[str]) -> list[str]:

@@ -5,15 +5,20 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacantia.operators import reports, trends
-from vacantia.operators.selection import EVERYTHING, Selection, has_rows, select_postings
-from vacantia.runtime.outputs import save_table
-from vacantia.runtime.scratch import materialize
+from vacantia.operators import trends
+from vacantia.operators.selection import EVERYTHING, Selection
+from vacantia.operators.summary import Summary
+from vacantia.runtime import folders
+from vacantia.runtime.outputs import replacing, save_table
+from vacantia.runtime.scratch import releasing_scratch
 from vacantia.runtime.session import run_together
 
+# The curated columns that no table of the dashboard reads.
+UNUSED_COLUMNS = ("city", "qualifications")
+
 logger = logging.getLogger(__name__)
 
 
@@ -24,7 +29,7 @@ class Panel:
     ``has_repeats`` is set if several rows can have the same labels and figures.
     """
 
-    report: Callable[[DataFrame], DataFrame]
+    report: Callable[[Summary], DataFrame]
     figures: tuple[str, ...]
     labels: tuple[str, ...] = ()
     has_repeats: bool = False
@@ -32,26 +37,26 @@ class Panel:
 
 PANELS: Mapping[str, Panel] = {
     "kpi_summary": Panel(
-        reports.kpi_summary,
+        Summary.kpi_summary,
         ("total_job_titles", "total_companies", "min_salary", "max_salary", "avg_salary"),
     ),
-    "map_center": Panel(reports.map_center, ("lat", "long")),
-    "province_map": Panel(reports.province_map, ("job_count",), ("prov",), has_repeats=True),
-    "daily_postings": Panel(trends.daily_postings, ("total_postings",), ("posting_date",)),
-    "peak_day": Panel(trends.peak_day, ("total_postings",), ("posting_date",)),
+    "map_center": Panel(Summary.map_center, ("lat", "long")),
+    "province_map": Panel(Summary.province_map, ("job_count",), ("prov",), has_repeats=True),
+    "daily_postings": Panel(Summary.daily_postings, ("total_postings",), ("posting_date",)),
+    "peak_day": Panel(Summary.peak_day, ("total_postings",), ("posting_date",)),
     "classification_trend": Panel(
-        trends.classification_grid, ("count",), ("posting_date", "classification")
+        Summary.classification_trend, ("count",), ("posting_date", "classification")
     ),
-    "work_type_share": Panel(reports.work_type_share, ("percent",), ("type_work",)),
+    "work_type_share": Panel(Summary.work_type_share, ("percent",), ("type_work",)),
     "vacancies_by_classification": Panel(
-        reports.vacancies_by_classification, ("job_count",), ("classification",)
+        Summary.vacancies_by_classification, ("job_count",), ("classification",)
     ),
-    "vacancies_by_company": Panel(reports.vacancies_by_company, ("job_count",), ("company",)),
+    "vacancies_by_company": Panel(Summary.vacancies_by_company, ("job_count",), ("company",)),
     "vacancies_by_province_class": Panel(
-        reports.count_by_province_classification, ("job_count",), ("prov", "classification")
+        Summary.vacancies_by_province_class, ("job_count",), ("prov", "classification")
     ),
     "top_paying_groups": Panel(
-        reports.top_paying_groups, ("avg_salary",), ("dimension", "group_name")
+        Summary.top_paying_groups, ("avg_salary",), ("dimension", "group_name")
     ),
 }
 
@@ -69,41 +74,98 @@ class Dashboard:
         return reduce(DataFrame.union, listed).where(F.lit(self.has_rows))
 
 
+@dataclass(frozen=True)
+class Controls:
+    """The saved choices of the filters, the ends of the salary slider, and the wide class trend."""
+
+    filter_options: DataFrame
+    salary_bounds: DataFrame
+    wide_trend: list[DataFrame]
+
+    def figures(self) -> DataFrame:
+        """Every number of the three as ``(part, label, sublabel, figure)``."""
+        ends = self.salary_bounds.unpivot([], ["low", "high"], "end", "figure")
+        parts = [
+            ("choices", self.filter_options),
+            ("slider", ends.select("end", F.lit(""), "figure")),
+            *(("trend", trends.unpivot_classes(block)) for block in self.wide_trend),
+        ]
+        listed = (
+            rows.toDF("label", "sublabel", "figure").selectExpr(
+                f"'{part}' AS part", "string(label)", "sublabel", "double(figure)"
+            )
+            for part, rows in parts
+        )
+        return reduce(DataFrame.union, listed)
+
+
+@releasing_scratch()
 def refresh_dashboard(
     postings: DataFrame, output_path: str, selection: Selection = EVERYTHING
 ) -> Dashboard:
-    """Replace the panels' tables under ``output_path``.
+    """Replace the panels' tables under ``output_path``, and those of ``publish_controls``.
 
     An empty selection is no error. It empties the panels, and the table ``selection`` says so.
     """
-    selected = select_postings(postings, selection).drop("city", "qualifications")
-    selected = materialize(selected, "selection")
+    summary = _summarize(postings, selection)
+    panels = [partial(_publish, summary, panel.report, output_path) for panel in PANELS.values()]
+    controls = partial(_publish_controls, summary, output_path)
+    _, *tables = run_together(postings.sparkSession, [controls, *panels])
+    return Dashboard(dict(zip(PANELS, tables, strict=True)), summary.totals["has_rows"])
 
-    def publish(name: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return save_table(report(selected), f"{output_path}/{name}")
 
-    wanted = {name: panel.report for name, panel in PANELS.items()} | {"selection": has_rows}
-    *tables, status = run_together(
-        postings.sparkSession, [partial(publish, *entry) for entry in wanted.items()]
-    )
-    dashboard = Dashboard(dict(zip(PANELS, tables, strict=True)), status.first()["has_rows"])
-    if not dashboard.has_rows:
-        logger.warning("No postings match %s", selection)
-    return dashboard
+@releasing_scratch()
+def publish_controls(
+    postings: DataFrame, output_path: str, selection: Selection = EVERYTHING
+) -> Controls:
+    """Replace only ``filter_options``, ``salary_bounds``, ``wide_trend`` and ``selection``."""
+    return _publish_controls(_summarize(postings, selection), output_path)
 
 
 def publish_class_trend(postings: DataFrame, output_path: str) -> DataFrame:
     """Save daily postings per class in ``long`` and ``wide`` form, and return the long one."""
     grid = save_table(trends.classification_grid(postings), f"{output_path}/long")
-    try:
-        wide = trends.pivot_classes(grid)
-    except trends.TooManyClasses as error:
-        logger.warning("The wide form holds only the dates. %s", error)
-        wide = trends.pivot_classes(grid, [])
-    save_table(wide, f"{output_path}/wide")
+    save_wide_trend(grid, f"{output_path}/wide")
     return grid
 
 
+def save_wide_trend(grid: DataFrame, path: str, classes_per_block: int = 1000) -> list[DataFrame]:
+    """Replace the wide form of a date-by-class grid, and return its blocks.
+
+    Every class gets a column. A table cannot be arbitrarily wide, so the columns always go into
+    blocks ``block=0``, ``block=1`` and so on, each of which has all dates in ascending order.
+    """
+    replacing(grid.limit(0), path).parquet(path, partitionBy="classification")
+    return [
+        save_table(trends.pivot_classes(grid, classes), f"{path}/block={number}")
+        for number, classes in enumerate(trends.class_blocks(grid, classes_per_block))
+    ]
+
+
+def read_wide_trend(spark: SparkSession, path: str) -> list[DataFrame]:
+    """Scan the blocks that ``save_wide_trend`` wrote, in order."""
+    blocks = sum(name.startswith("block=") for name in folders.children(spark, path))
+    return [spark.read.parquet(f"{path}/block={number}") for number in range(blocks)]
+
+
+def _summarize(postings: DataFrame, selection: Selection) -> Summary:
+    summary = Summary.of(postings, selection)
+    if not summary.totals["has_rows"]:
+        logger.warning("No postings match %s", selection)
+    return summary
+
+
+def _publish(summary: Summary, report: Callable[[Summary], DataFrame], path: str) -> DataFrame:
+    return save_table(report(summary), f"{path}/{report.__name__}")
+
+
+def _publish_controls(summary: Summary, path: str) -> Controls:
+    reports = Summary.selection, Summary.filter_options, Summary.salary_bounds
+    actions = [partial(_publish, summary, report, path) for report in reports]
+    actions.append(partial(save_wide_trend, summary.classification_trend(), f"{path}/wide_trend"))
+    return Controls(*run_together(summary.groups.sparkSession, actions)[1:])
+
+
 def _figures_of(name: str, table: DataFrame) -> DataFrame:
     """A panel's numbers, labelled by its label columns or else by their own column names."""
     panel = PANELS[name]

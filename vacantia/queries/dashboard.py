@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacantia.operators import reports, trends
 from vacantia.operators.selection import EVERYTHING, Selection
-from vacantia.plans.dashboard import publish_class_trend, refresh_dashboard
+from vacantia.plans.dashboard import (
+    UNUSED_COLUMNS,
+    publish_class_trend,
+    publish_controls,
+    refresh_dashboard,
+)
+from vacantia.plans.load import load_snapshot
 from vacantia.queries import inputs
-from vacantia.queries.files import LOAD_SNAPSHOT_SQL, load_snapshot
+from vacantia.queries.files import LOAD_SNAPSHOT_SQL
 from vacantia.queries.shared_sql import HEADLINE_FIGURES_SQL, SHOWN_SQL, shown_sql
 from vacantia.runtime.scratch import new_folder
 
@@ -151,7 +157,7 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """The figures of every panel, computed from the archived snapshot."""
-    snapshot = load_snapshot(spark, data_dir)
+    snapshot = _snapshot(spark, data_dir)
     return refresh_dashboard(snapshot, new_folder(spark, "dashboard"), selection).figures()
 
 
@@ -179,3 +185,35 @@ UNION ALL SELECT 'top_paying_groups', dimension, group_name, avg_salary
 DASHBOARD_REFRESH_SQL = f"""
 WITH selection AS MATERIALIZED {shown_sql(f"({LOAD_SNAPSHOT_SQL})")}
 SELECT * FROM ({_FIGURES_SQL.replace(SHOWN_SQL, "selection")}) WHERE EXISTS (FROM selection)"""
+
+
+def dashboard_controls(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection(salary_low=1_000_000)
+) -> DataFrame:
+    """The filters' choices, the salary slider's ends and the class trend, from the snapshot."""
+    snapshot = _snapshot(spark, data_dir)
+    return publish_controls(snapshot, new_folder(spark, "controls"), selection).figures()
+
+
+_TREND_FROM_A_MILLION_SQL = CLASSIFICATION_TREND_SQL.replace(
+    SHOWN_SQL, "(FROM chosen WHERE avg_salary >= 1000000)"
+)
+
+DASHBOARD_CONTROLS_SQL = f"""
+WITH archived AS MATERIALIZED ({LOAD_SNAPSHOT_SQL}), chosen AS {shown_sql("archived")},
+choices AS (
+    SELECT 'prov' AS label, prov AS sublabel FROM archived
+    UNION SELECT 'classification', classification FROM archived
+)
+SELECT 'choices' AS part, label, sublabel,
+    (row_number() OVER (PARTITION BY label ORDER BY sublabel))::DOUBLE AS figure
+FROM choices WHERE sublabel IS NOT NULL
+UNION ALL SELECT 'slider', 'low', '', trunc(min(avg_salary)) FROM chosen HAVING count(*) > 0
+UNION ALL SELECT 'slider', 'high', '', trunc(max(avg_salary)) FROM chosen HAVING count(*) > 0
+UNION ALL SELECT 'trend', posting_date::VARCHAR, classification, count
+    FROM ({_TREND_FROM_A_MILLION_SQL})"""
+
+
+def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    quarantine_path = f"{new_folder(spark, 'snapshot')}/quarantine"
+    return load_snapshot(inputs.snapshot_files(spark, data_dir), quarantine_path, UNUSED_COLUMNS)
