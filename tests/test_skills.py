@@ -185,7 +185,8 @@ def test_a_large_cell_is_tiled_without_losing_neighbours(spark):
     draw = random.Random(3)
     near_copies = [" ".join(draw.sample(MADE_UP_WORDS[:12], 8)) for _ in range(150)]
     postings = postings_with(spark, [*near_copies, *["one same text"] * 80, ""])
-    result = similar_vacancies(postings, hashing=Hashing(cell_size=1000, tile_size=16))
+    hashing = Hashing(recall=0.9999, cell_size=8, tile_size=32)
+    result = similar_vacancies(postings, hashing=hashing)
     assert neighbour_recall(result, postings.toArrow().to_pylist()) == 1
 
 
@@ -195,7 +196,7 @@ def test_a_crowd_of_near_copies_keeps_its_neighbours(spark):
     crowd = [" ".join(draw.sample(template, 29) + draw.sample(extras, 2)) for _ in range(600)]
     unrelated = [" ".join(draw.sample(MADE_UP_WORDS[100:400], 9)) for _ in range(1200)]
     postings = postings_with(spark, crowd + unrelated)
-    hashing = Hashing(cell_size=16, tile_size=64, crowd_size=200)
+    hashing = Hashing(cell_size=16, tile_size=64)
     result = similar_vacancies(postings, hashing=hashing)
     assert neighbour_recall(result, postings.toArrow().to_pylist()) >= 0.9
 
@@ -226,8 +227,8 @@ def test_closeness_and_profiles_follow_from_the_familys_mean(spark, data_dir, tm
 
     profiles = rows_of(spark.read.parquet(str(tmp_path)))
     sizes = Counter(family for _, _, family, _ in members)
-    assert {family: size for family, size, _ in profiles} == sizes
-    for family, _, heaviest in profiles:
+    assert {family: size for family, size, *_ in profiles} == sizes
+    for family, _, heaviest, _ in profiles:
         weights = [centres[family, vocabulary.index(word)] for word in heaviest.split()]
         assert weights == pytest.approx(sorted(filter(None, centres[family]), reverse=True)[:10])
 
@@ -248,3 +249,10 @@ def test_families_are_described_by_their_heaviest_words(spark, tmp_path):
     discover_families(postings, str(tmp_path))
     report = spark.read.parquet(str(tmp_path))
     assert rows_of(report, "vacancies", "heaviest_words") == [(2, "oven dough"), (3, "sql python")]
+
+
+def test_stock_words_are_not_distinctive(spark, tmp_path):
+    texts = ["good good good sql"] * 3 + ["good good good oven"] * 3
+    discover_families(postings_with(spark, texts), str(tmp_path))
+    report = rows_of(spark.read.parquet(str(tmp_path)), "heaviest_words", "distinctive_words")
+    assert report == [("good oven", "oven"), ("good sql", "sql")]

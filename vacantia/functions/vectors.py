@@ -1,4 +1,4 @@
-"""NumPy steps over sparse vectors, each a list of 64-bit word hashes and a list of weights."""
+"""Steps over sparse vectors, each a list of 64-bit word hashes and a list of weights."""
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 # Words per multiplication, which bounds a task's memory however long the texts are.
 _WORDS_PER_BLOCK = 4096
 
+# A sketch packs each word into 32 bits: this many for its weight, and the rest from its hash.
+_WEIGHT_BITS = 14
+_STEPS = 2**_WEIGHT_BITS - 2
+
 
 def signatures(words: Column | str, weights: Column | str, bands: int, hashes: int) -> Column:
     """One number per band, on which two vectors agree the more often the more weight they share.
@@ -36,23 +40,44 @@ def signatures(words: Column | str, weights: Column | str, bands: int, hashes: i
     return sign(words, weights)
 
 
-def dot_products(
-    words: pa.ListArray, weights: pa.ListArray, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """The matrix of dot products between the vectors at the positions ``left`` and ``right``."""
-    rows = pc.list_parent_indices(words).to_numpy()
-    word_numbers = words.flatten().dictionary_encode().indices.to_numpy()
-    values = weights.flatten().to_numpy()
+def dot_product(words: str, weights: str, other_words: str, other_weights: str) -> Column:
+    """The exact dot product of the two vectors in a row."""
+    products = F.map_zip_with(
+        F.map_from_arrays(words, weights),
+        F.map_from_arrays(other_words, other_weights),
+        lambda _, one, other: F.coalesce(one * other, F.lit(0.0)),
+    )
+    return F.aggregate(F.map_values(products), F.lit(0.0), lambda summed, one: summed + one)
+
+
+def sketch(words: str, weights: str) -> Column:
+    """A vector with weights from 0 to 1 in four bytes a word.
+
+    Weights are rounded up and words may be confused, so products of sketches are never too low.
+    """
+
+    def pack(word: Column, weight: Column) -> Column:
+        slot = F.shiftright(word, 32 + _WEIGHT_BITS)
+        return (slot * 2**_WEIGHT_BITS + F.ceil(weight * _STEPS)).cast("int")
+
+    return F.zip_with(words, weights, pack)
+
+
+def sketch_products(sketches: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The matrix of dot products between the sketches at the positions ``left`` and ``right``."""
+    rows, packed = pc.list_parent_indices(sketches).to_numpy(), sketches.flatten().to_numpy()
+    word_numbers = pa.array(packed >> _WEIGHT_BITS).dictionary_encode().indices.to_numpy()
+    values = (packed % 2**_WEIGHT_BITS / _STEPS).astype(np.float32)
     is_shared = np.bincount(word_numbers) > 1
     columns = np.where(is_shared, np.cumsum(is_shared) - 1, -1)[word_numbers]
     width = np.count_nonzero(is_shared)
 
-    products = np.zeros((len(left), len(right)))
+    products = np.zeros((len(left), len(right)), np.float32)
     for start in range(0, width, _WORDS_PER_BLOCK):
-        matrix = np.zeros((len(words), min(_WORDS_PER_BLOCK, width - start)))
+        matrix = np.zeros((len(sketches), min(_WORDS_PER_BLOCK, width - start)), np.float32)
         inside = (columns >= start) & (columns < start + _WORDS_PER_BLOCK)
-        matrix[rows[inside], columns[inside] - start] = values[inside]
-        a, b = (matrix if len(side) == len(words) else matrix[side] for side in (left, right))
+        np.add.at(matrix, (rows[inside], columns[inside] - start), values[inside])
+        a, b = (matrix if len(side) == len(sketches) else matrix[side] for side in (left, right))
         products += a @ b.T
     return products
 

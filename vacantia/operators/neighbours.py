@@ -1,54 +1,57 @@
 """Nearest neighbours among sparse vectors ``(id, words, weights)``, by locality-sensitive hashing.
 
-Vectors are hashed into cells several times over, in a way that tends to keep similar ones together.
-A cell is scored by one matrix product, and only each member's best neighbours are passed on. Every
-score is exact; a neighbour is missed only if it shares no cell.
+The search descends a fixed ladder of scores. Each rung hashes the vectors, band by band, just
+coarsely enough to bring together the pairs that reach its score. A vector that finds all its
+neighbours on a high rung asks no further, so near copies settle among their closest kin and never
+have to meet the rest of their crowd. No cell is cut short: a large one is tiled over many tasks.
 
-No cell is cut short. A large one is tiled over as many tasks as it needs. A crowd of near copies
-would make too many tiles, so it is first searched with a higher minimum score, whose longer hashes
-break it up. Members that find all their neighbours there have no need to ask the rest of the crowd.
+Only ids are hashed. A cell in which somebody asks is scored from sketches of a quarter of the
+vectors' size, and the vectors themselves are fetched once, for the exact scores of the best.
 """
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.functions.vectors import dot_products, highest_in_rows, signatures
+from vacantia.functions import vectors as sparse
 from vacantia.operators.relational import lookup, top_rows
 from vacantia.runtime.scratch import materialize
 
-# A search for neighbours this close doesn't raise its minimum score any further.
-_HIGHEST_MIN_SCORE = 0.98
+# Scores are rounded to four decimals, so a little less than the minimum may still reach it.
+_ROUNDING = 0.00005
 
 
 @dataclass(frozen=True)
 class Hashing:
     """How vectors are brought together.
 
-    ``recall`` is the chance of finding a typical pair that only just reaches the minimum score;
-    closer pairs are found more surely. A cell has ``cell_size`` members on average. It is tiled if
-    it has more than ``tile_size``, and is a crowd if it has more than ``crowd_size``.
+    ``recall`` is the chance of finding a typical pair that only just reaches a rung's score; closer
+    pairs are found more surely. Each of the ``rungs`` is three times as far from 1 as the one
+    above. Small cells are scored together, about ``cell_size`` members at a time, and one with more
+    than ``tile_size`` members is tiled.
     """
 
-    recall: float = 0.95
+    recall: float = 0.97
+    rungs: int = 3
     cell_size: int = 256
     tile_size: int = 1024
-    crowd_size: int = 8192
-
-    def sizes(self, vectors: int, min_score: float) -> tuple[int, int, int]:
-        """The number of bands, of hashes in a band, and of cells in a band."""
-        cells = math.ceil(vectors / self.cell_size)
-        if cells <= 1:
-            return 1, 1, 1
-        agreement = min(min_score / (2 - min_score), 0.99)
+
+    def ladder(self, min_score: float) -> list[float]:
+        """The rungs' scores, from the highest down."""
+        return [1 - (1 - min_score) / 3**rung for rung in reversed(range(self.rungs))]
+
+    def sizes(self, vectors: int, score: float) -> tuple[int, int]:
+        """A rung's number of bands, and of hashes in a band."""
+        agreement = min(score / (2 - score), 0.99)
         # Signatures lengthen with the table, so that chance agreements stay rare. The bands that
         # make up for it grow with the sixth root of its size.
-        hashes = max(1, round(math.log(vectors ** (-1 / 6), agreement)))
-        return math.ceil(math.log(1 - self.recall, 1 - agreement**hashes)), hashes, cells
+        hashes = max(1, round(math.log(max(vectors, 1) ** (-1 / 6), agreement)))
+        return math.ceil(math.log(1 - self.recall, 1 - agreement**hashes)), hashes
 
 
 HASHING = Hashing()
@@ -60,80 +63,79 @@ def nearest_neighbours(
     """Up to ``k`` rows ``(id, other, score, rank)`` per vector, with scores to four decimals."""
     if not 0 < min_score <= 1:
         raise ValueError("min_score must be above 0 and at most 1.")
-    members = _cell_members(vectors, min_score, hashing)
-    large_cells = _large_cells(members, hashing)
-    crowds = large_cells.where(F.col("size") > hashing.crowd_size).select("cell", "size")
-    if min_score >= _HIGHEST_MIN_SCORE or crowds.isEmpty():
-        return _best(_score_tiles(_tiles(members, large_cells), k, min_score), k, min_score)
-
-    in_crowds = lookup(members, crowds, ["cell"], "left_semi").select("id").distinct()
-    crowded = materialize(vectors.join(in_crowds, "id", "left_semi"), "crowded")
-    closest = materialize(nearest_neighbours(crowded, k, (1 + min_score) / 2, hashing), "closest")
-    settled = closest.where(F.col("rank") == k).select("id", "rank")
-    members = lookup(lookup(members, crowds, ["cell"]), settled, ["id"]).select(
-        "id", "words", "weights", "cell", (F.isnull("size") | F.isnull("rank")).alias("asks")
-    )
-    rest = _score_tiles(_tiles(members, _large_cells(members, hashing)), k, min_score)
-    return _best(rest.union(closest.drop("rank")), k, min_score)
-
-
-def _cell_members(vectors: DataFrame, min_score: float, hashing: Hashing) -> DataFrame:
-    """One row per vector and band, with the ``cell`` in which it ``asks`` for neighbours."""
-    bands, hashes, cells = hashing.sizes(vectors.count(), min_score)
-    vector = ["id", "words", "weights"]
-    signed = vectors.select(*vector, signatures("words", "weights", bands, hashes).alias("signed"))
-    cell = F.pmod("signature", F.lit(cells)) * bands + F.col("band")
-    return (
-        materialize(signed, "signatures")
-        .select(*vector, F.posexplode("signed").alias("band", "signature"))
-        .select(*vector, cell.alias("cell"), F.lit(True).alias("asks"))
+    count, ladder = vectors.count(), hashing.ladder(min_score - _ROUNDING)
+    sizes = [hashing.sizes(count, score) for score in ladder]
+    signed = vectors.select(
+        "id",
+        sparse.sketch("words", "weights").alias("sketch"),
+        *(sparse.signatures("words", "weights", *size) for size in sizes),
     )
-
-
-def _large_cells(members: DataFrame, hashing: Hashing) -> DataFrame:
-    """The cells that need a grid of tiles: ``rows`` of askers by ``columns`` of all members."""
-    grids = members.groupBy("cell").agg(
+    signed = materialize(signed.toDF("id", "sketch", *map(str, range(len(sizes)))), "signatures")
+
+    found, askers = [], signed.withColumn("asks", F.lit(True))
+    for rung, (score, (bands, _)) in enumerate(zip(ladder, sizes, strict=True)):
+        entries = askers.select("id", "asks", F.explode(str(rung)).alias("cell"))
+        tiles = _tiles(entries, math.ceil((count + 1) * bands / hashing.cell_size), hashing)
+        pairs = _score_tiles(tiles.join(signed.select("id", "sketch"), "id"), 2 * k, score)
+        # A sketch can only overrate a pair, so twice as many are kept as are wanted.
+        pairs = pairs.groupBy("id", "other").agg(F.max("score").alias("score"))
+        found.append(materialize(_best(pairs, 2 * k), "candidates"))
+        settled = reduce(DataFrame.union, found).where(F.col("rank") == k).select("id", "rank")
+        askers = lookup(signed, settled, ["id"]).withColumn("asks", F.isnull("rank"))
+
+    pairs = reduce(DataFrame.union, found).select("id", "other").distinct()
+    for end in ("id", "other"):
+        side = vectors.select("id", "words", "weights").toDF(end, f"{end}_words", f"{end}_weights")
+        pairs = lookup(pairs, side, [end], "inner")
+    exact = sparse.dot_product("id_words", "id_weights", "other_words", "other_weights")
+    scored = _best(pairs.select("id", "other", F.round(exact, 4).alias("score")), k)
+    return scored.where(F.col("score") >= min_score)
+
+
+def _tiles(entries: DataFrame, batches: int, hashing: Hashing) -> DataFrame:
+    """Offer each entry in one column of its cell's grid of tiles, and let it ask along one row.
+
+    Cells in which nobody asks, or nobody answers, fall away. Those of one tile share a ``batch``.
+    """
+    grids = entries.groupBy("cell").agg(
         F.count("*").alias("size"),
         F.ceil(F.count_if("asks") / hashing.tile_size).alias("rows"),
         F.ceil(F.count("*") / hashing.tile_size).alias("columns"),
     )
-    return materialize(grids.where(F.col("columns") > 1), "large-cells")
-
-
-def _tiles(members: DataFrame, large_cells: DataFrame) -> DataFrame:
-    """Offer each member in one column of its cell's grid, and let it ask along one row."""
-    rows, columns = F.col("rows"), F.col("columns")
+    rows, columns, tile = F.col("rows"), F.col("columns"), F.col("tile")
     row, column = F.pmod(F.xxhash64("id"), rows), F.pmod(F.xxhash64("id"), columns)
     asks_in = F.when(F.col("asks"), F.sequence(row * columns, (row + 1) * columns - 1))
     offered_in = F.sequence(column, rows * columns - 1, columns)
-    tile = F.col("tile")
+    batch = F.when(F.col("size") <= hashing.cell_size, F.pmod("cell", F.lit(batches)))
     return (
-        lookup(members, large_cells, ["cell"])
-        .fillna(1, ["rows", "columns"])
-        .where(rows > 0)
+        lookup(entries, grids.where((F.col("size") > 1) & (rows > 0)), ["cell"], "inner")
         .withColumn("tile", F.explode(F.array_union(offered_in, asks_in.otherwise(F.array()))))
-        .withColumn("asks", F.col("asks") & (F.floor(tile / columns) == row))
-        .withColumn("is_offered", tile % columns == column)
-        .select("cell", "tile", "asks", "is_offered", "id", "words", "weights")
+        .select(
+            "id",
+            F.coalesce(batch, "cell").alias("batch"),
+            "tile",
+            (F.col("asks") & (F.floor(tile / columns) == row)).alias("asks"),
+            (tile % columns == column).alias("is_offered"),
+        )
     )
 
 
 def _score_tiles(tiles: DataFrame, k: int, min_score: float) -> DataFrame:
-    """Each asker's ``k`` best offers in every tile, if they can round to ``min_score`` or more."""
+    """Each asker's ``k`` best offers in every tile, as far as they may reach ``min_score``."""
 
     def score(tile: pa.Table) -> pa.Table:
-        (batch,) = tile.sort_by("id").combine_chunks().to_batches()
-        ids = batch["id"].to_numpy()
-        askers, offers = np.flatnonzero(batch["asks"]), np.flatnonzero(batch["is_offered"])
-        scores = dot_products(batch["words"], batch["weights"], askers, offers)
+        ids, first = np.unique(tile["id"], return_index=True)
+        askers, offers = (
+            np.searchsorted(ids, np.unique(tile["id"].filter(tile[role])))
+            for role in ("asks", "is_offered")
+        )
+        scores = sparse.sketch_products(tile["sketch"].take(first).combine_chunks(), askers, offers)
         scores[askers[:, None] == offers] = 0
-        a, b = highest_in_rows(scores, k, min_score - 0.0001)
+        a, b = sparse.highest_in_rows(scores, k, min_score)
         return pa.table({"id": ids[askers[a]], "other": ids[offers[b]], "score": scores[a, b]})
 
-    return tiles.groupBy("cell", "tile").applyInArrow(score, "id LONG, other LONG, score DOUBLE")
+    return tiles.groupBy("batch", "tile").applyInArrow(score, "id LONG, other LONG, score FLOAT")
 
 
-def _best(pairs: DataFrame, k: int, min_score: float) -> DataFrame:
-    distinct = pairs.groupBy("id", "other").agg(F.round(F.max("score"), 4).alias("score"))
-    close = distinct.where(F.col("score") >= min_score)
-    return top_rows(close, k, [F.desc("score"), "other"], within=["id"])
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    return top_rows(pairs, k, [F.desc("score"), "other"], within=["id"])
