@@ -15,7 +15,11 @@ from vacantia.operators.selection import Selection, select_postings
 from vacantia.queries import inputs
 from vacantia.queries.catalog import all_queries, definition_of
 from vacantia.runtime import scratch
+from vacantia.runtime.partitioning import rebalance
+from vacantia.skills import cooccurrence, index
 from vacantia.sources.staging import append_staging, read_staging_day
+from vacantia.sources.tables import read_table
+from vacantia.streaming import alerts
 
 QUERIES = all_queries()
 
@@ -54,8 +58,10 @@ def test_results_are_the_same_without_broadcasts(spark, sample_dir, as_if_large,
     assert_matches_sql(QUERIES[name](spark, sample_dir), definition_of(QUERIES[name]), sample_dir)
 
 
-@pytest.mark.parametrize("name", ["recommend_for_searches", "skill_pairs"])
+@pytest.mark.parametrize("name", ["recommend_jobs", "recommend_for_searches", "skill_pairs"])
 def test_a_vocabulary_too_large_to_broadcast_loses_no_words(spark, sample_dir, monkeypatch, name):
+    monkeypatch.setattr(cooccurrence, "_LISTED_WORDS", 20)
+    monkeypatch.setattr(index, "_BLOCK_BYTES", 20_000)
     monkeypatch.setattr(relational, "_POPULAR_ROWS", 20)
     monkeypatch.setattr(relational, "_POPULAR_KEY_BYTES", 5)
     assert_matches_sql(QUERIES[name](spark, sample_dir), definition_of(QUERIES[name]), sample_dir)
@@ -98,11 +104,65 @@ def test_one_load_day_is_read_by_partition_pruning(spark, odd_dir, tmp_path, pla
     assert re.search(r"PartitionFilters: \[.*load_date#\d+ = 2025-07-09", plan)
 
 
-@pytest.mark.parametrize("name", ["filter_top_companies", "top_paying_groups", "recommend_jobs"])
+@pytest.mark.parametrize("name", ["filter_top_companies", "top_paying_groups"])
 def test_rankings_are_cut_down_before_they_are_shuffled(spark, sample_dir, plan_of, name):
     assert re.search("WindowGroupLimit .* Partial", plan_of(QUERIES[name](spark, sample_dir)))
 
 
+def record_scratch_tables(monkeypatch, module):
+    """The rows that a module materializes from now on, by label."""
+    written = {}
+
+    def recording(rows, label):
+        written[label] = rows
+        return scratch.materialize(rows, label)
+
+    monkeypatch.setattr(module, "materialize", recording)
+    return written
+
+
+def shuffled_columns(rows, capsys):
+    """For each shuffle of a plan, the names of the columns that pass through it."""
+    capsys.readouterr()
+    rows.explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in exchanges]
+
+
+def test_one_recommendation_stores_one_table_and_shuffles_no_text(
+    spark, sample_dir, plan_of, monkeypatch, capsys
+):
+    written = record_scratch_tables(monkeypatch, index)
+    best = QUERIES["recommend_jobs"](spark, sample_dir)
+    assert list(written) == ["vocabulary"]
+    assert not {"qualifications", "terms"} & set.union(*shuffled_columns(best, capsys))
+    assert "TakeOrderedAndProject" in plan_of(best)
+
+
+def test_searches_are_cut_to_their_best_before_their_pairs_are_shuffled(
+    spark, sample_dir, plan_of, monkeypatch
+):
+    written = record_scratch_tables(monkeypatch, index)
+    QUERIES["recommend_for_searches"](spark, sample_dir)
+    after_pairing = plan_of(written["matches"]).split("BroadcastHashJoin [word")[0]
+    before_the_cut = re.split("WindowGroupLimit .* Partial", after_pairing)[1]
+    assert "HashAggregate" in before_the_cut and "Exchange" not in before_the_cut
+
+
+@pytest.mark.parametrize("name", ["filter_kpis", "filter_top_companies"])
+def test_postings_are_reduced_before_they_meet_the_filters(spark, sample_dir, plan_of, name):
+    below_the_fan_out = plan_of(QUERIES[name](spark, sample_dir)).split("explode(array(prov")[1]
+    assert "HashAggregate" in below_the_fan_out.split("FileScan")[0]
+
+
+def test_no_word_is_shuffled_with_its_whole_list(spark, sample_dir, monkeypatch, capsys):
+    monkeypatch.setattr(alerts, "_MOST_BROADCAST_BYTES", 0)
+    searches = read_table(spark, sample_dir, "skill_searches")
+    matches = alerts.matching_searches(inputs.staged(spark, sample_dir), searches)
+    with_lists = [columns for columns in shuffled_columns(matches, capsys) if "asked" in columns]
+    assert len(with_lists) == 1 and "word" not in with_lists[0]
+
+
 @pytest.mark.parametrize(
     "name", ["filtered_postings", "filter_salary_bounds", "forecast_postings", "skill_pairs"]
 )
@@ -127,8 +187,7 @@ def test_medians_equal_those_of_a_full_sort(spark):
 
 
 def session_on(master, settings):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: settings.get("set"))
-    context.setCheckpointDir = lambda folder: settings.update(set=folder)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
@@ -139,6 +198,11 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(session_on("yarn", {}))
 
 
-def test_a_local_session_gets_one_folder_of_its_own():
-    local = session_on("local[2]", {})
-    assert scratch.shared_folder(local) == scratch.shared_folder(local) is not None
+def test_a_local_session_gets_one_folder_of_its_own(spark):
+    assert scratch.shared_folder(spark) == scratch.shared_folder(spark) is not None
+
+
+def test_a_hot_value_is_split_without_adaptive_execution_too(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = rebalance(spark.range(9000).selectExpr("id", "greatest(id, 6000) AS day"), "day")
+    assert max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()) < 3000

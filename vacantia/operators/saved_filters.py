@@ -8,12 +8,14 @@ the four cells that can select it. A posting meets a filter in at most one of th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.operators import reports
-from vacantia.operators.relational import lookup
+from vacantia.operators.relational import lookup, present, top_rows
 from vacantia.operators.selection import salary_bounds
 
 _CELL = ("_prov", "_classification")
 
+# The most filters whose bounds are written into a plan. With more, each midpoint is a band.
+_MOST_FILTERS = 256
+
 
 def filtered_postings(postings: DataFrame, filters: DataFrame) -> DataFrame:
     """One row per filter and selected posting that passes it."""
@@ -35,15 +37,55 @@ def filter_salary_bounds(postings: DataFrame, filters: DataFrame) -> DataFrame:
 
 def filter_kpis(postings: DataFrame, filters: DataFrame) -> DataFrame:
     """The headline figures under each filter. If nothing passes, counts are 0 and amounts null."""
-    passing = filtered_postings(postings, filters)
-    figures = passing.groupBy("filter_id").agg(*reports.headline_figures())
+    figures = (
+        _passing_groups(postings, filters)
+        .groupBy("filter_id")
+        .agg(
+            F.sum("titled").alias("total_job_titles"),
+            F.count_distinct("company").alias("total_companies"),
+            F.min("min_salary").alias("min_salary"),
+            F.max("max_salary").alias("max_salary"),
+            _mean_pay(),
+        )
+    )
     return _for_every_filter(figures, filters).fillna(0, ["total_job_titles", "total_companies"])
 
 
 def filter_top_companies(postings: DataFrame, filters: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best-paying companies under each filter."""
-    passing = filtered_postings(postings, filters)
-    return reports.top_paying(passing, "company", k, within=["filter_id"])
+    passing = _passing_groups(present(postings, "company"), filters)
+    means = passing.groupBy("filter_id", "company").agg(_mean_pay())
+    best = top_rows(means, k, [F.desc("avg_salary"), "company"], within=["filter_id"])
+    return best.select("filter_id", "rank", "company", "avg_salary")
+
+
+def _passing_groups(postings: DataFrame, filters: DataFrame) -> DataFrame:
+    """Add up a company's postings that no filter tells apart, and then pair them with filters."""
+    groups = postings.groupBy("prov", "classification", "company", _pay_band(filters)).agg(
+        F.count("job_titles").alias("titled"),
+        F.count("avg_salary").alias("paid"),
+        F.sum("avg_salary").alias("total_pay"),
+        F.min("min_salary").alias("min_salary"),
+        F.max("max_salary").alias("max_salary"),
+        F.min("avg_salary").alias("avg_salary"),
+    )
+    return filtered_postings(groups.drop("band"), filters)
+
+
+def _pay_band(filters: DataFrame) -> Column:
+    """A number on which two midpoints agree only if no saved bound lies between them."""
+    pay = F.col("avg_salary")
+    ranges = filters.select("salary_low", "salary_high").take(_MOST_FILTERS + 1)
+    if len(ranges) > _MOST_FILTERS:
+        return pay.alias("band")
+    passed = {f"int(avg_salary >= {low})" for low, _ in ranges if low is not None}
+    passed |= {f"int(avg_salary > {high})" for _, high in ranges if high is not None}
+    bounds = F.expr(f"array({', '.join(['0', *sorted(passed)])})")
+    return F.when(pay.isNotNull(), F.size(F.array_remove(bounds, 0))).alias("band")
+
+
+def _mean_pay() -> Column:
+    return (F.sum("total_pay") / F.sum("paid")).alias("avg_salary")
 
 
 def _by_choices(rows: DataFrame, filters: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.functions.keys import fingerprint
@@ -21,6 +21,9 @@ from vacantia.skills.weights import word_frequencies
 # Words per side of one multiplication, which bounds a task's memory for any vocabulary.
 _WORDS_PER_BLOCK = 1024
 
+# The largest vocabulary that is written into a plan as a list.
+_LISTED_WORDS = 20_000
+
 
 def count_together(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Count the ``postings`` that hold both ``word_a`` and another ``word_b``, and their ``lift``.
@@ -28,20 +31,8 @@ def count_together(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
     ``vocabulary`` is a stored part of ``word_frequencies`` with a column ``is_anchor``. Both words
     are in it, and ``word_a`` is an anchor. A lift of 1 is what chance alone would give.
     """
-    copies = postings.groupBy("qualifications").agg(F.count("*").alias("copies"))
-    tokens = copies.withColumn("text_id", fingerprint("qualifications")).select(
-        "text_id", "copies", F.explode(distinct_words("qualifications")).alias("word")
-    )
-    texts = (
-        lookup_popular(tokens, vocabulary, ["word"], F.desc("holders"))
-        .groupBy("text_id", "copies")
-        .agg(
-            F.collect_list(F.when(F.col("is_anchor"), F.col("word"))).alias("anchors"),
-            F.collect_list("word").alias("words"),
-        )
-    )
     pairs = (
-        texts.drop("text_id")
+        _word_lists(postings, vocabulary)
         .mapInArrow(_count_in_batches, "word_a STRING, word_b STRING, postings BIGINT")
         .where(F.col("word_a") != F.col("word_b"))
         .groupBy("word_a", "word_b")
@@ -74,6 +65,40 @@ def skill_pairs(postings: DataFrame, min_percent: int = 1) -> DataFrame:
     )
 
 
+def _word_lists(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The texts' ``words`` that are in the vocabulary, its ``anchors`` among them, and ``copies``.
+
+    A vocabulary that is short enough filters every text where it is read. A longer one is joined.
+    """
+    listed = vocabulary.select("word", "is_anchor").take(_LISTED_WORDS + 1)
+    if len(listed) <= _LISTED_WORDS:
+        known = _only("words", [word for word, _ in listed])
+        anchors = _only("words", [word for word, is_anchor in listed if is_anchor])
+        return (
+            postings.select(distinct_words("qualifications").alias("words"))
+            .select(known.alias("words"))
+            .select(F.lit(1).alias("copies"), anchors.alias("anchors"), "words")
+        )
+    tokens = postings.withColumn("text_id", fingerprint("qualifications")).select(
+        "text_id", F.explode(distinct_words("qualifications")).alias("word")
+    )
+    return (
+        lookup_popular(tokens, vocabulary, ["word"], F.desc("holders"))
+        .groupBy("text_id")
+        .agg(
+            F.count("*").alias("uses"),
+            F.collect_set(F.when(F.col("is_anchor"), F.col("word"))).alias("anchors"),
+            F.collect_set("word").alias("words"),
+        )
+        .select((F.col("uses") / F.size("words")).alias("copies"), "anchors", "words")
+    )
+
+
+def _only(column: str, words: list[str]) -> Column:
+    """A list column without the other words. They hold only a-z, so they need no escaping."""
+    return F.expr(f"""filter({column}, word -> word IN ('{"', '".join(words)}'))""")
+
+
 def _count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         copies = batch["copies"].to_numpy()

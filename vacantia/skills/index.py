@@ -1,13 +1,15 @@
 """The recommender's index over stored postings, and searching it by cosine similarity."""
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vacantia.functions.keys import fingerprint
 from vacantia.functions.text import is_blank, words
-from vacantia.operators.relational import lookup_popular, top_rows, total
+from vacantia.operators.relational import lookup, lookup_popular, top_rows, total
 from vacantia.runtime.outputs import replacing
 from vacantia.runtime.scratch import materialize
 from vacantia.schemas import VACANCY_KEY
@@ -15,17 +17,20 @@ from vacantia.skills.weights import count_words, inverse_document_frequency, wor
 
 _SAVED_PARTS = {
     "vocabulary": "word STRING, postings BIGINT, occurrences BIGINT, idf DOUBLE",
-    "postings": "posting_id BIGINT, job_titles STRING, company STRING, copies BIGINT, norm DOUBLE",
+    "postings": "posting_id BIGINT, job_titles STRING, company STRING, norm DOUBLE",
     "weights": "posting_id BIGINT, word STRING, occurrences BIGINT, weight DOUBLE",
 }
 
+# Searches are broadcast in blocks of about this many bytes.
+_BLOCK_BYTES = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class SkillIndex:
-    """The words of all postings. Rows with the same title, company and text are one posting.
+    """The words of all postings.
 
-    ``vocabulary`` has each word's counts and ``idf``. ``postings`` has each posting's ``copies``
-    and the ``norm`` of its weights. ``terms`` has a row per posting and word.
+    ``vocabulary`` has each word's counts and ``idf``. ``postings`` has the ``norm`` of each
+    posting's weights. ``terms`` has a row per posting and word.
     """
 
     vocabulary: DataFrame
@@ -33,26 +38,20 @@ class SkillIndex:
     terms: DataFrame
 
     @classmethod
-    def build(cls, curated: DataFrame, vocabulary: DataFrame | None = None) -> "SkillIndex":
-        """Index curated postings, splitting their texts into words only once.
-
-        To index a part of a table with the weights of the whole, pass the whole's ``vocabulary``.
-        """
-        distinct = curated.groupBy(*VACANCY_KEY, "qualifications").agg(F.count("*").alias("copies"))
-        numbered = distinct.withColumn("posting_id", F.monotonically_increasing_id())
+    def build(cls, curated: DataFrame) -> "SkillIndex":
+        """Index curated postings. Their texts are split into words once, and never shuffled."""
+        posting_id = F.monotonically_increasing_id().alias("posting_id")
+        numbered = curated.select(posting_id, *VACANCY_KEY, "qualifications")
         documents = materialize(count_words(numbered, "qualifications"), "documents")
-        terms = documents.select("posting_id", "copies", F.inline("terms"))
-        if vocabulary is None:
-            counts = terms.groupBy("word").agg(
-                F.sum("copies").alias("postings"),
-                F.sum(F.col("copies") * F.col("occurrences")).alias("occurrences"),
-            )
-            idf = inverse_document_frequency(F.col("postings"), total(documents, F.sum("copies")))
-            vocabulary = materialize(counts.withColumn("idf", idf), "vocabulary")
+        terms = documents.select("posting_id", F.inline("terms"))
+        counts = terms.groupBy("word").agg(
+            F.count("*").alias("postings"), F.sum("occurrences").alias("occurrences")
+        )
+        idf = inverse_document_frequency(F.col("postings"), total(documents, F.count("*")))
+        vocabulary = materialize(counts.withColumn("idf", idf), "vocabulary")
         weights = _weigh(terms, vocabulary)
         norms = weights.groupBy("posting_id").agg(F.sqrt(_squares()).alias("norm"))
-        postings = documents.drop("terms").join(norms, "posting_id")
-        return cls(vocabulary, postings, terms.drop("copies"))
+        return cls(vocabulary, documents.drop("terms").join(norms, "posting_id"), terms)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SkillIndex":
@@ -83,27 +82,55 @@ class SkillIndex:
         known = counts.join(self.vocabulary.select("word", "idf"), "word")
         return known.withColumn("weight", _weight())
 
-    def score(self, search_terms: DataFrame, *about_shared_words: Column) -> DataFrame:
-        """The cosine, to four decimals, of each search with each posting that shares a word.
+    def best_matches(self, search_terms: DataFrame, k: int, *about_words: Column) -> DataFrame:
+        """Each search's ``k`` closest postings, by their cosine to four decimals.
 
-        Further aggregates over the shared words' rows of ``search_terms`` are added as columns.
+        A search word with a null weight rules out the postings that have it. Further aggregates
+        over the words that a posting shares with the search are added as columns.
         """
         length = F.sqrt(_squares().over(Window.partitionBy("search_id")))
-        per_occurrence = F.col("weight") / length * F.col("idf")
-        wanted = materialize(search_terms.withColumn("per_occurrence", per_occurrence), "searches")
-        product = F.sum(F.col("occurrences") * F.col("per_occurrence")).alias("product")
-        return (
-            self.terms.select("posting_id", "word", "occurrences")
-            .join(wanted.drop("occurrences"), "word")
-            .groupBy("search_id", "posting_id")
-            .agg(product, *about_shared_words)
-            .join(self.postings, "posting_id")
-            .withColumn("score", F.round(F.col("product") / F.col("norm"), 4))
+        searches = (
+            search_terms.withColumn("per_occurrence", F.col("weight") / length * F.col("idf"))
+            .groupBy("search_id")
+            .agg(F.sort_array(F.collect_list(F.struct("word", "per_occurrence"))).alias("terms"))
         )
+        # Searches with the same words and weights have one ``shape``, and are scored once.
+        searches = materialize(searches.withColumn("shape", fingerprint("terms")), "searches")
+        wanted = searches.select("shape", F.inline("terms"))
+        size = wanted.agg(F.sum(100 + F.octet_length("word"))).first()[0] or 1
+        blocks = math.ceil(size / _BLOCK_BYTES)
+        block = F.pmod(F.hash("shape"), F.lit(blocks))
+        found = (
+            materialize(self._best(wanted.where(block == n).distinct(), k, about_words), "matches")
+            for n in range(blocks)
+        )
+        best = reduce(DataFrame.union, found)
+        return lookup(searches.select("search_id", "shape"), best, ["shape"], "inner").drop("shape")
+
+    def _best(self, wanted: DataFrame, k: int, about_words: tuple[Column, ...]) -> DataFrame:
+        """Score one block of searches.
+
+        The join that brings a posting's terms together is the last shuffle before the cut to ``k``,
+        so its pairs with the searches are formed, added up and cut in one task.
+        """
+        terms = self.terms.select("posting_id", "word", "occurrences")
+        terms = terms.join(F.broadcast(wanted.select("word")), "word", "left_semi")
+        product = F.sum(F.col("occurrences") * F.col("per_occurrence"))
+        is_allowed = F.count("per_occurrence") == F.count("*")
+        score = F.when(is_allowed, F.round(product / F.col("norm"), 4)).alias("score")
+        scores = (
+            terms.join(self.postings.hint("merge"), "posting_id")
+            .join(F.broadcast(wanted), "word")
+            .groupBy("posting_id", "norm", "shape", *VACANCY_KEY)
+            .agg(score, *about_words)
+            .where(F.isnotnull("score"))
+        )
+        best = top_rows(scores.drop("posting_id", "norm"), k, _best_first(), within=["shape"])
+        return best.select("rank", *best.columns[:-1]).withColumnRenamed("job_titles", "title")
 
     def recommend_for_searches(self, searches: DataFrame, k: int = 5) -> DataFrame:
         """The ``k`` closest postings for each ``(search_id, skills)``."""
-        return best_matches(self.score(self.search_terms(searches)), k)
+        return self.best_matches(self.search_terms(searches), k)
 
     def recommend(self, skills: str, k: int = 5) -> DataFrame:
         """The ``k`` postings closest to one skills text, which must not be blank."""
@@ -116,13 +143,34 @@ class SkillIndex:
 def recommend_jobs(curated: DataFrame, skills: str, k: int = 5) -> DataFrame:
     """The ``k`` postings closest to one skills text, for when there is no saved index.
 
-    All postings count towards the words' weights, but only those that can match are indexed.
+    One pass weighs the words of all postings. Another scores those that have one of the skills.
     """
     _refuse_blank(skills)
+    typed = words(F.lit(skills))
     idf = inverse_document_frequency(F.col("holders"), F.col("all_postings"))
-    vocabulary = materialize(word_frequencies(curated).withColumn("idf", idf), "vocabulary")
-    candidates = curated.where(F.arrays_overlap(words("qualifications"), words(F.lit(skills))))
-    return SkillIndex.build(candidates, vocabulary).recommend(skills, k)
+    wanted = F.size(F.filter(typed, lambda word: word == F.col("word"))) * idf
+    vocabulary = word_frequencies(curated).select("word", idf.alias("idf"), wanted.alias("wanted"))
+    vocabulary = materialize(vocabulary, "vocabulary")
+
+    candidates = curated.where(F.arrays_overlap(words("qualifications"), typed))
+    candidates = candidates.withColumn("text_id", fingerprint("qualifications"))
+    # Before an inner generator Spark would add a filter that counts the words again for each word.
+    terms = count_words(candidates, "qualifications").select(
+        *VACANCY_KEY, "text_id", F.size("terms").alias("size"), F.inline_outer("terms")
+    )
+    # Equal rows fall into one group, whose sums are then those of all its copies.
+    copies = F.count("*") / F.col("size")
+    lengths = F.sqrt(F.sum(_weight() ** 2) * copies * total(vocabulary, F.sum(F.pow("wanted", 2))))
+    score = F.round(F.sum(_weight() * F.col("wanted")) / lengths, 4)
+    scores = (
+        lookup_popular(terms, vocabulary, ["word"], F.asc("idf"))
+        .groupBy(*VACANCY_KEY, "text_id", "size")
+        .agg(score.alias("score"), F.least(copies, F.lit(k)).cast("int").alias("copies"))
+        .select(*VACANCY_KEY, F.explode(F.array_repeat("score", "copies")).alias("score"))
+    )
+    return top_rows(scores, k, _best_first()).select(
+        "rank", F.col("job_titles").alias("title"), "company", "score"
+    )
 
 
 def refused_searches(searches: DataFrame) -> DataFrame:
@@ -131,13 +179,8 @@ def refused_searches(searches: DataFrame) -> DataFrame:
     return searches.where(is_blank("skills")).select("search_id", reason.alias("reason"))
 
 
-def best_matches(scores: DataFrame, k: int, *further: str) -> DataFrame:
-    """Each search's ``k`` best stored rows; equal scores go by title and then company."""
-    rows = scores.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(k)))))
-    order = [F.desc("score"), *map(F.asc_nulls_last, VACANCY_KEY)]
-    return top_rows(rows, k, order, within=["search_id"]).select(
-        "search_id", "rank", F.col("job_titles").alias("title"), "company", "score", *further
-    )
+def _best_first() -> list[Column]:
+    return [F.desc("score"), *map(F.asc_nulls_last, VACANCY_KEY)]
 
 
 def _weigh(terms: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vacantia.operators.relational import lookup, top_rows
 from vacantia.runtime.scratch import materialize
 from vacantia.skills.cooccurrence import count_together, word_frequencies
-from vacantia.skills.index import SkillIndex, best_matches
+from vacantia.skills.index import SkillIndex
 
 # Two words are related only if they meet in this many postings, and this much more than by chance.
 MIN_SHARED_POSTINGS = 3
@@ -45,19 +45,14 @@ def recommend_by_related_skills(postings: DataFrame, searches: DataFrame, k: int
         "search_id",
         F.col("related_word").alias("word"),
         (F.col("weight") * F.col("strength")).alias("weight"),
-        F.lit(False).alias("is_typed"),
     )
-    # Typed words stay in the search without weight, to reveal the postings that have one.
-    is_typed = F.bool_or("is_typed")
+    # Typed words stay in the search with a null weight, which rules out the postings that have one.
+    weight = F.when(F.count("weight") == F.count("*"), F.sum("weight")).alias("weight")
     widened = (
-        passed_on.union(typed.select("search_id", "word", F.lit(None), F.lit(True)))
+        passed_on.union(typed.select("search_id", "word", F.lit(None)))
         .groupBy("search_id", "word")
-        .agg(F.when(~is_typed, F.sum("weight")).alias("weight"), is_typed.alias("is_typed"))
+        .agg(weight)
         .join(index.vocabulary.select("word", "idf"), "word")
     )
-    scores = index.score(
-        widened,
-        is_typed.alias("has_typed_word"),
-        F.array_join(F.sort_array(F.collect_list("word")), " ").alias("matched_words"),
-    )
-    return best_matches(scores.where(~F.col("has_typed_word")), k, "matched_words")
+    matched = F.array_join(F.sort_array(F.collect_list("word")), " ")
+    return index.best_matches(widened, k, matched.alias("matched_words"))

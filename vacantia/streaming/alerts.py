@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.board import WORDING, Wording
+from vacantia.functions.keys import fingerprint
 from vacantia.functions.text import distinct_words
 from vacantia.operators.clean import drop_screening_text
 from vacantia.operators.relational import present
-from vacantia.schemas import VACANCY_KEY
-from vacantia.streaming.arrivals import ArrivalLog, first_arrivals, process_available
+from vacantia.runtime.scratch import materialize
+from vacantia.schemas import ALERTS, VACANCY_KEY
+from vacantia.streaming.arrivals import ArrivalLog, process_available
 
 # Searches are broadcast up to this many bytes. Beyond it each is copied into so many shares, over
-# which the sightings of a common word are dealt: a stream has no adaptive execution to do that.
+# which the sightings of a common word are dealt.
 _MOST_BROADCAST_BYTES = 32 * 2**20
 _SHARES = 64
 
@@ -19,7 +21,7 @@ _SHARES = 64
 def matching_searches(
     staged: DataFrame, searches: DataFrame, wording: Wording = WORDING
 ) -> DataFrame:
-    """One row per screened sighting and search all of whose words it holds. Takes a stream too.
+    """One row per search and vacancy of which a screened sighting holds all the search's words.
 
     A search is filed under its longest word, which tends to be its rarest. Only the sightings with
     that word are tested for the rest.
@@ -28,28 +30,39 @@ def matching_searches(
     filed = searches.select("search_id", distinct_words("skills").alias("wanted")).withColumn(
         "word", F.array_max(by_length)["word"]
     )
-    tokens = (
-        drop_screening_text(present(staged, *VACANCY_KEY), wording)
-        .withColumn("asked", distinct_words("qualifications"))
-        .withColumn("word", F.explode_outer("asked"))
+    sightings = drop_screening_text(present(staged, *VACANCY_KEY), wording).select(
+        *VACANCY_KEY, distinct_words("qualifications").alias("asked")
     )
+    word = F.explode_outer("asked").alias("word")
     if _bytes_in_memory(searches) <= _MOST_BROADCAST_BYTES:
-        candidates = tokens.join(F.broadcast(filed), "word")
+        candidates = sightings.select("*", word).join(F.broadcast(filed), "word")
     else:
-        dealt = tokens.withColumn("share", F.pmod(F.hash("ingest_id"), F.lit(_SHARES)))
+        # A word travels with a short id only. Its sighting's list is fetched once, afterwards.
+        named = sightings.withColumn("sighting", fingerprint(*sightings.columns))
+        named = materialize(named.dropDuplicates(["sighting"]), "sightings")
+        share = F.pmod(F.hash("sighting"), F.lit(_SHARES)).alias("share")
         copied = filed.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
-        candidates = dealt.join(copied.hint("merge"), ["word", "share"])
+        met = named.select("sighting", share, word).join(copied.hint("merge"), ["word", "share"])
+        candidates = met.join(named.hint("merge"), "sighting")
     matches = candidates.where(F.size(F.array_except("wanted", "asked")) == 0)
-    return matches.select("search_id", *VACANCY_KEY)
+    return matches.select(*ALERTS.names).distinct()
 
 
 def stream_skill_alerts(
     staged: DataFrame, searches: DataFrame, path: str, checkpoint: str, wording: Wording = WORDING
 ) -> DataFrame:
-    """Append one alert per search and vacancy at its first match, and return all alerts so far."""
-    alerts = first_arrivals(matching_searches(staged, searches, wording))
-    log = ArrivalLog(staged.sparkSession, path, alerts.schema)
-    process_available(alerts, checkpoint, log.write)
+    """Append one alert per search and vacancy at its first match, and return all alerts so far.
+
+    The alerts of earlier arrivals are the only state, so a replayed arrival raises the same again.
+    """
+    log = ArrivalLog(staged.sparkSession, path, ALERTS)
+
+    def alert(arrived: DataFrame, arrival: int) -> None:
+        raised = log.read([earlier for earlier in log.arrivals() if earlier < arrival])
+        matches = matching_searches(arrived, searches, wording)
+        log.write(matches.join(raised, ALERTS.names, "left_anti"), arrival)
+
+    process_available(staged.select(*VACANCY_KEY, "qualifications"), checkpoint, alert)
     return log.read().drop("arrival")
 
 
