@@ -7,6 +7,7 @@ staging, curated, snapshot, dashboard, skill_index, quarantine and so on.
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from vacantia.functions.dates import between_days
 from vacantia.operators.selection import Selection
 from vacantia.plans import daily_run, dashboard, extract, load, maintain, transform
 from vacantia.queries import catalog, inputs
+from vacantia.runtime.scratch import releasing_scratch
 from vacantia.runtime.session import build_session
 from vacantia.schemas import CURATED, STAGING
 from vacantia.skills.index import SkillIndex
@@ -49,23 +51,24 @@ class Commands:
     def run(self) -> None:
         """Extract saved pages, stage and curate them, and export the snapshot."""
         folders = daily_run.RunFolders.under(self.options.warehouse)
+        folders = replace(folders, staging=self._staging_path())
         daily_run.run_batch(*self._crawl(), self._geography(), folders, *self._days())
 
     def extract(self) -> None:
-        """Replace the raw CSV batches with what the saved pages hold."""
+        """Replace the raw CSV batches of some load days with what their saved pages hold."""
         outputs = self._path("raw"), self._path("skipped_links")
-        extract.scrape_to_raw_batches(*self._crawl(), *outputs)
+        extract.scrape_to_raw_batches(*self._crawl(), *outputs, *self._days())
 
     def load(self) -> None:
         """Append raw CSV batches to staging."""
         files = batches.read_batch_files(self.spark, self._path("raw"))
         due = files.where(between_days("load_date", *self._days()))
-        load.load_batches_to_staging(due, self._path("staging"), self._path("quarantine/load"))
+        load.load_batches_to_staging(due, self._staging_path(), self._path("quarantine/load"))
 
     def curate(self) -> None:
         """Add the new postings of one load day to the curated table."""
         added = transform.curate_load_day(
-            read_staging_day(self.spark, self._path("staging"), self.options.day),
+            read_staging_day(self.spark, self._staging_path(), self.options.day),
             self._geography(),
             self._path("curated"),
             self.options.day,
@@ -98,7 +101,7 @@ class Commands:
         ingest.stream_pages_to_staging(
             stream_table(self.spark, self.options.data, "detail_pages"),
             inputs.runs(self.spark, self.options.data),
-            self._path("staging"),
+            self._staging_path(),
             self._path("quarantine/stage"),
             self._path("checkpoints/stage"),
         )
@@ -107,13 +110,14 @@ class Commands:
         """Update a table of running figures with the rows appended since the last time."""
         name = self.options.figures
         job, source, schema = _RUNNING_FIGURES[name]
-        appended = stream_partitioned(self.spark, self._path(source), schema)
+        path = self._staging_path() if source == "staging" else self._path(source)
+        appended = stream_partitioned(self.spark, path, schema)
         job(appended, self._path(name), self._path(f"checkpoints/{name}")).show()
 
     def alert(self) -> None:
         """Raise alerts for the saved searches that newly staged sightings match."""
         alerts.stream_skill_alerts(
-            stream_partitioned(self.spark, self._path("staging"), STAGING),
+            stream_partitioned(self.spark, self._staging_path(), STAGING),
             read_table(self.spark, self.options.data, "skill_searches"),
             self._path("alerts"),
             self._path("checkpoints/alerts"),
@@ -124,8 +128,18 @@ class Commands:
         maintain.refresh_coordinates(self._geography(), self._path("curated"))
 
     def compact(self) -> None:
-        """Write staging without its copies to compacted_staging."""
-        maintain.compact_staging(self._staged(), self._path("compacted_staging"))
+        """Write staging without its copies to a new table, which --staging can then name."""
+        maintain.compact_staging(self._staged(), self._path(self.options.into))
+
+    def restore(self) -> None:
+        """Add the vacancies of an archived CSV snapshot that the curated table lacks."""
+        files = snapshots.read_snapshot_files(self.spark, self.options.snapshot)
+        load.import_snapshot(files, self._path("curated"), self._path("quarantine/restore"))
+
+    def audit(self) -> None:
+        """Save the curated postings that break a rule, and show how many break each."""
+        _, totals = maintain.audit_curated(self._curated(), self._geography(), self._path("audit"))
+        totals.show()
 
     def export(self) -> None:
         """Replace the CSV snapshot of the curated table."""
@@ -137,7 +151,8 @@ class Commands:
         selection = Selection(chosen.provinces, chosen.classes, chosen.low, chosen.high)
         if chosen.snapshot:
             files = snapshots.read_snapshot_files(self.spark, chosen.snapshot)
-            postings = load.load_snapshot(files, self._path("quarantine/snapshot"))
+            quarantine_path = self._path("quarantine/snapshot")
+            postings = load.load_snapshot(files, quarantine_path, dashboard.UNUSED_COLUMNS)
         else:
             postings = self._curated()
         refreshed = dashboard.refresh_dashboard(postings, self._path("dashboard"), selection)
@@ -164,6 +179,9 @@ class Commands:
     def _path(self, table: str) -> str:
         return f"{self.options.warehouse}/{table}"
 
+    def _staging_path(self) -> str:
+        return self._path(self.options.staging)
+
     def _days(self) -> tuple[date | None, date | None]:
         return self.options.first_day, self.options.last_day
 
@@ -174,7 +192,7 @@ class Commands:
         return read_geography_table(self.spark, self._path("geography"))
 
     def _staged(self) -> DataFrame:
-        return read_staging(self.spark, self._path("staging"))
+        return read_staging(self.spark, self._staging_path())
 
     def _curated(self) -> DataFrame:
         return read_curated(self.spark, self._path("curated"))
@@ -196,13 +214,14 @@ def build_parser() -> ArgumentParser:
 
     warehouse, data, days = (ArgumentParser(add_help=False) for _ in range(3))
     warehouse.add_argument("--warehouse", required=True, help="the folder of the jobs' tables")
+    warehouse.add_argument("--staging", default="staging", help="the name of its staging table")
     data.add_argument("--data", required=True, help="the folder of the <name>.parquet inputs")
     days.add_argument("--first-day", type=date.fromisoformat, help="the first load day to take")
     days.add_argument("--last-day", type=date.fromisoformat, help="the last load day to take")
 
     add(Commands.provinces, warehouse).add_argument("file")
     add(Commands.run, warehouse, data, days)
-    add(Commands.extract, warehouse, data)
+    add(Commands.extract, warehouse, data, days)
     add(Commands.load, warehouse, days)
 
     curate = add(Commands.curate, warehouse)
@@ -220,7 +239,9 @@ def build_parser() -> ArgumentParser:
     add(Commands.follow, warehouse).add_argument("figures", choices=_RUNNING_FIGURES)
     add(Commands.alert, warehouse, data)
     add(Commands.relocate, warehouse)
-    add(Commands.compact, warehouse)
+    add(Commands.compact, warehouse).add_argument("--into", default="compacted_staging")
+    add(Commands.restore, warehouse).add_argument("snapshot", help="a folder of CSV files")
+    add(Commands.audit, warehouse)
     add(Commands.export, warehouse)
 
     panels = add(Commands.dashboard, warehouse)
@@ -253,6 +274,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("vacantia").setLevel(logging.INFO)
     session = spark or build_session(f"vacantia-{options.command.__name__}")
     try:
-        options.command(Commands(session, options))
+        with releasing_scratch():
+            options.command(Commands(session, options))
     except (FileExistsError, ValueError) as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")

@@ -1,12 +1,12 @@
 """What happened to each vacancy over time. Sightings without a title or company are ignored."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from vacantia.board import WORDING, Wording
 from vacantia.functions.dates import utc_date
-from vacantia.operators.clean import parse_salary_range
-from vacantia.operators.relational import first_per_key, present
+from vacantia.operators.clean import extract_classification, normalize_missing, parse_salary_range
+from vacantia.operators.relational import first_per_key, present, total
 from vacantia.runtime.scratch import materialize
 from vacantia.schemas import VACANCY_KEY
 
@@ -26,29 +26,69 @@ def vacancy_state(staged: DataFrame) -> DataFrame:
 
 
 def posting_spells(staged: DataFrame, longest_gap_days: int = 7) -> DataFrame:
-    """Each unbroken period in which a vacancy was on the board.
+    """Each unbroken period in which a vacancy was on the board."""
+    sightings = F.count_distinct("ingest_id").alias("sightings")
+    return _days_by_spell(staged, longest_gap_days, sightings).agg(
+        F.min("day").alias("first_seen"),
+        F.max("day").alias("last_seen"),
+        F.count("*").alias("days_seen"),
+        F.sum("sightings").alias("sightings"),
+    )
+
+
+def open_vacancies_by_day(staged: DataFrame, longest_gap_days: int = 7) -> DataFrame:
+    """For each class and day, the spells that are open, that have ``opened`` and ``closed``.
+
+    A spell has the class of its first sighting, or ''. ``closed`` is null on the days so recent
+    that a spell which ended on them may yet go on.
+    """
+    earliest = F.min(F.struct("scraped_at", "ingest_id", "classification")).alias("earliest")
+    spells = _days_by_spell(staged, longest_gap_days, earliest).agg(
+        F.min("earliest")["classification"].alias("classification"),
+        F.array(F.min("day"), F.max("day")).alias("ends"),
+    )
+    changes = (
+        normalize_missing(extract_classification(spells), ["classification"])
+        .fillna("", "classification")
+        .select("classification", F.posexplode("ends").alias("is_end", "day"))
+        .groupBy("classification", "day")
+        .agg(F.sum(1 - F.col("is_end")).alias("opened"), F.sum("is_end").alias("closed"))
+    )
+    # This window holds one row per calendar day. Each change stands for the days up to the next.
+    in_order = Window.partitionBy("classification").orderBy("day")
+    lasting = changes.withColumns(
+        {
+            "left_open": F.sum(F.col("opened") - F.col("closed")).over(in_order),
+            "days": F.coalesce(F.datediff(F.lead("day").over(in_order), "day"), F.lit(1)),
+        }
+    ).withColumn("later", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
+    day, on_the_day = F.date_add("day", "later"), (F.col("later") == 0).cast("int")
+    closed = F.col("closed") * on_the_day
+    is_final = F.datediff(total(staged, F.max(utc_date("scraped_at"))), day) >= longest_gap_days
+    return lasting.select(
+        day.alias("day"),
+        "classification",
+        (F.col("left_open") + closed).alias("open_vacancies"),
+        (F.col("opened") * on_the_day).alias("opened"),
+        F.when(is_final, closed).alias("closed"),
+    ).where(F.col("open_vacancies") > 0)
+
+
+def _days_by_spell(staged: DataFrame, longest_gap_days: int, about_day: Column) -> GroupedData:
+    """The days on which each vacancy was seen, with an aggregate of each, grouped into spells.
 
     Sightings are reduced to days first, so the window of even the busiest vacancy holds no more
     rows than the calendar has days.
     """
-    days = (
-        present(staged, *VACANCY_KEY)
-        .groupBy(*VACANCY_KEY, utc_date("scraped_at").alias("day"))
-        .agg(F.count_distinct("ingest_id").alias("sightings"))
-    )
+    days = present(staged, *VACANCY_KEY).groupBy(*VACANCY_KEY, utc_date("scraped_at").alias("day"))
     in_order = Window.partitionBy(*VACANCY_KEY).orderBy("day")
     gap = F.datediff("day", F.lag("day").over(in_order))
     breaks_so_far = F.count_if(F.col("gap") > longest_gap_days).over(in_order)
     return (
-        days.withColumn("gap", gap)
+        days.agg(about_day)
+        .withColumn("gap", gap)
         .withColumn("spell_no", (breaks_so_far + 1).cast("int"))
         .groupBy(*VACANCY_KEY, "spell_no")
-        .agg(
-            F.min("day").alias("first_seen"),
-            F.max("day").alias("last_seen"),
-            F.count("*").alias("days_seen"),
-            F.sum("sightings").alias("sightings"),
-        )
     )
 
 

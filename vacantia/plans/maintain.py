@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacantia.board import WORDING, Wording
+from vacantia.operators.audit import count_faults, find_faults
 from vacantia.operators.clean import default_coordinates
 from vacantia.operators.curation import drop_copies, enrich_geography
+from vacantia.runtime.outputs import save_table
 from vacantia.sources.curated import open_curated, rewrite_curated
 from vacantia.sources.partitioned import read_partitioned, write_partitioned
 
@@ -25,3 +28,11 @@ def compact_staging(staged: DataFrame, compacted_path: str) -> DataFrame:
     compacted = drop_copies(staged)
     write_partitioned(compacted, compacted_path, "load_date", "overwrite")
     return read_partitioned(staged.sparkSession, compacted_path, compacted.schema)
+
+
+def audit_curated(
+    curated: DataFrame, geography: DataFrame, report_path: str, wording: Wording = WORDING
+) -> tuple[DataFrame, DataFrame]:
+    """Save and return the ``faulty_rows`` and the ``totals`` per rule. The table is only read."""
+    faulty = save_table(find_faults(curated, geography, wording), f"{report_path}/faulty_rows")
+    return faulty, save_table(count_faults(faulty, curated.count()), f"{report_path}/totals")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacantia.operators import clean, curation, quality, reports
+from vacantia.operators import audit, clean, curation, quality, reports
 from vacantia.operators.relational import lookup
 from vacantia.operators.selection import select_postings
 from vacantia.plans import maintain, transform
@@ -12,9 +12,11 @@ from vacantia.queries import inputs
 from vacantia.queries.shared_sql import (
     CURATED_COLUMNS_SQL,
     IS_STORED_SQL,
+    MARKERS_SQL,
     NEWEST_FIRST_SQL,
     PARSED_SQL,
     RAW_COLUMNS_SQL,
+    SCREEN_SQL,
     STAGED_SQL,
     picked_sql,
     shown_sql,
@@ -199,3 +201,46 @@ QUALIFY row_number() OVER (sighting ORDER BY load_date, ingest_id) = 1"""
 def _job_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, str]:
     staged, geography = inputs.staged(spark, data_dir), inputs.geography(spark, data_dir)
     return staged, geography, inputs.curated_copy(spark, data_dir)
+
+
+def audit_curated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored postings that break one of curation's own rules, each with its faults."""
+    tables = inputs.stored(spark, data_dir), inputs.geography(spark, data_dir)
+    return maintain.audit_curated(*tables, new_folder(spark, "audit"))[0]
+
+
+AUDIT_CURATED_SQL = f"""
+SELECT s.*, concat_ws(',',
+    if(coalesce(job_titles, '') IN {MARKERS_SQL} OR coalesce(company, '') IN {MARKERS_SQL},
+        'no_key', NULL),
+    if(count(*) OVER (PARTITION BY job_titles, company) > 1, 'repeated_key', NULL),
+    if(posting_date IS NULL, 'no_date', NULL),
+    if(avg_salary != (min_salary::BIGINT + max_salary) // 2, 'midpoint', NULL),
+    if(s.lat != coalesce(p.lat, 0)::FLOAT OR s.long != coalesce(p.long, 0)::FLOAT,
+        'coordinates', NULL),
+    if(regexp_matches(qualifications, '{SCREEN_SQL}|[^a-z ]|^ |  | $'), 'text', NULL)) AS faults
+FROM stored_postings s LEFT JOIN provinces p ON p.name = s.prov QUALIFY faults != ''"""
+
+
+def locate_unplaced_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored postings that miss the map, with the province that the placed ones suggest."""
+    return audit.locate_unplaced(inputs.stored(spark, data_dir), inputs.geography(spark, data_dir))
+
+
+LOCATE_UNPLACED_POSTINGS_SQL = f"""
+WITH homes AS (
+    SELECT city, prov FROM stored_postings JOIN provinces ON name = prov
+    WHERE city != 'UNKNOWN' AND city NOT IN {MARKERS_SQL}
+    GROUP BY city, prov QUALIFY count(*) > sum(count(*)) OVER (PARTITION BY city) / 2
+), found AS (
+    SELECT job_titles, company, posting_date, s.city, s.prov,
+        CASE WHEN p.name IS NOT NULL THEN 'city_is_province'
+            WHEN a.prov IS NOT NULL THEN 'prov_is_city'
+            WHEN b.prov IS NOT NULL THEN 'known_city' ELSE 'unresolved' END AS basis,
+        coalesce(p.name, a.prov, b.prov) AS found_prov
+    FROM stored_postings s LEFT JOIN provinces p ON p.name = s.city
+    LEFT JOIN homes a ON a.city = s.prov LEFT JOIN homes b ON b.city = s.city
+    WHERE s.prov NOT IN (SELECT name FROM provinces)
+)
+SELECT found.*, coalesce(lat, 0)::FLOAT AS lat, coalesce(long, 0)::FLOAT AS long
+FROM found LEFT JOIN provinces ON name = found_prov"""

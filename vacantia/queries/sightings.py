@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacantia.operators import entities, history, quality, sketches
 from vacantia.queries import inputs
-from vacantia.queries.shared_sql import IS_STORED_SQL, PARSED_SQL, SCREEN_SQL, STAGED_SQL
+from vacantia.queries.shared_sql import (
+    IS_STORED_SQL,
+    PARSED_SQL,
+    SCREEN_SQL,
+    STAGED_SQL,
+    unless_missing_sql,
+)
 
 
 def classification_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +132,28 @@ SELECT job_titles, company, spell_no, min(day) AS first_seen, max(day) AS last_s
 FROM numbered GROUP BY job_titles, company, spell_no"""
 
 
+def open_vacancies_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock of open vacancies in each class from day to day, with how many open and close."""
+    return history.open_vacancies_by_day(inputs.staged(spark, data_dir))
+
+
+OPEN_VACANCIES_BY_DAY_SQL = rf"""
+WITH spells AS (
+    SELECT first_seen, last_seen, regexp_extract(classification, '(?s)\((.*?)\)', 1) AS named
+    FROM ({POSTING_SPELLS_SQL}) JOIN {STAGED_SQL} USING (job_titles, company)
+    WHERE scraped_at::DATE = first_seen
+    QUALIFY row_number()
+        OVER (PARTITION BY job_titles, company, spell_no ORDER BY scraped_at, ingest_id) = 1
+), days AS (
+    SELECT *, first_seen + unnest(range(last_seen - first_seen + 1))::INT AS day FROM spells
+)
+SELECT day, coalesce({unless_missing_sql("named")}, '') AS classification,
+    count(*) AS open_vacancies, count(*) FILTER (day = first_seen) AS opened,
+    CASE WHEN day + 7 <= (SELECT max(scraped_at)::DATE FROM {STAGED_SQL})
+        THEN count(*) FILTER (day = last_seen) END AS closed
+FROM days GROUP BY 1, 2"""
+
+
 def salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each vacancy's advertised pay, with its period of validity."""
     return history.salary_history(inputs.staged(spark, data_dir))
