@@ -6,6 +6,7 @@ transducer which its own texts lead through.
 
 import base64
 import os
+import re
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
@@ -24,6 +25,16 @@ from vacantia.runtime import folders
 # The pieces that are encoded apart: contractions, words, numbers, other marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and numbers that are newer than Unicode 16. The regex module knows them, but to tiktoken
+# they are unassigned, and so count as marks.
+_NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1
+    AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1
+    1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81
+    1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_UNASSIGNED = "\uffff"
+
 _REMEMBERED_CHARACTERS = 3_000_000
 _IDS_AT_ONCE = 4096
 _ENCODED = "doc_id bigint, n_tokens bigint, token_ids array<int>"
@@ -102,8 +113,8 @@ def decode_tokens(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
 
 def text_encoder(ranks: Mapping[bytes, int], pattern: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids, which remembers the transducer's output for recent pieces."""
-    transducer, split = MergeTransducer(ranks), regex.compile(pattern).findall
+    """A function from a text to its ids, which remembers the output for recent pieces."""
+    transducer, split = MergeTransducer(ranks), _splitter(pattern)
     remembered = 0
 
     def transduce(piece: str) -> str:
@@ -115,13 +126,27 @@ def text_encoder(ranks: Mapping[bytes, int], pattern: str) -> Callable[[str], np
         return transducer.encode(piece.encode())
 
     def encode(text: str) -> np.ndarray:
-        symbols = "".join(map(outputs.__getitem__, split(text, concurrent=False)))
+        symbols = "".join(map(outputs.__getitem__, split(text)))
         return np.frombuffer(symbols.encode("utf-32-le", "surrogatepass"), np.int32)
 
     outputs = Lazy(transduce)
     return encode
 
 
+def _splitter(pattern: str) -> Callable[[str], list[str]]:
+    pieces = regex.compile(pattern)
+    listed = re.sub(r"\s*(\w+)", lambda code: chr(int(code[1], 16)), _NEWER_CHARACTERS)
+    # Trying one wide range first is much faster than trying the list on every character.
+    newer = re.compile(f"[{listed[0]}-{listed[-1]}](?<=[{listed}])")
+
+    def split(text: str) -> list[str]:
+        if not newer.search(text):
+            return pieces.findall(text, concurrent=False)
+        return [text[slice(*one.span())] for one in pieces.finditer(newer.sub(_UNASSIGNED, text))]
+
+    return split
+
+
 def id_decoder(ranks: Mapping[bytes, int]) -> Callable[[Sequence[int | None]], str]:
     """A function from ids to text, which streams their bytes through the UTF-8 machine."""
     spelling = Lazy(lambda _: "\ufffd".encode())

@@ -76,6 +76,8 @@ class Tokenizer:
             self._kinds[first : last + 1] = IDEOGRAPH
         self._least_kind = PUNCTUATION if verbatim else LETTER
         self._spelling = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+        # A zero would leave no trace in a hash.
+        self._spelling[0] = sys.maxunicode + 1
         if not verbatim:
             capitals = np.flatnonzero(np.strings.isupper(characters)).tolist()
             self._spelling[capitals] = [ord(chr(code).lower()[0]) for code in capitals]
