@@ -170,7 +170,7 @@ class _Ensemble:
             self._tables.append((np.array(widths, np.uint64), *table))
 
     def candidates(self, documents: Tokens) -> Iterator[tuple[int, np.ndarray]]:
-        """Documents, each with the items of one partition whose signatures agree with it in a bin."""
+        """Documents, each with the items of one partition that agree with it in some bin."""
         partitions, leads = _partitions(documents), _leads(documents)
         document = owners(documents.bounds)
         for widths, values, item_leads, items in self._tables:

@@ -84,7 +84,8 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
 
     Every row comes back with its ``sample_key``, its ``rank`` by that key from 1, and ``keep``. The
     noise is a hash of the id and the seed, so a retried task draws the same. Ties go to the smaller
-    id, and repeated rows take neighbouring ranks. A row without a weight ranks last and never stays.
+    id, and repeated rows take neighbouring ranks. A row without a weight ranks last and never
+    stays.
     """
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12)
     noise = -F.log(-F.log((bits + 0.5) / 2.0**52))
@@ -99,9 +100,9 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
 def resample_by_quality(documents: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
     """Sample the documents that read like the good ones among them, as ``gumbel_top_k`` reports it.
 
-    ``labels`` gives some documents a ``quality`` and ``toxic`` of 0 or 1. The target is the good ones
-    that are not toxic. The sample is as large as the number of documents above the weight that best
-    parts good from poor ones. Without labels of both kinds every text that is not blank stays.
+    ``labels`` gives some documents a ``quality`` and ``toxic`` of 0 or 1. The target is the good
+    ones that are not toxic. The sample is as large as the number of documents above the weight that
+    best parts good from poor ones. Without labels of both kinds every text that is not blank stays.
     """
     target = with_ids(id_and_text(documents), good_examples(labels))
     weights = materialize(importance_weights(documents, target), "importance-weights")

@@ -1,7 +1,7 @@
 """The licence sentences that are known, and the rules that name a licence by their sequence.
 
-Patterns are Java regular expressions over normalised sentences, in which only lower-case letters and
-digits remain, separated by single spaces: "Licence, v2.0" reads "license version 2 0".
+Patterns are Java regular expressions over normalised sentences, in which only lower-case letters
+and digits remain, separated by single spaces: "Licence, v2.0" reads "license version 2 0".
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,10 +12,10 @@ from dataclasses import dataclass
 class RuleBook:
     """What a scan knows.
 
-    A sentence is legal if it contains one of the ``keywords``. ``sentences`` maps identifiers to the
-    patterns that legal sentences are searched for. Each of the ``rules`` has a licence and the
-    identifiers that must follow one another, where ``?`` marks one that may be absent. Of rules that
-    match at the same sentence the first wins, so a rule goes before any that it extends.
+    A sentence is legal if it contains one of the ``keywords``. ``sentences`` maps identifiers to
+    the patterns that legal sentences are searched for. Each of the ``rules`` has a licence and the
+    identifiers that must follow one another, where ``?`` marks one that may be absent. Of rules
+    that match at the same sentence the first wins, so a rule goes before any that it extends.
     """
 
     keywords: Sequence[str]

@@ -34,9 +34,9 @@ def scan_licenses(documents: DataFrame, book: RuleBook = STANDARD_RULES) -> Data
     """Every row's ``doc_id``, ``licenses``, ``sentence_ids`` and ``unknown_sentences``.
 
     ``licenses`` holds SPDX names, once each and in the order of the text. ``sentence_ids`` is the
-    evidence: the legal sentences in order. One that matches no pattern is ``unknown`` and interrupts
-    a rule, so a licence with an added clause is not taken for the plain one. Ordinary sentences
-    between legal ones are passed over.
+    evidence: the legal sentences in order. One that matches no pattern is ``unknown`` and
+    interrupts a rule, so a licence with an added clause is not taken for the plain one. Ordinary
+    sentences between legal ones are passed over.
 
     A null or empty text has empty lists. Repeated rows and null ids come back as they are, and
     further columns are ignored.

@@ -45,9 +45,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` nearest found, as ``query_id, rank, vec_id, score``.
 
-    Both tables have ``vec_id`` and ``embedding``. The score is the exact cosine in double precision,
-    ties go to the smaller id, and a query never finds the vector with its own id. With fewer than
-    ``k`` candidates all are returned. Only vectors of equal length are compared.
+    Both tables have ``vec_id`` and ``embedding``. The score is the exact cosine in double
+    precision, ties go to the smaller id, and a query never finds the vector with its own id. With
+    fewer than ``k`` candidates all are returned. Only vectors of equal length are compared.
 
     Rows with a null id, and vectors that are null, zero or hold a null or non-finite component,
     take no part. Of rows that share an id the smallest vector counts. Other columns are ignored.

@@ -42,7 +42,8 @@ WITH texts AS (
 ), words AS (
     SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pN\pM]+') AS words FROM texts
 ), shingles AS (
-    SELECT DISTINCT is_item, id, unnest([words[i : i + 4] FOR i IN range(1, len(words) - 3)]) AS words
+    SELECT DISTINCT is_item, id,
+        unnest([words[i : i + 4] FOR i IN range(1, len(words) - 3)]) AS words
     FROM words
 ), items AS (
     SELECT id AS item_id, words, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item

@@ -1,8 +1,8 @@
 """Removing passages that the corpus repeats, by sliding spans of sentences.
 
-A span of a few sentences starts at every sentence. Its first occurrence in the corpus stays, and the
-sentences under any other occurrence go (Raffel et al., "Exploring the Limits of Transfer Learning
-with a Unified Text-to-Text Transformer", 2020).
+A span of a few sentences starts at every sentence. Its first occurrence in the corpus stays, and
+the sentences under any other occurrence go (Raffel et al., "Exploring the Limits of Transfer
+Learning with a Unified Text-to-Text Transformer", 2020).
 """
 
 from collections.abc import Iterator
@@ -45,8 +45,8 @@ def remove_repeated_spans(documents: DataFrame, shape: SpanShape = SpanShape())
     """Every row with its repeated passages cut out of ``text``, and ``removed_spans``.
 
     Spans are equal when their words are, ignoring case and punctuation. The first occurrence is the
-    one with the smallest ``doc_id``, then the earliest in its text. ``removed_spans`` lists the cuts
-    as ``start`` and ``end`` in characters of the original, from 0 and with the end excluded.
+    one with the smallest ``doc_id``, then the earliest in its text. ``removed_spans`` lists the
+    cuts as ``start`` and ``end`` in characters of the original, from 0 and with the end excluded.
 
     Null and empty texts, and rows with a null id, come back unchanged. Rows that share an id are
     not held against each other, so repeated rows are cut alike. Other columns are kept, except that

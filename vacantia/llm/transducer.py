@@ -34,7 +34,8 @@ class MergeTransducer:
 
     A state stands for the bytes that were read but not yet emitted. They fix the guesses that are
     still open, and their number, the lookahead, is bounded by the vocabulary and not by the input.
-    When more than ``most_arcs`` arcs have been built they are forgotten, to be built again if needed.
+    When more than ``most_arcs`` arcs have been built they are forgotten, to be built again if
+    needed.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], most_arcs: int = 400_000) -> None:
@@ -81,7 +82,7 @@ class MergeTransducer:
         return self._states[read[spent:]], agreed
 
     def _flush(self, pending: bytes) -> str:
-        """The tokens that a state still owes if a token ends there: those of its one valid guess."""
+        """The tokens that a state owes if a token ends there: those of its one valid guess."""
         for start in range(len(pending)):
             if last := self._symbols.get(pending[start:]):
                 before = self._flushes[pending[:start]]
@@ -90,7 +91,7 @@ class MergeTransducer:
         return ""
 
     def _stay_apart(self, symbols: str) -> bool:
-        """Whether the merges, lowest rank first, rebuild these one or two tokens from their bytes."""
+        """Whether the merges, lowest rank first, rebuild one or two tokens from their bytes."""
         tokens = [self._tokens[symbol] for symbol in symbols]
         parts = [bytes([byte]) for byte in b"".join(tokens)]
         while ranks := [self._ranks.get(left + right, inf) for left, right in pairwise(parts)]:
@@ -101,7 +102,7 @@ class MergeTransducer:
         return parts == tokens
 
 
-# Well-formed UTF-8: ranges of lead bytes, each with the ranges that its following bytes must lie in.
+# Well-formed UTF-8: ranges of lead bytes, each with the ranges of the bytes that must follow.
 _ANY = (0x80, 0xBF)
 _SEQUENCES = {
     (0xC2, 0xDF): (_ANY,),

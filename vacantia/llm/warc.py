@@ -1,7 +1,7 @@
 """Archiving web pages as WARC records in seekable Zstandard bundles, and fetching them again.
 
-An archive is a folder with ``bundles/*.warc.zst`` and a Parquet ``index``, which maps each record id
-to its bundle, its frame and its offset in that frame. Fetching a record decompresses one frame.
+An archive is a folder with ``bundles/*.warc.zst`` and a Parquet ``index``, which maps each record
+id to its bundle, its frame and its offset in that frame. Fetching a record decompresses one frame.
 
 Tasks write the bundles themselves, each under a name that follows from its content and that appears
 only when the file is whole. Spark commits the index last, and what it lists is the archive, so a
@@ -17,7 +17,6 @@ from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -25,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from vacantia.llm.seekable import BundleReader, BundleWriter
 from vacantia.llm.warc_records import format_record, parse_record
 from vacantia.operators.relational import lookup
-from vacantia.runtime import folders
+from vacantia.runtime.folders import full_name, locate_in_task
 from vacantia.runtime.scratch import materialize
 
 _INDEX = pa.schema(
@@ -76,7 +75,7 @@ def write_archive(
     index. ``folder`` must hold no archive yet, and PyArrow must reach it from every executor.
     """
     spark = pages.sparkSession
-    bundles = _bundle_folder(spark, folder)
+    bundles = full_name(spark, f"{folder}/bundles")
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,10 +108,10 @@ def read_records(wanted: DataFrame, folder: str) -> DataFrame:
     id of its response in ``refers_to``, and a null payload. A damaged frame is an error.
     """
     spark = wanted.sparkSession
-    bundles = _bundle_folder(spark, folder)
+    bundles = full_name(spark, f"{folder}/bundles")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = FileSystem.from_uri(bundles)
+        store, root = locate_in_task(bundles)
         places = (place for batch in batches for place in batch.to_pylist())
         for name, in_bundle in groupby(places, itemgetter("bundle")):
             with store.open_input_file(f"{root}/{name}") as file:
@@ -146,7 +145,7 @@ def follow_revisits(records: DataFrame) -> DataFrame:
 
 
 def _with_originals(pages: DataFrame, layout: ArchiveFormat) -> DataFrame:
-    """The pages as ``format_record`` takes them. Equality goes by SHA-256, as SHA-1 can be forged."""
+    """The pages as ``format_record`` takes them. SHA-1 can be forged, so SHA-256 compares them."""
     pages = pages.select(
         F.col("page_id").cast("bigint"),
         F.col("url").cast("binary"),
@@ -166,14 +165,9 @@ def _with_originals(pages: DataFrame, layout: ArchiveFormat) -> DataFrame:
     )
 
 
-def _bundle_folder(spark: SparkSession, folder: str) -> str:
-    """The URI of an archive's bundles, with Hadoop's name for S3 changed to PyArrow's."""
-    return folders.full_name(spark, f"{folder}/bundles").replace("s3a://", "s3://", 1)
-
-
 def _publish(bundle: bytearray, bundles: str) -> str:
     """Store a finished bundle, and return its file name."""
-    store, root = FileSystem.from_uri(bundles)
+    store, root = locate_in_task(bundles)
     name = f"{hashlib.sha256(bundle).hexdigest()[:32]}.warc.zst"
     draft = f"{root}/.{uuid4().hex}.part"
     store.create_dir(root)
