@@ -1,10 +1,12 @@
 """From raw documents to training tokens: quality, near duplicates, repeats, leaks, encoding.
 
-Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All
-but the last return the columns that they were given, extra ones included, and an empty table passes
-through every stage.
+Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables.
+All but the last return the columns that they were given, extra ones included, and an empty table
+passes through every stage.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from vacantia.llm.decontamination import drop_leaks
 from vacantia.llm.importance import resample_by_quality
 from vacantia.llm.near_duplicates import drop_near_duplicates
 from vacantia.llm.repeated_spans import drop_repeated_spans
-from vacantia.runtime.scratch import materialize
+from vacantia.runtime.scratch import distill, materialize
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +36,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that came earlier, drop the texts that this empties, and recount the rest."""
+    """Cut passages that came earlier, drop the texts that this empties, and recount the rest."""
     return drop_repeated_spans(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -46,7 +50,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return encode_texts(docs, read_ranks(spark))
 
 
-STAGES = [
+STAGES: list[tuple[str, Stage]] = [
     ("quality", keep_quality),
     ("near_dedup", keep_one_of_each_class),
     ("substring_dedup", cut_repeated_passages),
@@ -57,7 +61,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents, each result being written as Parquet and read again."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return _after(spark, STAGES, sf_dir)
+
+
+def _after(spark: SparkSession, stages: list[tuple[str, Stage]], sf_dir: str) -> DataFrame:
+    """The last stage's stored result. Its input and working tables are removed once it exists."""
+    if not stages:
+        return read_corpus(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    return distill(spark, lambda: stage(spark, _after(spark, earlier, sf_dir), sf_dir), name)
