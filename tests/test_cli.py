@@ -30,7 +30,7 @@ def vacancies(spark, odd_dir):
     "steps",
     [
         ["load --last-day 2025-07-10", "curate", "load --first-day 2025-07-11", "backfill"],
-        ["load", "compact", "upsert", "relocate"],
+        ["load", "compact --into small", "upsert --staging small", "relocate", "audit"],
         ["ingest", "ingest"],
     ],
 )
@@ -49,6 +49,7 @@ def test_a_run_feeds_the_dashboard_and_the_recommender(command, odd_dir, tmp_pat
     assert list(tmp_path.glob("snapshot/*.csv"))
     assert "Rp " in command("dashboard", "--provinces", "JAWA BARAT", "DKI JAKARTA", "--low", "0")
     assert command("dashboard", "--snapshot", f"{tmp_path}/snapshot") == command("dashboard")
+    command("restore", f"{tmp_path}/snapshot")
     assert "JAWA BARAT" in command("follow", "province_kpis")
     command("index")
     assert "|1.0" in command("recommend", "SQL, Python")

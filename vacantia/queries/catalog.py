@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,9 +39,13 @@ _TOPICS = (
 
 def all_queries() -> dict[str, Query]:
     """Every query under its function's name."""
+    return {name: query for topic in _TOPICS for name, query in queries_of(topic).items()}
+
+
+def queries_of(topic: ModuleType) -> dict[str, Query]:
+    """The public functions that a module of queries defines itself."""
     return {
         name: query
-        for topic in _TOPICS
         for name, query in inspect.getmembers(topic, inspect.isfunction)
         if query.__module__ == topic.__name__ and not name.startswith("_")
     }
