@@ -13,7 +13,9 @@ from vacantia.llm.lm_scoring import NgramSettings, cross_entropy_difference
 
 def plain_scores(rows, target_ids, settings):
     in_target = Counter(one for at, text in rows if at in target_ids for one in tokens_of(text))
-    known = {token for token, count in in_target.items() if count >= settings.min_count}
+    in_all = Counter(one for _, text in rows for one in tokens_of(text))
+    share = in_target.total() / in_all.total()
+    known = {one for one in in_all if max(in_target[one], in_all[one] * share) >= 2}
     texts = [tuple(one if one in known else None for one in tokens_of(text)) for _, text in rows]
 
     def ngrams(words):

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vacantia.llm.text import Tokenizer, Tokens, text_batches
-from vacantia.operators.relational import present
+from vacantia.operators.relational import lookup, present
+from vacantia.runtime.scratch import materialize
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -38,15 +39,25 @@ def id_and_text(documents: DataFrame) -> DataFrame:
 
 
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``, which should be a stored table."""
+    """The documents whose ``doc_id`` is in ``ids``, which are read twice."""
     return documents.join(_id_side(ids), "doc_id", "left_semi")
 
 
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is null or not in ``ids``, which should be a stored table."""
+    """The documents whose ``doc_id`` is null or not in ``ids``, which are read twice."""
     return documents.join(_id_side(ids), "doc_id", "left_anti")
 
 
+def split_by_ids(texts: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``with_ids`` and ``without_ids``, for reading several times with at most one shuffle."""
+    if ids.count() <= _BROADCAST_IDS:
+        return with_ids(texts, ids), without_ids(texts, ids)
+    listed = present(ids, "doc_id").select("doc_id", F.lit(True).alias("is_listed")).distinct()
+    marked = materialize(lookup(texts, listed, ["doc_id"]), "marked-texts")
+    sides = marked.where(F.isnotnull("is_listed")), marked.where(F.isnull("is_listed"))
+    return sides[0].drop("is_listed"), sides[1].drop("is_listed")
+
+
 def _id_side(ids: DataFrame) -> DataFrame:
     """Broadcast the ids if they are few, which spares the texts a shuffle."""
     ids = present(ids.select("doc_id"), "doc_id")

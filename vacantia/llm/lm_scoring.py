@@ -10,8 +10,8 @@ corpus-wide counts back. An n-gram travels once per block, however common it is.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from math import ceil
+from dataclasses import dataclass, replace
+from math import ceil, isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.llm.arrays import bounds_of, mix, owners, pack, ranges, row_sums, unpack
-from vacantia.llm.corpus import count_slots, id_and_text, with_ids, without_ids
+from vacantia.llm.corpus import count_slots, id_and_text, split_by_ids
 from vacantia.llm.text import Tokenizer, Tokens, text_batches
 from vacantia.runtime.scratch import materialize
 
@@ -36,7 +36,7 @@ _SCORES = (
 class NgramSettings:
     """The shape of both models.
 
-    Tokens are hashed into ``2**vocabulary_bits`` words, and those that the target holds fewer than
+    Tokens are hashed into ``2**vocabulary_bits`` words, and those that both models hold fewer than
     ``min_count`` times share one unknown word. Words get add-one smoothing; each higher order leans
     on the one below with the weight of ``prior`` observations. ``block_tokens`` sizes the tasks and
     has no effect on scores.
@@ -69,10 +69,11 @@ def cross_entropy_difference(
     and every score is 0. Repeated rows count and come back as often as they occur, a row with a
     null id belongs to the background only, and further columns are ignored.
     """
-    texts = id_and_text(documents)
-    target, others = with_ids(texts, target_ids), without_ids(texts, target_ids)
+    target, others = split_by_ids(id_and_text(documents), target_ids)
     counts = count_slots([target, others], settings.slots_of, 1 << settings.vocabulary_bits)
     vocabulary = documents.sparkSession.sparkContext.broadcast(_vocabulary(counts, settings))
+    # A bucket hears from every block, so their number must not outgrow their size.
+    settings = replace(settings, block_tokens=max(settings.block_tokens, isqrt(counts.sum())))
     buckets = max(1, ceil(counts.sum() / settings.block_tokens))
 
     blocks = _blocks(target, True, vocabulary, settings)
@@ -95,7 +96,9 @@ def cross_entropy_difference(
 def _vocabulary(counts: np.ndarray, settings: NgramSettings) -> dict[str, np.ndarray]:
     """Number the known words by falling frequency, which makes the common ones pack small."""
     target, background = counts[0], counts.sum(axis=0)
-    known = np.flatnonzero(target >= settings.min_count)
+    # Junk has words of its own. As the unknown word they would pass for the target's rare ones.
+    matched = background * (target.sum() / max(background.sum(), 1))
+    known = np.flatnonzero(np.maximum(target, matched) >= settings.min_count)
     word_of_slot = np.full(len(target), _UNKNOWN, np.int32)
     word_of_slot[known[np.argsort(-background[known], kind="stable")]] = np.arange(len(known)) + 2
     totals = [np.bincount(word_of_slot, side, len(known) + 2) for side in (target, background)]
