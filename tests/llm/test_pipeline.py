@@ -1,6 +1,5 @@
 """Each stage's decisions take effect, and empty tables pass through everything."""
 
-import inspect
 from pathlib import Path
 
 import pytest
@@ -9,15 +8,11 @@ import corpus_pipeline
 from tests.llm.support import edited, prose, with_clashing_columns
 from tests.support import rows_of
 from vacantia.llm import queries
+from vacantia.llm.__main__ import main
 from vacantia.llm.corpus import read_corpus
+from vacantia.queries.catalog import queries_of
 from vacantia.runtime.scratch import materialize, shared_folder
 
-QUERIES = [
-    query
-    for _, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__
-]
-
 
 def test_each_stage_removes_what_is_planted_for_it(spark, corpus_folder, expected_ids):
     passage, item = prose(500, 56), prose(501, 16)
@@ -49,6 +44,12 @@ def test_each_stage_removes_what_is_planted_for_it(spark, corpus_folder, expecte
     assert len(set(scratch.iterdir()) - before) == 1
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
+@pytest.mark.parametrize("query", [*queries_of(queries).values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, corpus_folder, query):
     assert query(spark, corpus_folder()).collect() == []
+
+
+def test_a_query_runs_from_the_command_line(spark, corpus_folder):
+    folder = corpus_folder(documents=[(1, "Released under the MIT License.")])
+    main(["document_licenses", "--data", folder, "--output", f"{folder}/result"], spark)
+    assert rows_of(spark.read.parquet(f"{folder}/result"), "licenses") == [(["MIT"],)]

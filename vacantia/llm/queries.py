@@ -99,7 +99,9 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from every document the passages that came earlier in the corpus."""
-    return remove_repeated_spans(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+    documents = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    removed = F.aggregate("removed_spans", F.lit(0), lambda total, cut: total + cut.end - cut.start)
+    return remove_repeated_spans(documents).withColumn("removed_chars", removed)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
