@@ -18,6 +18,8 @@ from vacantia.llm.arrays import GOLDEN, MIXERS, mix, owners, ranges, row_sums
 # The cumulative distribution of the number of darts in a unit of area: Poisson with mean 1.
 _POISSON = np.cumsum([1 / (e * factorial(darts)) for darts in range(18)])
 
+_ELEMENTS_AT_ONCE = 1 << 14
+
 
 def dart_signatures(
     elements: np.ndarray, weights: np.ndarray, bounds: np.ndarray, coordinates: int
@@ -31,8 +33,11 @@ def dart_signatures(
     earliest = np.full((len(totals), coordinates), np.inf)
     wanted = coordinates * (log(coordinates) + 2)
     while len(owner):
-        element, rank, coordinate = _throw(elements, weights, wanted / totals[owner], coordinates)
-        np.minimum.at(earliest.reshape(-1), owner[element] * coordinates + coordinate, rank)
+        for first in range(0, len(owner), _ELEMENTS_AT_ONCE):
+            part = slice(first, first + _ELEMENTS_AT_ONCE)
+            limits = wanted / totals[owner[part]]
+            hit, rank, coordinate = _throw(elements[part], weights[part], limits, coordinates)
+            np.minimum.at(earliest.reshape(-1), owner[part][hit] * coordinates + coordinate, rank)
         unfilled = np.isinf(earliest).any(axis=1)[owner]
         elements, weights, owner = elements[unfilled], weights[unfilled], owner[unfilled]
         wanted *= 2
