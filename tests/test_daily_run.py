@@ -89,3 +89,13 @@ def test_extracting_a_day_again_touches_no_other_even_if_it_now_yields_nothing(
     extract.scrape_to_raw_batches(runs, *pages, raw, skipped, day, day)
     assert days_held() == all_days
     assert others and all(file.exists() for file in others)
+
+
+def test_extraction_never_replaces_a_batch_that_someone_delivered(spark, odd_dir, tmp_path):
+    delivered = tmp_path / "raw" / "load_date=2025-07-10" / "delivered.csv"
+    delivered.parent.mkdir(parents=True)
+    delivered.write_text("keep me")
+    outputs = f"{tmp_path}/raw", f"{tmp_path}/skipped"
+    with pytest.raises(FileExistsError, match="delivered.csv"):
+        extract.scrape_to_raw_batches(*inputs.crawl(spark, odd_dir), *outputs)
+    assert delivered.read_text() == "keep me"

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from vacantia.functions import vectors as sparse
 from vacantia.operators.relational import lookup, top_rows
+from vacantia.runtime.partitioning import spread
 from vacantia.runtime.scratch import materialize
 
 # Scores are rounded to four decimals, so a little less than the minimum may still reach it.
@@ -65,7 +66,7 @@ def nearest_neighbours(
         raise ValueError("min_score must be above 0 and at most 1.")
     count, ladder = vectors.count(), hashing.ladder(min_score - _ROUNDING)
     sizes = [hashing.sizes(count, score) for score in ladder]
-    signed = vectors.select(
+    signed = spread(vectors).select(
         "id",
         sparse.sketch("words", "weights").alias("sketch"),
         *(sparse.signatures("words", "weights", *size) for size in sizes),

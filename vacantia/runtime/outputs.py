@@ -5,7 +5,7 @@ import secrets
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from vacantia.runtime import folders
 from vacantia.runtime.partitioning import rebalance
@@ -31,10 +31,7 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     still have to be read from.
     """
     spark = rows.sparkSession
-    content = folders.children(spark, path)
-    if foreign := [name for name in content if not _WRITTEN_BY_SPARK.fullmatch(name)]:
-        raise FileExistsError(f"{path} can't be replaced: no job wrote its {foreign[0]!r}.")
-    if content:
+    if _earlier_output(spark, path):
         prefix = f"{folders.full_name(spark, path)}/"
         if any(name.startswith(prefix) for name in rows.inputFiles()):
             raise ValueError(f"{path} can't be replaced by rows that are read from it.")
@@ -55,13 +52,15 @@ def replace_load_days(
 ) -> None:
     """Make ``rows`` the content of a range of ``load_date`` folders, and leave all others alone.
 
-    A day in the range that has a folder but no rows is emptied. Pass rows that are cheap to read
-    twice.
+    A day in the range that has a folder but no rows is emptied. Nothing is written if one of the
+    days holds a file that no job wrote. Pass rows that are cheap to read twice.
     """
     spark, prefix = rows.sparkSession, "load_date="
     names = (name for name in folders.children(spark, path) if name.startswith(prefix))
     stored = {date.fromisoformat(name.removeprefix(prefix)) for name in names}
     stale = {day for day in stored if (first_day or day) <= day <= (last_day or day)}
+    for day in stale:
+        _earlier_output(spark, f"{path}/{prefix}{day}")
     save(replacing_partitions(rebalance(rows, "load_date")).partitionBy("load_date"), path)
     if stale:
         stale.difference_update(day for (day,) in rows.select("load_date").distinct().collect())
@@ -74,3 +73,11 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows``, and return a scan of it."""
     replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _earlier_output(spark: SparkSession, path: str) -> list[str]:
+    """What a folder holds. It is an error if Spark's writers can't have put all of it there."""
+    content = folders.children(spark, path)
+    if foreign := [name for name in content if not _WRITTEN_BY_SPARK.fullmatch(name)]:
+        raise FileExistsError(f"{path} can't be replaced: no job wrote its {foreign[0]!r}.")
+    return content
