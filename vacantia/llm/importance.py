@@ -112,8 +112,8 @@ def resample_by_quality(documents: DataFrame, labels: DataFrame, seed: int = 0)
 
 def _parting_weight(weights: DataFrame, labels: DataFrame) -> float:
     """The middle of the lowest gap between weights at which the fewest labels are contradicted."""
-    verdicts = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    labelled = present(lookup(weights, verdicts, ["doc_id"], "inner"), "log_weight", "quality")
+    qualities = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    labelled = present(lookup(weights, qualities, ["doc_id"], "inner"), "log_weight", "quality")
     # Weights are per passage, so they fall into a few thousand whole numbers at most.
     steps = labelled.groupBy(F.floor("log_weight")).agg(
         F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)

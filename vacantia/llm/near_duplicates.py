@@ -24,7 +24,7 @@ from vacantia.llm.darts import dart_signatures
 from vacantia.llm.text import Tokenizer, Tokens, distinct_shingles, ngrams, text_batches
 from vacantia.operators.components import connected_components
 from vacantia.operators.relational import lookup, present
-from vacantia.runtime.scratch import materialize
+from vacantia.runtime.scratch import distill, materialize
 
 # Every text costs about a thousand darts, however short it is.
 _TEXTS_AT_ONCE = 64
@@ -72,7 +72,11 @@ def drop_near_duplicates(documents: DataFrame, settings: Similarity = Similarity
 
 
 def _linked_documents(texts: DataFrame, settings: Similarity) -> DataFrame:
-    """The ``class_id`` of every document that has a duplicate."""
+    """The ``class_id`` of every document that has a duplicate. No working table is left behind."""
+    return distill(texts.sparkSession, lambda: _find_classes(texts, settings), "duplicates")
+
+
+def _find_classes(texts: DataFrame, settings: Similarity) -> DataFrame:
     signed = materialize(_signatures(texts, settings), "signatures")
     firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("first"))
     signed = materialize(lookup(signed, firsts, ["digest"], "inner").drop("digest"), "copies")
