@@ -46,12 +46,12 @@ _ENDS_PARAGRAPH = frozenset(
     summary table ul""".split()
 )
 _SHIELDS_ITEM = _ENDS_PARAGRAPH - {"address", "dialog", "div", "li", "p"}
-# Elements that keep an end tag from reaching an element outside them. Any other inline end tag,
-# such as a stray </span>, stops at a list or an item.
 _LISTS = frozenset({"ol", "ul"})
-_SHIELDS = dict.fromkeys([*_ENDS_PARAGRAPH, *"body html tbody tfoot thead tr".split()], frozenset())
 _BUTTON_SCOPE = frozenset("applet button caption marquee object table td template th".split())
-_SHIELDS |= dict.fromkeys(_BUTTON_SCOPE, frozenset()) | {"p": _BUTTON_SCOPE, "li": _LISTS}
+_BLOCKS = _ENDS_PARAGRAPH | _BUTTON_SCOPE | frozenset("body html tbody tfoot thead tr".split())
+# For each end tag, the elements that keep it from reaching one outside them. That of an inline
+# element, such as a stray </span>, stops at a list or an item.
+_SHIELDS = dict.fromkeys(_BLOCKS, frozenset()) | {"p": _BUTTON_SCOPE, "li": _LISTS}
 _SHIELDS_INLINE = _LISTS | {"li"}
 
 

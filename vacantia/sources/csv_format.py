@@ -33,12 +33,15 @@ _DIALECT = {
 # A file with quoted line breaks can't be split between tasks, so none is allowed to grow large.
 _RECORDS_PER_FILE = 250_000
 
-# A record runs to the first line end outside quotes. Empty lines are not records.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# A record runs to the first line end outside quotes. Empty lines are not records. The patterns mean
+# the same to Java and to Python.
+_QUOTED, _BARE, _END = r'"(?:[^"]++|"")*+', r"(?:[^,\r\n]++|\r(?!\n))*+", r"(?![\s\S])"
+_FIELD = rf'(?:{_QUOTED}")?+{_BARE}'
+_RECORD = rf"(?!\r?\n|{_END}){_FIELD}(?:,{_FIELD})*+"
 
 # In a piece of a file, a quote that is still open at the end may close in the next piece.
-_RECORD_SO_FAR = _RECORD.replace('*+")?+', r'*+(?:"|\Z))?+').replace(r"\z", r"\Z")
+_FIELD_SO_FAR = rf'(?:{_QUOTED}(?:"|{_END}))?+{_BARE}'
+_RECORD_SO_FAR = rf"(?!\r?\n|{_END}){_FIELD_SO_FAR}(?:,{_FIELD_SO_FAR})*+"
 _CHARACTERS_AT_ONCE = 1 << 22
 
 # The fixed columns of Spark's source for whole files. Only their names are listed, never content.
@@ -105,8 +108,8 @@ def parse_records(
     problem = F.when(F.size("_fields") != len(schema), f"not {len(schema)} fields")
     for name, value in typed.items():
         problem = problem.when(F.isnotnull(name) & value.isNull(), f"invalid {name}")
-    judged = texts.withColumns({**typed, "problem": problem}).drop("_fields")
-    return judged.withColumn("record", F.when(F.isnotnull("problem"), F.col("record")))
+    checked = texts.withColumns({**typed, "problem": problem}).drop("_fields")
+    return checked.withColumn("record", F.when(F.isnotnull("problem"), F.col("record")))
 
 
 def good_records(records: DataFrame) -> DataFrame:
@@ -153,7 +156,7 @@ def _split_stream(text: TextIO) -> Iterator[list[str]]:
             yield [record[0] for record in found[:-1]]
         rest = rest[found[-1].start() :] if found else ""
     if rest:
-        yield re.findall(_RECORD.replace(r"\z", r"\Z"), rest)
+        yield re.findall(_RECORD, rest)
 
 
 def _unquoted(field: Column) -> Column:
