@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacantia.llm.arrays import GOLDEN, bounds_of, hash_runs, ranges, to_lists
@@ -84,8 +84,8 @@ def _find_classes(texts: DataFrame, settings: Similarity) -> DataFrame:
     copies = signed.where(~is_first).select("doc_id", "first")
     members = _shared_buckets(signed.where(is_first))
 
-    shingles = _numbered_shingles(with_ids(texts, members).distinct(), settings)
-    shingles = materialize(shingles, "shingles")
+    candidates = with_ids(texts, members.select("doc_id").distinct()).distinct()
+    shingles = materialize(_numbered_shingles(candidates, settings), "shingles")
     others = members.where(F.col("doc_id") != F.col("centre"))
     links = _verified(others.select("doc_id", "centre"), shingles, settings)
     classes = _classes(links.union(copies))
@@ -203,17 +203,10 @@ def _pairs_across_classes(texts: DataFrame, shingles: DataFrame, settings: Simil
         .where(left / size >= settings.threshold)
     )
     prefixes = materialize(prefixes.select("shingle", "class_id", "doc_id", size, left), "prefixes")
-    partners = prefixes.groupBy("shingle").agg(
-        F.min(size).alias("least_size"), F.min(size - left).alias("least_lost")
-    )
-    least_union = size + F.greatest("least_lost", F.col("least_size") - left)
-    hopeful = lookup(prefixes, partners, ["shingle"], "inner")
-    hopeful = hopeful.where(left / least_union >= settings.threshold)
-    hopeful = materialize(hopeful.select(*prefixes.columns), "hopeful")
+    hopeful = materialize(_within_reach(prefixes, settings), "hopeful")
 
     # Going through a shingle's classes, not its holders, never brings two of one class together.
-    rival_classes = hopeful.select("shingle", F.col("class_id").alias("rival")).distinct()
-    meetings = lookup(hopeful, rival_classes, ["shingle"], "inner")
+    meetings = _within_reach(hopeful, settings, F.col("class_id").alias("rival"))
     meetings = meetings.where(F.col("class_id") < F.col("rival"))
     rivals = hopeful.toDF("shingle", "rival", "rival_id", "rival_size", "rival_left")
     most = F.least(left, "rival_left")
@@ -222,3 +215,14 @@ def _pairs_across_classes(texts: DataFrame, shingles: DataFrame, settings: Simil
         .where(most / (size + F.col("rival_size") - most) >= settings.threshold)
         .select("doc_id", "rival_id")
     )
+
+
+def _within_reach(prefixes: DataFrame, settings: Similarity, *by: Column) -> DataFrame:
+    """The rows that might match a holder of their shingle, once for each such group of holders."""
+    size, left = F.col("size"), F.col("left")
+    bounds = {"least_size": F.min(size), "least_lost": F.min(size - left), "most_left": F.max(left)}
+    holders = prefixes.groupBy("shingle", *by).agg(*(bounds[name].alias(name) for name in bounds))
+    most = F.least(left, "most_left")
+    least_union = size + F.greatest("least_lost", F.col("least_size") - most)
+    met = lookup(prefixes, holders, ["shingle"], "inner")
+    return met.where(most / least_union >= settings.threshold).drop(*bounds)
