@@ -23,6 +23,9 @@ from vacantia.runtime.scratch import materialize
 _STOPS = ".!?…؟।"
 _BREAKS = "\n\r\u2028\u2029。！？"
 
+# Up to this many cuts, some 60 MB, are broadcast, which spares the texts a shuffle.
+_BROADCAST_CUTS = 400_000
+
 
 @dataclass(frozen=True)
 class SpanShape:
@@ -94,7 +97,9 @@ def _cuts(documents: DataFrame, shape: SpanShape) -> DataFrame:
     later = lookup(spans, repeated, key, "inner").where(
         (F.col("doc_id") > F.col("first_id")) | F.col("seen_in_text")
     )
-    return materialize(_merged(later), "cuts")
+    cuts = materialize(_merged(later), "cuts")
+    are_few = (cuts.agg(F.sum(F.size("removed_spans"))).first()[0] or 0) <= _BROADCAST_CUTS
+    return F.broadcast(cuts) if are_few else cuts
 
 
 def _spans(texts: DataFrame, shape: SpanShape) -> DataFrame:
