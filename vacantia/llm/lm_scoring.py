@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from vacantia.llm.arrays import bounds_of, mix, owners, pack, ranges, row_sums, unpack
 from vacantia.llm.corpus import count_slots, id_and_text, split_by_ids
 from vacantia.llm.text import Tokenizer, Tokens, text_batches
-from vacantia.runtime.scratch import materialize
+from vacantia.runtime.outputs import save_table
+from vacantia.runtime.scratch import new_folder, releasing_scratch
 
 _UNKNOWN = 1
 _COUNTS = "block bigint, bucket bigint, target binary, background binary"
@@ -69,17 +70,20 @@ def cross_entropy_difference(
     and every score is 0. Repeated rows count and come back as often as they occur, a row with a
     null id belongs to the background only, and further columns are ignored.
     """
-    target, others = split_by_ids(id_and_text(documents), target_ids)
-    counts = count_slots([target, others], settings.slots_of, 1 << settings.vocabulary_bits)
-    vocabulary = documents.sparkSession.sparkContext.broadcast(_vocabulary(counts, settings))
-    # A bucket hears from every block, so their number must not outgrow their size.
-    settings = replace(settings, block_tokens=max(settings.block_tokens, isqrt(counts.sum())))
+    spark = documents.sparkSession
+    folder = new_folder(spark, "word-blocks")
+    # A stored copy of the texts, which many target ids need, is gone before any n-gram is shuffled.
+    with releasing_scratch():
+        target, others = split_by_ids(id_and_text(documents), target_ids)
+        counts = count_slots([target, others], settings.slots_of, 1 << settings.vocabulary_bits)
+        vocabulary = spark.sparkContext.broadcast(_vocabulary(counts, settings))
+        # A bucket hears from every block, so their number must not outgrow their size.
+        settings = replace(settings, block_tokens=max(settings.block_tokens, isqrt(counts.sum())))
+        blocks = _blocks(target, True, vocabulary, settings)
+        blocks = blocks.union(_blocks(others, False, vocabulary, settings))
+        blocks = save_table(blocks.withColumn("block", F.monotonically_increasing_id()), folder)
     buckets = max(1, ceil(counts.sum() / settings.block_tokens))
 
-    blocks = _blocks(target, True, vocabulary, settings)
-    blocks = blocks.union(_blocks(others, False, vocabulary, settings))
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "word-blocks")
-
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
