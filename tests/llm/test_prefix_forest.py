@@ -39,8 +39,11 @@ def test_the_query_finds_nine_in_ten_true_neighbours(spark, large_dir):
     assert recall_of(rows_of(result), matrix, range(0, len(matrix), 50)) >= 0.9
 
 
-def test_many_shards_and_blocks_keep_the_recall(spark):
-    matrix = np.random.default_rng(1).standard_normal((600, 16))
+@pytest.mark.parametrize("pull", [0, 2])
+def test_many_shards_and_blocks_keep_the_recall(spark, pull):
+    draw = np.random.default_rng(1)
+    matrix = draw.standard_normal((600, 16))
+    matrix += pull * np.tile(draw.standard_normal((20, 16)), (30, 1))
     rows = vectors(spark, list(enumerate(matrix.tolist())))
     settings = ForestSettings(trees=16, task_bytes=50_000)
     result = nearest_neighbours(rows, rows.where("vec_id < 200"), 5, settings)
@@ -53,8 +56,16 @@ def test_close_neighbours_are_found_without_meeting_most_vectors():
     matrix += 0.2 * draw.standard_normal(matrix.shape)
     ids = np.arange(len(matrix))
     forest = PrefixForest(ids, matrix, ForestSettings())
-    found = [own // 10 == near // 10 for own, near, _ in forest.search(ids[::50], matrix[::50], 5)]
-    assert np.mean(found) == 1 and forest.compared < 0.02 * len(found) * len(matrix)
+    nearest = forest.search(ids[::50], matrix[::50], np.full(100, -1), 5)
+    assert all((own // 10 == near // 10).all() for own, near, _ in nearest)
+    assert forest.compared < 0.02 * 100 * len(matrix)
+
+
+def test_a_shard_without_neighbours_stops_at_the_floor_that_the_others_set():
+    matrix = np.random.default_rng(3).standard_normal((5100, 32))
+    forest = PrefixForest(np.arange(5000), matrix[100:], ForestSettings())
+    list(forest.search(np.full(100, -1), matrix[:100], np.full(100, 0.9), 5))
+    assert forest.compared < 0.01 * 100 * 5000
 
 
 def test_equal_vectors_tie_by_id(spark):

@@ -7,7 +7,9 @@ ascend together, a bit at a time, gathering candidates (Bawa, Condie and Ganesan
 probability, so hard data cost time and not recall (Aumüller, Christiani, Pagh and Vesterli, 2019).
 
 Vectors are dealt into shards and queries into blocks, both by id. A task holds one shard's forest
-and one block, whatever the table's size and however many vectors are equal.
+and one block, whatever the table's size and however many vectors are equal. Most shards hold none
+of a query's neighbours, and alone would ascend almost to the root. So the shards ascend together
+too: in a few passes, between which they share the best that any of them has found.
 """
 
 from collections.abc import Iterator
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.llm.arrays import ranges
-from vacantia.operators.relational import top_rows
+from vacantia.operators.relational import lookup, top_rows
 from vacantia.runtime.scratch import materialize
 
 _BITS = 64
@@ -31,11 +33,13 @@ _QUERIES_AT_ONCE = 256
 class ForestSettings:
     """``recall`` is the least probability with which each true neighbour is found.
 
+    The passes look for neighbours as near as each of the ``guesses`` in turn, and the last for any.
     A shard or block takes about ``task_bytes`` of memory.
     """
 
     trees: int = 64
     recall: float = 0.95
+    guesses: tuple[float, ...] = (0.9, 0.7)
     seed: int = 0
     task_bytes: int = 32 << 20
 
@@ -53,6 +57,23 @@ def nearest_neighbours(
     take no part. Of rows that share an id the smallest vector counts. Other columns are ignored.
     """
     vectors, queries = _usable(vectors), _usable(queries)
+    asking, nearest = queries.withColumn("reached", F.lit(-1.0)), None
+    for guess in (*settings.guesses, -1.0):
+        floor = F.greatest("reached", F.lit(guess))
+        found = _best(_search(vectors, asking.withColumn("floor", floor), k, settings), k)
+        if nearest is not None:
+            found = _best(found.union(nearest).dropDuplicates(["query_id", "vec_id"]), k)
+        nearest = materialize(found, "nearest")
+        last = nearest.where(F.col("rank") == k).select("query_id", "score")
+        asking = lookup(queries, last.toDF("vec_id", "reached"), ["vec_id"]).fillna(-1.0, "reached")
+        asking = materialize(asking.where(F.col("reached") < guess), "queries")
+        if asking.isEmpty():
+            break
+    return nearest.select("query_id", "rank", "vec_id", "score")
+
+
+def _search(vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSettings) -> DataFrame:
+    """One pass: each shard's ``k`` best for every query, looking no further than its ``floor``."""
     shards, blocks = _parts(vectors, settings), _parts(queries, settings)
     vectors = vectors.withColumns({"shard": _one_of(shards), "block": _each_of(blocks)})
     queries = queries.withColumns({"shard": _each_of(shards), "block": _one_of(blocks)})
@@ -61,15 +82,17 @@ def nearest_neighbours(
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(shard) and len(block):
             forest = PrefixForest(*_ids_and_matrix(shard), settings)
-            found += forest.search(*_ids_and_matrix(block), k)
+            found += forest.search(*_ids_and_matrix(block), block["floor"].to_numpy(), k)
         columns = [np.concatenate(column) for column in zip(*found)]
         return pa.table(columns, ["query_id", "vec_id", "score"])
 
     tile = ["shard", "block", "length"]
     tiles = vectors.groupBy(*tile).cogroup(queries.groupBy(*tile))
-    found = tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    nearest = top_rows(found, k, [F.desc("score"), "vec_id"], ["query_id"])
-    return nearest.select("query_id", "rank", "vec_id", "score")
+    return tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return top_rows(found, k, [F.desc("score"), "vec_id"], ["query_id"])
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -116,14 +139,17 @@ class PrefixForest:
         self.compared = 0
 
     def search(
-        self, ids: np.ndarray, queries: np.ndarray, k: int
+        self, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each query its id, repeated, and the ids and cosines of its nearest."""
+        """For each query its id, repeated, and the ids and cosines of its nearest.
+
+        Vectors whose cosine is below the query's floor are not looked for, though they may be met.
+        """
         for first in range(0, len(ids), _QUERIES_AT_ONCE):
             part = slice(first, first + _QUERIES_AT_ONCE)
-            for own_id, query, spans in zip(ids[part], queries[part], self._descend(queries[part])):
-                rows, scores = self._ascend(own_id, query, *spans, k)
-                yield np.full(len(rows), own_id), self._ids[rows], scores
+            for at, spans in enumerate(self._descend(queries[part]), first):
+                rows, scores = self._ascend(ids[at], queries[at], floors[at], spans, k)
+                yield np.full(len(rows), ids[at]), self._ids[rows], scores
 
     def _hash(self, vectors: np.ndarray) -> np.ndarray:
         """The strings by tree and vector, with the first bit highest."""
@@ -141,15 +167,17 @@ class PrefixForest:
         return spans + np.arange(self._settings.trees) * len(self._ids)
 
     def _ascend(
-        self, own_id: int, query: np.ndarray, starts: np.ndarray, ends: np.ndarray, k: int
+        self, own_id: int, query: np.ndarray, floor: float, spans: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The rows and cosines of the best candidates, from the longest matching prefix upward."""
         seen, norm = self._ids == own_id, np.linalg.norm(query)
         rows, scores = np.empty(0, np.int64), np.empty(0)
+        starts, ends = spans
         start = end = starts[_BITS]
         widening = np.flatnonzero(np.diff((ends - starts).sum(axis=1), append=0))
         for depth in widening[::-1].tolist():
-            if len(rows) == k and self._was_met(scores[-1], depth + 1):
+            to_beat = scores[-1] if len(rows) == k else -np.inf
+            if self._was_met(max(to_beat, floor), depth + 1):
                 break
             gained = np.append(start - starts[depth], ends[depth] - end)
             new = self._rows.take(ranges(np.append(starts[depth], end), gained))
@@ -158,7 +186,7 @@ class PrefixForest:
             seen[new] = True
             self.compared += len(new)
             cosines = np.einsum("ij,j->i", self._vectors[new], query) / (self._norms[new] * norm)
-            rivals = cosines >= (scores[-1] if len(rows) == k else -np.inf)
+            rivals = cosines >= to_beat
             rows, scores = np.append(rows, new[rivals]), np.append(scores, cosines[rivals])
             best = np.lexsort((self._ids[rows], -scores))[:k]
             rows, scores = rows[best], scores[best]
@@ -167,4 +195,5 @@ class PrefixForest:
     def _was_met(self, cosine: float, depth: int) -> bool:
         """Whether a vector this near shares ``depth`` bits in some tree, as surely as is wanted."""
         same_bit = 1 - acos(min(max(cosine, -1), 1)) / pi
-        return (1 - same_bit**depth) ** self._settings.trees <= 1 - self._settings.recall
+        missed = (1 - same_bit**depth) ** self._settings.trees
+        return depth <= _BITS and missed <= 1 - self._settings.recall
