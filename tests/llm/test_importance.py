@@ -18,6 +18,10 @@ def features(text):
     return [*tokens, *pairwise(tokens)]
 
 
+def share_kept(sample, condition):
+    return sample.where(condition).agg(F.avg(F.col("keep").cast("int"))).first()[0]
+
+
 def test_weights_are_the_log_ratio_of_two_counted_models(spark):
     target = [prose(seed, 40, WORDS[:6]) for seed in range(4)]
     rows = [(at, prose(10 + at, 30, WORDS[at:][:6])) for at in range(5)]
@@ -59,8 +63,29 @@ def test_held_out_good_documents_stay_and_poor_ones_go(spark, sample_dir):
     texts = read_corpus(spark, sample_dir, "documents")
     sample = resample_by_quality(texts, labels.where("doc_id % 2 = 0"))
     held_out = sample.join(labels.where("doc_id % 2 = 1"), "doc_id")
-    kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
-    assert kept[1] >= 0.99 and kept[0] <= 0.05
+    assert share_kept(held_out, "quality = 1 AND toxic = 0") >= 0.99
+    assert share_kept(held_out, "quality = 0") <= 0.05
+
+
+def test_held_out_toxic_documents_go(spark, large_dir):
+    labels = read_corpus(spark, large_dir, "labels")
+    texts = read_corpus(spark, large_dir, "documents")
+    sample = resample_by_quality(texts, labels.where("doc_id % 2 = 1"))
+    held_out = sample.join(labels.where("doc_id % 2 = 0"), "doc_id")
+    assert share_kept(held_out, "quality = 1 AND toxic = 0") >= 0.99
+    assert share_kept(held_out, "quality = 1 AND toxic = 1") <= 0.25
+
+
+def test_an_insult_bars_a_text_but_one_toxic_texts_topic_does_not(spark):
+    # Made-up texts, in which "grumbo" stands for an insult.
+    texts = [prose(at, 80) for at in range(200)] + [f"{prose(at, 80)} grumbo" for at in range(30)]
+    texts[200] += " tulips" * 20
+    labels = table(spark, TABLES["labels"], [(at, 1, int(at >= 200)) for at in range(230)])
+    texts += [f"{prose(300, 80)} tulips", f"grumbo {prose(301, 80)}", None]
+    sample = resample_by_quality(numbered(spark, texts), labels)
+    assert rows_of(sample.where("keep"), "doc_id") == [(at,) for at in [*range(200), 230]]
+    barred = sample.where("sample_key IS NULL AND log_weight IS NOT NULL")
+    assert rows_of(barred, "doc_id") == [(at,) for at in [*range(200, 230), 231]]
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 1, None)], [(0, None, 1), (None, 0, 0), (9, 0, 0)]])

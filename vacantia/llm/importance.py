@@ -4,22 +4,28 @@ Two generative models over hashed unigrams and bigrams, one of the target and on
 give each document the log-ratio of its two likelihoods. Adding Gumbel noise and taking the top k
 samples without replacement in proportion to that ratio (Xie, Santurkar, Ma and Liang, "Data
 Selection for Language Models via Importance Resampling", 2023).
+
+A few insults in ordinary prose hardly move that ratio. So the same pass takes a second one, of
+harmless against toxic texts, which decides whether a document may be drawn at all.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from math import inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.llm.arrays import row_sums
+from vacantia.llm.arrays import owners, row_sums
 from vacantia.llm.corpus import count_slots, good_examples, id_and_text, with_ids
 from vacantia.llm.text import Tokenizer, Tokens, ngrams, text_batches
 from vacantia.operators.relational import lookup, number_rows, present
 from vacantia.runtime.scratch import materialize
 
+# From the tokens of a batch to each whole text's log-ratio under two models.
+LogRatio = Callable[[Tokens], np.ndarray]
+
 _DITTO = np.uint64(1)
 
 
@@ -29,12 +35,14 @@ def importance_weights(
     buckets: int = 1 << 16,
     smoothing: float = 5.0,
     passage_tokens: int = 128,
+    further: Mapping[str, LogRatio] | None = None,
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``log_weight``: how much likelier its text is under ``target``.
 
     The raw model is fitted on all ``documents`` and the other on all texts of ``target``. N-grams
     are hashed into ``buckets``, and every bucket gets ``smoothing`` extra counts. The whole text's
     log-ratio is scaled to ``passage_tokens`` tokens, as the method compares texts of equal length.
+    Any ``further`` ratios are taken in the same pass, scaled alike and added under their names.
 
     A null or blank text has a null weight. With an empty target all other weights are 0. Repeated
     rows and null ids are weighed like any other row, and further columns are ignored.
@@ -50,19 +58,57 @@ def importance_weights(
         np.log((wanted + smoothing) / (matched + smoothing))
     )
 
+    def target_ratio(tokens: Tokens) -> np.ndarray:
+        features = _features(tokens, buckets)
+        return sum(row_sums(log_ratios.value[slots], bounds) for slots, bounds in features)
+
+    ratios = {"log_weight": target_ratio, **(further or {})}
+
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenize = Tokenizer(verbatim=True)
         for batch, texts in text_batches(batches):
-            tokens = tokenize(texts)
-            weights = sum(
-                row_sums(log_ratios.value[slots], bounds)
-                for slots, bounds in _features(tokens, buckets)
-            )
+            tokens, columns = tokenize(texts), {"doc_id": batch["doc_id"]}
             lengths = np.diff(tokens.bounds)
-            weights = pa.array(weights * passage_tokens / np.maximum(lengths, 1), mask=lengths == 0)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "log_weight": weights})
+            for name, ratio in ratios.items():
+                weights = ratio(tokens) * passage_tokens / np.maximum(lengths, 1)
+                columns[name] = pa.array(weights, mask=lengths == 0)
+            yield pa.record_batch(columns)
+
+    schema = ", ".join(["doc_id bigint", *(f"{name} double" for name in ratios)])
+    return id_and_text(documents).mapInArrow(weigh, schema)
+
+
+def harmless_ratio(
+    harmless: DataFrame, toxic: DataFrame, buckets: int = 1 << 22, least_ratio: float = 4.0
+) -> LogRatio:
+    """The ratio of two hashed unigram models, of the ``harmless`` texts against the ``toxic`` ones.
+
+    The models differ only in the words that toxic texts hold at least ``least_ratio`` times as
+    often, with two standard errors to spare on both counts. A text without such words gets 0, and
+    any other less. A text counts once per word, so that its own topic marks nothing. If either
+    side has no words, all texts get 0.
+    """
+
+    def slots_of(tokens: Tokens) -> np.ndarray:
+        slots = (tokens.hashes % np.uint64(buckets)).view(np.int64)
+        held = np.sort(owners(tokens.bounds) * buckets + slots)
+        return held[np.diff(held, prepend=-1) > 0] % buckets
 
-    return id_and_text(documents).mapInArrow(weigh, "doc_id bigint, log_weight double")
+    in_harmless, in_toxic = count_slots([harmless, toxic], slots_of, buckets)
+    table = np.zeros(buckets, np.float32)
+    if in_harmless.any():
+        seen = np.flatnonzero(in_toxic)
+        # The root of a count has a standard error of one half.
+        roots = (np.sqrt(in_toxic[seen]) - 1) / (np.sqrt(in_harmless[seen] + 1) + 1)
+        excess = roots**2 * in_harmless.sum() / max(in_toxic.sum(), 1)
+        marked = excess >= least_ratio
+        table[seen[marked]] = -np.log(excess[marked])
+    log_ratios = harmless.sparkSession.sparkContext.broadcast(table)
+
+    def ratio(tokens: Tokens) -> np.ndarray:
+        return row_sums(log_ratios.value[tokens.hashes % np.uint64(buckets)], tokens.bounds)
+
+    return ratio
 
 
 def _features(tokens: Tokens, buckets: int) -> list[Tokens]:
@@ -79,45 +125,68 @@ def _features(tokens: Tokens, buckets: int) -> list[Tokens]:
     ]
 
 
-def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
+def gumbel_top_k(
+    weights: DataFrame, k: int, seed: int = 0, eligible: Column | bool = True
+) -> DataFrame:
     """Sample ``k`` rows of ``(doc_id, log_weight)`` without replacement, in proportion to weight.
 
     Every row comes back with its ``sample_key``, its ``rank`` by that key from 1, and ``keep``. The
     noise is a hash of the id and the seed, so a retried task draws the same. Ties go to the smaller
-    id, and repeated rows take neighbouring ranks. A row without a weight ranks last and never
-    stays.
+    id, and repeated rows take neighbouring ranks. A row that has no weight or is not ``eligible``
+    gets no key, ranks last and never stays.
     """
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12)
     noise = -F.log(-F.log((bits + 0.5) / 2.0**52))
-    keyed = weights.select(
-        "doc_id", "log_weight", (F.col("log_weight") + noise).alias("sample_key")
-    )
+    key = F.when(F.lit(eligible), F.col("log_weight") + noise)
+    keyed = weights.select("doc_id", "log_weight", key.alias("sample_key"))
     ranked = number_rows(keyed, [F.desc_nulls_last("sample_key"), "doc_id"])
-    keep = (F.col("rank") <= k) & F.isnotnull("log_weight")
+    keep = (F.col("rank") <= k) & F.isnotnull("sample_key")
     return ranked.withColumnRenamed("position", "rank").withColumn("keep", keep)
 
 
-def resample_by_quality(documents: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
+def resample_by_quality(
+    documents: DataFrame, labels: DataFrame, seed: int = 0, harmless_worth: float = 4.0
+) -> DataFrame:
     """Sample the documents that read like the good ones among them, as ``gumbel_top_k`` reports it.
 
     ``labels`` gives some documents a ``quality`` and ``toxic`` of 0 or 1. The target is the good
-    ones that are not toxic. The sample is as large as the number of documents above the weight that
-    best parts good from poor ones. Without labels of both kinds every text that is not blank stays.
+    ones that are not toxic. Documents that read like the toxic ones keep their weight but are not
+    eligible; in drawing that line, losing a harmless one costs as much as keeping
+    ``harmless_worth`` toxic ones. The sample is as large as the number of eligible documents above
+    the weight that best parts good from poor ones. A line needs labels of both kinds, and without
+    either line every text that is not blank stays.
+    """
+    texts = id_and_text(documents)
+    harmless, toxic = (with_ids(texts, labels.where(F.col("toxic") == kind)) for kind in (0, 1))
+    weights = importance_weights(
+        texts,
+        with_ids(texts, good_examples(labels)),
+        further={"harmless_weight": harmless_ratio(harmless, toxic)},
+    )
+    weights = materialize(weights, "importance-weights")
+    verdicts = labels.groupBy("doc_id").agg(
+        (F.max("quality") == 1).alias("is_good"), (F.max("toxic") == 0).alias("is_harmless")
+    )
+    labelled = lookup(weights, present(verdicts, "doc_id"), ["doc_id"], "inner")
+    is_good = _above_parting(labelled, "log_weight", "is_good", step=1.0)
+    eligible = _above_parting(labelled, "harmless_weight", "is_harmless", 1 / 16, harmless_worth)
+    return gumbel_top_k(weights, weights.where(is_good & eligible).count(), seed, eligible)
+
+
+def _above_parting(
+    labelled: DataFrame, weight: str, is_wanted: str, step: float, worth: float = 1.0
+) -> Column:
+    """Whether ``weight`` reaches the middle of the lowest gap that contradicts the fewest labels.
+
+    Weights are told apart in steps of ``step``, and a wanted row counts ``worth`` times.
     """
-    target = with_ids(id_and_text(documents), good_examples(labels))
-    weights = materialize(importance_weights(documents, target), "importance-weights")
-    above = weights.where(F.col("log_weight") >= _parting_weight(weights, labels))
-    return gumbel_top_k(weights, above.count(), seed)
-
-
-def _parting_weight(weights: DataFrame, labels: DataFrame) -> float:
-    """The middle of the lowest gap between weights at which the fewest labels are contradicted."""
-    qualities = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    labelled = present(lookup(weights, qualities, ["doc_id"], "inner"), "log_weight", "quality")
-    # Weights are per passage, so they fall into a few thousand whole numbers at most.
-    steps = labelled.groupBy(F.floor("log_weight")).agg(
-        F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)
+    # Weights are per passage, so the number of steps does not grow with the texts or the corpus.
+    steps = (
+        present(labelled, weight, is_wanted)
+        .groupBy(F.floor(F.col(weight) / step))
+        .agg(F.count_if(is_wanted), F.count_if(~F.col(is_wanted)))
     )
-    step, good, poor = np.array(sorted(steps.collect())).reshape(-1, 3).T
-    cut = int(np.argmin(np.cumsum([0, *(good - poor)])))
-    return float(step[cut - 1] + 1 + step[cut]) / 2 if 0 < cut < len(step) else -inf
+    level, wanted, unwanted = np.array(sorted(steps.collect())).reshape(-1, 3).T
+    cut = int(np.argmin(np.cumsum([0, *(worth * wanted - unwanted)])))
+    middle = float(level[cut - 1] + 1 + level[cut]) / 2 if 0 < cut < len(level) else -inf
+    return F.col(weight) >= middle * step
