@@ -72,27 +72,32 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     return rows.withColumn("place", place).where(F.col("place") == 1).select("row.*")
 
 
-def count_slots(
-    groups: list[DataFrame], slots_of: Callable[[Tokens], np.ndarray], slots: int
-) -> np.ndarray:
-    """For each group of texts, how often their verbatim tokens fall into each of ``slots`` slots.
+def slot_counts(
+    texts: DataFrame, slots_of: Callable[[Tokens], np.ndarray], slots: int
+) -> DataFrame:
+    """The ``count`` of the texts' verbatim tokens in each used ``slot``, out of ``slots``.
 
-    Every task adds up its own texts first. The result has ``len(groups) * slots`` numbers, however
-    large the corpus is.
+    Every task adds up its own texts first.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenize, counts = Tokenizer(verbatim=True), np.zeros(slots, np.int64)
-        for _, texts in text_batches(batches):
-            np.add.at(counts, slots_of(tokenize(texts)), 1)
+        for _, values in text_batches(batches):
+            np.add.at(counts, slots_of(tokenize(values)), 1)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"slot": used, "count": counts[used]})
 
+    texts = texts.select(F.col("text").cast("string"))
+    partial = texts.mapInArrow(tally, "slot bigint, count bigint")
+    return partial.groupBy("slot").agg(F.sum("count").alias("count"))
+
+
+def count_slots(
+    groups: list[DataFrame], slots_of: Callable[[Tokens], np.ndarray], slots: int
+) -> np.ndarray:
+    """Each group's ``slot_counts``, as ``len(groups) * slots`` numbers however large the corpus."""
     totals = np.zeros((len(groups), slots), np.int64)
     for group, counts in zip(groups, totals):
-        partial = group.select(F.col("text").cast("string")).mapInArrow(
-            tally, "slot bigint, count bigint"
-        )
-        summed = partial.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
+        summed = slot_counts(group, slots_of, slots).toArrow()
         counts[summed["slot"].to_numpy()] = summed["count"].to_numpy()
     return totals

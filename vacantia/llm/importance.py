@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.llm.arrays import owners, row_sums
-from vacantia.llm.corpus import count_slots, good_examples, id_and_text, with_ids
+from vacantia.llm.corpus import count_slots, good_examples, id_and_text, slot_counts, with_ids
 from vacantia.llm.text import Tokenizer, Tokens, ngrams, text_batches
 from vacantia.operators.relational import lookup, number_rows, present
 from vacantia.runtime.scratch import materialize
@@ -94,15 +94,16 @@ def harmless_ratio(
         held = np.sort(owners(tokens.bounds) * buckets + slots)
         return held[np.diff(held, prepend=-1) > 0] % buckets
 
-    in_harmless, in_toxic = count_slots([harmless, toxic], slots_of, buckets)
+    in_harmless = slot_counts(harmless, slots_of, buckets).toDF("slot", "harmless")
+    in_toxic = slot_counts(toxic, slots_of, buckets).toDF("slot", "toxic")
+    holders = materialize(in_harmless.join(in_toxic, "slot", "full").fillna(0), "word-holders")
+    scale = holders.agg(F.try_divide(F.sum("harmless"), F.sum("toxic"))).first()[0] or 0.0
+    # The root of a count has a standard error of one half.
+    excess = ((F.sqrt("toxic") - 1) / (F.sqrt(F.col("harmless") + 1) + 1)) ** 2 * scale
+    marked = holders.where((F.col("toxic") > 0) & (excess >= least_ratio))
+    marked = marked.select("slot", excess.alias("excess")).toArrow()
     table = np.zeros(buckets, np.float32)
-    if in_harmless.any():
-        seen = np.flatnonzero(in_toxic)
-        # The root of a count has a standard error of one half.
-        roots = (np.sqrt(in_toxic[seen]) - 1) / (np.sqrt(in_harmless[seen] + 1) + 1)
-        excess = roots**2 * in_harmless.sum() / max(in_toxic.sum(), 1)
-        marked = excess >= least_ratio
-        table[seen[marked]] = -np.log(excess[marked])
+    table[marked["slot"].to_numpy()] = -np.log(marked["excess"].to_numpy())
     log_ratios = harmless.sparkSession.sparkContext.broadcast(table)
 
     def ratio(tokens: Tokens) -> np.ndarray:
