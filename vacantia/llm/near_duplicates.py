@@ -66,9 +66,12 @@ def duplicate_classes(documents: DataFrame, settings: Similarity = Similarity())
 
 def drop_near_duplicates(documents: DataFrame, settings: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, for each class of ``duplicate_classes``."""
-    linked = _linked_documents(present(id_and_text(documents), "doc_id"), settings)
-    later = linked.where(F.col("doc_id") != F.col("class_id"))
-    return one_row_per_id(without_ids(documents, later))
+    documents = present(documents, "doc_id")
+    linked = _linked_documents(id_and_text(documents), settings)
+    kept = without_ids(documents, linked.where(F.col("doc_id") != F.col("class_id")))
+    # Choosing among rows that share an id shuffles the texts; the ids alone show if any do.
+    shared = documents.groupBy("doc_id").count().where(F.col("count") > 1)
+    return kept if shared.isEmpty() else one_row_per_id(kept)
 
 
 def _linked_documents(texts: DataFrame, settings: Similarity) -> DataFrame:
