@@ -3,6 +3,9 @@
 A span of a few sentences starts at every sentence. Its first occurrence in the corpus stays, and
 the sentences under any other occurrence go (Raffel et al., "Exploring the Limits of Transfer
 Learning with a Unified Text-to-Text Transformer", 2020).
+
+Among very long sentences, or in a text without punctuation, a long passage may hold no whole span.
+Only there a fragment of the sentences stands in for one, and is joined and cut in the same way.
 """
 
 from collections.abc import Iterator
@@ -13,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacantia.llm.arrays import MIXERS, hash_runs, owners
+from vacantia.llm.arrays import MIXERS, hash_runs, owners, ranges
 from vacantia.llm.corpus import id_and_text
-from vacantia.llm.text import SPACE, Layout, Tokenizer, text_batches
+from vacantia.llm.text import SPACE, Layout, Tokenizer, Tokens, text_batches
 from vacantia.operators.relational import lookup, present
 from vacantia.runtime.scratch import materialize
 
@@ -33,23 +36,30 @@ class SpanShape:
 
     It has ``sentences`` sentences. It takes more until it has ``least_words`` words, since short
     phrases recur by chance, and it needs no further one once it has ``enough_words``.
+
+    Any ``passage_words`` words in a row hold a span or else a fragment, which has over three
+    quarters of them. So no later copy of a passage that long stays whole.
     """
 
     sentences: int = 3
     least_words: int = 20
     enough_words: int = 25
+    passage_words: int = 51
 
     def __post_init__(self) -> None:
         if not (self.sentences >= 1 and 1 <= self.least_words <= self.enough_words):
             raise ValueError("A span needs a sentence, and 1 <= least_words <= enough_words.")
+        if self.passage_words < 4:
+            raise ValueError("A passage needs at least four words.")
 
 
 def remove_repeated_spans(documents: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
     """Every row with its repeated passages cut out of ``text``, and ``removed_spans``.
 
     Spans are equal when their words are, ignoring case and punctuation. The first occurrence is the
-    one with the smallest ``doc_id``, then the earliest in its text. ``removed_spans`` lists the
-    cuts as ``start`` and ``end`` in characters of the original, from 0 and with the end excluded.
+    one with the smallest ``doc_id``, then the earliest in its text; a fragment is cut only if an
+    earlier document has it. ``removed_spans`` lists the cuts as ``start`` and ``end`` in characters
+    of the original, from 0 and with the end excluded.
 
     Null and empty texts, and rows with a null id, come back unchanged. Rows that share an id are
     not held against each other, so repeated rows are cut alike. Other columns are kept, except that
@@ -109,26 +119,20 @@ def _spans(texts: DataFrame, shape: SpanShape) -> DataFrame:
         tokenizer = Tokenizer()
         for batch, values in text_batches(batches):
             layout = tokenizer.layout(values)
-            words, bounds = tokenizer.tokens(layout)
+            words = tokenizer.tokens(layout)
             first_word, first_character = _sentence_starts(layout)
-            edges = np.append(first_word, len(words))
-            text = owners(bounds)[first_word]
-
-            after = np.clip(
-                np.arange(len(first_word)) + shape.sentences,
-                np.searchsorted(edges, first_word + shape.least_words),
-                np.searchsorted(edges, first_word + shape.enough_words),
-            )
-            sentence_bounds = np.searchsorted(edges, bounds)
-            opening = np.flatnonzero(after <= sentence_bounds[text + 1])
-            text, after = text[opening], after[opening]
-            high, low = (hash_runs(words, edges[opening], edges[after], base) for base in MIXERS)
+            whole = _sentence_runs(words, first_word, shape)
+            first, after = np.hstack([whole, _fragments(words, *whole, shape.passage_words)])
+            text = owners(words.bounds)[first]
+            high, low = (hash_runs(words.hashes, first, after, base) for base in MIXERS)
 
             # A text's first sentence starts with the text, and its last one ends with it.
+            openings = np.append(layout.token_starts, len(layout.codes))
+            openings[first_word] = first_character
             offset, text_end = layout.text_starts[text], layout.text_starts[text + 1] - 1
-            start = np.where(opening == sentence_bounds[text], offset, first_character[opening])
-            end = np.minimum(np.append(first_character, len(layout.codes))[after], text_end)
-            seen = np.ones(len(text), bool)
+            start = np.where(first == words.bounds[text], offset, openings[first])
+            end = np.minimum(openings[after], text_end)
+            seen = np.arange(len(text)) < whole.shape[1]
             seen[np.unique(high + text.view(np.uint64), return_index=True)[1]] = False
             yield pa.record_batch(
                 {
@@ -146,6 +150,40 @@ def _spans(texts: DataFrame, shape: SpanShape) -> DataFrame:
     return texts.mapInArrow(slide, f"doc_id bigint, version int, {columns}")
 
 
+def _sentence_runs(words: Tokens, first_word: np.ndarray, shape: SpanShape) -> np.ndarray:
+    """Two rows: the first word of every span of whole sentences, and the word after its last."""
+    edges = np.append(first_word, len(words.hashes))
+    after = np.clip(
+        np.arange(len(first_word)) + shape.sentences,
+        np.searchsorted(edges, first_word + shape.least_words),
+        np.searchsorted(edges, first_word + shape.enough_words),
+    )
+    fits = after <= np.searchsorted(edges, _text_ends(words, first_word))
+    return np.stack([first_word[fits], edges[after[fits]]])
+
+
+def _fragments(words: Tokens, first: np.ndarray, after: np.ndarray, passage: int) -> np.ndarray:
+    """The same two rows for the fragments: one in any ``passage`` words that hold no whole span.
+
+    Both choices follow from the passage alone, so all its copies agree. A span counts only if it
+    lies strictly inside, since a copy need not begin or end with a sentence. The fragment starts at
+    the word with the least hash in the first quarter, which neighbouring passages mostly share.
+    """
+    starts = np.append(0, first)
+    stops = np.append(np.minimum(first, after - passage + 1), len(words.hashes))
+    bare = ranges(starts, np.maximum(stops - starts, 0))
+    chosen = bare = bare[bare + passage <= _text_ends(words, bare)]
+    for step in range(1, passage // 4):
+        chosen = np.where(words.hashes[bare + step] < words.hashes[chosen], bare + step, chosen)
+    chosen = np.unique(chosen)
+    return np.stack([chosen, chosen + passage - passage // 4 + 1])
+
+
+def _text_ends(words: Tokens, places: np.ndarray) -> np.ndarray:
+    """For the word at each place, the place after the last word of its text."""
+    return words.bounds[np.searchsorted(words.bounds, places, "right")]
+
+
 def _sentence_starts(layout: Layout) -> tuple[np.ndarray, np.ndarray]:
     """The first word of every sentence, and its first character, which may be an opening quote."""
 
