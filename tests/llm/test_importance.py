@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import WORDS, documents, numbered, prose, tokens_of
 from tests.support import assert_same_rows, rows_of, table
+from vacantia.llm import corpus
 from vacantia.llm.corpus import TABLES, read_corpus
 from vacantia.llm.importance import gumbel_top_k, importance_weights, resample_by_quality
 
@@ -88,6 +89,25 @@ def test_an_insult_bars_a_text_but_one_toxic_texts_topic_does_not(spark):
     assert rows_of(barred, "doc_id") == [(at,) for at in [*range(200, 230), 231]]
 
 
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_labels_choose_the_target_in_two_readings(spark, as_if_large, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(corpus, "_BROADCAST_IDS", broadcast_ids)
+    rows = [*((at, prose(at, 40, WORDS[at:][:9])) for at in range(8)), (None, "no id"), (8, None)]
+    labels = [(0, 1, 0), (0, 1, 0), (1, 1, None), (2, 1, 0), (2, 1, 1), (3, 0, 0), (None, 1, 0)]
+    texts, read = documents(spark, rows).select("doc_id", "text"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    counted = texts.mapInArrow(counting, texts.schema)
+    sample = resample_by_quality(counted, table(spark, TABLES["labels"], labels))
+    expected = rows_of(importance_weights(texts, documents(spark, rows[:2])))
+    assert_same_rows(sample.select("doc_id", "log_weight"), expected)
+    assert read.value == 2 * len(rows)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1, None)], [(0, None, 1), (None, 0, 0), (9, 0, 0)]])
 def test_without_labels_of_both_kinds_every_text_stays(spark, labels):
     texts = numbered(spark, ["plain words", "$$$ ###", None, ""])

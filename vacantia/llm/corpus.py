@@ -1,10 +1,11 @@
 """The corpus tables of a data folder, and the steps on documents that several operators share."""
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vacantia.llm.text import Tokenizer, Tokens, text_batches
@@ -58,9 +59,14 @@ def split_by_ids(texts: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame
     return sides[0].drop("is_listed"), sides[1].drop("is_listed")
 
 
-def _id_side(ids: DataFrame) -> DataFrame:
+def with_flags(texts: DataFrame, flags: DataFrame) -> DataFrame:
+    """All texts, with the columns of ``flags``: a few booleans per ``doc_id``, read twice."""
+    return texts.join(_id_side(flags, *flags.drop("doc_id").columns), "doc_id", "left")
+
+
+def _id_side(ids: DataFrame, *flags: str) -> DataFrame:
     """Broadcast the ids if they are few, which spares the texts a shuffle."""
-    ids = present(ids.select("doc_id"), "doc_id")
+    ids = present(ids.select("doc_id", *flags), "doc_id")
     return F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
 
 
@@ -72,32 +78,51 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     return rows.withColumn("place", place).where(F.col("place") == 1).select("row.*")
 
 
-def slot_counts(
-    texts: DataFrame, slots_of: Callable[[Tokens], np.ndarray], slots: int
-) -> DataFrame:
-    """The ``count`` of the texts' verbatim tokens in each used ``slot``, out of ``slots``.
+class Tally(NamedTuple):
+    """What a model counts: the ``slots_of`` the texts that meet a condition, out of ``slots``."""
 
-    Every task adds up its own texts first.
-    """
+    slots_of: Callable[[Tokens], np.ndarray]
+    slots: int
+    condition: Column | bool = True
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize, counts = Tokenizer(verbatim=True), np.zeros(slots, np.int64)
-        for _, values in text_batches(batches):
-            np.add.at(counts, slots_of(tokenize(values)), 1)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"slot": used, "count": counts[used]})
 
-    texts = texts.select(F.col("text").cast("string"))
-    partial = texts.mapInArrow(tally, "slot bigint, count bigint")
-    return partial.groupBy("slot").agg(F.sum("count").alias("count"))
+def slot_counts(texts: DataFrame, **tallies: Tally) -> DataFrame:
+    """Every used ``slot`` of the texts' verbatim tokens, with its count under each tally's name.
+
+    All tallies share one pass over the texts, and every task adds up its own texts first.
+    """
+    readers = {name: tally.slots_of for name, tally in tallies.items()}
+    sizes = {name: tally.slots for name, tally in tallies.items()}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenize = Tokenizer(verbatim=True)
+        totals = {name: np.zeros(slots, np.int64) for name, slots in sizes.items()}
+        for batch, values in text_batches(batches):
+            tokens = tokenize(values)
+            for name, slots_of in readers.items():
+                np.add.at(totals[name], slots_of(tokens.of(np.asarray(batch[name]))), 1)
+        for name, counts in totals.items():
+            used = np.flatnonzero(counts)
+            columns = dict.fromkeys(totals, np.zeros_like(used)) | {name: counts[used]}
+            yield pa.record_batch({"slot": used, **columns})
+
+    chosen = (F.lit(one.condition).eqNullSafe(True).alias(name) for name, one in tallies.items())
+    schema = ", ".join(f"{name} bigint" for name in ("slot", *tallies))
+    partial = texts.select(F.col("text").cast("string"), *chosen).mapInArrow(count, schema)
+    return partial.groupBy("slot").agg(*(F.sum(name).alias(name) for name in tallies))
+
+
+def dense_counts(counts: DataFrame, names: list[str], slots: int) -> np.ndarray:
+    """Columns of ``slot_counts``, as ``len(names) * slots`` numbers however large the corpus."""
+    summed = counts.where(F.col("slot") < slots).select("slot", *names).toArrow()
+    totals = np.zeros((len(names), slots), np.int64)
+    totals[:, summed["slot"].to_numpy()] = [summed[name].to_numpy() for name in names]
+    return totals
 
 
 def count_slots(
     groups: list[DataFrame], slots_of: Callable[[Tokens], np.ndarray], slots: int
 ) -> np.ndarray:
-    """Each group's ``slot_counts``, as ``len(groups) * slots`` numbers however large the corpus."""
-    totals = np.zeros((len(groups), slots), np.int64)
-    for group, counts in zip(groups, totals):
-        summed = slot_counts(group, slots_of, slots).toArrow()
-        counts[summed["slot"].to_numpy()] = summed["count"].to_numpy()
-    return totals
+    """The ``dense_counts`` of each group of texts, one below the other."""
+    counted = (slot_counts(group, tokens=Tally(slots_of, slots)) for group in groups)
+    return np.vstack([dense_counts(counts, ["tokens"], slots) for counts in counted])

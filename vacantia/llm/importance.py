@@ -5,11 +5,12 @@ give each document the log-ratio of its two likelihoods. Adding Gumbel noise and
 samples without replacement in proportion to that ratio (Xie, Santurkar, Ma and Liang, "Data
 Selection for Language Models via Importance Resampling", 2023).
 
-A few insults in ordinary prose hardly move that ratio. So the same pass takes a second one, of
-harmless against toxic texts, which decides whether a document may be drawn at all.
+A few insults in ordinary prose hardly move that ratio. So a second one, of harmless against toxic
+texts, decides whether a document may be drawn at all. The corpus is read twice: once to count all
+four models, and once to take both ratios.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from math import inf
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.llm.arrays import owners, row_sums
-from vacantia.llm.corpus import count_slots, good_examples, id_and_text, slot_counts, with_ids
+from vacantia.llm.corpus import Tally, dense_counts, id_and_text, slot_counts, with_flags
 from vacantia.llm.text import Tokenizer, Tokens, ngrams, text_batches
 from vacantia.operators.relational import lookup, number_rows, present
 from vacantia.runtime.scratch import materialize
@@ -26,85 +27,93 @@ from vacantia.runtime.scratch import materialize
 # From the tokens of a batch to each whole text's log-ratio under two models.
 LogRatio = Callable[[Tokens], np.ndarray]
 
+NGRAM_BUCKETS = 1 << 16
+WORD_BUCKETS = 1 << 22
+SMOOTHING = 5.0
+PASSAGE_TOKENS = 128
+
 _DITTO = np.uint64(1)
 
 
 def importance_weights(
     documents: DataFrame,
     target: DataFrame,
-    buckets: int = 1 << 16,
-    smoothing: float = 5.0,
-    passage_tokens: int = 128,
-    further: Mapping[str, LogRatio] | None = None,
+    buckets: int = NGRAM_BUCKETS,
+    smoothing: float = SMOOTHING,
+    passage_tokens: int = PASSAGE_TOKENS,
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``log_weight``: how much likelier its text is under ``target``.
 
     The raw model is fitted on all ``documents`` and the other on all texts of ``target``. N-grams
     are hashed into ``buckets``, and every bucket gets ``smoothing`` extra counts. The whole text's
     log-ratio is scaled to ``passage_tokens`` tokens, as the method compares texts of equal length.
-    Any ``further`` ratios are taken in the same pass, scaled alike and added under their names.
 
     A null or blank text has a null weight. With an empty target all other weights are 0. Repeated
     rows and null ids are weighed like any other row, and further columns are ignored.
     """
+    wanted, raw = (
+        texts.select(F.col("text").cast("string"), F.lit(in_target).alias("in_target"))
+        for texts, in_target in ((target, True), (documents, False))
+    )
+    counts = slot_counts(
+        wanted.union(raw),
+        target=_ngrams_of(F.col("in_target"), buckets),
+        raw=_ngrams_of(~F.col("in_target"), buckets),
+    )
+    return _weigh(documents, passage_tokens, log_weight=_target_ratio(counts, buckets, smoothing))
+
+
+def _ngrams_of(chosen: Column | bool, buckets: int) -> Tally:
+    """Count every unigram and bigram of the chosen texts."""
 
     def slots_of(tokens: Tokens) -> np.ndarray:
         return np.concatenate([kind.hashes for kind in _features(tokens, buckets)])
 
-    wanted, raw = count_slots([target, documents], slots_of, buckets)
+    return Tally(slots_of, buckets, chosen)
+
+
+def _words_of(chosen: Column, buckets: int) -> Tally:
+    """Count each of the chosen texts once per word, so that its own topic marks nothing."""
+
+    def slots_of(tokens: Tokens) -> np.ndarray:
+        slots = (tokens.hashes % np.uint64(buckets)).view(np.int64)
+        held = np.sort(owners(tokens.bounds) * buckets + slots)
+        return held[np.diff(held, prepend=-1) > 0] % buckets
+
+    return Tally(slots_of, buckets, chosen)
+
+
+def _target_ratio(counts: DataFrame, buckets: int, smoothing: float) -> LogRatio:
+    """The ratio of the n-gram models that were counted as ``target`` and ``raw``."""
+    wanted, raw = dense_counts(counts, ["target", "raw"], buckets)
     # At equal totals the smoothing weighs the same in both models, and their denominators cancel.
     matched = raw * (wanted.sum() / max(raw.sum(), 1))
-    log_ratios = documents.sparkSession.sparkContext.broadcast(
+    log_ratios = counts.sparkSession.sparkContext.broadcast(
         np.log((wanted + smoothing) / (matched + smoothing))
     )
 
-    def target_ratio(tokens: Tokens) -> np.ndarray:
+    def ratio(tokens: Tokens) -> np.ndarray:
         features = _features(tokens, buckets)
         return sum(row_sums(log_ratios.value[slots], bounds) for slots, bounds in features)
 
-    ratios = {"log_weight": target_ratio, **(further or {})}
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = Tokenizer(verbatim=True)
-        for batch, texts in text_batches(batches):
-            tokens, columns = tokenize(texts), {"doc_id": batch["doc_id"]}
-            lengths = np.diff(tokens.bounds)
-            for name, ratio in ratios.items():
-                weights = ratio(tokens) * passage_tokens / np.maximum(lengths, 1)
-                columns[name] = pa.array(weights, mask=lengths == 0)
-            yield pa.record_batch(columns)
-
-    schema = ", ".join(["doc_id bigint", *(f"{name} double" for name in ratios)])
-    return id_and_text(documents).mapInArrow(weigh, schema)
+    return ratio
 
 
-def harmless_ratio(
-    harmless: DataFrame, toxic: DataFrame, buckets: int = 1 << 22, least_ratio: float = 4.0
-) -> LogRatio:
-    """The ratio of two hashed unigram models, of the ``harmless`` texts against the ``toxic`` ones.
+def _harmless_ratio(counts: DataFrame, buckets: int, least_ratio: float) -> LogRatio:
+    """The ratio of the word models that were counted as ``harmless`` and ``toxic``.
 
     The models differ only in the words that toxic texts hold at least ``least_ratio`` times as
     often, with two standard errors to spare on both counts. A text without such words gets 0, and
-    any other less. A text counts once per word, so that its own topic marks nothing. If either
-    side has no words, all texts get 0.
+    any other less. If either side has no words, all texts get 0.
     """
-
-    def slots_of(tokens: Tokens) -> np.ndarray:
-        slots = (tokens.hashes % np.uint64(buckets)).view(np.int64)
-        held = np.sort(owners(tokens.bounds) * buckets + slots)
-        return held[np.diff(held, prepend=-1) > 0] % buckets
-
-    in_harmless = slot_counts(harmless, slots_of, buckets).toDF("slot", "harmless")
-    in_toxic = slot_counts(toxic, slots_of, buckets).toDF("slot", "toxic")
-    holders = materialize(in_harmless.join(in_toxic, "slot", "full").fillna(0), "word-holders")
-    scale = holders.agg(F.try_divide(F.sum("harmless"), F.sum("toxic"))).first()[0] or 0.0
+    scale = counts.agg(F.try_divide(F.sum("harmless"), F.sum("toxic"))).first()[0] or 0.0
     # The root of a count has a standard error of one half.
     excess = ((F.sqrt("toxic") - 1) / (F.sqrt(F.col("harmless") + 1) + 1)) ** 2 * scale
-    marked = holders.where((F.col("toxic") > 0) & (excess >= least_ratio))
+    marked = counts.where((F.col("toxic") > 0) & (excess >= least_ratio))
     marked = marked.select("slot", excess.alias("excess")).toArrow()
     table = np.zeros(buckets, np.float32)
     table[marked["slot"].to_numpy()] = -np.log(marked["excess"].to_numpy())
-    log_ratios = harmless.sparkSession.sparkContext.broadcast(table)
+    log_ratios = counts.sparkSession.sparkContext.broadcast(table)
 
     def ratio(tokens: Tokens) -> np.ndarray:
         return row_sums(log_ratios.value[tokens.hashes % np.uint64(buckets)], tokens.bounds)
@@ -112,6 +121,23 @@ def harmless_ratio(
     return ratio
 
 
+def _weigh(documents: DataFrame, passage_tokens: int, **ratios: LogRatio) -> DataFrame:
+    """Each row's ``doc_id``, and every ratio per passage under its name; null without tokens."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenize = Tokenizer(verbatim=True)
+        for batch, texts in text_batches(batches):
+            tokens, columns = tokenize(texts), {"doc_id": batch["doc_id"]}
+            lengths = np.diff(tokens.bounds)
+            for name, ratio in ratios.items():
+                weights = ratio(tokens) * passage_tokens / np.maximum(lengths, 1)
+                columns[name] = pa.array(weights, mask=lengths == 0)
+            yield pa.record_batch(columns)
+
+    schema = ", ".join(["doc_id bigint", *(f"{name} double" for name in ratios)])
+    return id_and_text(documents).mapInArrow(weigh, schema)
+
+
 def _features(tokens: Tokens, buckets: int) -> list[Tokens]:
     """The buckets of the unigrams, and those of the bigrams.
 
@@ -146,29 +172,43 @@ def gumbel_top_k(
 
 
 def resample_by_quality(
-    documents: DataFrame, labels: DataFrame, seed: int = 0, harmless_worth: float = 4.0
+    documents: DataFrame,
+    labels: DataFrame,
+    seed: int = 0,
+    harmless_worth: float = 4.0,
+    marker_ratio: float = 4.0,
 ) -> DataFrame:
     """Sample the documents that read like the good ones among them, as ``gumbel_top_k`` reports it.
 
-    ``labels`` gives some documents a ``quality`` and ``toxic`` of 0 or 1. The target is the good
-    ones that are not toxic. Documents that read like the toxic ones keep their weight but are not
-    eligible; in drawing that line, losing a harmless one costs as much as keeping
-    ``harmless_worth`` toxic ones. The sample is as large as the number of eligible documents above
-    the weight that best parts good from poor ones. A line needs labels of both kinds, and without
-    either line every text that is not blank stays.
+    ``labels`` gives some documents a ``quality`` and ``toxic`` of 0 or 1; of several for one id the
+    highest count. The target is the good ones that are not toxic. A word marks toxic texts if they
+    hold it ``marker_ratio`` times as often. Documents that are dense in such words keep their
+    weight but are not eligible; in drawing that line, losing a harmless one costs as much as
+    keeping ``harmless_worth`` toxic ones. The sample is as large as the number of eligible
+    documents above the weight that best parts good from poor ones. A line needs labels of both
+    kinds, and without either line every text that is not blank stays.
     """
-    texts = id_and_text(documents)
-    harmless, toxic = (with_ids(texts, labels.where(F.col("toxic") == kind)) for kind in (0, 1))
-    weights = importance_weights(
-        texts,
-        with_ids(texts, good_examples(labels)),
-        further={"harmless_weight": harmless_ratio(harmless, toxic)},
-    )
-    weights = materialize(weights, "importance-weights")
     verdicts = labels.groupBy("doc_id").agg(
         (F.max("quality") == 1).alias("is_good"), (F.max("toxic") == 0).alias("is_harmless")
     )
-    labelled = lookup(weights, present(verdicts, "doc_id"), ["doc_id"], "inner")
+    verdicts = materialize(present(verdicts, "doc_id"), "verdicts")
+    is_toxic = F.col("is_harmless").eqNullSafe(False)
+    counts = slot_counts(
+        with_flags(id_and_text(documents), verdicts),
+        target=_ngrams_of(F.col("is_good") & ~is_toxic, NGRAM_BUCKETS),
+        raw=_ngrams_of(True, NGRAM_BUCKETS),
+        harmless=_words_of(F.col("is_harmless"), WORD_BUCKETS),
+        toxic=_words_of(is_toxic, WORD_BUCKETS),
+    )
+    counts = materialize(counts, "model-counts")
+    weights = _weigh(
+        documents,
+        PASSAGE_TOKENS,
+        log_weight=_target_ratio(counts, NGRAM_BUCKETS, SMOOTHING),
+        harmless_weight=_harmless_ratio(counts, WORD_BUCKETS, marker_ratio),
+    )
+    weights = materialize(weights, "importance-weights")
+    labelled = lookup(weights, verdicts, ["doc_id"], "inner")
     is_good = _above_parting(labelled, "log_weight", "is_good", step=1.0)
     eligible = _above_parting(labelled, "harmless_weight", "is_harmless", 1 / 16, harmless_worth)
     return gumbel_top_k(weights, weights.where(is_good & eligible).count(), seed, eligible)

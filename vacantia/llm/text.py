@@ -32,6 +32,11 @@ class Tokens(NamedTuple):
     hashes: np.ndarray
     bounds: np.ndarray
 
+    def of(self, chosen: np.ndarray) -> "Tokens":
+        """Those of the texts for which ``chosen`` is true."""
+        lengths = np.diff(self.bounds)
+        return Tokens(self.hashes[np.repeat(chosen, lengths)], bounds_of(lengths[chosen]))
+
 
 class Layout(NamedTuple):
     """A batch as one array of characters, with a line break before each text and after the last."""
