@@ -1,85 +1,138 @@
-"""Steps over sparse vectors, each a list of 64-bit word hashes and a list of weights."""
+"""Steps over sparse vectors, each a sorted list of word numbers, their counts and a length.
+
+A word weighs its count times its rarity, divided by the length. That is all it takes to restore
+the exact weights in a task, so a vector travels in about three bytes a word.
+"""
+
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Words per multiplication, which bounds a task's memory however long the texts are.
 _WORDS_PER_BLOCK = 4096
 
-# A sketch packs each word into 32 bits: this many for its weight, and the rest from its hash.
-_WEIGHT_BITS = 14
-_STEPS = 2**_WEIGHT_BITS - 2
-
 
-def signatures(words: Column | str, weights: Column | str, bands: int, hashes: int) -> Column:
-    """One number per band, on which two vectors agree the more often the more weight they share.
+@dataclass(frozen=True)
+class Rarities:
+    """The rarity of every word: ``values[i]`` holds from the word number ``firsts[i]`` on."""
 
-    This is weighted MinHash (Moulton and Jiang, 2018). For each hash, every word draws a waiting
-    time that depends on the word alone and is shortened by its weight; the first word is the hash.
-    """
-    multipliers = np.random.default_rng(0).integers(0, 2**64, (bands, hashes), np.uint64) | 1
+    firsts: np.ndarray
+    values: np.ndarray
 
-    @F.arrow_udf("array<bigint>")
-    def sign(word_lists: pa.Array, weight_lists: pa.Array) -> pa.Array:
-        flat = word_lists.flatten().to_numpy().view(np.uint64)
-        distinct, word_numbers = np.unique(flat, return_inverse=True)
-        slowness = weight_lists.flatten().to_numpy() ** -2
-        lengths = word_lists.value_lengths().to_numpy()
-        starts = np.cumsum(lengths) - lengths
-        signed = np.zeros((len(word_lists), bands), np.uint64)
-        for (band, _), multiplier in np.ndenumerate(multipliers):
-            waits = (-np.log((distinct * multiplier + 0.5) / 2.0**64))[word_numbers] * slowness
-            is_first = waits == np.repeat(np.minimum.reduceat(waits, starts), lengths)
-            signed[:, band] += np.maximum.reduceat(flat * is_first, starts) * multiplier
-        offsets = np.arange(0, signed.size + 1, bands, dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, signed.view(np.int64).ravel())
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """The rarities of some word numbers."""
+        return self.values[np.searchsorted(self.firsts, words, "right") - 1]
 
-    return sign(words, weights)
 
+def pack(words: Column | str, counts: Column | str) -> Column:
+    """Words and their counts in turn, seven bits to a byte. A set top bit says that more follow."""
 
-def dot_product(words: str, weights: str, other_words: str, other_weights: str) -> Column:
-    """The exact dot product of the two vectors in a row."""
-    products = F.map_zip_with(
-        F.map_from_arrays(words, weights),
-        F.map_from_arrays(other_words, other_weights),
-        lambda _, one, other: F.coalesce(one * other, F.lit(0.0)),
-    )
-    return F.aggregate(F.map_values(products), F.lit(0.0), lambda summed, one: summed + one)
+    @F.arrow_udf("binary")
+    def encode(word_lists: pa.Array, count_lists: pa.Array) -> pa.Array:
+        numbers = np.column_stack([word_lists.flatten(), count_lists.flatten()]).ravel()
+        widths = 1 + np.searchsorted(128 ** np.arange(1, 9), numbers, "right")
+        rest = np.repeat(numbers, widths) >> 7 * places(widths)
+        digits = (rest & 127 | (rest > 127) << 7).astype(np.uint8)
+        offsets = _offsets(widths)[2 * _offsets(word_lists.value_lengths().to_numpy())]
+        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(digits)]
+        return pa.Array.from_buffers(pa.binary(), len(word_lists), buffers)
 
+    return encode(words, counts)
 
-def sketch(words: str, weights: str) -> Column:
-    """A vector with weights from 0 to 1 in four bytes a word.
 
-    Weights are rounded up and words may be confused, so products of sketches are never too low.
-    """
+def signatures(packed: str, length: str, rarities: Rarities, bands: int, hashes: int) -> Column:
+    """``Vectors.signatures`` as a list for each row."""
 
-    def pack(word: Column, weight: Column) -> Column:
-        slot = F.shiftright(word, 32 + _WEIGHT_BITS)
-        return (slot * 2**_WEIGHT_BITS + F.ceil(weight * _STEPS)).cast("int")
-
-    return F.zip_with(words, weights, pack)
-
-
-def sketch_products(sketches: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The matrix of dot products between the sketches at the positions ``left`` and ``right``."""
-    rows, packed = pc.list_parent_indices(sketches).to_numpy(), sketches.flatten().to_numpy()
-    word_numbers = pa.array(packed >> _WEIGHT_BITS).dictionary_encode().indices.to_numpy()
-    values = (packed % 2**_WEIGHT_BITS / _STEPS).astype(np.float32)
-    is_shared = np.bincount(word_numbers) > 1
-    columns = np.where(is_shared, np.cumsum(is_shared) - 1, -1)[word_numbers]
-    width = np.count_nonzero(is_shared)
-
-    products = np.zeros((len(left), len(right)), np.float32)
-    for start in range(0, width, _WORDS_PER_BLOCK):
-        matrix = np.zeros((len(sketches), min(_WORDS_PER_BLOCK, width - start)), np.float32)
-        inside = (columns >= start) & (columns < start + _WORDS_PER_BLOCK)
-        np.add.at(matrix, (rows[inside], columns[inside] - start), values[inside])
-        a, b = (matrix if len(side) == len(sketches) else matrix[side] for side in (left, right))
-        products += a @ b.T
-    return products
+    @F.arrow_udf("array<bigint>")
+    def sign(vectors: pa.Array, lengths: pa.Array) -> pa.Array:
+        signed = Vectors.unpack(vectors, lengths, rarities).signatures(bands, hashes, seed=0)
+        offsets = np.arange(0, signed.size + 1, bands, dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, signed.ravel())
+
+    return sign(packed, length)
+
+
+@dataclass(frozen=True)
+class Vectors:
+    """Vectors in a task. Vector ``i`` has the words and weights from ``offsets[i]`` to the next."""
+
+    offsets: np.ndarray
+    words: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def unpack(cls, packed: pa.Array, lengths: pa.Array, rarities: Rarities) -> "Vectors":
+        """Restore vectors from the output of ``pack``. None of them may be empty."""
+        pieces = packed.to_pylist()
+        digits = np.frombuffer(b"".join(pieces), np.uint8)
+        borders = np.append(0, np.flatnonzero(digits < 128) + 1)
+        numbers = np.add.reduceat((digits & 127) << 7 * places(np.diff(borders)), borders[:-1])
+        offsets = np.searchsorted(borders, _offsets(np.fromiter(map(len, pieces), int))) // 2
+        words, counts = numbers[::2].copy(), numbers[1::2]
+        weights = counts * rarities.of(words) / np.repeat(lengths.to_numpy(), np.diff(offsets))
+        return cls(offsets, words, weights)
+
+    def take(self, rows: np.ndarray) -> "Vectors":
+        """The vectors at some positions."""
+        sizes = self.offsets[rows + 1] - self.offsets[rows]
+        at = np.repeat(self.offsets[rows], sizes) + places(sizes)
+        return Vectors(_offsets(sizes), self.words[at], self.weights[at])
+
+    def signatures(self, bands: int, hashes: int, seed: int) -> np.ndarray:
+        """One number per band, on which vectors agree the more often the more weight they share.
+
+        This is weighted MinHash (Moulton and Jiang, 2018). For each hash, every word draws a wait
+        that depends on the word alone and is shortened by its weight; the first word is the hash.
+        """
+        multipliers = np.random.default_rng(seed).integers(0, 2**64, (bands, hashes), np.uint64) | 1
+        distinct, numbers = _renumber(self.words)
+        mixed = _mix(distinct.view(np.uint64))
+        slowness, starts, sizes = self.weights**-2, self.offsets[:-1], np.diff(self.offsets)
+        signed = np.zeros((len(sizes), bands), np.uint64)
+        for (band, _), multiplier in np.ndenumerate(multipliers):
+            waits = (-np.log((mixed * multiplier + 0.5) / 2.0**64))[numbers] * slowness
+            firsts = np.flatnonzero(waits == np.repeat(np.minimum.reduceat(waits, starts), sizes))
+            signed[:, band] += mixed[numbers[firsts[np.searchsorted(firsts, starts)]]] * multiplier
+        return signed.view(np.int64)
+
+    def products(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The single-precision matrix of dot products between two sets of positions.
+
+        They are one and the same or else disjoint. A vector's product with itself is left at 0.
+        """
+        both = self.take(left if left is right else np.append(left, right))
+        rows, (_, numbers) = both._rows(), _renumber(both.words)
+        is_shared = np.bincount(numbers) > 1
+        columns = np.where(is_shared, np.cumsum(is_shared) - 1, -1)[numbers]
+        width = np.count_nonzero(is_shared)
+
+        products = np.zeros((len(left), len(right)), np.float32)
+        for start in range(0, width, _WORDS_PER_BLOCK):
+            matrix = np.zeros((rows[-1] + 1, min(_WORDS_PER_BLOCK, width - start)), np.float32)
+            inside = (columns >= start) & (columns < start + _WORDS_PER_BLOCK)
+            matrix[rows[inside], columns[inside] - start] = both.weights[inside]
+            products += matrix[: len(left)] @ matrix[-len(right) :].T
+        if left is right:
+            np.fill_diagonal(products, 0)
+        return products
+
+    def exact_products(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The dot product of each vector in ``left`` with its counterpart in ``right``."""
+        products = np.zeros(len(left))
+        step, span = min(len(self.offsets), _WORDS_PER_BLOCK), self.words.max() + 1
+        for at in range(0, len(left), step):
+            one, other = self.take(left[at : at + step]), self.take(right[at : at + step])
+            wanted, held = (side._rows() * span + side.words for side in (one, other))
+            match = np.searchsorted(held[:-1], wanted)
+            terms = one.weights * other.weights[match] * (held[match] == wanted)
+            products[at : at + step] = np.add.reduceat(terms, one.offsets[:-1])
+        return products
+
+    def _rows(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
 
 def highest_in_rows(matrix: np.ndarray, k: int, at_least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -89,3 +142,26 @@ def highest_in_rows(matrix: np.ndarray, k: int, at_least: float) -> tuple[np.nda
     rows, columns = np.repeat(rows, columns.shape[1]), columns.ravel()
     high = matrix[rows, columns] >= at_least
     return rows[high], columns[high]
+
+
+def places(sizes: np.ndarray) -> np.ndarray:
+    """Each item's place in its run, from 0, for consecutive runs of these sizes."""
+    offsets = _offsets(sizes)
+    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
+
+
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(sizes))
+
+
+def _renumber(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    encoded = pa.array(words).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+
+
+def _mix(numbers: np.ndarray) -> np.ndarray:
+    """The SplitMix64 hash, under which consecutive numbers look unrelated."""
+    numbers = (numbers + 1) * 0x9E3779B97F4A7C15
+    numbers = (numbers ^ numbers >> 30) * 0xBF58476D1CE4E5B9
+    numbers = (numbers ^ numbers >> 27) * 0x94D049BB133111EB
+    return numbers ^ numbers >> 31

@@ -1,17 +1,17 @@
-"""Nearest neighbours among sparse vectors ``(id, words, weights)``, by locality-sensitive hashing.
+"""Nearest neighbours among vectors ``(id, packed, length)``, by locality-sensitive hashing.
 
-The search descends a fixed ladder of scores. Each rung hashes the vectors, band by band, just
-coarsely enough to bring together the pairs that reach its score. A vector that finds all its
-neighbours on a high rung asks no further, so near copies settle among their closest kin and never
-have to meet the rest of their crowd. No cell is cut short: a large one is tiled over many tasks.
+Spark brings the vectors together in cells by short signatures. Their number of bands doesn't depend
+on the size of the table, so every vector is shuffled a fixed number of times. The longer signatures
+that a large cell needs are made in its task, where more bands cost no disk.
 
-Only ids are hashed. A cell in which somebody asks is scored from sketches of a quarter of the
-vectors' size, and the vectors themselves are fetched once, for the exact scores of the best.
+There the search climbs a ladder of scores. A vector that finds all its neighbours on a high rung
+asks no further, so near copies settle among their closest kin and never have to meet the rest of
+their crowd. No cell is cut short: one that is too large for a task is tiled over several.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,25 @@ from pyspark.sql import functions as F
 
 from vacantia.functions import vectors as sparse
 from vacantia.operators.relational import lookup, top_rows
-from vacantia.runtime.partitioning import spread
+from vacantia.runtime.partitioning import spread, tasks_for
 from vacantia.runtime.scratch import materialize
 
-# Scores are rounded to four decimals, so a little less than the minimum may still reach it.
-_ROUNDING = 0.00005
+# Pairs are picked in single precision and their scores are rounded to four decimals, so a little
+# less than the minimum may still reach it.
+_POINTS = 10_000
+_ROUNDING = 0.00006
+
+# The hashes in a band by which vectors are shuffled, and the chance that a pair stays together when
+# a task divides its cell further.
+_SHUFFLED_HASHES = 2
+_RECALL_IN_CELL = 0.82
+
+# A long vector counts as one member of a tile for every so many of its bytes.
+_BYTES_PER_MEMBER = 128
+_VECTORS_PER_BLOCK = 1024
+_PAIRS_HELD = 2**20
+
+_PAIR = np.dtype([("one", np.int32), ("other", np.int32), ("score", np.float32)])
 
 
 @dataclass(frozen=True)
@@ -40,103 +54,183 @@ class Hashing:
     recall: float = 0.97
     rungs: int = 3
     cell_size: int = 256
-    tile_size: int = 1024
+    tile_size: int = 2**17
 
     def ladder(self, min_score: float) -> list[float]:
         """The rungs' scores, from the highest down."""
         return [1 - (1 - min_score) / 3**rung for rung in reversed(range(self.rungs))]
 
+    def copies(self, min_score: float) -> int:
+        """The number of bands by which the vectors are shuffled."""
+        chance = _agreement(min_score) ** _SHUFFLED_HASHES * _RECALL_IN_CELL
+        return math.ceil(math.log(1 - self.recall, 1 - chance))
+
     def sizes(self, vectors: int, score: float) -> tuple[int, int]:
-        """A rung's number of bands, and of hashes in a band."""
-        agreement = min(score / (2 - score), 0.99)
-        # Signatures lengthen with the table, so that chance agreements stay rare. The bands that
-        # make up for it grow with the sixth root of its size.
-        hashes = max(1, round(math.log(max(vectors, 1) ** (-1 / 6), agreement)))
-        return math.ceil(math.log(1 - self.recall, 1 - agreement**hashes)), hashes
+        """A rung's number of bands, and of hashes in a band, for dividing a cell."""
+        agreement = _agreement(score)
+        # Signatures lengthen with the cell, so that chance agreements stay rare. The bands that
+        # make up for it grow with the cube root of its size.
+        hashes = max(1, round(math.log((vectors / self.cell_size) ** (-1 / 3), agreement)))
+        return math.ceil(math.log(1 - _RECALL_IN_CELL, 1 - agreement**hashes)), hashes
 
 
 HASHING = Hashing()
 
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, min_score: float, hashing: Hashing = HASHING
+    vectors: DataFrame,
+    rarities: sparse.Rarities,
+    k: int,
+    min_score: float,
+    hashing: Hashing = HASHING,
 ) -> DataFrame:
     """Up to ``k`` rows ``(id, other, score, rank)`` per vector, with scores to four decimals."""
     if not 0 < min_score <= 1:
         raise ValueError("min_score must be above 0 and at most 1.")
-    count, ladder = vectors.count(), hashing.ladder(min_score - _ROUNDING)
-    sizes = [hashing.sizes(count, score) for score in ladder]
-    signed = spread(vectors).select(
-        "id",
-        sparse.sketch("words", "weights").alias("sketch"),
-        *(sparse.signatures("words", "weights", *size) for size in sizes),
+    floor = max(min_score, 1 / _POINTS) - _ROUNDING
+    bands = hashing.copies(floor)
+    cells = sparse.signatures("packed", "length", rarities, bands, _SHUFFLED_HASHES)
+    signed = spread(vectors.select("id", "packed", "length")).withColumn("cell", cells)
+    signed = materialize(signed, "signatures")
+    entries = (signed.count() + 1) * bands
+
+    def search(tile: pa.Table) -> pa.Table:
+        ids, first, members = np.unique(tile["id"], return_index=True, return_inverse=True)
+        distinct = tile.take(first)
+        held = sparse.Vectors.unpack(distinct["packed"], distinct["length"], rarities)
+        pairs = _Search(held, k, floor, hashing).run(members, tile["cell"].to_numpy())
+        one, other = pairs["one"], pairs["other"]
+        points = _points(held.exact_products(one, other))
+        return pa.table({"id": ids[one], "other": ids[other], "points": points})
+
+    scored = (
+        _tiles(signed.withColumn("cell", F.explode("cell")), entries, hashing)
+        .repartition(tasks_for(vectors.sparkSession, entries), "batch", "tile")
+        .groupBy("batch", "tile")
+        .applyInArrow(search, "id LONG, other LONG, points SHORT")
+        .repartition(tasks_for(vectors.sparkSession, entries), "id")
+        .groupBy("id", "other")
+        .agg((F.max("points") / _POINTS).alias("score"))
+        .where(F.col("score") >= min_score)
     )
-    signed = materialize(signed.toDF("id", "sketch", *map(str, range(len(sizes)))), "signatures")
-
-    found, askers = [], signed.withColumn("asks", F.lit(True))
-    for rung, (score, (bands, _)) in enumerate(zip(ladder, sizes, strict=True)):
-        entries = askers.select("id", "asks", F.explode(str(rung)).alias("cell"))
-        tiles = _tiles(entries, math.ceil((count + 1) * bands / hashing.cell_size), hashing)
-        pairs = _score_tiles(tiles.join(signed.select("id", "sketch"), "id"), 2 * k, score)
-        # A sketch can only overrate a pair, so twice as many are kept as are wanted.
-        pairs = pairs.groupBy("id", "other").agg(F.max("score").alias("score"))
-        found.append(materialize(_best(pairs, 2 * k), "candidates"))
-        settled = reduce(DataFrame.union, found).where(F.col("rank") == k).select("id", "rank")
-        askers = lookup(signed, settled, ["id"]).withColumn("asks", F.isnull("rank"))
-
-    pairs = reduce(DataFrame.union, found).select("id", "other").distinct()
-    for end in ("id", "other"):
-        side = vectors.select("id", "words", "weights").toDF(end, f"{end}_words", f"{end}_weights")
-        pairs = lookup(pairs, side, [end], "inner")
-    exact = sparse.dot_product("id_words", "id_weights", "other_words", "other_weights")
-    scored = _best(pairs.select("id", "other", F.round(exact, 4).alias("score")), k)
-    return scored.where(F.col("score") >= min_score)
-
-
-def _tiles(entries: DataFrame, batches: int, hashing: Hashing) -> DataFrame:
-    """Offer each entry in one column of its cell's grid of tiles, and let it ask along one row.
-
-    Cells in which nobody asks, or nobody answers, fall away. Those of one tile share a ``batch``.
-    """
-    grids = entries.groupBy("cell").agg(
-        F.count("*").alias("size"),
-        F.ceil(F.count_if("asks") / hashing.tile_size).alias("rows"),
-        F.ceil(F.count("*") / hashing.tile_size).alias("columns"),
-    )
-    rows, columns, tile = F.col("rows"), F.col("columns"), F.col("tile")
-    row, column = F.pmod(F.xxhash64("id"), rows), F.pmod(F.xxhash64("id"), columns)
-    asks_in = F.when(F.col("asks"), F.sequence(row * columns, (row + 1) * columns - 1))
-    offered_in = F.sequence(column, rows * columns - 1, columns)
-    batch = F.when(F.col("size") <= hashing.cell_size, F.pmod("cell", F.lit(batches)))
+    return top_rows(scored, k, [F.desc("score"), "other"], within=["id"])
+
+
+def _tiles(entries: DataFrame, count: int, hashing: Hashing) -> DataFrame:
+    """Deal the cells into batches, but part a large one and give every two of its parts a tile."""
+    size = F.sum(F.ceil(F.octet_length("packed") / _BYTES_PER_MEMBER))
+    cells = entries.groupBy("cell").agg(F.ceil(2 * size / hashing.tile_size).alias("parts"))
+    parts, partner = F.col("parts"), F.col("partner")
+    part = F.pmod(F.xxhash64("id"), parts)
+    batch = F.pmod(F.xxhash64("cell"), F.lit(math.ceil(16 * count / hashing.tile_size)))
     return (
-        lookup(entries, grids.where((F.col("size") > 1) & (rows > 0)), ["cell"], "inner")
-        .withColumn("tile", F.explode(F.array_union(offered_in, asks_in.otherwise(F.array()))))
+        lookup(entries, materialize(cells.where(parts > 2), "large-cells"), ["cell"])
+        .withColumn("partner", F.explode_outer(F.sequence(part + 1, part + parts - 1)))
+        .withColumn("partner", partner % parts)
         .select(
-            "id",
-            F.coalesce(batch, "cell").alias("batch"),
-            "tile",
-            (F.col("asks") & (F.floor(tile / columns) == row)).alias("asks"),
-            (tile % columns == column).alias("is_offered"),
+            *entries.columns,
+            F.when(F.isnull(parts), batch).otherwise(F.col("cell")).alias("batch"),
+            (F.least(part, partner) * parts + F.greatest(part, partner)).alias("tile"),
         )
     )
 
 
-def _score_tiles(tiles: DataFrame, k: int, min_score: float) -> DataFrame:
-    """Each asker's ``k`` best offers in every tile, as far as they may reach ``min_score``."""
-
-    def score(tile: pa.Table) -> pa.Table:
-        ids, first = np.unique(tile["id"], return_index=True)
-        askers, offers = (
-            np.searchsorted(ids, np.unique(tile["id"].filter(tile[role])))
-            for role in ("asks", "is_offered")
-        )
-        scores = sparse.sketch_products(tile["sketch"].take(first).combine_chunks(), askers, offers)
-        scores[askers[:, None] == offers] = 0
-        a, b = sparse.highest_in_rows(scores, k, min_score)
-        return pa.table({"id": ids[askers[a]], "other": ids[offers[b]], "score": scores[a, b]})
-
-    return tiles.groupBy("batch", "tile").applyInArrow(score, "id LONG, other LONG, score FLOAT")
-
-
-def _best(pairs: DataFrame, k: int) -> DataFrame:
-    return top_rows(pairs, k, [F.desc("score"), "other"], within=["id"])
+@dataclass(frozen=True)
+class _Search:
+    """The search among one tile's vectors for pairs that reach the score ``floor``."""
+
+    vectors: sparse.Vectors
+    k: int
+    floor: float
+    hashing: Hashing
+
+    def run(self, members: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Each vector's ``k`` best pairs, given the positions of the cells' members."""
+        distinct = np.unique(members)
+        # Where the cells overlap so much that it takes no more work, all vectors meet each other.
+        if len(distinct) ** 2 <= 2 * len(members) * self.hashing.cell_size:
+            return self._best(self._compare(distinct, len(distinct)))
+        return self._best(self._in_cells(members, cells, self.hashing.ladder(self.floor)))
+
+    def _best(self, found: Iterable[np.ndarray]) -> np.ndarray:
+        """Each vector's ``k`` best pairs, of which only a bounded number is held at a time."""
+        held, size = [np.empty(0, _PAIR)], 0
+        for pairs in found:
+            held.append(pairs)
+            if (size := size + len(pairs)) > _PAIRS_HELD:
+                held, size = [self._cut(np.concatenate(held))], 0
+        return self._cut(np.concatenate(held))
+
+    def _in_cells(
+        self, members: np.ndarray, cells: np.ndarray, ladder: list[float]
+    ) -> Iterator[np.ndarray]:
+        """The pairs among members with the same cell."""
+        names, sizes = np.unique(cells, return_counts=True)
+        members, ends = members[np.argsort(cells, kind="stable")], np.cumsum(sizes)
+        is_large = sizes > self.hashing.cell_size
+        for name, size, end in zip(names[is_large], sizes[is_large], ends[is_large], strict=True):
+            yield from self._in_large_cell(np.unique(members[end - size : end]), int(name), ladder)
+
+        is_small = ~is_large & (sizes > 1)
+        groups = np.repeat(np.cumsum(sizes[is_small]) // self.hashing.cell_size, sizes[is_small])
+        borders = np.flatnonzero(np.diff(groups)) + 1
+        for group in map(np.unique, np.split(members[np.repeat(is_small, sizes)], borders)):
+            yield from self._compare(group, len(group))
+
+    def _in_large_cell(
+        self, members: np.ndarray, name: int, ladder: list[float]
+    ) -> Iterator[np.ndarray]:
+        """Divide a cell on the lowest rung where that saves work; without one, score it whole."""
+        is_settled, least = np.zeros(len(members), bool), self.hashing.cell_size
+        for rung, score in reversed(list(enumerate(ladder))):
+            bands, hashes = self.hashing.sizes(len(members), score)
+            # The higher the rung, the fewer it settles, and so the cheaper it has to be.
+            budget = len(members) / 2 ** (self.hashing.rungs - rung)
+            if bands * least > budget:
+                continue
+            signed = self.vectors.take(members).signatures(bands, hashes, abs(name) + rung).T
+            _, sizes = np.unique(signed, return_counts=True)
+            if sizes @ np.maximum(sizes, least) > budget * len(members):
+                continue
+            finer = (self._in_cells(members, band, ladder[:rung]) for band in signed)
+            yield (found := self._best(pairs for band in finer for pairs in band))
+            if rung == self.hashing.rungs - 1:
+                return
+            close, counts = np.unique(found["one"][found["score"] >= score], return_counts=True)
+            is_settled = np.isin(members, close[counts == self.k])
+            break
+        askers = members[~is_settled]
+        yield from self._compare(np.append(askers, members[is_settled]), len(askers))
+
+    def _compare(self, members: np.ndarray, askers: int) -> Iterator[np.ndarray]:
+        """Score the first ``askers`` of the members against all of them, block by block."""
+        blocks = np.split(members, range(_VECTORS_PER_BLOCK, len(members), _VECTORS_PER_BLOCK))
+        for at, left in enumerate(blocks[: math.ceil(askers / _VECTORS_PER_BLOCK)]):
+            for right in blocks[at:]:
+                scores = self.vectors.products(left, right)
+                yield self._highest(scores, left, right)
+                if right is not left:
+                    yield self._highest(scores.T, right, left)
+
+    def _highest(self, scores: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        # Rounding may reorder close scores, so twice as many are kept as are wanted.
+        a, b = sparse.highest_in_rows(scores, 2 * self.k, self.floor)
+        pairs = np.empty(len(a), _PAIR)
+        pairs["one"], pairs["other"], pairs["score"] = rows[a], columns[b], scores[a, b]
+        return pairs
+
+    def _cut(self, pairs: np.ndarray) -> np.ndarray:
+        ones = pairs["one"].astype(np.int64) << 32
+        _, distinct = np.unique(ones + pairs["other"], return_index=True)
+        order = np.argsort((ones - _points(pairs["score"]))[distinct], kind="stable")
+        ranks = sparse.places(np.bincount(pairs["one"][distinct]))
+        return pairs[distinct[order[ranks < self.k]]]
+
+
+def _agreement(score: float) -> float:
+    """The chance that a typical pair with this score agrees on one hash."""
+    return min(score / (2 - score), 0.99)
+
+
+def _points(scores: np.ndarray) -> np.ndarray:
+    return np.floor(scores * _POINTS + 0.5).astype(np.int16)

@@ -1,8 +1,13 @@
 """Dividing rows among tasks where Spark's own choice, which goes by bytes, is the wrong one."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# So many rows of a few hundred bytes can be sorted and grouped in a task's memory.
+_ROWS_PER_TASK = 500_000
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is costly per row, such as whole pages or files.
@@ -13,6 +18,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks that keeps every core busy and so many rows from spilling to disk."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(rows / _ROWS_PER_TASK / cores))
+
+
 def rebalance(rows: DataFrame, *columns: str) -> DataFrame:
     """Bring rows with equal values together, but split a value that has too many for one task."""
     if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":

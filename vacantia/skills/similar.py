@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.functions.keys import fingerprint
+from vacantia.functions.vectors import Rarities
 from vacantia.operators.neighbours import HASHING, Hashing, nearest_neighbours
 from vacantia.operators.relational import lookup, top_rows
 from vacantia.runtime.scratch import materialize
 from vacantia.schemas import VACANCY_KEY
-from vacantia.skills.weights import vacancy_vectors
+from vacantia.skills.weights import packed_vectors
 
 
 def similar_vacancies(
@@ -18,7 +19,7 @@ def similar_vacancies(
 
     Scores are exact, but a few neighbours may be missed; ``hashing`` says how few.
     """
-    vectors = _shared_vectors(postings)
+    vectors, rarities = _shared_vectors(postings)
     # Vacancies with equal vectors are interchangeable, so k + 1 of them stand in for all. Each of
     # the others has the same neighbours as a stand-in.
     searched = materialize(top_rows(vectors, k + 1, ["vacancy"], within=["shape"]), "searched")
@@ -31,23 +32,25 @@ def similar_vacancies(
     )
 
     others = searched.select("id", "vacancy.*").toDF("other", "similar_title", "similar_company")
-    neighbours = lookup(nearest_neighbours(searched, k, min_score, hashing), others, ["other"])
+    nearest = nearest_neighbours(searched, rarities, k, min_score, hashing)
+    neighbours = lookup(nearest, others, ["other"])
     return lookup(askers, neighbours, ["id"], "inner").select(
         *VACANCY_KEY, "rank", "similar_title", "similar_company", "score"
     )
 
 
-def _shared_vectors(postings: DataFrame) -> DataFrame:
+def _shared_vectors(postings: DataFrame) -> tuple[DataFrame, Rarities]:
     """The vacancies' vectors without the words that nobody shares, which add to no cosine.
 
     Copies of a text that differ only in such a word, say a code of their own, get one ``shape``.
     """
-    vectors = vacancy_vectors(postings, min_holders=2).select(
+    vectors, rarities = packed_vectors(postings, min_holders=2)
+    vectors = vectors.select(
         F.monotonically_increasing_id().alias("id"),
         F.struct(*VACANCY_KEY).alias("vacancy"),
-        F.transform("words", lambda word: F.xxhash64(word)).alias("words"),
-        "weights",
+        "packed",
+        "length",
+        # Lengths that were summed in another order may differ in their last bits.
+        fingerprint("packed", F.floor(F.log("length") * 2**36)).alias("shape"),
     )
-    # Lengths that were summed in another order may differ in their last bits.
-    shape = fingerprint("words", F.transform("weights", lambda weight: F.floor(weight * 2**40)))
-    return materialize(vectors.withColumn("shape", shape), "vectors").where(F.size("words") > 0)
+    return materialize(vectors, "vectors").where(F.octet_length("packed") > 0), rarities

@@ -4,12 +4,14 @@ A word's weight in a document is its occurrences there times ``ln((N + 1) / (df
 ``N`` documents of which ``df`` hold it. The vocabulary is a table like any other and has no limit.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.functions.keys import fingerprint
 from vacantia.functions.text import distinct_words, words
-from vacantia.operators.relational import lookup_popular, present, total
+from vacantia.functions.vectors import Rarities, pack
+from vacantia.operators.relational import lookup, lookup_popular, number_rows, present, total
 from vacantia.runtime.scratch import materialize
 from vacantia.schemas import VACANCY_KEY
 
@@ -58,23 +60,61 @@ def vacancy_vectors(postings: DataFrame, min_holders: int = 1) -> DataFrame:
     without a title or company are ignored; those without words count as documents but get no row.
     Words that fewer than ``min_holders`` vacancies have are left out after the scaling.
     """
-    texts = present(postings, *VACANCY_KEY).withColumn("vacancy_id", fingerprint(*VACANCY_KEY))
-    vacancies = texts.select("vacancy_id", *VACANCY_KEY).distinct()
-    tokens = texts.select("vacancy_id", F.explode(words("qualifications")).alias("word"))
-    counts = materialize(tokens.groupBy("vacancy_id", "word").count(), "word-counts")
-
-    idf = inverse_document_frequency(F.col("holders"), total(vacancies, F.count("*")))
-    vocabulary = counts.groupBy("word").agg(F.count("*").alias("holders")).withColumn("idf", idf)
+    vacancies, counts, vocabulary = _vacancy_words(postings)
     term = F.struct("word", (F.col("count") * F.col("idf")).alias("weight"), "holders")
     # Summing in word order gives equal texts exactly equal vectors.
     length = F.aggregate("terms.weight", F.lit(0.0), lambda squares, w: squares + w * w, F.sqrt)
     kept = F.filter("terms", lambda one: one["holders"] >= min_holders)
     scaled = F.zip_with("kept.weight", F.array_repeat("length", F.size("kept")), lambda w, n: w / n)
     vectors = (
-        lookup_popular(counts, materialize(vocabulary, "vocabulary"), ["word"], F.desc("holders"))
+        lookup_popular(counts, vocabulary, ["word"], F.desc("holders"))
         .groupBy("vacancy_id")
         .agg(F.sort_array(F.collect_list(term)).alias("terms"))
         .select("vacancy_id", length.alias("length"), kept.alias("kept"))
         .select("vacancy_id", F.col("kept.word").alias("words"), scaled.alias("weights"))
     )
     return vacancies.join(vectors, "vacancy_id")
+
+
+def packed_vectors(postings: DataFrame, min_holders: int = 1) -> tuple[DataFrame, Rarities]:
+    """``vacancy_vectors`` in the form for shuffling: ``packed`` words and counts, and a ``length``.
+
+    Words are numbered from the commonest on, so their idf rises in steps, one for each number of
+    holders. There are at most ``sqrt(2 * n)`` of those among ``n`` pairs of a vacancy and a word.
+    """
+    vacancies, counts, vocabulary = _vacancy_words(postings)
+    numbered = materialize(number_rows(vocabulary, [F.desc("holders"), "word"]), "word-numbers")
+    steps = numbered.groupBy("idf").agg(F.min("position"))
+    idfs, firsts = np.array(sorted(steps.collect())).reshape(-1, 2).T
+
+    term = F.when(F.col("holders") >= min_holders, F.struct("position", "count"))
+    squares = F.sum((F.col("count") * F.col("idf")) ** 2)
+    vectors = (
+        lookup_popular(counts, numbered, ["word"], F.asc("position"))
+        .groupBy("vacancy_id")
+        .agg(F.sort_array(F.collect_list(term)).alias("terms"), F.sqrt(squares).alias("length"))
+        .select("vacancy_id", pack("terms.position", "terms.count").alias("packed"), "length")
+    )
+    return vacancies.join(vectors, "vacancy_id"), Rarities(firsts.astype(np.int64), idfs)
+
+
+def _vacancy_words(postings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The vacancies, the ``count`` of each one's words, and the words' ``holders`` and ``idf``.
+
+    Only the words of vacancies with several rows have to be shuffled to be counted.
+    """
+    texts = present(postings, *VACANCY_KEY).withColumn("vacancy_id", fingerprint(*VACANCY_KEY))
+    vacancies = materialize(texts.groupBy("vacancy_id", *VACANCY_KEY).count(), "vacancies")
+    repeated = vacancies.where(F.col("count") > 1).select("vacancy_id", "count")
+    texts = lookup(texts.select("vacancy_id", "qualifications"), repeated, ["vacancy_id"])
+    # Before an inner generator Spark would add a filter that counts the words again for each word.
+    single = count_words(texts.where(F.isnull("count")), "qualifications").select(
+        "vacancy_id", F.inline_outer("terms")
+    )
+    tokens = present(texts, "count").withColumn("word", F.explode(words("qualifications")))
+    counts = tokens.groupBy("vacancy_id", "word").count().union(present(single, "word"))
+    counts = materialize(counts, "word-counts")
+
+    idf = inverse_document_frequency(F.col("holders"), total(vacancies, F.count("*")))
+    vocabulary = counts.groupBy("word").agg(F.count("*").alias("holders")).withColumn("idf", idf)
+    return vacancies.drop("count"), counts, materialize(vocabulary, "vocabulary")
