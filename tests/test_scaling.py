@@ -14,7 +14,7 @@ from vacantia.operators.relational import number_rows
 from vacantia.operators.selection import Selection, select_postings
 from vacantia.queries import inputs
 from vacantia.queries.catalog import all_queries, definition_of
-from vacantia.runtime import scratch
+from vacantia.runtime import partitioning, scratch
 from vacantia.runtime.partitioning import rebalance
 from vacantia.skills import cooccurrence, index
 from vacantia.sources.staging import append_staging, read_staging_day
@@ -149,6 +149,21 @@ def test_searches_are_cut_to_their_best_before_their_pairs_are_shuffled(
     assert "HashAggregate" in before_the_cut and "Exchange" not in before_the_cut
 
 
+def test_searches_are_scored_in_as_many_tasks_as_their_pairs_need(
+    spark, sample_dir, plan_of, monkeypatch
+):
+    built = index.SkillIndex.build(inputs.stored(spark, sample_dir))
+    searches = read_table(spark, sample_dir, "skill_searches")
+    pairs = built.terms.join(built.search_terms(searches), "word").count()
+    monkeypatch.setattr(partitioning, "_ROWS_PER_TASK", pairs // 40)
+    written = record_scratch_tables(monkeypatch, index)
+    found = built.recommend_for_searches(searches)
+    assert_matches_sql(found, definition_of(QUERIES["recommend_for_searches"]), sample_dir)
+    plan = plan_of(written["matches"])
+    tasks = re.findall(r"hashpartitioning\(posting_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert len(tasks) == 2 and min(map(int, tasks)) >= 30
+
+
 @pytest.mark.parametrize("name", ["filter_kpis", "filter_top_companies"])
 def test_postings_are_reduced_before_they_meet_the_filters(spark, sample_dir, plan_of, name):
     below_the_fan_out = plan_of(QUERIES[name](spark, sample_dir)).split("explode(array(prov")[1]

@@ -11,6 +11,7 @@ from vacantia.functions.keys import fingerprint
 from vacantia.functions.text import is_blank, words
 from vacantia.operators.relational import lookup, lookup_popular, top_rows, total
 from vacantia.runtime.outputs import replacing
+from vacantia.runtime.partitioning import tasks_for
 from vacantia.runtime.scratch import materialize
 from vacantia.schemas import VACANCY_KEY
 from vacantia.skills.weights import count_words, inverse_document_frequency, word_frequencies
@@ -111,15 +112,20 @@ class SkillIndex:
         """Score one block of searches.
 
         The join that brings a posting's terms together is the last shuffle before the cut to ``k``,
-        so its pairs with the searches are formed, added up and cut in one task.
+        so its pairs with the searches are formed, added up and cut in one task. Spark would size
+        the tasks by the terms alone, and their far more numerous pairs would spill to disk.
         """
+        uses = self.vocabulary.join(F.broadcast(wanted.select("word")), "word")
+        tasks = tasks_for(wanted.sparkSession, uses.agg(F.sum("postings")).first()[0] or 0)
+        postings = self.postings.repartition(tasks, "posting_id")
         terms = self.terms.select("posting_id", "word", "occurrences")
         terms = terms.join(F.broadcast(wanted.select("word")), "word", "left_semi")
         product = F.sum(F.col("occurrences") * F.col("per_occurrence"))
         is_allowed = F.count("per_occurrence") == F.count("*")
         score = F.when(is_allowed, F.round(product / F.col("norm"), 4)).alias("score")
         scores = (
-            terms.join(self.postings.hint("merge"), "posting_id")
+            terms.repartition(tasks, "posting_id")
+            .join(postings.hint("merge"), "posting_id")
             .join(F.broadcast(wanted), "word")
             .groupBy("posting_id", "norm", "shape", *VACANCY_KEY)
             .agg(score, *about_words)
