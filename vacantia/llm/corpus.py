@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vacantia.llm.text import Tokenizer, Tokens, text_batches
 from vacantia.operators.relational import lookup, present
 from vacantia.runtime.scratch import materialize
+from vacantia.runtime.session import prefer_small_batches
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -23,8 +24,6 @@ TABLES = {
 # The most ids that are broadcast; their hash table then takes some 50 MB.
 _BROADCAST_IDS = 2_000_000
 
-_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
-
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one corpus table, which may be a single Parquet file or a folder of them."""
@@ -42,16 +41,6 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Have the session hand Python small Arrow batches, unless it has chosen their size itself.
-
-    Whole texts fill Spark's default of 64 MB, and every task holds its batch several times outside
-    the heap. The setting must outlast the call, as results are lazy. It changes none of them.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
-
-
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``ids``, which are read twice."""
     return documents.join(_id_side(ids), "doc_id", "left_semi")

@@ -20,6 +20,7 @@ from vacantia.functions.markup import Page
 from vacantia.functions.urls import resolve_link
 from vacantia.operators.clean import normalize_missing
 from vacantia.operators.relational import first_per_key, lookup
+from vacantia.runtime.session import prefer_small_batches
 from vacantia.schemas import RAW, schema_of
 
 # What a vacancy page must have to become a sighting. Only the salary is optional.
@@ -220,7 +221,8 @@ def _read_fields(
 def _read_pages(
     pages: DataFrame, found: StructType, read: Callable[[Page], list[_Found]]
 ) -> DataFrame:
-    """Replace ``html`` with the columns ``found``, sent back in batches of bounded size."""
+    """Replace ``html`` with the columns ``found``. Both travel in batches of bounded size."""
+    prefer_small_batches(pages.sparkSession)
     kept = pages.drop("html").schema
     kinds = [to_arrow_type(field.dataType) for field in found]
 
