@@ -2,6 +2,7 @@
 
 import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -14,6 +15,8 @@ def most_bytes_held(session, count):
 
     def read(page):
         if page.url == "0":
+            # A worker's first array makes PyArrow import pandas, which is no part of the pages.
+            pa.array([page.url])
             tracemalloc.start()
         _, peak = tracemalloc.get_traced_memory()
         if page.url == str(count - 1):
@@ -30,3 +33,10 @@ def most_bytes_held(session, count):
 
 def test_pages_reach_python_in_small_batches(spark):
     assert most_bytes_held(spark.newSession(), 5000) < 15_000_000
+
+
+def test_a_sessions_own_large_batches_are_decoded_page_by_page(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.set(setting, "16m")
+    assert most_bytes_held(session, 1700) < 40_000_000
+    assert session.conf.get(setting) == "16m"

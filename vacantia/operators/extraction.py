@@ -228,7 +228,9 @@ def _read_pages(
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parsed = map(Page, batch["url"].to_pylist(), batch["html"].to_pylist())
+            # A Python string may take four times its UTF-8, so only one page is decoded at a time.
+            saved = zip(batch["url"], batch["html"], strict=True)
+            parsed = (Page(url.as_py(), html.as_py()) for url, html in saved)
             rows, size = [], 0
             for done, page in enumerate(parsed, 1):
                 rows.append(row := read(page))
