@@ -206,6 +206,31 @@ def test_compaction_replaces_its_output_but_never_its_input(spark, staged, tmp_p
         maintain.compact_staging(read_staging(spark, staging), staging)
 
 
+@pytest.mark.parametrize("copies", [2, 1500], ids=["few", "in_bulk"])
+def test_compaction_keeps_the_first_load_of_odd_and_repeated_rows(
+    spark, as_if_large, tmp_path, copies
+):
+    days = [LOAD_DATE + timedelta(later) for later in range(40)]
+    rows = [
+        *[sighting(1, load_date=days[9]), sighting(3), sighting(2)] * copies,
+        *[{"ingest_id": 4, "load_date": LOAD_DATE}, {"ingest_id": 5}] * copies,
+        *[sighting(6, company=None), sighting(7, company=""), sighting(8, scraped_at=None)] * 2,
+        sighting(8, qualifications=None),
+        *(sighting(9, job_titles=None, dates=str(day), load_date=day) for day in days),
+    ]
+    result = maintain.compact_staging(table(spark, STAGING, rows), str(tmp_path))
+    assert_same_rows(
+        result.select("ingest_id", "load_date", "copies"),
+        [
+            (2, LOAD_DATE, 3 * copies),
+            (5, None, 2 * copies),
+            *((number, LOAD_DATE, 2) for number in (6, 7, 8)),
+            (8, LOAD_DATE, 1),
+            *((9, day, 1) for day in days),
+        ],
+    )
+
+
 def test_an_unknown_write_mode_is_refused(spark, path):
     with pytest.raises(ValueError, match="Unknown write mode"):
         write_curated(table(spark, CURATED, STORED), path, "merge")

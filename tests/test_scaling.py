@@ -1,21 +1,23 @@
 """The plans have the shape that large and skewed tables need, and results don't depend on it."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, rows_of
+from tests.support import SCRAPED_AT, assert_matches_sql, rows_of, sighting, table
 from vacantia.operators import curation, relational, reports
 from vacantia.operators.medians import mean_and_median
 from vacantia.operators.relational import number_rows
 from vacantia.operators.selection import Selection, select_postings
+from vacantia.plans import maintain
 from vacantia.queries import inputs
 from vacantia.queries.catalog import all_queries, definition_of
-from vacantia.runtime import partitioning, scratch
+from vacantia.runtime import outputs, partitioning, scratch
 from vacantia.runtime.partitioning import rebalance
+from vacantia.schemas import STAGING
 from vacantia.skills import cooccurrence, index
 from vacantia.sources.staging import append_staging, read_staging_day
 from vacantia.sources.tables import read_table
@@ -129,6 +131,50 @@ def shuffled_columns(rows, capsys):
     return [set(re.findall(r"(\w+)#", columns)) for columns in exchanges]
 
 
+@pytest.fixture
+def compaction_of(monkeypatch, tmp_path):
+    """Compact a table, and return the rows as they reach the writer."""
+    replacing, written = outputs.replacing, []
+
+    def recording(rows, path):
+        written.append(rows)
+        return replacing(rows, path)
+
+    def compact(staged):
+        maintain.compact_staging(staged, str(tmp_path))
+        return written[-1]
+
+    monkeypatch.setattr(outputs, "replacing", recording)
+    return compact
+
+
+def test_compaction_shuffles_whole_sightings_once(spark, sample_dir, compaction_of, capsys):
+    written = compaction_of(inputs.staged(spark, sample_dir))
+    assert len(shuffled_columns(written, capsys)) == 1
+
+
+def test_compaction_spreads_a_load_day_over_few_tasks(spark, as_if_large, compaction_of):
+    times = [SCRAPED_AT + timedelta(hours=hour) for hour in range(24 * 20)]
+    rows = [sighting(scraped_at=time, load_date=time.date()) for time in times]
+    written = compaction_of(table(spark, STAGING, rows))
+    files = set(rows_of(written.select("load_date", F.spark_partition_id())))
+    days, tasks = map(set, zip(*files))
+    assert len(files) < len(days) + len(tasks)
+
+
+def test_bulk_copies_are_combined_before_they_are_shuffled(spark, compaction_of, plan_of):
+    plan = plan_of(compaction_of(table(spark, STAGING, map(sighting, range(1500)))))
+    assert "partial_min_by" in plan.rpartition("Exchange")[2] and "rangepartitioning" not in plan
+
+
+def test_only_keys_with_a_large_share_of_a_task_are_hot(spark):
+    key = "CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS key"
+    rows = spark.range(20_000).selectExpr(key)
+    others = rows.where(~relational.has_hot_key(rows, ["key"]))
+    assert 11_900 < others.count() == others.distinct().count() <= 12_000
+    assert others.where(relational.has_hot_key(others, ["key"])).isEmpty()
+
+
 def test_one_recommendation_stores_one_table_and_shuffles_no_text(
     spark, sample_dir, plan_of, monkeypatch, capsys
 ):

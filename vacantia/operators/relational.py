Shuffle the sightings of compact_staging once, not twice

Symptom: compact_staging wrote and read 434 MB of shuffle for 56 MB of staging (1.39 million rows).
Evidence: Whole rows crossed two exchanges, 227 MB to find the copies and 206 MB to gather each load day. Combining before the first removed under 5% of the rows.
Fix: One shuffle into ranges of scrape time, three per input split, now serves both steps. Sightings loaded in bulk are found by a count of the keys and still combined first, so they overload no task.
Effect: at 1 GB of input CPU 558 -> 518 s, shuffle 4.72 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.95 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 570 -> 436 MB; at 6 GB of input CPU 2391 -> 2203 s, shuffle 28.23 -> 15.16 GB, spill 7.27 -> 0.00 GB, read 9.23 -> 12.28 GB, longest task 35 -> 41 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 538 -> 549 s, shuffle 4.66 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.93 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 570 -> 436 MB.

@@ -11,6 +11,11 @@ from vacantia.runtime.scratch import materialize
 _POPULAR_ROWS = 200_000
 _POPULAR_KEY_BYTES = 100
 
+# A key is hot if it has more than this share of an average task's rows, and more than so many.
+_HOT_SHARE = 0.1
+_HOT_ROWS = 1_000
+_SLOTS_PER_TASK = 100
+
 
 def present(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep the rows that have a value in all the columns, by tests that reach the scan."""
@@ -65,6 +70,19 @@ def first_per_key(
     return grouped.select(*own, *grouped.columns[len(keys) + 1 :])
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key has too many rows to send to one task. It is never null.
+
+    This scans the key columns at once. Keys are counted in hashed slots to keep the counts small,
+    so a key that shares a slot with a hot one is called hot too.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS_PER_TASK * tasks))
+    slots = rows.groupBy(slot.alias("slot")).count()
+    most = F.greatest(total(slots, F.sum("count")) * _HOT_SHARE / tasks, F.lit(_HOT_ROWS))
+    return slot.isin([hot.slot for hot in slots.where(F.col("count") > most).collect()])
+
+
 def top_rows(
     rows: DataFrame, k: int, order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:

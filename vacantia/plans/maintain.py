@@ -7,7 +7,10 @@ from vacantia.board import WORDING, Wording
 from vacantia.operators.audit import count_faults, find_faults
 from vacantia.operators.clean import default_coordinates
 from vacantia.operators.curation import drop_copies, enrich_geography
+from vacantia.operators.relational import has_hot_key
 from vacantia.runtime.outputs import save_table
+from vacantia.runtime.partitioning import rebalance
+from vacantia.schemas import VACANCY_KEY
 from vacantia.sources.curated import open_curated, rewrite_curated
 from vacantia.sources.partitioned import read_partitioned, write_partitioned
 
@@ -23,10 +26,20 @@ def refresh_coordinates(geography: DataFrame, curated_path: str) -> None:
 def compact_staging(staged: DataFrame, compacted_path: str) -> DataFrame:
     """Write staging anew without the copies that repeated loads left, and return the new table.
 
-    The new table must lie elsewhere, so that a stop leaves the old one whole.
+    The new table must lie elsewhere, so that a stop leaves the old one whole. Pass a scan, as it is
+    read more than once.
+
+    Copies share their scrape time, and a short range of scrape times is loaded on few days. So one
+    shuffle into such ranges serves both to find the copies and to write the days. Only sightings
+    that were loaded in bulk are shuffled twice, since their copies must be combined first.
     """
-    compacted = drop_copies(staged)
-    write_partitioned(compacted, compacted_path, "load_date", "overwrite")
+    scrape = ["scraped_at", *VACANCY_KEY]
+    in_bulk = has_hot_key(staged, scrape)
+    # A task sorts its range twice, for copies and for days, and so holds less than one input split.
+    ranges = 3 * max(staged.rdd.getNumPartitions(), 1)
+    usual = drop_copies(staged.where(~in_bulk).repartitionByRange(ranges, *scrape))
+    compacted = usual.union(rebalance(drop_copies(staged.where(in_bulk)), "load_date"))
+    write_partitioned(compacted, compacted_path, "load_date", "overwrite", clustered=True)
     return read_partitioned(staged.sparkSession, compacted_path, compacted.schema)
 
 

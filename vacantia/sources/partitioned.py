@@ -35,9 +35,15 @@ def stream_partitioned(spark: SparkSession, path: str, schema: StructType) -> Da
     return spark.readStream.schema(schema).parquet(path)
 
 
-def write_partitioned(rows: DataFrame, path: str, column: str, mode: WriteMode) -> None:
-    """Write ``rows`` by ``column``: one file for a quiet date, several tasks for a busy one."""
-    arranged = rebalance(rows, column)
+def write_partitioned(
+    rows: DataFrame, path: str, column: str, mode: WriteMode, *, clustered: bool = False
+) -> None:
+    """Write ``rows`` by ``column``: one file for a quiet date, several tasks for a busy one.
+
+    Rows are ``clustered`` if each task already holds few dates. They are written where they are,
+    as one file per task and date.
+    """
+    arranged = rows if clustered else rebalance(rows, column)
     if mode == "append":
         writer = outputs.appending(arranged)
     elif mode == "overwrite":
