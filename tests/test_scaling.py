@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import SCRAPED_AT, assert_matches_sql, rows_of, sighting, table
-from vacantia.operators import curation, relational, reports
+from vacantia.operators import curation, history, relational, reports
 from vacantia.operators.medians import mean_and_median
 from vacantia.operators.relational import number_rows
 from vacantia.operators.selection import Selection, select_postings
@@ -175,6 +175,49 @@ def test_only_keys_with_a_large_share_of_a_task_are_hot(spark):
     assert others.where(relational.has_hot_key(others, ["key"])).isEmpty()
 
 
+def test_pay_histories_need_one_shuffle(spark, sample_dir, plan_of):
+    assert plan_of(QUERIES["salary_history"](spark, sample_dir)).count("Exchange") == 1
+
+
+def test_pay_histories_are_the_same_day_by_day(spark, data_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(history, "has_hot_key", lambda rows, keys: F.lit(True))
+    query = QUERIES["salary_history"]
+    assert_matches_sql(query(spark, data_dir), definition_of(query), data_dir)
+
+
+def test_only_hot_vacancies_are_worked_through_day_by_day(spark, monkeypatch):
+    written = record_scratch_tables(monkeypatch, history)
+    rows = [sighting(0, job_titles="Koki"), *map(sighting, range(1, 1500))]
+    history.salary_history(table(spark, STAGING, rows))
+    assert rows_of(written["pay-stretches"], "job_titles") == [("Data Engineer",)]
+
+
+@pytest.mark.parametrize("copies", [2, 300], ids=["usual", "hot"])
+def test_odd_rows_give_one_pay_history_however_often_they_repeat(spark, copies):
+    at = [SCRAPED_AT + timedelta(hours=12 * step) for step in range(5)]
+    rows = [
+        sighting(1, scraped_at=at[0], salary="1 – 2"),
+        sighting(2, scraped_at=at[0], salary="8 – 9"),
+        sighting(3, scraped_at=at[1], salary=None),
+        sighting(3, scraped_at=at[2], salary=""),
+        sighting(4, scraped_at=at[3], salary="1 – 2"),
+        sighting(None, scraped_at=at[4], salary="1 – 2"),
+        sighting(5, scraped_at=at[4], salary="8 – 9"),
+        sighting(6, job_titles=None),
+        sighting(7, company=None),
+        sighting(8, company="", scraped_at=None),
+        sighting(9, company="", scraped_at=at[0], salary="5"),
+    ]
+    versions = history.salary_history(table(spark, STAGING, rows * copies)).drop("job_titles")
+    at = [time.replace(tzinfo=None) for time in at]
+    assert rows_of(versions) == [
+        ("", 2, 5, 0, at[0], None),
+        ("PT Alfa", 1, 1, 2, at[0], at[1]),
+        ("PT Alfa", 2, 0, 0, at[1], at[3]),
+        ("PT Alfa", 3, 1, 2, at[3], None),
+    ]
+
+
 def test_one_recommendation_stores_one_table_and_shuffles_no_text(
     spark, sample_dir, plan_of, monkeypatch, capsys
 ):

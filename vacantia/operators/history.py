Read salary_history off one shuffle by vacancy

Symptom: salary_history wrote and read 230 MB of shuffle for 56 MB of staging (1.39 million rows).
Evidence: Every vacancy went through the six exchanges that split a hot one by day: 76 MB to pick a sighting per scrape, 56 MB to order each day, and the rest to summarise the days and join them back.
Fix: A count of the keys finds the hot vacancies, and only they are still split by day. The others are sorted and shuffled once by vacancy, with pay already parsed, and all steps share that shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 441 -> 324 s, shuffle 2.59 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.34 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 1648 -> 1017 s, shuffle 15.31 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 2.02 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 479 -> 356 s, shuffle 2.61 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.34 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -1,12 +1,14 @@
 """What happened to each vacancy over time. Sightings without a title or company are ignored."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from vacantia.board import WORDING, Wording
 from vacantia.functions.dates import utc_date
 from vacantia.operators.clean import extract_classification, normalize_missing, parse_salary_range
-from vacantia.operators.relational import first_per_key, present, total
+from vacantia.operators.relational import first_per_key, has_hot_key, present, total
 from vacantia.runtime.scratch import materialize
 from vacantia.schemas import VACANCY_KEY
 
@@ -95,32 +97,53 @@ def _days_by_spell(staged: DataFrame, longest_gap_days: int, about_day: Column)
 def salary_history(staged: DataFrame, wording: Wording = WORDING) -> DataFrame:
     """Every version of each vacancy's advertised pay, valid from one scrape to the next change.
 
-    One vacancy can have any number of scrapes and changes, so no window spans all of them. Changes
-    are found within each day, and only a summary of each day is compared with the other days.
+    One shuffle brings a vacancy's sightings together for all the steps. Only the vacancies that
+    have too many for one task are worked through day by day.
     """
-    day = [*VACANCY_KEY, "day"]
-    sightings = present(staged, *VACANCY_KEY).select(
-        *VACANCY_KEY, "scraped_at", "ingest_id", "salary"
+    sightings = parse_salary_range(present(staged, *VACANCY_KEY), wording).select(
+        *VACANCY_KEY, "scraped_at", "ingest_id", "min_salary", "max_salary"
     )
-    scrapes = parse_salary_range(
-        first_per_key(sightings, [*VACANCY_KEY, "scraped_at"], ["ingest_id"]), wording
-    ).select(
+    is_hot = has_hot_key(sightings, VACANCY_KEY)
+    # Sorting puts equal titles and companies side by side, where the shuffle compresses them.
+    usual = sightings.where(~is_hot).sortWithinPartitions(*VACANCY_KEY).repartition(*VACANCY_KEY)
+    versions = present(_pay_stretches(usual, VACANCY_KEY), "valid_from").select(
+        *VACANCY_KEY,
+        F.col("stretch_no").alias("version_no"),
+        "pay.*",
+        "valid_from",
+        F.col("stretch_end").alias("valid_to"),
+    )
+    return versions.union(_versions_day_by_day(sightings.where(is_hot)))
+
+
+def _pay_stretches(sightings: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The numbered runs of scrapes with equal pay, within each vacancy or each ``day`` of one."""
+    scrapes = first_per_key(sightings, [*VACANCY_KEY, "scraped_at"], ["ingest_id"]).select(
         *VACANCY_KEY,
         utc_date("scraped_at").alias("day"),
         F.col("scraped_at").alias("valid_from"),
         F.struct("min_salary", "max_salary").alias("pay"),
     )
-    in_day = Window.partitionBy(*day).orderBy("valid_from")
-    stretches = (
-        scrapes.withColumn("pay_before", F.lag("pay").over(in_day))
+    in_order = Window.partitionBy(*within).orderBy("valid_from")
+    return (
+        scrapes.withColumn("pay_before", F.lag("pay").over(in_order))
         .where(~F.equal_null("pay", "pay_before"))
         .select(
             *scrapes.columns,
-            F.row_number().over(in_day).alias("stretch_no"),
-            F.lead("valid_from").over(in_day).alias("change_today"),
+            F.row_number().over(in_order).alias("stretch_no"),
+            F.lead("valid_from").over(in_order).alias("stretch_end"),
         )
     )
-    stretches = materialize(stretches, "pay-stretches")
+
+
+def _versions_day_by_day(sightings: DataFrame) -> DataFrame:
+    """The pay versions of vacancies with any number of scrapes and changes.
+
+    No window spans all of them. Changes are found within each day, and only a summary of each day
+    is compared with the other days.
+    """
+    day = [*VACANCY_KEY, "day"]
+    stretches = materialize(_pay_stretches(sightings, day), "pay-stretches")
     version_no = F.col("versions_before") + F.col("stretch_no") - F.col("carried_over")
     return (
         stretches.join(_day_summaries(stretches).hint("merge"), day)
@@ -130,7 +153,7 @@ def salary_history(staged: DataFrame, wording: Wording = WORDING) -> DataFrame:
             version_no.cast("int").alias("version_no"),
             "pay.*",
             "valid_from",
-            F.coalesce("change_today", "change_later").alias("valid_to"),
+            F.coalesce("stretch_end", "change_later").alias("valid_to"),
         )
     )
 
@@ -145,7 +168,7 @@ def _day_summaries(stretches: DataFrame) -> DataFrame:
         F.min_by("pay", "stretch_no").alias("first_pay"),
         F.max_by("pay", "stretch_no").alias("last_pay"),
         F.min("valid_from").alias("first_start"),
-        F.min("change_today").alias("second_start"),
+        F.min("stretch_end").alias("second_start"),
     )
     forwards = Window.partitionBy(*VACANCY_KEY).orderBy("day")
     earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
