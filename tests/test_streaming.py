@@ -1,6 +1,7 @@
 """Streams give their batch definition's result whatever the arrivals, stops and restarts."""
 
 import random
+from datetime import timedelta
 from itertools import groupby
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import (
     LOAD_DATE,
+    SCRAPED_AT,
     Stopped,
     arrow_table,
     assert_matches_sql,
@@ -96,6 +98,42 @@ def test_figures_survive_late_rows_repeats_and_a_stop(feed, odd_dir, job, source
     assert_matches_sql(result, definition, odd_dir)
 
 
+def test_company_windows_are_summed_without_being_shuffled(spark, odd_dir, monkeypatch, capsys):
+    write = arrivals.ArrivalLog.write
+
+    def explaining(log, rows, arrival):
+        rows.explain()
+        write(log, rows, arrival)
+
+    monkeypatch.setattr(arrivals.ArrivalLog, "write", explaining)
+    streams.stream_company_activity(spark, odd_dir)
+    after_fan_out, before_fan_out = capsys.readouterr().out.split("Generate explode")
+    assert "Exchange" not in after_fan_out
+    assert "partial_count" in before_fan_out.rpartition("Exchange")[2]
+
+
+def test_odd_and_repeated_sightings_count_once_in_each_of_their_windows(feed):
+    next_day = SCRAPED_AT + timedelta(days=1)
+    parts = [
+        [sighting(1), sighting(1), sighting(2, company=None), sighting(3, scraped_at=None)],
+        [sighting(1), sighting(4, scraped_at=next_day, salary=None)],
+        [],
+        [sighting(5, company="", salary="")],
+    ]
+
+    def run(stream):
+        return metrics.stream_company_activity(stream, feed.output, feed.checkpoint, window_days=2)
+
+    days = [SCRAPED_AT.date() + timedelta(later) for later in (-1, 0, 1)]
+    assert rows_of(feed.play("staged_postings", parts, metrics, run)) == [
+        ("", days[0], 1, 1),
+        ("", days[1], 1, 1),
+        ("PT Alfa", days[0], 1, 1),
+        ("PT Alfa", days[1], 2, 1),
+        ("PT Alfa", days[2], 1, 0),
+    ]
+
+
 def test_no_alert_is_written_twice(spark, feed, odd_dir):
     def run(stream):
         searches = read_table(spark, odd_dir, "skill_searches")

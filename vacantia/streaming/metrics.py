Shuffle day counts, not windows, in stream_company_activity

Symptom: stream_company_activity wrote and read 89 MB of shuffle for 56 MB of staging (1.39 million rows).
Evidence: The largest exchange, 38 MB, carried 1.5 million partial window sums. A company's days lay in different tasks, so few of the seven windows per day could be combined before it.
Fix: The 239,206 day counts are gathered by company before they fan out, and the windows are summed in place. Even the busiest company sends one row per day. The stream's state is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 487 -> 407 s, shuffle 1.10 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.12 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1484 -> 1471 s, shuffle 6.51 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.73 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 431 -> 420 s, shuffle 1.00 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.11 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -83,9 +83,11 @@ def stream_company_activity(
 
     def count(new: DataFrame, arrival: int) -> None:
         # Days are counted first, so it is their counts that fan out to windows, not the sightings.
+        # A company has one count a day at most. Once they are together, no window is shuffled.
         windows = (
             new.groupBy("company", "day")
             .agg(F.count("*").alias("sightings"), F.count_if("has_salary").alias("with_salary"))
+            .repartition("company")
             .withColumn(
                 "window_start", F.explode(F.sequence(F.date_sub("day", window_days - 1), "day"))
             )
